@@ -1,0 +1,89 @@
+"""Market signals about companies: hiring, app use, employee reviews and share prices."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from kinfold.functions import places, roles
+from kinfold.functions.numbers import growth_percent
+from kinfold.functions.text import fold
+from kinfold.operators.dedup import keep_greatest
+
+
+def job_postings(postings: DataFrame) -> DataFrame:
+    """Postings with a standard title and city, and the function and seniority the title implies.
+
+    Takes company_uuid, job_title, location, posted_date and is_active.
+    """
+    return postings.select(
+        "company_uuid",
+        roles.designation("job_title").alias("job_title"),
+        roles.job_function("job_title").alias("job_function"),
+        roles.seniority("job_title").alias("seniority"),
+        places.city("location").alias("city"),
+        "posted_date",
+        F.col("is_active").eqNullSafe(True).alias("is_active"),
+    )
+
+
+def app_metrics(readings: DataFrame) -> DataFrame:
+    """The last reading per company, app store and month.
+
+    Takes company_uuid, app_store, as_of_date, app_rating and monthly_active_users.
+    """
+    monthly = readings.where("as_of_date IS NOT NULL").withColumns(
+        {"app_store": fold("app_store"), "month_start": F.trunc("as_of_date", "month")}
+    )
+    return keep_greatest(
+        monthly,
+        ["company_uuid", "app_store", "month_start"],
+        ["as_of_date", "monthly_active_users", "app_rating"],
+    )
+
+
+def employee_reviews(snapshots: DataFrame) -> DataFrame:
+    """The latest snapshot of each company's employee reviews.
+
+    Takes company_uuid, snapshot_date, employer_rating and review_count.
+    """
+    return keep_greatest(
+        snapshots, ["company_uuid"], ["snapshot_date", "review_count", "employer_rating"]
+    )
+
+
+def stock_changes(quotes: DataFrame) -> DataFrame:
+    """One closing price per company and trading day, with its change on the trading day before.
+
+    Takes company_uuid, trade_date and close_price. Quotes are reduced to days first, so the
+    calendar bounds a company's window.
+    """
+    days = (
+        quotes.dropna(subset=["trade_date", "close_price"])
+        .groupBy("company_uuid", "trade_date")
+        .agg(F.max("close_price").alias("close_price"))
+    )
+    before = F.lag("close_price").over(Window.partitionBy("company_uuid").orderBy("trade_date"))
+    return days.withColumn("daily_change_pct", growth_percent(F.col("close_price"), before))
+
+
+def market_signals(
+    postings: DataFrame, app_readings: DataFrame, review_snapshots: DataFrame, quotes: DataFrame
+) -> DataFrame:
+    """The latest state of all four signals, for every company that has any."""
+    hiring = job_postings(postings).groupBy("company_uuid").agg(
+        F.count_if("is_active").alias("open_jobs"),
+        F.expr("count_if(is_active AND job_function = 'Engineering') AS open_engineering_jobs"),
+        F.max("posted_date").alias("last_posted_date"),
+    )
+    app_months = app_metrics(app_readings).groupBy("company_uuid", "month_start").agg(
+        F.sum("monthly_active_users").alias("monthly_active_users"),
+        F.avg("app_rating").alias("app_rating"),
+    )
+    latest = [
+        keep_greatest(app_months, ["company_uuid"], ["month_start"]),
+        employee_reviews(review_snapshots),
+        keep_greatest(stock_changes(quotes), ["company_uuid"], ["trade_date"]),
+    ]
+    signals = hiring
+    for signal in latest:
+        signals = signals.join(signal, "company_uuid", "full")
+    return signals.fillna(0, ["open_jobs", "open_engineering_jobs"])

@@ -1,0 +1,54 @@
+"""What the queries should return, stated a second time as plain DuckDB SQL to test them against.
+
+Each file in sql/ is one SELECT over the raw tables and over other files, which it names like
+tables. `@name(argument)` stands for sql/macros/name.sql with the argument in place of `$x`.
+"""
+
+import re
+from functools import cache
+from graphlib import TopologicalSorter
+from importlib import resources
+
+_FOLDER = resources.files(__package__) / "sql"
+_MACRO_CALL = re.compile(r"@(\w+)\(")
+
+
+@cache
+def names() -> frozenset[str]:
+    """The results that are stated in SQL."""
+    return frozenset(file.name.removesuffix(".sql") for file in _FOLDER.iterdir() if file.is_file())
+
+
+def sql(name: str) -> str:
+    """One self-contained statement that computes a result from the raw tables."""
+    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{select(step)})" for step in lineage(name))
+    return f"WITH {steps}\nSELECT * FROM {name}"
+
+
+@cache
+def select(name: str) -> str:
+    """A result's own SELECT, which expects the results before it in its lineage to exist."""
+    return _expand((_FOLDER / f"{name}.sql").read_text("utf-8"))
+
+
+def lineage(name: str) -> list[str]:
+    """The results that one builds on, each after those it reads, and finally itself."""
+    reads, pending = {}, [name]
+    while pending:
+        step = pending.pop()
+        if step not in reads:
+            reads[step] = sorted(names() & set(re.findall(r"(?:FROM|JOIN) (\w+)", select(step))))
+            pending += reads[step]
+    return list(TopologicalSorter(reads).static_order())
+
+
+def _expand(text: str) -> str:
+    while call := _MACRO_CALL.search(text):
+        end, depth = call.end(), 1
+        while depth:
+            depth += {"(": 1, ")": -1}.get(text[end], 0)
+            end += 1
+        body = (_FOLDER / "macros" / f"{call[1]}.sql").read_text("utf-8").strip()
+        argument = text[call.end() : end - 1]
+        text = f"{text[: call.start()]}({body.replace('$x', f'({argument})')}){text[end:]}"
+    return text
