@@ -9,6 +9,7 @@ from kinfold.activation.outbox import Outbox, as_payloads, payload_fields
 from kinfold.functions.contact import is_staff_email
 from kinfold.functions.dates import utc_date
 from kinfold.functions.rules import first_true
+from kinfold.operators.joins import attach
 
 # For how many months each kind of activity keeps someone in an audience.
 OPEN_MONTHS = 18
@@ -27,17 +28,16 @@ def marketing_candidates(
     contact_360: DataFrame, fact_touchpoints: DataFrame, fact_event_attendance: DataFrame
 ) -> DataFrame:
     """The contacts whom marketing may approach, with the days on which they were active."""
-    opens = fact_touchpoints.where("opened = 1").groupBy("contact_key")
-    registrations = fact_event_attendance.groupBy("contact_key")
+    opens = _days(fact_touchpoints.where("opened = 1"), "activity_day", "open_days")
+    registrations = _days(fact_event_attendance, "reg_day", "event_days")
     approachable = contact_360.where(
         "email_reachability = 'reachable'"
         " OR (email_reachability != 'unsubscribed' AND phone IS NOT NULL)"
     )
-    return (
-        approachable.select("contact_key", *MEMBER, "newsletters_subscribed", "plus_expiry_date")
-        .join(opens.agg(F.collect_set("activity_day").alias("open_days")), "contact_key", "left")
-        .join(registrations.agg(F.collect_set("reg_day").alias("event_days")), "contact_key", "left")
+    standing = approachable.select(
+        "contact_key", *MEMBER, "newsletters_subscribed", "plus_expiry_date"
     )
+    return attach(standing, "contact_key", opens, registrations)
 
 
 def marketing_audience(candidates: DataFrame, day: date) -> DataFrame:
@@ -69,7 +69,7 @@ def sales_audience(contact_360: DataFrame, day: date) -> DataFrame:
         ]
     )
     allowed = (F.col("email_reachability") != "unsubscribed") & ~is_staff_email("email")
-    return contact_360.where(allowed).select(*MEMBER, reason.alias("reason")).dropna(subset="reason")
+    return contact_360.where(allowed & reason.isNotNull()).select(*MEMBER, reason.alias("reason"))
 
 
 def sync(audience: DataFrame, outbox: Outbox) -> DataFrame:
@@ -103,6 +103,11 @@ def roll_back(outbox: Outbox) -> DataFrame:
     snapshot = outbox.table("audience")
     last = snapshot.version()
     if last is None:
-        raise ValueError(f"{outbox.destination} has never been synced")
+        raise FileNotFoundError(f"{outbox.destination} has never been synced")
     before = snapshot.read(last.number - 1) if last.number > 1 else snapshot.read().limit(0)
     return sync(before, outbox)
+
+
+def _days(facts: DataFrame, day: str, name: str) -> DataFrame:
+    """Per contact, the distinct days of their rows; the calendar bounds how many there are."""
+    return facts.groupBy("contact_key").agg(F.collect_set(day).alias(name))

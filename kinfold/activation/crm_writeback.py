@@ -1,4 +1,4 @@
-"""Updates for the CRM that fill gaps and tidy spellings, but never contradict what sales entered."""
+"""CRM updates that fill gaps and tidy spellings, but never contradict what sales entered."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -67,7 +67,7 @@ class Outbox:
             count, payload_hash = self.read(batch).agg(F.count("*"), _order_free_hash()).first()
             failed = self._deliver(batch) if self.send else 0
         except Exception as error:
-            self._audit(batch, None, None, repr(error), label=None)
+            self._audit(batch, None, None, f"{type(error).__name__}: {error}", label=None)
             raise
         if audited is None or audited.label != batch:
             problem = f"{failed} payloads kept failing" if failed else None

@@ -102,11 +102,9 @@ def job_function(text: ColumnOrName) -> Column:
 def designation(text: ColumnOrName) -> Column:
     """A job title in its standard spelling; null if the text is not a title."""
     title = trim(text)
-    respelled = title_case(squeeze(title))
-    for acronym in ACRONYMS:
-        respelled = F.regexp_replace(respelled, rf"(?i)(?<!\w){acronym}(?!\w)", acronym)
     whole_titles = [(label, rf"\A(?:{pattern})\z") for label, pattern in STANDARD_TITLES]
     is_title = is_answer(text, *NOT_TITLES) & (F.length(title) >= 3)
+    respelled = _with_acronyms(title_case(squeeze(title)), title)
     return F.when(is_title, first_match(title, whole_titles, default=respelled))
 
 
@@ -115,3 +113,12 @@ def employer_type(text: ColumnOrName) -> Column:
     spaced = F.translate(text, "_", " ")
     singular = F.regexp_replace(spaced, rf"\A({any_phrase(*EMPLOYER_TYPES)})s\z", "$1")
     return F.when(trim(spaced) != "", singular)
+
+
+def _with_acronyms(titled: Column, original: Column) -> Column:
+    """Restore the acronyms in a title. Most titles have none and skip the replacements."""
+    respelled = titled
+    for acronym in ACRONYMS:
+        respelled = F.regexp_replace(respelled, rf"(?i)(?<!\w){acronym}(?!\w)", acronym)
+    has_acronym = matches(original, rf"(?i)(?<!\w)(?:{any_phrase(*ACRONYMS)})(?!\w)")
+    return F.when(has_acronym, respelled).otherwise(titled)

@@ -13,12 +13,14 @@ from kinfold.functions.text import fold, is_answer, matches, title_case, trim
 Rules = Sequence[tuple[str, str]]
 """Pairs of label and pattern, in order of precedence."""
 
-_ASCII_BOUNDARY = r"(?:(?<!\w)(?=\w)|(?<=\w)(?!\w))"
-
 
 def ascii_boundaries(pattern: str) -> str:
-    r"""Pin \b to ASCII words; whether it counts accented letters depends on the Java version."""
-    return pattern.replace(r"\b", _ASCII_BOUNDARY)
+    r"""Pin \b to ASCII words; whether it counts accented letters depends on the Java version.
+
+    A \b that closes an alternative is taken to end a word, and any other to start one.
+    """
+    with_word_ends = re.sub(r"\\b(?=[|)]|$)", r"(?!\\w)", pattern)
+    return with_word_ends.replace(r"\b", r"(?<!\w)")
 
 
 def any_phrase(*phrases: str) -> str:

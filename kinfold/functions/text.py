@@ -49,11 +49,6 @@ def null_if_in(text: ColumnOrName, *unwanted: str) -> Column:
     return F.when(~column.isin(*unwanted), column)
 
 
-def first_filled(*texts: ColumnOrName) -> Column:
-    """The first text that is neither null nor empty."""
-    return F.coalesce(*[null_if_in(text, "") for text in texts])
-
-
 def extract(text: ColumnOrName, pattern: str, group: int = 1) -> Column:
     """A group of the pattern's first match, or null without a match."""
     return F.when(matches(text, pattern), F.regexp_extract(text, pattern, group))

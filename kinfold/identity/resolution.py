@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.functions.contact import is_valid_email, mobile_number
-from kinfold.functions.lists import listing
+from kinfold.functions.lists import as_text, listing
 from kinfold.functions.rules import sql_strings
 from kinfold.identity.records import DETAILS, SOURCE_SYSTEMS
 from kinfold.operators.frames import under_each_label
@@ -15,33 +15,35 @@ PHONE_PREFIX = "uc-ph-"
 UNMATCHED_PREFIX = "uc-unk-"
 
 
-def resolve_identities(contact_records: DataFrame) -> DataFrame:
+def with_match_keys(contact_records: DataFrame) -> DataFrame:
+    """The records with a normalized phone and, if their email is valid, its `unified_contact_id`.
+
+    Ids are hashes, so they are the same in every run, and nearly all records get theirs here,
+    without being shuffled.
+    """
+    email_id = F.when(is_valid_email("email"), _id(EMAIL_PREFIX, F.col("email")))
+    keyed = contact_records.select(email_id.alias("unified_contact_id"), "*")
+    return keyed.withColumn("phone", mobile_number("phone"))
+
+
+def resolve_identities(keyed_records: DataFrame) -> DataFrame:
     """The cross-reference: every record with its `unified_contact_id` and how it was matched.
 
     A valid email is a person. Other records join the person who has their phone, or form one by
-    phone, or stay alone. Ids are hashes of these keys, so they are the same in every run, and the
-    records with a valid email, which are nearly all, get theirs without being shuffled.
+    phone, or stay alone. Two valid emails are never merged.
     """
-    records = contact_records.withColumn("phone", mobile_number("phone"))
-    has_email = is_valid_email("email")
-    by_email = records.where(has_email).withColumns(
-        {"unified_contact_id": _id(EMAIL_PREFIX, F.col("email")), "matched_by": F.lit("email")}
-    )
-
+    by_email = keyed_records.where("unified_contact_id IS NOT NULL")
     owners = by_email.groupBy("phone").agg(F.min("unified_contact_id").alias("owner"))
     own_key = F.concat("source_system", F.lit("-"), F.coalesce("source_id", F.lit("")))
-    others = lookup(records.where(~has_email), owners, "phone").withColumns(
+    others = lookup(keyed_records.where("unified_contact_id IS NULL"), owners, "phone").withColumns(
         {
             "unified_contact_id": F.coalesce(
                 "owner", _id(PHONE_PREFIX, F.col("phone")), _id(UNMATCHED_PREFIX, own_key)
             ),
-            "matched_by": F.when(F.isnotnull("owner"), "phone")
-            .when(F.isnotnull("phone"), "new_phone")
-            .otherwise("none"),
+            "matched_by": F.expr("nvl2(owner, 'phone', nvl2(phone, 'new_phone', 'none'))"),
         }
     )
-    columns = ["unified_contact_id", "matched_by", *records.columns]
-    return by_email.select(columns).union(others.select(columns))
+    return by_email.withColumn("matched_by", F.lit("email")).unionByName(others.drop("owner"))
 
 
 def unify_contacts(resolved: DataFrame) -> DataFrame:
@@ -50,16 +52,23 @@ def unify_contacts(resolved: DataFrame) -> DataFrame:
     The most trusted system wins, then the latest record. Everything is a running maximum or a set,
     so a person with millions of records is reduced within each task before the shuffle.
     """
-    trust = F.expr(f"-array_position(array({sql_strings(SOURCE_SYSTEMS)}), source_system)")
-    ranked = resolved.withColumns({"trust": trust, "is_valid": F.col("matched_by") == "email"})
-    lists = {"found_in_systems": "source_system", "all_emails": "email", "all_phones": "phone"}
-    return ranked.groupBy("unified_contact_id").agg(
+    systems = f"array({sql_strings(reversed(SOURCE_SYSTEMS))})"
+    ranked = resolved.selectExpr(
+        "*",
+        f"int(array_position({systems}, source_system)) - 1 AS trust",
+        "matched_by = 'email' AS is_valid",
+    )
+    people = ranked.groupBy("unified_contact_id").agg(
         _best("email", "is_valid").alias("primary_email"),
         _best("phone").alias("primary_phone"),
         *[_best(name).alias(name) for name in DETAILS if name != "phone"],
         F.count("*").alias("source_count"),
-        *[F.coalesce(listing(value), F.lit("")).alias(name) for name, value in lists.items()],
+        F.expr("bit_or(shiftleft(1, trust)) AS found_in_systems"),
+        listing("email").alias("all_emails"),
+        F.coalesce(listing("phone"), F.lit("")).alias("all_phones"),
     )
+    found_in = F.expr(f"filter({systems}, (system, trust) -> getbit(found_in_systems, trust) = 1)")
+    return people.withColumn("found_in_systems", as_text(found_in))
 
 
 def coverage_report(resolved: DataFrame) -> DataFrame:

@@ -26,7 +26,8 @@ def refresh_databases(
     extracts = {}
     for name in tables:
         extracts |= split_lists(name, read(name))
-    return row_counts(replace_tables(spark, extracts, bronze_dir), "bronze_table")
+    stored = replace_tables(spark, extracts, bronze_dir)
+    return row_counts({(name,): rows for name, rows in stored.items()}, "bronze_table")
 
 
 def split_lists(name: str, rows: DataFrame) -> dict[str, DataFrame]:

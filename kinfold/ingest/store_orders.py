@@ -73,7 +73,7 @@ def merge(table: Table, lines: DataFrame, load: Load) -> None:
 
 
 def merge_exports(export_files: DataFrame, table: Table, load: Load) -> None:
-    """Merge the store exports among the files, warning about each expected column that is lacking."""
+    """Merge the store exports among the files, and warn about columns that some of them lack."""
     exports = export_files.where(F.col("file_kind") == FILE_KIND)
     for column_name, files, example in sorted(missing_columns(exports, HEADERS.values()).collect()):
         logger.warning("%d store exports lack the column %r, e.g. %s", files, column_name, example)

@@ -76,7 +76,7 @@ def top_spenders(contact_360: DataFrame, count: int = 20) -> DataFrame:
     )
 
 
-def newsletter_conversion(subscriptions: DataFrame, order_rollup: DataFrame) -> DataFrame:
+def newsletter_conversion(contact_360: DataFrame) -> DataFrame:
     """Each newsletter's subscribers, and how many of them have ever paid."""
     tallies = [
         F.expr(
@@ -89,8 +89,7 @@ def newsletter_conversion(subscriptions: DataFrame, order_rollup: DataFrame) ->
     ]
     exact_percent = F.try_divide((100 * F.col("paying")).cast("decimal(20,0)"), "subscribers")
     return (
-        subscriptions.join(order_rollup, "contact_key", "left")
-        .agg(F.array(*tallies).alias("newsletters"))
+        contact_360.agg(F.array(*tallies).alias("newsletters"))
         .select(F.inline("newsletters"))
         .withColumn("conversion_pct", F.round(exact_percent, 1).cast("double"))
     )

@@ -7,6 +7,7 @@ from kinfold.functions import contact, places, roles
 from kinfold.functions.company import company_name
 from kinfold.functions.text import scrub
 from kinfold.models import accounts
+from kinfold.operators.joins import attach
 from kinfold.operators.ranking import with_dense_key
 
 # What only a site account says about a person.
@@ -39,7 +40,7 @@ def contact_keys(people: DataFrame) -> DataFrame:
 def clean_contacts(people: DataFrame, site_users: DataFrame) -> DataFrame:
     """Each person's surviving values, cleaned, with what their latest site account adds."""
     phone = F.col("phone")
-    return people.join(accounts.latest_by_email(site_users, *_ACCOUNT_KEYS), "email", "left").select(
+    return attach(people, "email", accounts.latest_by_email(site_users, *_ACCOUNT_KEYS)).select(
         "unified_contact_id",
         "email",
         contact.person_name("first_name").alias("first_name"),
@@ -64,6 +65,6 @@ def clean_contacts(people: DataFrame, site_users: DataFrame) -> DataFrame:
 
 
 def dim_contact(keys: DataFrame, contacts: DataFrame) -> DataFrame:
-    """The cleaned contacts under their keys."""
-    keyed = keys.drop("email").join(contacts, "unified_contact_id")
+    """The cleaned contacts under their keys. Cleaning left them partitioned by email."""
+    keyed = attach(contacts, "email", keys.select("email", "contact_key"))
     return keyed.select("contact_key", *contacts.columns)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from kinfold.functions.dates import month_number
 from kinfold.functions.rules import first_true
 from kinfold.models.events import franchise_calendar
+from kinfold.operators.joins import attach
 
 # Points for each unit of activity.
 PAID_POINTS = {"membership_orders": 50.0, "paid_event_tickets": 30.0}
@@ -48,10 +49,9 @@ def contact_engagement(
     The rollups leave their aggregations partitioned by contact, so joining them moves no rows.
     """
     app = app_snapshot.drop("profile_id", "file_id", "record_no")
-    activity = contact_keys.select("contact_key", "email").join(app, "email", "left").drop("email")
-    expiries = event_expiries(event_participation)
-    for part in (subscriptions, activity_rollup, order_rollup, event_rollup, expiries):
-        activity = activity.join(part, "contact_key", "left")
+    contacts = attach(contact_keys.select("contact_key", "email"), "email", app).drop("email")
+    rollups = (activity_rollup, order_rollup, event_rollup, event_expiries(event_participation))
+    activity = attach(contacts, "contact_key", subscriptions, *rollups)
     measures = {*order_rollup.columns, *event_rollup.columns} - {"contact_key", *_YEARS}
     return with_scores(with_anchors(activity.fillna(0, sorted(measures))), as_of)
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kinfold.functions.contact import email_domain, usable_slug
 from kinfold.functions.lists import listing
+from kinfold.functions.roles import seniority
 from kinfold.models.companies import TAG_FLAGS, by_name
 from kinfold.models.funding import investments
 from kinfold.operators.dedup import keep_newest
@@ -59,18 +60,19 @@ def person_enrichment(
     Some people type their employer's name as their title; the profile's job title replaces it.
     """
     profiles = _careers(people_profiles).join(_portfolios(company_master), "person_uuid", "left")
-    contacts = dim_contact.select("contact_key", "email", "designation", "linkedin_slug")
+    own = ("email", "designation", "seniority", "linkedin_slug")
     domain_label = F.substring_index(email_domain("email"), ".", 1)
     own_title = F.when(F.lower("designation") != domain_label, F.col("designation"))
     return (
-        lookup(contacts, profiles, "linkedin_slug")
+        lookup(dim_contact.select("contact_key", *own), profiles, "linkedin_slug")
         .withColumns(
             {
                 "is_investor": F.isnotnull("investments_made"),
                 "best_designation": F.coalesce(own_title, "job_title"),
+                "best_seniority": F.coalesce("seniority", seniority("job_title")),
             }
         )
-        .drop("email", "designation", "linkedin_slug")
+        .drop(*own)
         .fillna(False)
     )
 
@@ -83,7 +85,7 @@ def _careers(people_profiles: DataFrame) -> DataFrame:
             "job": F.expr(CURRENT_JOB),
             "study": F.expr(_LATEST_STUDY),
             **{
-                flag: F.expr(f"exists(education, e -> lower(e.education_details) LIKE '%{phrase}%')")
+                flag: F.expr(f"exists(education, e -> e.education_details ILIKE '%{phrase}%')")
                 for flag, phrase in PREMIER_SCHOOLS.items()
             },
         }

@@ -51,6 +51,7 @@ def registration_facts(fact_form_submissions: DataFrame) -> DataFrame:
     """The submissions that register for an event or apply to a program."""
     category = F.col("form_category")
     registers = category.isin(*PAID_CATEGORIES, *FREE_CATEGORIES, *PROGRAM_CATEGORIES)
+    event_type = F.when(category.isin(*PROGRAM_CATEGORIES), "program").otherwise("event")
     return fact_form_submissions.where(registers).select(
         "source_system",
         F.col("submission_id").alias("registration_id"),
@@ -60,7 +61,7 @@ def registration_facts(fact_form_submissions: DataFrame) -> DataFrame:
         category.alias("event_category"),
         F.lit("registered").alias("registration_status"),
         category.isin(*PAID_CATEGORIES).cast("int").alias("is_paid_event"),
-        F.when(category.isin(*PROGRAM_CATEGORIES), "program").otherwise("event").alias("event_type"),
+        event_type.alias("event_type"),
         F.col("submit_day").alias("reg_day"),
     )
 

@@ -11,6 +11,7 @@ from kinfold.functions.text import fold
 from kinfold.identity.records import record_email
 from kinfold.operators.dedup import keep_greatest
 from kinfold.operators.frames import literal_rows
+from kinfold.operators.joins import attach
 from kinfold.sources.payloads import with_json_object
 
 # The attribute names behind each column of a profile.
@@ -94,7 +95,7 @@ def contact_subscriptions(contact_keys: DataFrame, mail_profiles: DataFrame) ->
         for name, value in choice.items()
     ]
     subscribed = " + ".join(f"int({value} <=> 'true')" for value in choice.values())
-    described = contact_keys.join(chosen, "email", "left").selectExpr(
+    described = attach(contact_keys, "email", chosen).selectExpr(
         "contact_key",
         *statuses,
         f"{subscribed} AS newsletters_subscribed",

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from kinfold.functions.lists import as_text, listing
 from kinfold.functions.numbers import TOTAL, total_of
 from kinfold.operators.frames import union_all
+from kinfold.operators.joins import attach
 
 CONTENT_CATEGORIES = ("Newsletter", "Report Download", "Giveaway")
 PROPERTY_TYPES = ("membership", "event", "program", "content")
+PROPERTY_COUNTS = ("properties", *[f"{kind}_properties" for kind in (*PROPERTY_TYPES, "paid")])
 
 
 def order_rollup(fact_orders: DataFrame) -> DataFrame:
@@ -83,8 +85,7 @@ def activity_rollup(
         last_open_date="max(activity_day) FILTER (WHERE opened = 1)",
         last_click_date="max(activity_day) FILTER (WHERE clicked = 1)",
     )
-    contacts = contact_keys.select("contact_key")
-    return contacts.join(forms, "contact_key", "left").join(mail, "contact_key", "left").fillna(0)
+    return attach(contact_keys.select("contact_key"), "contact_key", forms, mail).fillna(0)
 
 
 def property_rollup(
@@ -108,7 +109,9 @@ def property_rollup(
         union_all([memberships, events, content]),
         properties=_size(F.collect_set("name")),
         property_names=listing("name"),
-        **{f"{kind}_properties": _size(_set("name", f"kind = '{kind}'")) for kind in PROPERTY_TYPES},
+        **{
+            f"{kind}_properties": _size(_set("name", f"kind = '{kind}'")) for kind in PROPERTY_TYPES
+        },
         paid_properties=_size(_set("name", "is_paid")),
         paid_property_names=as_text(_set("name", "is_paid")),
         property_types=listing("kind"),

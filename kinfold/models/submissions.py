@@ -9,23 +9,21 @@ from kinfold.functions.text import fold
 from kinfold.operators.joins import lookup
 
 
-def all_submissions(
-    form_entry_contacts: DataFrame,
-    form_defs: DataFrame,
-    detected: DataFrame,
-    survey_responses: DataFrame,
-) -> DataFrame:
-    """The submissions of both tools with their form's category, without those of test forms.
-
-    Web forms count only if they ask for an email. They are classified once per form, ahead of the
-    join with their entries.
-    """
-    titled = (
+def counted_forms(form_defs: DataFrame, detected: DataFrame) -> DataFrame:
+    """The web forms that ask for an email and are not tests, named and classified."""
+    named = (
         detected.where("kind = 'email'")
         .join(form_defs, "form_id", "left")
         .selectExpr("form_id", "coalesce(title, string(form_id)) AS form_name")
     )
-    web = lookup(form_entry_contacts, _categorized(titled), "form_id", how="inner").selectExpr(
+    return _categorized(named)
+
+
+def all_submissions(
+    form_entry_contacts: DataFrame, web_forms: DataFrame, survey_responses: DataFrame
+) -> DataFrame:
+    """The submissions of both tools with their form's category, without those of test forms."""
+    web = lookup(form_entry_contacts, web_forms, "form_id", how="inner").selectExpr(
         "'forms' AS source_system",
         "string(entry_id) AS submission_id",
         "email",

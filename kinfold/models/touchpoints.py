@@ -44,7 +44,9 @@ def delivery_outcomes(mail_deliveries: DataFrame, mail_metrics: DataFrame) -> Da
     )
 
 
-def touchpoint_facts(outcomes: DataFrame, resolved: DataFrame, contact_keys: DataFrame) -> DataFrame:
+def touchpoint_facts(
+    outcomes: DataFrame, resolved: DataFrame, contact_keys: DataFrame
+) -> DataFrame:
     """The deliveries with the key of the contact that their recipient was resolved to."""
     mail_records = resolved.where("source_system = 'mail'").selectExpr(
         "source_id AS internal_customer_id", "unified_contact_id"

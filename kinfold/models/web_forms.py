@@ -87,7 +87,6 @@ def entry_contacts(
         mapped.where(F.col("canonical_field").isin(*MAPPED_FIELDS))
         .selectExpr("form_id", "field_id AS meta_key", "canonical_field AS meaning")
         .union(detected.where("kind = 'email'").select("form_id", "meta_key", "kind"))
-        .distinct()
     )
     # Answers without a meaning only show that the entry has some, so their text is dropped early.
     value = F.when(F.col("meaning") == "email", fold("meta_value")).when(

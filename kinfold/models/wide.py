@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.functions.numbers import total_of
+from kinfold.models.rollups import PROPERTY_COUNTS
 from kinfold.operators.dedup import keep_newest
-from kinfold.operators.joins import lookup
+from kinfold.operators.joins import attach, lookup
 
+_IMPROVED = "best_"
 _COMPANY_TOTALS = ["contacts_in_warehouse", "orders_from_company", "revenue_from_company"]
 
 
@@ -15,16 +17,17 @@ def contact_360(dim_contact: DataFrame, *sections: DataFrame) -> DataFrame:
 
     The stored table has all sections; a single report needs to pass only those it looks at.
     Sections are computed on narrow rows, so the wide row is put together once, on a unique key.
+    A section's column best_<name> takes the place of the contact's own <name>.
     """
-    wide = dim_contact.withColumn(
-        "full_name", F.expr("coalesce(first_name, '') || ' ' || coalesce(last_name, '')")
-    )
-    for section in sections:
-        wide = wide.join(section, "contact_key", "left")
+    full_name = F.expr("coalesce(first_name, '') || ' ' || coalesce(last_name, '')")
+    wide = attach(dim_contact.withColumn("full_name", full_name), "contact_key", *sections)
     columns = wide.columns
-    if "best_designation" in columns:
-        wide = wide.withColumn("designation", F.col("best_designation")).drop("best_designation")
-    return wide.fillna(0, [name for name in columns if name.endswith("properties")])
+    improved = [name for name in columns if name.startswith(_IMPROVED)]
+    return (
+        wide.withColumns({name.removeprefix(_IMPROVED): F.col(name) for name in improved})
+        .drop(*improved)
+        .fillna(0, [name for name in PROPERTY_COUNTS if name in columns])
+    )
 
 
 def company_360(
@@ -38,7 +41,7 @@ def company_360(
     All three are found by name, so namesakes get the same values.
     """
     staff = (
-        dim_contact.join(order_rollup, "contact_key", "left")
+        attach(dim_contact, "contact_key", order_rollup)
         .groupBy(F.lower("company_name").alias("name_lower"))
         .agg(
             F.count("*").alias("contacts_in_warehouse"),

@@ -45,9 +45,9 @@ def under_each_label(
     return rows.select(F.inline(F.array(*pairs)), *keep)
 
 
-def row_counts(frames: Mapping[str, DataFrame], name: str) -> DataFrame:
-    """One row per frame, with its key in the column `name` and its `row_count`."""
+def row_counts(frames: Mapping[tuple[str, ...], DataFrame], *columns: str) -> DataFrame:
+    """One row per frame, with the parts of its key in the given columns, and its `row_count`."""
     return union_all(
-        rows.agg(F.lit(key).alias(name), F.count("*").alias("row_count"))
+        rows.agg(*map(F.lit, key), F.count("*")).toDF(*columns, "row_count")
         for key, rows in frames.items()
     )

@@ -1,4 +1,4 @@
-"""Many-to-one joins that survive hot keys."""
+"""The two shapes of join that the warehouse needs: many to one, and one to one."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,3 +17,14 @@ def lookup(rows: DataFrame, table: DataFrame, *key: str, how: str = "left") -> D
     entries = table.dropna(subset=list(key)).withColumnsRenamed(renamed)
     same_key = [F.equal_null(name, alias) for name, alias in renamed.items()]
     return rows.join(entries, same_key, how).drop(*renamed.values())
+
+
+def attach(rows: DataFrame, key: str, *parts: DataFrame) -> DataFrame:
+    """Add the columns of parts that, like the rows, have at most one row per key.
+
+    Such parts grow with the rows, so they are merged and never broadcast, however small their
+    compressed files look. All the joins then share one partitioning and one sort order.
+    """
+    for part in parts:
+        rows = rows.join(part.hint("merge"), key, "left")
+    return rows

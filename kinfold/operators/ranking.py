@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinfold.functions import ColumnOrName
-from kinfold.operators.frames import literal_rows
 from kinfold.storage.scratch import stage
 
 
@@ -46,10 +45,9 @@ def with_dense_key(rows: DataFrame, order_by: str, name: str) -> DataFrame:
     placed = stage(in_ranges, name)
     ranges = placed.groupBy("_range").agg(F.min("_position"), F.count("*")).collect()
 
-    shifts, next_key = [], 1
+    shifts, next_key = {}, 1
     for number, first_position, size in sorted(ranges):
-        shifts.append((number, next_key - first_position))
+        shifts[number] = next_key - first_position
         next_key += size
-    one_per_range = literal_rows(rows.sparkSession, shifts, "_range int, _shift bigint")
-    key = (F.col("_position") + F.col("_shift")).alias(name)
-    return placed.join(F.broadcast(one_per_range), "_range").select(key, *rows.columns)
+    listed = ", ".join(f"{shifts.get(number, 0)}L" for number in range(max(shifts, default=0) + 1))
+    return placed.selectExpr(f"_position + array({listed})[_range] AS {name}", *rows.columns)

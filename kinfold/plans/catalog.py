@@ -46,7 +46,8 @@ class Model:
     """A function of other models, which are passed to `build` in the order of `inputs`.
 
     A model with a `layer` can be stored there, by `save`; one without is an intermediate step.
-    `rereads` names the inputs that `build` scans more than once.
+    A model that is read more than once is staged in scratch space first, unless it `is_cheap` to
+    compute again. `rereads` names the inputs that `build` alone would evaluate more than once.
     """
 
     build: Callable[..., DataFrame]
@@ -54,6 +55,7 @@ class Model:
     layer: str | None = None
     save: Callable[[Table, DataFrame, Load], None] = _replace
     rereads: tuple[str, ...] = ()
+    is_cheap: bool = False
 
 
 def _raw(name: str) -> Model:
@@ -63,7 +65,7 @@ def _raw(name: str) -> Model:
         table.replace(load.stamp(rows, name), load.run_id, keep_if_empty=True)
 
     layer = None if name in ("api_payloads", "export_files") else BRONZE
-    return Model(partial(read_table, name=name), (SPARK, INPUT_DIR), layer, copy)
+    return Model(partial(read_table, name=name), (SPARK, INPUT_DIR), layer, copy, is_cheap=True)
 
 
 _LANDED = {
@@ -105,9 +107,11 @@ _PER_SOURCE = {
     "app_engagement_snapshot": Model(app_usage.snapshot, ("app_profiles",)),
     "shop_order_lines": Model(orders.shop_lines, ("shop_posts",)),
     "order_lines": Model(orders.all_lines, ("shop_order_lines", "history_orders", "store_orders")),
+    "counted_forms": Model(submissions.counted_forms, ("form_defs", "form_field_detection")),
     "submissions": Model(
         submissions.all_submissions,
-        ("form_entry_contacts", "form_defs", "form_field_detection", "survey_responses"),
+        ("form_entry_contacts", "counted_forms", "survey_responses"),
+        rereads=("counted_forms",),
     ),
 }
 
@@ -119,8 +123,13 @@ _IDENTITY = {
             "crm_contacts_latest", "app_profiles",
         ),
     ),
+    "keyed_records": Model(resolution.with_match_keys, ("contact_records",)),
     "identity_resolution": Model(
-        resolution.resolve_identities, ("contact_records",), SILVER, rereads=("contact_records",)
+        resolution.resolve_identities,
+        ("keyed_records",),
+        SILVER,
+        rereads=("keyed_records",),
+        is_cheap=True,
     ),
     "unified_contacts": Model(resolution.unify_contacts, ("identity_resolution",), SILVER),
     "company_resolution": Model(
@@ -130,11 +139,13 @@ _IDENTITY = {
 
 _DIMENSIONS = {
     "real_people": Model(contacts.real_people, ("unified_contacts",)),
-    "contact_keys": Model(contacts.contact_keys, ("real_people",)),
+    "contact_keys": Model(contacts.contact_keys, ("real_people",), is_cheap=True),
     "contacts": Model(contacts.clean_contacts, ("real_people", "site_users"), SILVER),
     "dim_contact": Model(contacts.dim_contact, ("contact_keys", "contacts"), GOLD),
     "companies": Model(companies.company_profiles, ("company_master",), SILVER),
-    "dim_company": Model(companies.dim_company, ("companies",), GOLD, rereads=("companies",)),
+    "dim_company": Model(
+        companies.dim_company, ("companies",), GOLD, rereads=("companies",), is_cheap=True
+    ),
     "dim_date": Model(calendar.dim_date, (SPARK,), GOLD),
 }
 
@@ -143,7 +154,9 @@ _FACTS = {
     "fact_form_submissions": Model(
         submissions.submission_facts, ("submissions", "contact_keys"), GOLD
     ),
-    "fact_event_attendance": Model(events.registration_facts, ("fact_form_submissions",), GOLD),
+    "fact_event_attendance": Model(
+        events.registration_facts, ("fact_form_submissions",), GOLD, is_cheap=True
+    ),
     "fact_marketing_touchpoints": Model(
         touchpoints.touchpoint_facts,
         ("delivery_outcomes", "identity_resolution", "contact_keys"),

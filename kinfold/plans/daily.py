@@ -5,15 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from kinfold.activation import audiences, crm_writeback
-from kinfold.activation.outbox import Outbox
-from kinfold.concurrency import run_each
 from kinfold.ingest.audit import Load
-from kinfold.operators.frames import literal_rows
+from kinfold.operators.frames import row_counts
 from kinfold.plans.catalog import BRONZE, MODELS
+from kinfold.plans.run import Run
 from kinfold.plans.warehouse import Warehouse
 from kinfold.quality import gate
 from kinfold.storage.lock import exclusive_run
-from kinfold.storage.table import Table
 
 RETRIES = 3
 
@@ -25,6 +23,8 @@ DAILY_MODELS = (
     "fact_marketing_touchpoints", "fact_crm_deals", "contact_360", "company_360",
 )
 
+_LEASES = "_runs"
+
 
 def build_warehouse(
     spark: SparkSession,
@@ -32,50 +32,43 @@ def build_warehouse(
     output_dir: str,
     as_of: date,
     run_id: str | None = None,
-    retry_pause_seconds: float = 30,
+    retry_pause_seconds: float = 10,
 ) -> DataFrame:
     """Land all sources, build the daily models, test them, and report each model's rows.
 
     A run goes by its as-of date unless it is given another id. Starting it again skips the tables
-    it has finished; a new id builds everything afresh. Only one run may be active per output folder.
+    it has finished; a new id builds everything afresh. Only one run may be active in a warehouse.
     """
-    load = Load(run_id or as_of.isoformat())
-    warehouse = Warehouse(spark, input_dir, output_dir, as_of, load, RETRIES, retry_pause_seconds)
-    with exclusive_run(spark, f"{output_dir}/_runs"):
-        warehouse.store(*SOURCES)
-        stored = dict(zip(DAILY_MODELS, warehouse.store(*DAILY_MODELS), strict=True))
-        counts = run_each(spark, lambda name: stored[name].count(), DAILY_MODELS)
-        gate.enforce(warehouse.read, quality_report(warehouse), load.run_id)
-    report = [(name, MODELS[name].layer, rows) for name, rows in zip(stored, counts, strict=True)]
-    return literal_rows(spark, report, "model string, layer string, row_count bigint")
+    warehouse = Warehouse(spark, output_dir)
+    run_id = run_id or as_of.isoformat()
+    run = Run(warehouse, input_dir, as_of, Load(run_id), RETRIES, retry_pause_seconds)
+    with exclusive_run(spark, warehouse.path(_LEASES)):
+        run.store(*SOURCES)
+        tables = run.store(*DAILY_MODELS)
+        gate.enforce(warehouse.read, warehouse.test_results(), run_id)
+    places = [(name, MODELS[name].layer) for name in DAILY_MODELS]
+    return row_counts(dict(zip(places, tables, strict=True)), "model", "layer")
 
 
-def activate(spark: SparkSession, output_dir: str, as_of: date, run_id: str | None = None) -> None:
+def activate(warehouse: Warehouse, as_of: date, run_id: str | None = None) -> None:
     """Sync the audiences and write the CRM updates of a built run, provided it passed its tests."""
-    load = Load(run_id or as_of.isoformat())
-    warehouse = Warehouse(spark, output_dir, output_dir, as_of, load)
-
-    def outbox(destination: str) -> Outbox:
-        return Outbox(spark, f"{output_dir}/activation", destination)
-
-    with exclusive_run(spark, f"{output_dir}/_runs"):
-        gate.require_passed(quality_report(warehouse), load.run_id)
+    run_id = run_id or as_of.isoformat()
+    with exclusive_run(warehouse.spark, warehouse.path(_LEASES)):
+        gate.require_passed(warehouse.test_results(), run_id)
         contacts = warehouse.read("contact_360")
+
         candidates = audiences.marketing_candidates(
             contacts,
             warehouse.read("fact_marketing_touchpoints"),
             warehouse.read("fact_event_attendance"),
         )
-        audiences.sync(audiences.marketing_audience(candidates, as_of), outbox("marketing"))
-        audiences.sync(audiences.sales_audience(contacts, as_of), outbox("sales"))
+        marketing = audiences.marketing_audience(candidates, as_of)
+        audiences.sync(marketing, warehouse.outbox("marketing"))
+        audiences.sync(audiences.sales_audience(contacts, as_of), warehouse.outbox("sales"))
+
         tiers = contacts.select("contact_key", "engagement_tier")
         updates = crm_writeback.crm_updates(
             warehouse.read("crm_contacts_latest"),
             warehouse.read("dim_contact").join(tiers, "contact_key"),
         )
-        crm_writeback.publish_updates(updates, outbox("crm"), f"updates-{load.run_id}")
-
-
-def quality_report(warehouse: Warehouse) -> Table:
-    """Where the results of a warehouse's tests are kept."""
-    return Table(warehouse.spark, f"{warehouse.output_dir}/quality/model_tests")
+        crm_writeback.publish_updates(updates, warehouse.outbox("crm"), f"updates-{run_id}")

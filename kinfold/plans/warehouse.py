@@ -1,116 +1,40 @@
-"""Build any models of the catalog from a folder of raw tables."""
+"""Where a warehouse keeps its tables, test results and outboxes."""
 
-import logging
-import time
-from collections import Counter
-from collections.abc import Callable, Collection
-from concurrent.futures import FIRST_COMPLETED, wait
-from dataclasses import dataclass, field
-from datetime import date
-from functools import partial
-from graphlib import TopologicalSorter
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kinfold.concurrency import JobPool
-from kinfold.ingest.audit import Load
-from kinfold.plans.catalog import AS_OF, INPUT_DIR, MODELS, SPARK
-from kinfold.sources.tables import SCHEMAS
-from kinfold.storage.scratch import stage
+from kinfold.activation.outbox import Outbox
+from kinfold.plans.catalog import MODELS
 from kinfold.storage.table import Table
 
-logger = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Warehouse:
-    """One run over the raw tables in `input_dir`, with its tables in `output_dir`/<layer>/<model>.
-
-    A table that this run's id has written already is read instead of built, which is all it takes
-    to resume a stopped run. A model that fails is tried again `retries` times.
-    """
+    """The folder of one warehouse. A model's table is <folder>/<layer>/<model>."""
 
     spark: SparkSession
-    input_dir: str
-    output_dir: str
-    as_of: date
-    load: Load = field(default_factory=Load)
-    retries: int = 0
-    retry_pause_seconds: float = 0
+    folder: str
 
-    def table(self, name: str) -> Table:
-        """Where a model is stored."""
-        layer = MODELS[name].layer
+    def path(self, *parts: str) -> str:
+        """A place inside the folder."""
+        return "/".join([self.folder.rstrip("/"), *parts])
+
+    def table(self, name: str, layer: str | None = None) -> Table:
+        """A model's table or, given a layer, a table that some job keeps there."""
+        layer = layer or MODELS[name].layer
         if layer is None:
             raise ValueError(f"{name} is an intermediate step and has no table")
-        return Table(self.spark, f"{self.output_dir}/{layer}/{name}")
+        return Table(self.spark, self.path(layer, name))
 
     def read(self, name: str) -> DataFrame:
         """A stored model's rows."""
         return self.table(name).read()
 
-    def compute(self, *names: str) -> list[DataFrame]:
-        """The models' rows, without storing them."""
-        return self._build(names, to_store=())
-
-    def store(self, *names: str) -> list[DataFrame]:
-        """Build the models into their tables, and return what the tables then hold."""
-        return self._build(names, to_store=names)
-
-    def _build(self, names: Collection[str], to_store: Collection[str]) -> list[DataFrame]:
-        """Start each model as soon as its inputs are there; independent ones run side by side."""
-        upstream, finished = self._upstream(names)
-        readers = Counter(names)
-        for name in upstream.keys() - finished:
-            readers.update([*upstream[name], *MODELS[name].rereads])
-        results = {SPARK: self.spark, INPUT_DIR: self.input_dir, AS_OF: self.as_of}
-
-        def make(name: str) -> DataFrame:
-            if name in finished:
-                return self.read(name)
-            model = MODELS[name]
-            self.spark.sparkContext.setJobDescription(name)
-            rows = model.build(*[results[needed] for needed in model.inputs])
-            if name in to_store:
-                model.save(self.table(name), rows, self.load)
-                logger.info("stored %s/%s", model.layer, name)
-                return self.read(name)
-            # With one reader a model stays part of that reader's plan, where it can be pruned.
-            return stage(rows, name) if readers[name] > 1 and name not in SCHEMAS else rows
-
-        order = TopologicalSorter(upstream)
-        order.prepare()
-        with JobPool(self.spark) as pool:
-            running = {}
-            while order.is_active():
-                for name in order.get_ready():
-                    running[pool.submit(self._with_retries, name, partial(make, name))] = name
-                for future in wait(running, return_when=FIRST_COMPLETED).done:
-                    name = running.pop(future)
-                    results[name] = future.result()
-                    order.done(name)
-        return [results[name] for name in names]
-
-    def _upstream(self, names: Collection[str]) -> tuple[dict[str, list[str]], set[str]]:
-        """The needed models with the models they read, and those of them that are stored."""
-        upstream, finished, pending = {}, set(), list(names)
-        while pending:
-            name = pending.pop()
-            if name in upstream:
-                continue
-            version = self.table(name).version() if MODELS[name].layer else None
-            if version and version.label == self.load.run_id:
-                finished.add(name)
-            inputs = () if name in finished else MODELS[name].inputs
-            upstream[name] = [needed for needed in inputs if needed in MODELS]
-            pending += upstream[name]
-        return upstream, finished
+    def test_results(self) -> Table:
+        """The results of the last tests of the stored models."""
+        return self.table("model_tests", "quality")
 
-    def _with_retries(self, name: str, task: Callable[[], DataFrame]) -> DataFrame:
-        for attempt in range(1, self.retries + 1):
-            try:
-                return task()
-            except Exception:
-                logger.exception("%s failed; retry %d of %d follows", name, attempt, self.retries)
-                time.sleep(self.retry_pause_seconds)
-        return task()
+    def outbox(self, destination: str) -> Outbox:
+        """The outbox of an outside tool."""
+        return Outbox(self.spark, self.path("activation"), destination)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinfold.activation import audiences, cohorts, derived_fields, segments
 from kinfold.activation.crm_writeback import crm_updates, publish_updates
-from kinfold.activation.outbox import Outbox
 from kinfold.models import wide
-from kinfold.queries.building import AS_OF, contact_view, models, output_folder
+from kinfold.operators.joins import attach
+from kinfold.queries.building import AS_OF, contact_view, models, warehouse_in
 from kinfold.storage.scratch import stage
 
 PREVIOUS_SYNC = date(2026, 3, 15)
@@ -19,8 +19,8 @@ def tier_cohort_export(
 ) -> DataFrame:
     """Publish the tier of five contacts per engagement tier to the marketing tool's outbox."""
     keys, engagement = models(spark, input_dir, "contact_keys", "contact_engagement")
-    cohort = stage(cohorts.tier_cohort(keys.join(engagement, "contact_key")), "cohort")
-    outbox = _outbox(spark, output_dir, "marketing")
+    cohort = stage(cohorts.tier_cohort(attach(keys, "contact_key", engagement)), "cohort")
+    outbox = warehouse_in(spark, output_dir).outbox("marketing")
     cohorts.export_cohort(cohort, outbox, f"cohort-{AS_OF}", dry_run=dry_run)
     return cohort
 
@@ -40,7 +40,7 @@ def audience_sync(spark: SparkSession, input_dir: str, output_dir: str | None =
     )
     view = wide.contact_360(contacts, subscriptions)
     candidates = stage(audiences.marketing_candidates(view, touchpoints, registrations), "audience")
-    outbox = _outbox(spark, output_dir, "marketing")
+    outbox = warehouse_in(spark, output_dir).outbox("marketing")
     audiences.sync(audiences.marketing_audience(candidates, PREVIOUS_SYNC), outbox)
     return audiences.sync(audiences.marketing_audience(candidates, AS_OF), outbox)
 
@@ -59,8 +59,9 @@ def crm_writeback(spark: SparkSession, input_dir: str, output_dir: str | None =
     crm_contacts, contacts, engagement = models(
         spark, input_dir, "crm_contacts_latest", "dim_contact", "contact_engagement"
     )
-    updates = stage(crm_updates(crm_contacts, contacts.join(engagement, "contact_key")), "updates")
-    publish_updates(updates, _outbox(spark, output_dir, "crm"), f"updates-{AS_OF}")
+    scored = attach(contacts, "contact_key", engagement)
+    updates = stage(crm_updates(crm_contacts, scored), "updates")
+    publish_updates(updates, warehouse_in(spark, output_dir).outbox("crm"), f"updates-{AS_OF}")
     return updates
 
 
@@ -73,7 +74,3 @@ def catalog_derived_fields(spark: SparkSession, input_dir: str) -> DataFrame:
     )
     view = stage(wide.contact_360(*sections), "contacts")
     return derived_fields.derived_fields(view, resolved, participation, profiles, companies, AS_OF)
-
-
-def _outbox(spark: SparkSession, output_dir: str | None, destination: str) -> Outbox:
-    return Outbox(spark, f"{output_folder(spark, output_dir)}/activation", destination)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinfold.models import wide
+from kinfold.plans.run import Run
 from kinfold.plans.warehouse import Warehouse
 from kinfold.sources.tables import read_table
 from kinfold.storage.scratch import scratch_folder
@@ -17,19 +18,19 @@ AS_OF = date(2026, 6, 15)
 SECOND_RUN_FROM = datetime(2026, 1, 1, tzinfo=UTC)
 
 
-def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """The given folder, else a new one in scratch space."""
-    return output_dir or scratch_folder(spark, "output")
+def warehouse_in(spark: SparkSession, output_dir: str | None) -> Warehouse:
+    """The warehouse in the given folder, else an empty one in scratch space."""
+    return Warehouse(spark, output_dir or scratch_folder(spark, "warehouse"))
 
 
-def warehouse(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> Warehouse:
-    """A new run over the raw tables."""
-    return Warehouse(spark, input_dir, output_folder(spark, output_dir), AS_OF)
+def new_run(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> Run:
+    """A run over the raw tables that has built nothing yet."""
+    return Run(warehouse_in(spark, output_dir), input_dir, AS_OF)
 
 
 def models(spark: SparkSession, input_dir: str, *names: str) -> list[DataFrame]:
     """Several models, with whatever they share computed once."""
-    return warehouse(spark, input_dir).compute(*names)
+    return new_run(spark, input_dir).compute(*names)
 
 
 def model(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
@@ -39,7 +40,7 @@ def model(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
 
 def stored(spark: SparkSession, input_dir: str, output_dir: str | None, *names: str) -> DataFrame:
     """Build the models into their tables, and return the last one's rows."""
-    return warehouse(spark, input_dir, output_dir).store(*names)[-1]
+    return new_run(spark, input_dir, output_dir).store(*names)[-1]
 
 
 def contact_view(spark: SparkSession, input_dir: str, *sections: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinfold.learning import first_names
 from kinfold.models.mail_people import NEWSLETTER_TOPICS
-from kinfold.queries.building import model, output_folder, stored
+from kinfold.queries.building import model, stored, warehouse_in
 from kinfold.sources.tables import read_table
 from kinfold.storage.exports import export_csv
 from kinfold.storage.scratch import stage
@@ -104,7 +104,7 @@ def first_name_labelling(
     """Label every account with a likely gender, export the labels as CSV and log their counts."""
     users = read_table(spark, input_dir, "site_users")
     labelled = stage(first_names.label_users(users, HELD_OUT_FROM), "labels")
-    export_csv(labelled, f"{output_folder(spark, output_dir)}/exports/first_name_labels")
+    export_csv(labelled, warehouse_in(spark, output_dir).path("exports", "first_name_labels"))
     for line in sorted(first_names.label_counts(labelled).collect()):
         logger.info("%s with %s confidence: %d users", *line)
     return labelled

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinfold.ingest import crm
 from kinfold.models import crm_history
-from kinfold.queries.building import model, output_folder, payloads_per_run, stored
-from kinfold.storage.table import Table
+from kinfold.plans.catalog import SILVER
+from kinfold.queries.building import model, payloads_per_run, stored, warehouse_in
 
 _DEAL = (
     "crm_deal_id", "deal_name", "deal_stage", "amount_inr", "is_closed", "is_closed_won",
@@ -54,9 +54,9 @@ def crm_contact_history(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge two loads of CRM contact versions into a stored type 2 history."""
-    silver = f"{output_folder(spark, output_dir)}/silver"
-    history = Table(spark, f"{silver}/crm_contact_history")
-    seen = Table(spark, f"{silver}/crm_contact_versions")
+    warehouse = warehouse_in(spark, output_dir)
+    history = warehouse.table("crm_contact_history", SILVER)
+    seen = warehouse.table("crm_contact_versions", SILVER)
     for payloads in payloads_per_run(spark, input_dir).values():
         crm_history.merge_history(crm.versions(payloads, crm.CONTACTS), history, seen)
     return history.read()

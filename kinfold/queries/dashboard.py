@@ -10,7 +10,7 @@ from kinfold.concurrency import run_each
 from kinfold.insights import companies, contacts, search
 from kinfold.insights.search import CompanyFilter, LeadFilter
 from kinfold.operators.frames import union_all
-from kinfold.queries.building import contact_view, model, output_folder
+from kinfold.queries.building import contact_view, model, warehouse_in
 from kinfold.storage.exports import export_csv
 from kinfold.storage.scratch import stage
 
@@ -43,6 +43,13 @@ LEAD_EXPORT_COLUMNS = (
     "free_event_registrations", "emails_opened", "newsletters_subscribed", "whatsapp_optin",
     "email_reachability", "source_count", "found_in_systems",
 )
+LOOKUP_COLUMNS = (
+    "contact_key", "email", "full_name", "company_name", "combined_score", "engagement_tier",
+)
+COMPANY_COLUMNS = (
+    "company_key", "company_name", "sectors", "city", "total_funding_usd", "last_funding_stage",
+    "investor_count", "employee_count", "tags", "contacts_in_warehouse", "revenue_from_company",
+)
 
 _SCORED_AND_ENRICHED = (
     "contact_engagement", "contact_company_enrichment", "contact_person_enrichment",
@@ -76,7 +83,7 @@ def lead_discovery(
     view = contact_view(spark, input_dir, *_SCORED_AND_ENRICHED)
     leads = stage(view.select(*LEAD_EXPORT_COLUMNS), "leads")
     matches = {name: conditions.apply(leads) for name, conditions in searches.items()}
-    exports = f"{output_folder(spark, output_dir)}/exports/leads"
+    exports = warehouse_in(spark, output_dir).path("exports", "leads")
     run_each(spark, lambda name: export_csv(matches[name], f"{exports}/{name}"), matches)
 
     best = union_all(
@@ -95,12 +102,12 @@ def contact_lookup(
     spark: SparkSession, input_dir: str, terms: Sequence[str] = LOOKUP_TERMS
 ) -> DataFrame:
     """For each term, the fifty best contacts whose email, name or company contains it."""
-    shown = (
-        "contact_key", "email", "full_name", "company_name", "combined_score", "engagement_tier",
-    )
-    view = stage(contact_view(spark, input_dir, "contact_engagement").select(*shown), "contacts")
+    view = contact_view(spark, input_dir, "contact_engagement")
+    searchable = stage(view.select(*LOOKUP_COLUMNS), "contacts")
     return union_all(
-        search.find_contacts(view, term).select(F.lit(term).alias("term"), "match_rank", *shown)
+        search.find_contacts(searchable, term).select(
+            F.lit(term).alias("term"), "match_rank", *LOOKUP_COLUMNS
+        )
         for term in terms
     )
 
@@ -114,14 +121,10 @@ def company_search(
     spark: SparkSession, input_dir: str, searches: Mapping[str, CompanyFilter] = COMPANY_SEARCHES
 ) -> DataFrame:
     """For each search, the five hundred best-funded companies that match it."""
-    shown = (
-        "company_key", "company_name", "sectors", "city", "total_funding_usd", "last_funding_stage",
-        "investor_count", "employee_count", "tags", "contacts_in_warehouse", "revenue_from_company",
-    )
     company_360 = stage(model(spark, input_dir, "company_360"), "companies")
     return union_all(
         search.best_funded(conditions.apply(company_360)).select(
-            F.lit(name).alias("search_name"), "funding_rank", "total_matches", *shown
+            F.lit(name).alias("search_name"), "funding_rank", "total_matches", *COMPANY_COLUMNS
         )
         for name, conditions in searches.items()
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kinfold.insights import forms
 from kinfold.models import survey_answers
-from kinfold.queries.building import model, output_folder, stored
+from kinfold.queries.building import model, stored, warehouse_in
 from kinfold.storage.exports import export_csv
 from kinfold.storage.scratch import stage
 
@@ -59,7 +59,7 @@ def form_breakdown_export(
     """Count submissions per tool and form, and export the counts as CSV, the largest first."""
     counts = stage(forms.form_breakdown(model(spark, input_dir, "submissions")), "form-counts")
     largest_first = counts.orderBy(F.desc("submissions"), "source_system", "form_name")
-    export_csv(largest_first, f"{output_folder(spark, output_dir)}/exports/form_breakdown")
+    export_csv(largest_first, warehouse_in(spark, output_dir).path("exports", "form_breakdown"))
     return counts
 
 

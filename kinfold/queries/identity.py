@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from kinfold.identity import clusters, fuzzy, resolution
-from kinfold.queries.building import model, stored, warehouse
+from kinfold.queries.building import model, new_run, stored
 
 logger = logging.getLogger(__name__)
 
@@ -19,7 +19,7 @@ def identity_resolution(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store every record's person id and the unified contacts, and log how the records matched."""
-    run = warehouse(spark, input_dir, output_dir)
+    run = new_run(spark, input_dir, output_dir)
     resolved, _ = run.store("identity_resolution", "unified_contacts")
     for line in sorted(resolution.coverage_report(resolved).collect()):
         logger.info("%s %s: %d records, %d people", *line)

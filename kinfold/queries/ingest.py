@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from kinfold.ingest import crm, databases, history_orders, payments, received_files, store_orders
 from kinfold.ingest.audit import Load
 from kinfold.operators.frames import union_all
-from kinfold.queries.building import SECOND_RUN_FROM, output_folder, payloads_per_run, stored
+from kinfold.plans.catalog import BRONZE
+from kinfold.queries.building import SECOND_RUN_FROM, payloads_per_run, stored, warehouse_in
 from kinfold.sources.tables import read_table
-from kinfold.storage.table import Table
 
 
 def source_db_full_refresh(
@@ -18,7 +18,7 @@ def source_db_full_refresh(
 ) -> DataFrame:
     """Copy the user, form and research databases to bronze, and count each table's rows."""
     read = partial(read_table, spark, input_dir)
-    bronze = _bronze(spark, output_dir)
+    bronze = warehouse_in(spark, output_dir).path(BRONZE)
     return databases.refresh_databases(spark, databases.DATABASE_TABLES, read, bronze)
 
 
@@ -27,7 +27,7 @@ def shop_db_extract(
 ) -> DataFrame:
     """Split the shop's posts into five bronze tables, and list every stored row in one shape."""
     posts = read_table(spark, input_dir, "shop_posts")
-    tables = databases.extract_shop(posts, _bronze(spark, output_dir))
+    tables = databases.extract_shop(posts, warehouse_in(spark, output_dir).path(BRONZE))
     shown = {
         "orders": ("post_type", "post_status"),
         "order_meta": ("meta_key", "meta_value"),
@@ -55,13 +55,12 @@ def crm_incremental_ingest(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the CRM's changes in two runs from a stored cursor, and show which run took each."""
-    bronze = _bronze(spark, output_dir)
+    bronze = warehouse_in(spark, output_dir).path(BRONZE)
     first_cursor = SECOND_RUN_FROM - crm.FIRST_LOOKBACK
     for run_no, payloads in payloads_per_run(spark, input_dir).items():
         versions = crm.ingest_changes(payloads, bronze, Load(str(run_no)), first_cursor)
-    run_no = F.col("load_id").try_cast("int").alias("run_no")
-    return versions.select(
-        "fetch_id", "feed", "object_id", run_no, "created_at", "modified_at", "archived"
+    return versions.withColumn("run_no", F.col("load_id").try_cast("int")).select(
+        "fetch_id", "feed", "object_id", "run_no", "created_at", "modified_at", "archived"
     )
 
 
@@ -69,7 +68,7 @@ def payments_merge_ingest(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge payments into bronze in two runs, each from the high-water mark on."""
-    table = Table(spark, f"{_bronze(spark, output_dir)}/payments")
+    table = warehouse_in(spark, output_dir).table("payments")
     for payloads in payloads_per_run(spark, input_dir).values():
         payments.ingest_from_high_water_mark(payloads, table, Load())
     return table.read().select(
@@ -82,7 +81,7 @@ def store_orders_merge(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the side stores' CSV exports into one current line per store, order and product."""
-    table = Table(spark, f"{_bronze(spark, output_dir)}/store_orders")
+    table = warehouse_in(spark, output_dir).table("store_orders")
     store_orders.merge_exports(read_table(spark, input_dir, "export_files"), table, Load())
     return table.read().select(
         "source_store", "order_id", "product_id", "order_date", "order_status", "order_total",
@@ -94,9 +93,8 @@ def history_orders_backfill(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Replace the old ticket orders from their CSV exports, without test rows and with refunds."""
-    bronze = _bronze(spark, output_dir)
-    table = Table(spark, f"{bronze}/history_orders")
-    report = Table(spark, f"{bronze}/history_orders_report")
+    warehouse = warehouse_in(spark, output_dir)
+    table, report = warehouse.table("history_orders"), warehouse.table("history_files", BRONZE)
     history_orders.backfill(read_table(spark, input_dir, "export_files"), table, report, Load())
     return table.read().select(
         "file_id", "record_no", "order_id", "order_date", "order_status", "email", "company_name",
@@ -118,11 +116,7 @@ def duplicate_file_detection(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Land the export files whose content is new, and tell of every file which one it repeats."""
-    bronze = _bronze(spark, output_dir)
-    landed, log = Table(spark, f"{bronze}/export_files"), Table(spark, f"{bronze}/file_load_log")
+    warehouse = warehouse_in(spark, output_dir)
+    landed, log = warehouse.table("export_files", BRONZE), warehouse.table("file_load_log", BRONZE)
     received_files.land_originals(read_table(spark, input_dir, "export_files"), landed, log, Load())
     return log.read().select("file_id", "original_file_id", "is_duplicate", "content_length")
-
-
-def _bronze(spark: SparkSession, output_dir: str | None) -> str:
-    return f"{output_folder(spark, output_dir)}/bronze"

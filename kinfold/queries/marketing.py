@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinfold.insights import contacts, marketing
 from kinfold.models import app_usage, mail_people, touchpoints
-from kinfold.queries.building import SECOND_RUN_FROM, model, models, output_folder, stored
+from kinfold.operators.joins import attach
+from kinfold.plans.catalog import GOLD
+from kinfold.queries.building import SECOND_RUN_FROM, model, models, stored, warehouse_in
 from kinfold.sources.tables import read_table
-from kinfold.storage.table import Table
 
 
 def fact_marketing_touchpoints(
@@ -23,9 +24,9 @@ def touchpoints_incremental(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the deliveries' flags current over two runs, each of which reads only what is new."""
-    gold = f"{output_folder(spark, output_dir)}/gold"
-    flags = Table(spark, f"{gold}/delivery_flags")
-    position = Table(spark, f"{gold}/delivery_flags_position")
+    warehouse = warehouse_in(spark, output_dir)
+    flags = warehouse.table("delivery_flags", GOLD)
+    position = warehouse.table("delivery_flags_position", GOLD)
     deliveries, metrics = _mail(spark, input_dir)
     touchpoints.update_flags(deliveries, metrics, flags, position, before=SECOND_RUN_FROM)
     touchpoints.update_flags(deliveries, metrics, flags, position)
@@ -49,9 +50,10 @@ def newsletter_subscriptions(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def newsletter_conversion(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each newsletter's subscribers, and the share of them who have paid for something."""
-    return contacts.newsletter_conversion(
-        *models(spark, input_dir, "contact_subscriptions", "contact_order_rollup")
+    subscriptions, orders = models(
+        spark, input_dir, "contact_subscriptions", "contact_order_rollup"
     )
+    return contacts.newsletter_conversion(attach(subscriptions, "contact_key", orders))
 
 
 def app_engagement_snapshot(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from kinfold.ingest import payments
 from kinfold.plans import daily
 from kinfold.quality import gate, profiling, sources
-from kinfold.queries.building import AS_OF, output_folder, warehouse
+from kinfold.queries.building import AS_OF, new_run, warehouse_in
 from kinfold.sources.tables import read_table
-from kinfold.storage.table import Table
 
 logger = logging.getLogger(__name__)
 
@@ -19,23 +18,23 @@ def daily_warehouse_build(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Run the daily job from raw sources to tested gold tables, and count each model's rows."""
-    return daily.build_warehouse(spark, input_dir, output_folder(spark, output_dir), AS_OF)
+    return daily.build_warehouse(spark, input_dir, warehouse_in(spark, output_dir).folder, AS_OF)
 
 
 def warehouse_quality_gate(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the models that have key tests, run those tests, and raise if any of them fails."""
-    run = warehouse(spark, input_dir, output_dir)
+    run = new_run(spark, input_dir, output_dir)
     run.store(*gate.TESTED_MODELS)
-    return gate.enforce(run.read, daily.quality_report(run), run.load.run_id)
+    return gate.enforce(run.warehouse.read, run.warehouse.test_results(), run.load.run_id)
 
 
 def source_integrity_report(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store a report on the raw sources' repeated keys, gaps, orphans and freshness."""
-    report = Table(spark, f"{output_folder(spark, output_dir)}/quality/source_tests")
+    report = warehouse_in(spark, output_dir).table("source_tests", "quality")
     report.replace(sources.integrity_report(partial(read_table, spark, input_dir), AS_OF))
     return report.read()
 

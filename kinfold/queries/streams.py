@@ -1,22 +1,31 @@
-"""Queries that run a streaming job over everything that has arrived, and show what it stored."""
+"""Queries that run a streaming job over everything that has arrived, and show what it stored.
+
+Called again with the same `output_dir`, they go on with the files that have come since.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kinfold.activation.outbox import Outbox
 from kinfold.ingest.audit import Load
-from kinfold.queries.building import output_folder
+from kinfold.queries.building import warehouse_in
 from kinfold.sources.tables import read_table, stream_table
-from kinfold.storage.table import Table
 from kinfold.streaming import feeds, lead_alerts, mail_metrics
 
+STREAMS = "streams"
+CHECKPOINTS = "_checkpoints"
+
 
 def stream_metrics_to_bronze(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Land the mail metrics exactly once, and count what arrived per workspace and day."""
-    path, checkpoint = _folders(spark, output_dir, "mail_metrics")
-    metrics = stream_table(spark, input_dir, "mail_metrics")
-    mail_metrics.land_metrics(metrics, path, checkpoint, Load().run_id).awaitTermination()
+    warehouse = warehouse_in(spark, output_dir)
+    path = warehouse.path(STREAMS, "mail_metrics")
+    mail_metrics.land_metrics(
+        stream_table(spark, input_dir, "mail_metrics"),
+        path,
+        warehouse.path(CHECKPOINTS, "mail_metrics"),
+        Load().run_id,
+    ).awaitTermination()
     return mail_metrics.export_summary(mail_metrics.landed_metrics(spark, path))
 
 
@@ -24,11 +33,14 @@ def stream_daily_engagement(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep outcome flags per person, campaign, channel and day from the stream of metrics."""
-    path, checkpoint = _folders(spark, output_dir, "daily_engagement")
-    table = Table(spark, path)
-    metrics = stream_table(spark, input_dir, "mail_metrics")
-    deliveries = read_table(spark, input_dir, "mail_deliveries")
-    mail_metrics.keep_daily_engagement(metrics, deliveries, table, checkpoint).awaitTermination()
+    warehouse = warehouse_in(spark, output_dir)
+    table = warehouse.table("daily_engagement", STREAMS)
+    mail_metrics.keep_daily_engagement(
+        stream_table(spark, input_dir, "mail_metrics"),
+        read_table(spark, input_dir, "mail_deliveries"),
+        table,
+        warehouse.path(CHECKPOINTS, "daily_engagement"),
+    ).awaitTermination()
     return table.read()
 
 
@@ -36,8 +48,9 @@ def stream_payment_upsert(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep every payment's latest state, late refunds included, from the stream of payloads."""
-    path, checkpoint = _folders(spark, output_dir, "payments")
-    table = Table(spark, path)
+    warehouse = warehouse_in(spark, output_dir)
+    table = warehouse.table("payments", STREAMS)
+    checkpoint = warehouse.path(CHECKPOINTS, "payments")
     payloads = stream_table(spark, input_dir, "api_payloads")
     feeds.upsert_payments(payloads, table, checkpoint).awaitTermination()
     return table.read().select(
@@ -50,8 +63,9 @@ def stream_survey_dedup(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Append the first copy of each survey response from the stream of payloads."""
-    path, checkpoint = _folders(spark, output_dir, "survey_responses")
-    table = Table(spark, path)
+    warehouse = warehouse_in(spark, output_dir)
+    table = warehouse.table("survey_responses", STREAMS)
+    checkpoint = warehouse.path(CHECKPOINTS, "survey_responses")
     payloads = stream_table(spark, input_dir, "api_payloads")
     feeds.append_responses(payloads, table, checkpoint).awaitTermination()
     return table.read().select("response_id", "fetch_id", "fetched_at", "form_id", "submitted_at")
@@ -61,13 +75,9 @@ def stream_hot_lead_alerts(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish an alert for sales each time a CRM contact's lead score rises above 70."""
-    path, checkpoint = _folders(spark, output_dir, "lead_alerts")
-    outbox = Outbox(spark, path, "sales")
+    warehouse = warehouse_in(spark, output_dir)
+    outbox = warehouse.outbox("lead_alerts")
+    checkpoint = warehouse.path(CHECKPOINTS, "lead_alerts")
     payloads = stream_table(spark, input_dir, "api_payloads")
     lead_alerts.alert_hot_leads(payloads, outbox, checkpoint).awaitTermination()
     return lead_alerts.published_alerts(outbox)
-
-
-def _folders(spark: SparkSession, output_dir: str | None, name: str) -> tuple[str, str]:
-    root = output_folder(spark, output_dir)
-    return f"{root}/streams/{name}", f"{root}/checkpoints/{name}"

@@ -28,7 +28,7 @@ def read_csv_files(spark: SparkSession, paths: Sequence[str], file_kind: str) ->
     """
     missing = [path for path in paths if not files.exists(spark, path)]
     if missing:
-        raise FileNotFoundError(", ".join(missing))
+        raise FileNotFoundError(f"missing CSV exports: {', '.join(missing)}")
     options = {"recursiveFileLookup": "true", "pathGlobFilter": "*.{csv,CSV}"}
     parent_folder = F.regexp_extract("path", r"([^/]+)/[^/]+\z", 1)
     return spark.read.format("binaryFile").load(list(paths), **options).select(

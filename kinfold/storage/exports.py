@@ -1,6 +1,7 @@
 """Files for people to download."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Spark's defaults escape quotes with a backslash and trim cells; spreadsheets expect neither.
 CSV_OPTIONS = {
@@ -12,5 +13,9 @@ CSV_OPTIONS = {
 
 
 def export_csv(rows: DataFrame, folder: str) -> None:
-    """Write RFC 4180 files with a header into a new folder; sorted rows stay in file name order."""
-    rows.write.options(**CSV_OPTIONS).csv(folder)
+    """Write RFC 4180 files with a header into a new folder, with lists as JSON.
+
+    Sorted rows stay sorted when the files are read in the order of their names.
+    """
+    lists = {name: F.to_json(name) for name, kind in rows.dtypes if kind.startswith("array")}
+    rows.withColumns(lists).write.options(**CSV_OPTIONS).csv(folder)

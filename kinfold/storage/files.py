@@ -21,6 +21,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def last_name(spark: SparkSession, pattern: str) -> str | None:
+    """The greatest name that matches a glob, without bringing the others over to Python."""
+    system, location = _locate(spark, pattern)
+    in_order = system.globStatus(location)
+    return in_order[-1].getPath().getName() if in_order else None
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     system, location = _locate(spark, path)

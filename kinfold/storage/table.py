@@ -17,6 +17,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from kinfold.operators.joins import lookup
 from kinfold.storage import files
 
+# A table is written anew, in one piece, once it has gathered this many appends or merges.
+APPENDS_BEFORE_REWRITE = 1024
 MERGES_BEFORE_REWRITE = 16
 
 _WRITE = "write_id"
@@ -61,10 +63,10 @@ class Table:
     def version(self, number: int | None = None) -> Version | None:
         """The given version, by default the current one; None if nothing was ever written."""
         if number is None:
-            names = files.list_names(self.spark, f"{self.path}/_versions")
-            if not names:
+            last = files.last_name(self.spark, f"{self.path}/_versions/*.json")
+            if last is None:
                 return None
-            number = int(names[-1].removesuffix(".json"))
+            number = int(last.removesuffix(".json"))
         return Version(**json.loads(files.read_text(self.spark, self._pointer(number))))
 
     def exists(self) -> bool:
@@ -110,6 +112,8 @@ class Table:
             raise ValueError(f"{self.path} is kept by key: merge into it instead of appending")
         number, folder = self._write(current, rows, layout)
         self._commit(Version(number, label, _widen(current, rows), [*current.writes, folder]))
+        if len(current.writes) >= APPENDS_BEFORE_REWRITE:
+            self.replace(self.read(), label, layout)
 
     def merge(
         self,

@@ -13,7 +13,6 @@ from kinfold.operators.dedup import keep_greatest
 from kinfold.operators.joins import lookup
 from kinfold.operators.sequences import with_running_max
 from kinfold.sources.payloads import FETCH_ORDER
-from kinfold.storage.table import Table
 from kinfold.streaming.triggers import start
 
 KEY = "crm_contact_id"

@@ -58,7 +58,7 @@ def keep_daily_engagement(
     checkpoint: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep outcome flags per person, campaign, channel and day; a late event updates its own day."""
+    """Keep outcome flags per person, campaign, channel and day, however late an event comes."""
     addressed = messages(mail_deliveries).where("internal_customer_id IS NOT NULL")
     deliveries = addressed.dropDuplicates(["delivery_id"])
 

@@ -2,13 +2,18 @@
 
 import json
 import math
-from collections.abc import Callable, Iterable, Mapping
+import traceback
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -17,6 +22,7 @@ from pyspark.sql.types import StructType
 from kinfold.operators.frames import literal_rows
 from kinfold.queries import expected
 from kinfold.sources.tables import SCHEMAS
+from kinfold.storage.table import Table, Version
 
 
 def at(text: str) -> datetime:
@@ -92,7 +98,7 @@ def applied(spark: SparkSession, function: Callable[[Column], Column], texts: It
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table) -> None:
-    """Fail unless both have the same columns, types and rows; floats may differ in the last bits."""
+    """Fail unless both have the same columns, types and rows; floats need only be close."""
     actual, wanted = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, wanted))
     assert _described(actual) == _described(wanted)
     for got, want in zip(rows_of(actual), rows_of(wanted), strict=False):
@@ -100,6 +106,41 @@ def assert_same_rows(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table)
     assert actual.num_rows == wanted.num_rows
 
 
+def edit_distance(left: str, right: str) -> int:
+    """The Levenshtein distance, computed the plain way."""
+    costs = list(range(len(right) + 1))
+    for row, a in enumerate(left, 1):
+        above, costs = costs, [row]
+        for column, b in enumerate(right):
+            costs.append(min(above[column] + (a != b), above[column + 1] + 1, costs[column] + 1))
+    return costs[-1]
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopped_at(table_name: str, write_no: int = 1) -> Iterator[None]:
+    """Run a block that is killed just before its n-th write to a table takes effect."""
+    commit, writes = Table._commit, count(1)
+
+    def stop_or_commit(table: Table, version: Version) -> None:
+        if table.path.endswith(f"/{table_name}") and next(writes) >= write_no:
+            raise Stopped(table_name)
+        commit(table, version)
+
+    with mock.patch.object(Table, "_commit", stop_or_commit), pytest.raises(Exception) as ended:
+        yield
+    assert Stopped.__name__ in "".join(traceback.format_exception(ended.value))
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan as it really ran."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 class SqlResults:
     """The results stated in SQL for one input folder, each computed once by DuckDB."""
 
