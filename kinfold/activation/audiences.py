@@ -79,9 +79,8 @@ def sync(audience: DataFrame, outbox: Outbox) -> DataFrame:
     is made from what was really published, so a payload that kept failing is tried again next time.
     """
     snapshot = outbox.table("audience")
-    last = snapshot.version()
     wanted = audience.select(MEMBER)
-    known = snapshot.read() if last else wanted.limit(0)
+    known = snapshot.read() if snapshot.exists() else wanted.limit(0)
     action = "CASE WHEN is_known IS NULL THEN 'add' WHEN is_wanted THEN 'keep' ELSE 'suppress' END"
     actions = (
         wanted.withColumn("is_wanted", F.lit(True))
@@ -89,10 +88,9 @@ def sync(audience: DataFrame, outbox: Outbox) -> DataFrame:
         .selectExpr(*MEMBER, f"{action} AS sync_action")
     )
 
-    batch = f"sync-{last.number + 1 if last else 1:08d}"
+    batch = f"sync-{snapshot.next_number():08d}"
     outbox.publish(as_payloads(actions.where("sync_action != 'keep'"), "email", "*"), batch)
-    delivered = outbox.read(batch).join(outbox.dead_letters(batch), "payload", "left_anti")
-    told = payload_fields(delivered, _CHANGE)
+    told = payload_fields(outbox.delivered(batch), _CHANGE)
     joined = told.where("sync_action = 'add'").select(MEMBER)
     snapshot.replace(known.join(told, MEMBER, "left_anti").union(joined), batch)
     return actions

@@ -82,6 +82,10 @@ class Outbox:
         """The payloads of one batch, or of all, that could not be sent, with their last error."""
         return self._read("dead_letter", _DEAD_LETTERS, batch)
 
+    def delivered(self, batch: str) -> DataFrame:
+        """The payloads of a batch that are not dead letters."""
+        return self.read(batch).join(self.dead_letters(batch), ["address", "payload"], "left_anti")
+
     def _deliver(self, batch: str) -> int:
         send, attempts, first_pause = self.send, self.attempts, self.first_pause_seconds
 
@@ -126,6 +130,8 @@ class Outbox:
     def _read(self, kind: str, schema: str, batch: str | None) -> DataFrame:
         names = files.list_names(self.spark, self._path(kind))
         paths = [self._path(f"{kind}/{name}") for name in names if batch in (None, name)]
+        if not paths:
+            return literal_rows(self.spark, [], schema)
         return self.spark.read.schema(schema).json(paths)
 
     def _path(self, name: str) -> str:

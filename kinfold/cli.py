@@ -54,7 +54,7 @@ def _build(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _activate(spark: SparkSession, options: Namespace) -> None:
-    """Write the audience changes and CRM updates of a tested build."""
+    """Write the audience changes, events and CRM updates of a tested build."""
     daily.activate(Warehouse(spark, options.warehouse), options.as_of, options.run_id)
 
 

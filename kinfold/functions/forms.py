@@ -8,6 +8,7 @@ from kinfold.functions.places import CITY_ALIASES
 from kinfold.functions.rules import Rules, any_phrase, ascii_boundaries, first_match, first_true
 from kinfold.functions.text import extract
 
+# The phrases in a form's name that give each category.
 CATEGORY_RULES: Rules = (
     ("Test", any_phrase("test")),
     ("Newsletter", any_phrase("newsletter", "optin", "manage subscription")),

@@ -13,6 +13,7 @@ TICKET_PHRASES = (
     "summit", "all access", "select pass", "growth pass", "enabler pass", "investor pass",
 )
 
+# The phrases in a line's name that give each type of product.
 PRODUCT_TYPE_RULES: Rules = (
     ("membership", any_phrase("reader plus", "insight pro")),
     ("addon", any_phrase("addon", "topup")),
@@ -20,6 +21,7 @@ PRODUCT_TYPE_RULES: Rules = (
     ("test", any_phrase("test")),
 )
 
+# The phrases in a line's name that give each plan length.
 DURATION_RULES: Rules = (
     ("3 Year", any_phrase("3 year")),
     ("2 Year", any_phrase("2 year")),

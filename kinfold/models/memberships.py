@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.functions.dates import month_number, utc_date
-from kinfold.functions.numbers import percent
+from kinfold.functions.numbers import percent, total_of
 from kinfold.functions.products import PLAN_MONTHS
 
 # Every plan length divides this, so monthly shares are exact decimals when counted in such parts.
@@ -83,6 +83,26 @@ def lifecycle_events(shop_order_lines: DataFrame, as_of: date) -> DataFrame:
     return turns.select("email", _month_start(), F.expr(event).alias("lifecycle_event"))
 
 
+def plan_value(shop_order_lines: DataFrame) -> DataFrame:
+    """Per plan that members started on: how many bought again, and what they paid in all."""
+    members = purchases(shop_order_lines).groupBy("email").agg(
+        F.expr("min(struct(order_date, membership_duration)).membership_duration AS first_plan"),
+        F.count("*").alias("purchases"),
+        total_of("net_revenue").alias("paid"),
+    )
+    plans = members.groupBy("first_plan").agg(
+        F.count("*").alias("members"),
+        F.count_if(F.col("purchases") > 1).alias("renewed_members"),
+        total_of("paid").alias("revenue"),
+    )
+    return plans.withColumns(
+        {
+            "renewal_pct": percent("renewed_members", "members"),
+            "mean_lifetime_value": F.col("revenue").cast("double") / F.col("members"),
+        }
+    )
+
+
 def _plan_months() -> Column:
     lengths = ", ".join(f"'{plan}', {months}" for plan, months in PLAN_MONTHS.items())
     return F.expr(f"decode(membership_duration, {lengths})")

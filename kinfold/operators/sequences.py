@@ -1,58 +1,51 @@
 """Look back or ahead along each key's history without gathering a key in one task.
 
-A plain window sorts all rows of a key in one place. Here a history is cut into slices of bounded
-size. Windows run within the slices, and only a row or two per slice is used to bridge them.
+A plain window sorts all rows of a key in one place. Here windows run within a key's single days,
+and only a row or two per day is used to bridge them. Times must be unique per key, so the calendar
+bounds both a day and the bridge, however many rows the key has.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_SECONDS_PER_SLICE = 3600
+from kinfold.functions.dates import utc_date
 
 
 def with_previous(rows: DataFrame, key: str, time: str, value: Column, name: str) -> DataFrame:
-    """Add the value of the key's preceding row, null for its first. Times are unique per key."""
+    """Add the value of the key's preceding row, null for its first."""
     return _with_neighbour(rows, key, time, F.asc(time), value, name)
 
 
 def with_next(rows: DataFrame, key: str, time: str, value: Column, name: str) -> DataFrame:
-    """Add the value of the key's following row, null for its last. Times are unique per key."""
+    """Add the value of the key's following row, null for its last."""
     return _with_neighbour(rows, key, time, F.desc(time), value, name)
 
 
-def with_running_max(
-    rows: DataFrame, key: str, order: Sequence[str], slices: Column, value: Column, name: str
-) -> DataFrame:
-    """Add the greatest value among the key's earlier rows, null for its first.
-
-    `slices` cuts the order into stretches of bounded size and must ascend with it.
-    """
-    sliced = rows.withColumn("_slice", slices)
-    before = (Window.unboundedPreceding, -1)
-    earlier_rows = Window.partitionBy(key, "_slice").orderBy(*order).rowsBetween(*before)
-    earlier_slices = Window.partitionBy(key).orderBy("_slice").rowsBetween(*before)
+def with_least_later(rows: DataFrame, key: str, time: str, value: Column, name: str) -> DataFrame:
+    """Add the least value among all of the key's later rows, null for its last."""
+    daily = rows.withColumn("_day", utc_date(time))
+    so_far = (Window.unboundedPreceding, -1)
+    later_rows = Window.partitionBy(key, "_day").orderBy(F.desc(time)).rowsBetween(*so_far)
+    later_days = Window.partitionBy(key).orderBy(F.desc("_day")).rowsBetween(*so_far)
 
-    peaks = sliced.groupBy(key, "_slice").agg(F.max(value).alias("_peak"))
-    carried = peaks.withColumn("_peak", F.max("_peak").over(earlier_slices))
-    greatest = F.greatest(F.max(value).over(earlier_rows), "_peak")
-    return sliced.join(carried, [key, "_slice"]).select(*rows.columns, greatest.alias(name))
+    per_day = daily.groupBy(key, "_day").agg(F.min(value).alias("_least"))
+    bridge = per_day.withColumn("_least", F.min("_least").over(later_days))
+    least = F.least(F.min(value).over(later_rows), "_least")
+    return daily.join(bridge, [key, "_day"]).select(*rows.columns, least.alias(name))
 
 
 def _with_neighbour(
     rows: DataFrame, key: str, time: str, order: Column, value: Column, name: str
 ) -> DataFrame:
-    hourly = rows.withColumn("_slice", F.floor(F.unix_seconds(time) / _SECONDS_PER_SLICE))
-    in_slice = Window.partitionBy(key, "_slice").orderBy(order)
-    marked = hourly.withColumns(
+    in_group = Window.partitionBy(key, "_day").orderBy(order)
+    marked = rows.withColumn("_day", utc_date(time)).withColumns(
         {
-            "_inside": F.lag(value).over(in_slice),
-            "_opens": F.lag(time).over(in_slice).isNull(),
-            "_closes": F.lead(time).over(in_slice).isNull(),
+            "_same_day": F.lag(value).over(in_group),
+            "_opens": F.lag(time).over(in_group).isNull(),
+            "_closes": F.lead(time).over(in_group).isNull(),
         }
     )
-    # The rows at the ends of a key's slices meet in one group; all others stay with their slice.
-    regrouped = marked.withColumn("_slice", F.expr("IF(_opens OR _closes, NULL, _slice)"))
-    neighbour = F.when(F.col("_opens"), F.lag(value).over(in_slice)).otherwise(F.col("_inside"))
+    # The rows that open or close a key's days meet in one group; all others stay with their day.
+    regrouped = marked.withColumn("_day", F.expr("IF(_opens OR _closes, NULL, _day)"))
+    neighbour = F.when(F.col("_opens"), F.lag(value).over(in_group)).otherwise(F.col("_same_day"))
     return regrouped.select(*rows.columns, neighbour.alias(name))

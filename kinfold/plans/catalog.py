@@ -59,13 +59,12 @@ class Model:
 
 
 def _raw(name: str) -> Model:
-    """A raw table. Payloads and files reach bronze parsed; the others are copied as they are."""
+    """A raw table, read in place or copied to bronze as it is."""
 
     def copy(table: Table, rows: DataFrame, load: Load) -> None:
         table.replace(load.stamp(rows, name), load.run_id, keep_if_empty=True)
 
-    layer = None if name in ("api_payloads", "export_files") else BRONZE
-    return Model(partial(read_table, name=name), (SPARK, INPUT_DIR), layer, copy, is_cheap=True)
+    return Model(partial(read_table, name=name), (SPARK, INPUT_DIR), BRONZE, copy, is_cheap=True)
 
 
 _LANDED = {

@@ -4,9 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kinfold.activation import audiences, crm_writeback
+from kinfold.activation import audiences, crm_writeback, tracked_events
 from kinfold.ingest.audit import Load
 from kinfold.operators.frames import row_counts
+from kinfold.operators.joins import attach
 from kinfold.plans.catalog import BRONZE, MODELS
 from kinfold.plans.run import Run
 from kinfold.plans.warehouse import Warehouse
@@ -15,7 +16,8 @@ from kinfold.storage.lock import exclusive_run
 
 RETRIES = 3
 
-SOURCES = tuple(name for name, model in MODELS.items() if model.layer == BRONZE)
+# No daily model reads the flat payments, which have a job of their own; their payloads are landed.
+SOURCES = tuple(name for name in MODELS if MODELS[name].layer == BRONZE and name != "payments")
 DAILY_MODELS = (
     "identity_resolution", "unified_contacts", "form_field_map", "crm_contacts_latest",
     "crm_companies_latest", "crm_deals_latest", "event_participation", "dim_contact", "dim_company",
@@ -51,24 +53,23 @@ def build_warehouse(
 
 
 def activate(warehouse: Warehouse, as_of: date, run_id: str | None = None) -> None:
-    """Sync the audiences and write the CRM updates of a built run, provided it passed its tests."""
+    """Publish a built run's audiences, events and CRM updates, provided it passed its tests."""
     run_id = run_id or as_of.isoformat()
     with exclusive_run(warehouse.spark, warehouse.path(_LEASES)):
         gate.require_passed(warehouse.test_results(), run_id)
-        contacts = warehouse.read("contact_360")
+        dimension, contacts = warehouse.read("dim_contact"), warehouse.read("contact_360")
+        touchpoints = warehouse.read("fact_marketing_touchpoints")
+        registrations = warehouse.read("fact_event_attendance")
 
-        candidates = audiences.marketing_candidates(
-            contacts,
-            warehouse.read("fact_marketing_touchpoints"),
-            warehouse.read("fact_event_attendance"),
-        )
+        candidates = audiences.marketing_candidates(contacts, touchpoints, registrations)
         marketing = audiences.marketing_audience(candidates, as_of)
         audiences.sync(marketing, warehouse.outbox("marketing"))
         audiences.sync(audiences.sales_audience(contacts, as_of), warehouse.outbox("sales"))
 
-        tiers = contacts.select("contact_key", "engagement_tier")
-        updates = crm_writeback.crm_updates(
-            warehouse.read("crm_contacts_latest"),
-            warehouse.read("dim_contact").join(tiers, "contact_key"),
-        )
+        orders = warehouse.read("fact_orders")
+        events = tracked_events.tracked_events(dimension, orders, registrations, touchpoints)
+        tracked_events.publish_new(events, warehouse.outbox("marketing_events"))
+
+        scored = attach(dimension, "contact_key", contacts.select("contact_key", "engagement_tier"))
+        updates = crm_writeback.crm_updates(warehouse.read("crm_contacts_latest"), scored)
         crm_writeback.publish_updates(updates, warehouse.outbox("crm"), f"updates-{run_id}")

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kinfold.activation import audiences, cohorts, derived_fields, segments
+from kinfold.activation import audiences, cohorts, derived_fields, segments, tracked_events
 from kinfold.activation.crm_writeback import crm_updates, publish_updates
 from kinfold.models import wide
 from kinfold.operators.joins import attach
@@ -65,6 +65,18 @@ def crm_writeback(spark: SparkSession, input_dir: str, output_dir: str | None =
     return updates
 
 
+def tracked_event_export(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the purchases, registrations and bounces that the marketing tool has not had yet."""
+    facts = models(
+        spark, input_dir, "contact_keys", "fact_orders", "fact_event_attendance",
+        "fact_marketing_touchpoints",
+    )
+    outbox = warehouse_in(spark, output_dir).outbox("marketing_events")
+    return tracked_events.publish_new(tracked_events.tracked_events(*facts), outbox)
+
+
 def catalog_derived_fields(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each contact's targeting fields: career, first sighting, standing, and their employer's."""
     *sections, resolved, participation, profiles, companies = models(

@@ -117,6 +117,6 @@ def duplicate_file_detection(
 ) -> DataFrame:
     """Land the export files whose content is new, and tell of every file which one it repeats."""
     warehouse = warehouse_in(spark, output_dir)
-    landed, log = warehouse.table("export_files", BRONZE), warehouse.table("file_load_log", BRONZE)
+    landed, log = warehouse.table("original_files", BRONZE), warehouse.table("file_log", BRONZE)
     received_files.land_originals(read_table(spark, input_dir, "export_files"), landed, log, Load())
     return log.read().select("file_id", "original_file_id", "is_duplicate", "content_length")

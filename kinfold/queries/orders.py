@@ -68,6 +68,11 @@ def membership_lifecycle_events(spark: SparkSession, input_dir: str) -> DataFram
     return memberships.lifecycle_events(model(spark, input_dir, "shop_order_lines"), AS_OF)
 
 
+def membership_plan_value(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Members, renewals and mean lifetime value, by the plan that members started on."""
+    return memberships.plan_value(model(spark, input_dir, "shop_order_lines"))
+
+
 def membership_churn_model(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each member's risk of not renewing, scored as of a year ago so that it can be verified."""
     inputs = models(

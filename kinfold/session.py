@@ -8,6 +8,8 @@ SETTINGS = {
     # Hot keys are split at run time, also where that costs one more shuffle afterwards.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Every sort claims a whole page up front, and one task of a wide table runs a dozen sorts.
+    "spark.buffer.pageSize": "4m",
     # The JVM only interprets longer methods, which rule lists and the wide tables can generate.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A build generates about a thousand classes; the default cache holds a hundred.

@@ -73,6 +73,11 @@ class Table:
         """Whether any write has finished."""
         return self.version() is not None
 
+    def next_number(self) -> int:
+        """The number that the next write's version will get."""
+        current = self.version()
+        return current.number + 1 if current else 1
+
     def read(self, number: int | None = None) -> DataFrame:
         """The rows of the given version, by default the current one."""
         version = self.version(number)
@@ -97,7 +102,7 @@ class Table:
         """
         current = self.version()
         schema = rows.schema.jsonValue()
-        number, folder = self._write(current, rows, layout)
+        number, folder = self._write(rows, layout)
         if keep_if_empty and current and self._scan([folder], schema).isEmpty():
             return
         self._commit(Version(number, label, schema, [folder]))
@@ -110,7 +115,7 @@ class Table:
             return
         if current.merges:
             raise ValueError(f"{self.path} is kept by key: merge into it instead of appending")
-        number, folder = self._write(current, rows, layout)
+        number, folder = self._write(rows, layout)
         self._commit(Version(number, label, _widen(current, rows), [*current.writes, folder]))
         if len(current.writes) >= APPENDS_BEFORE_REWRITE:
             self.replace(self.read(), label, layout)
@@ -131,7 +136,7 @@ class Table:
         if current is None:
             self.replace(rows, label, layout)
             return
-        number, folder = self._write(current, rows, layout)
+        number, folder = self._write(rows, layout)
         merges = [*current.merges, folder]
         self._commit(Version(number, label, _widen(current, rows), current.writes, merges, key))
         if len(merges) >= MERGES_BEFORE_REWRITE:
@@ -144,8 +149,8 @@ class Table:
         names = files.list_names(self.spark, self.path)
         return [f"{self.path}/{name}" for name in names if name not in used]
 
-    def _write(self, current: Version | None, rows: DataFrame, layout: Layout) -> tuple[int, str]:
-        number = current.number + 1 if current else 1
+    def _write(self, rows: DataFrame, layout: Layout) -> tuple[int, str]:
+        number = self.next_number()
         folder = f"{_WRITE}={number:08d}-{uuid.uuid4().hex[:8]}"
         writer = layout.arrange(rows).write.partitionBy(*layout.partition_by)
         writer.parquet(f"{self.path}/{folder}")

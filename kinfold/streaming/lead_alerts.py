@@ -9,9 +9,9 @@ from kinfold.activation.segments import HOT_LEAD_SCORE
 from kinfold.functions.numbers import AMOUNT, amount
 from kinfold.functions.text import trim
 from kinfold.ingest import crm
-from kinfold.operators.dedup import keep_greatest
+from kinfold.operators.dedup import keep_greatest, keep_least
 from kinfold.operators.joins import lookup
-from kinfold.operators.sequences import with_running_max
+from kinfold.operators.sequences import with_least_later, with_previous
 from kinfold.sources.payloads import FETCH_ORDER
 from kinfold.streaming.triggers import start
 
@@ -21,7 +21,6 @@ _ALERT = (
     f"{KEY} string, modified_at timestamp, fetch_id bigint, lead_score {AMOUNT},"
     f" previous_score {AMOUNT}"
 )
-_FETCH_IDS_PER_SLICE = 1_000_000
 
 
 def alert_hot_leads(
@@ -35,13 +34,11 @@ def alert_hot_leads(
     scores = outbox.table("lead_scores")
 
     def process(batch: DataFrame, _batch_id: int) -> None:
-        last = scores.version()
-        fresh = _newer_versions(batch, scores.read() if last else None)
-        name = f"alerts-{last.number + 1 if last else 1:08d}"
-        outbox.publish(as_payloads(_crossings(fresh), KEY, "*"), name)
-        first_to_arrive = [-F.unix_micros("fetched_at"), -F.col("fetch_id")]
-        accepted = keep_greatest(fresh, [KEY], ["modified_at", *first_to_arrive])
-        scores.merge(accepted.select(KEY, "modified_at", "lead_score"), [KEY])
+        fresh = _newer_versions(batch, scores.read() if scores.exists() else None)
+        alerts = as_payloads(_crossings(fresh), KEY, "*")
+        outbox.publish(alerts, f"alerts-{scores.next_number():08d}")
+        latest = keep_greatest(fresh, [KEY], ["modified_at"])
+        scores.merge(latest.select(KEY, "modified_at", "lead_score"), [KEY])
 
     return start(payloads.writeStream.foreachBatch(process), checkpoint, every)
 
@@ -52,27 +49,29 @@ def published_alerts(outbox: Outbox) -> DataFrame:
 
 
 def _newer_versions(payloads: DataFrame, scores: DataFrame | None) -> DataFrame:
-    """The scored versions modified after their contact's stored one, with its `stored_score`."""
+    """The first fetch of each scored version newer than the stored one, with the `stored_score`."""
     scored = (
         crm.versions(payloads, crm.CONTACTS)
         .withColumns({KEY: F.col("object_id"), "lead_score": amount(trim("lead_score"))})
         .where("modified_at IS NOT NULL AND lead_score IS NOT NULL AND NOT archived")
         .select(KEY, "modified_at", *FETCH_ORDER, "lead_score")
     )
+    first_fetches = keep_least(scored, [KEY, "modified_at"], FETCH_ORDER)
     if scores is None:
-        return scored.withColumn("stored_score", F.lit(None).cast(AMOUNT))
+        return first_fetches.withColumn("stored_score", F.lit(None).cast(AMOUNT))
     stored = scores.selectExpr(KEY, "modified_at AS stored_at", "lead_score AS stored_score")
-    return lookup(scored, stored, KEY).where("stored_at IS NULL OR modified_at > stored_at")
+    return lookup(first_fetches, stored, KEY).where("stored_at IS NULL OR modified_at > stored_at")
 
 
 def _crossings(versions: DataFrame) -> DataFrame:
-    # The last accepted version is the latest modified so far; of equal ones, the first to arrive.
-    standing = F.expr("struct(modified_at, -unix_micros(fetched_at), -fetch_id, lead_score)")
-    slices = F.expr(f"struct(fetched_at, fetch_id DIV {_FETCH_IDS_PER_SLICE})")
+    # A version is stale if any that was modified later had already arrived.
+    arrival = F.struct(*FETCH_ORDER)
+    accepted = with_least_later(versions, KEY, "modified_at", arrival, "overtaken").where(
+        F.isnull("overtaken") | (arrival < F.col("overtaken"))
+    )
     return (
-        with_running_max(versions, KEY, FETCH_ORDER, slices, standing, "accepted")
-        .where("accepted IS NULL OR modified_at > accepted.modified_at")
-        .withColumn("previous_score", F.coalesce("accepted.lead_score", "stored_score"))
+        with_previous(accepted, KEY, "modified_at", F.col("lead_score"), "previous_score")
+        .withColumn("previous_score", F.coalesce("previous_score", "stored_score"))
         .where(f"lead_score > {HOT_LEAD_SCORE} AND (previous_score > {HOT_LEAD_SCORE}) IS NOT TRUE")
         .select(KEY, "modified_at", "fetch_id", "lead_score", "previous_score")
     )

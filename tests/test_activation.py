@@ -6,7 +6,7 @@ from datetime import date
 
 import pytest
 
-from kinfold.activation import audiences, cohorts, crm_writeback, segments
+from kinfold.activation import audiences, cohorts, crm_writeback, segments, tracked_events
 from kinfold.activation.outbox import Outbox
 from kinfold.insights import search
 from kinfold.operators.frames import literal_rows
@@ -72,6 +72,16 @@ def test_a_batch_that_cannot_be_written_is_audited_and_not_published(spark, outb
     assert "gone" in outbox.table("audit").read().first().error
 
 
+def test_an_event_is_sent_once_and_never_changed(spark, outbox):
+    def publish(*events):
+        rows = literal_rows(spark, events, "event_id string, subject string")
+        sent = tracked_events.publish_new(rows.selectExpr("*", "'a@x.invalid' AS email"), outbox)
+        return rows_of(sent, "event_id", "subject")
+
+    assert publish(("1", "Summit")) == [("1", "Summit")]
+    assert publish(("1", "Renamed Summit"), ("2", "Webinar")) == [("2", "Webinar")]
+
+
 def test_a_cohort_is_exported_unless_it_is_a_dry_run(spark, outbox, tmp_path):
     people = [(email, "hot") for email in ("%email%@x.invalid", "b@x.invalid", "a@x.invalid")]
     contacts = literal_rows(spark, people, "email string, engagement_tier string")

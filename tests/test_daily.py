@@ -112,6 +112,7 @@ def test_activation_publishes_audiences_and_crm_updates(command, built, stated):
     members = [(email,) for email, action in synced if action != "suppress"]
     assert rows_of(built.outbox("marketing").read(), "address") == members
     assert built.outbox("sales").read().count() == stated["sales_audience"].num_rows
+    assert built.outbox("marketing_events").read().count() == len(stated["tracked_event_export"])
 
     updates = {key: json.loads(text) for key, text in rows_of(built.outbox("crm").read())}
     titles = dict(rows_of(stated["crm_writeback"], "crm_contact_id", "designation"))

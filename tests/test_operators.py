@@ -17,7 +17,7 @@ from kinfold.operators.dedup import keep_greatest, keep_newest, newer_than_store
 from kinfold.operators.frames import literal_rows
 from kinfold.operators.joins import attach, lookup
 from kinfold.operators.ranking import top_rows, top_rows_per_group, with_dense_key
-from kinfold.operators.sequences import with_next, with_previous, with_running_max
+from kinfold.operators.sequences import with_least_later, with_next, with_previous
 from kinfold.operators.similarity import edit_distance_join
 from tests.support import assert_same_rows, at, edit_distance, final_plan, rows_of
 
@@ -98,26 +98,25 @@ def test_dense_key_numbers_rows_in_order_across_many_ranges(spark, settings, siz
     assert rows_of(with_dense_key(rows, "name", "key")) == list(enumerate(in_order, 1))
 
 
-def test_sliced_windows_equal_plain_ones(spark):
+def test_day_by_day_windows_equal_plain_ones(spark):
     chance = random.Random(1)
     history = [
         (key, at("2026-01-01") + timedelta(minutes=minute), chance.choice([None, *range(50)]))
         for key, length in (("hot", 400), ("sparse", 12), ("single", 1))
-        for minute in chance.sample(range(5_000), length)
+        for minute in chance.sample(range(30_000), length)
     ]
     rows = literal_rows(spark, history, "key string, time timestamp, value int")
     value, plain = F.col("value"), Window.partitionBy("key").orderBy("time")
-    slices = F.floor(F.unix_seconds("time") / 7_000)
     pairs = [
         (with_previous(rows, "key", "time", value, "found"), F.lag(value).over(plain)),
         (with_next(rows, "key", "time", value, "found"), F.lead(value).over(plain)),
         (
-            with_running_max(rows, "key", ["time"], slices, value, "found"),
-            F.max(value).over(plain.rowsBetween(Window.unboundedPreceding, -1)),
+            with_least_later(rows, "key", "time", value, "found"),
+            F.min(value).over(plain.rowsBetween(1, Window.unboundedFollowing)),
         ),
     ]
-    for sliced, wanted in pairs:
-        assert_same_rows(sliced, rows.withColumn("found", wanted))
+    for bridged, wanted in pairs:
+        assert_same_rows(bridged, rows.withColumn("found", wanted))
 
 
 def test_components_of_a_long_chain_a_crowd_and_random_links(spark):
