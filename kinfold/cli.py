@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from kinfold.activation import audiences
-from kinfold.ingest import history_orders, mail, store_orders
+from kinfold.ingest import app, history_orders, mail, store_orders
 from kinfold.ingest.audit import Load
 from kinfold.insights import search
 from kinfold.models.companies import TAG_FLAGS
@@ -84,6 +84,12 @@ def _load_history(spark: SparkSession, options: Namespace) -> DataFrame:
     return report.read()
 
 
+def _load_app(spark: SparkSession, options: Namespace) -> None:
+    """Replace the app profiles from CSV files."""
+    table = Warehouse(spark, options.warehouse).table("app_profiles")
+    app.load_paths(spark, options.paths, table, Load())
+
+
 def _report(spark: SparkSession, options: Namespace) -> DataFrame:
     """Show a dashboard report from a built warehouse."""
     return reports.report(Warehouse(spark, options.warehouse), options.name)
@@ -149,6 +155,7 @@ def _parser() -> ArgumentParser:
     load_mail.add_argument("--workspace", help="by default all")
     add("load-stores", _load_stores, stored).add_argument("folder")
     add("load-history", _load_history, stored, shown).add_argument("paths", nargs="+")
+    add("load-app", _load_app, stored).add_argument("paths", nargs="+")
     add("report", _report, stored, shown).add_argument("name", choices=reports.REPORTS)
     add("lookup", _lookup, stored, shown).add_argument("term")
 

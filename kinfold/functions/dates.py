@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kinfold.functions import ColumnOrName
 from kinfold.functions.text import extract
 
-DAY = r"\d{4}-\d\d-\d\d"
+DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 ISO_8601 = DAY + r"(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?)?"
 
 _SECONDS_PER_DAY = 86_400

@@ -1,11 +1,13 @@
 """Profiles from the app-engagement tool's CSV export, kept as text."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinfold.functions.text import EXPORTED_NULLS
 from kinfold.ingest.audit import Load
-from kinfold.sources.csv_files import cell, csv_records, other_cells
+from kinfold.sources.csv_files import cell, csv_records, other_cells, read_csv_files
 from kinfold.storage.table import Table
 
 FILE_KIND = "app"
@@ -43,3 +45,8 @@ def profiles(export_files: DataFrame) -> DataFrame:
 def replace(table: Table, app_profiles: DataFrame, load: Load) -> None:
     """Make the profiles the whole table, each stamped with the file it came from."""
     table.replace(load.stamp(app_profiles, F.col("file_name")), load.run_id)
+
+
+def load_paths(spark: SparkSession, paths: Sequence[str], table: Table, load: Load) -> None:
+    """Replace the table from CSV files or folders of them, whose headers may differ."""
+    replace(table, profiles(read_csv_files(spark, paths, FILE_KIND)), load)

@@ -8,7 +8,7 @@ from kinfold.functions.rules import sql_strings
 from kinfold.ingest.audit import BY_LOAD_DAY, Load
 from kinfold.operators.dedup import keep_least
 from kinfold.operators.frames import with_costly_column
-from kinfold.sources.payloads import FETCH_ORDER, feed_objects
+from kinfold.sources.payloads import FETCH_ORDER, feed_objects, json_objects
 from kinfold.storage.table import Table
 
 FEED = "surveys"
@@ -26,17 +26,18 @@ CONTACT_LABELS = {
     "sector": ("Sector", "Industry"),
 }
 
-# Reading an answer as a string leaves text as it is and turns anything else into compact JSON.
 _FIELDS = """
     id: string, formId: string, formName: string, formStatus: string, isCompleted: boolean,
-    submittedAt: string, questions: array<struct<id: string, title: string>>,
-    responses: array<struct<questionId: string, answer: string, formattedAnswer: string>>
+    submittedAt: string, questions: string, responses: string
 """
+_QUESTION = "id: string, title: string"
+# Reading an answer as a string leaves text as it is and turns anything else into compact JSON.
+_RESPONSE = "questionId: string, answer: string, formattedAnswer: string"
 
 _LABELLED_ANSWERS = """
-    transform(body.responses, response -> named_struct(
+    transform(responses, response -> named_struct(
         'label', coalesce(
-            try_element_at(filter(body.questions, q -> q.id = response.questionId), -1).title,
+            try_element_at(filter(questions, q -> q.id = response.questionId), -1).title,
             response.questionId),
         'text', IF(response.formattedAnswer != '', response.formattedAnswer, response.answer)))
 """
@@ -54,7 +55,8 @@ def first_responses(api_payloads: DataFrame) -> DataFrame:
         "body.id IS NOT NULL AND body.formStatus IS DISTINCT FROM 'DRAFT'"
         " AND body.isCompleted IS NOT FALSE"
     )
-    copies = finished.selectExpr(
+    asked = with_costly_column(finished, "questions", json_objects("body.questions", _QUESTION))
+    copies = asked.withColumn("responses", json_objects("body.responses", _RESPONSE)).selectExpr(
         "body.id AS response_id",
         *FETCH_ORDER,
         "body.formId AS form_id",

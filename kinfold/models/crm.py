@@ -10,7 +10,7 @@ from kinfold.functions.text import fold, trim
 from kinfold.models.companies import by_name
 from kinfold.operators.dedup import keep_greatest, keep_newest
 from kinfold.operators.joins import lookup
-from kinfold.sources.payloads import FETCH_ORDER
+from kinfold.sources.payloads import FETCH_ORDER, json_objects
 
 
 def latest_contacts(contact_versions: DataFrame) -> DataFrame:
@@ -127,5 +127,5 @@ def _current(versions: DataFrame, *columns: str) -> DataFrame:
 
 
 def _associated(kind: str) -> Column:
-    parsed = F.from_json("associations_json", f"{kind} struct<results: array<struct<id: string>>>")
-    return F.coalesce(F.array_compact(parsed[kind]["results"]["id"]), F.array())
+    results = F.get_json_object("associations_json", f"$.{kind}.results")
+    return F.coalesce(F.array_compact(json_objects(results, "id: string")["id"]), F.array())

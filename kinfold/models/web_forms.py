@@ -8,7 +8,7 @@ from kinfold.functions.forms import canonical_field
 from kinfold.functions.text import fold, matches
 from kinfold.operators.dedup import keep_greatest, keep_least
 from kinfold.operators.joins import lookup
-from kinfold.sources.payloads import with_json_object
+from kinfold.sources.payloads import json_objects, with_json_object
 
 ENTRY_KEY = ["entry_id", "form_id"]
 MAPPED_FIELDS = (
@@ -26,16 +26,13 @@ _QUALIFIES = r"""
     END
 """
 
-# `inputs` is a list, or an empty string when there are none, so it is read in a second step.
-_FIELDS = """
-    fields: array<struct<
-        id: string, type: string, label: string, adminLabel: string, inputName: string,
-        inputs: string>>
-"""
-_INPUTS = "array<struct<id: string, label: string, customLabel: string, name: string>>"
-_FIELD_AND_INPUTS = f"""
+_FIELD = (
+    "id: string, type: string, label: string, adminLabel: string, inputName: string, inputs: string"
+)
+_INPUT = "id: string, label: string, customLabel: string, name: string"
+_FIELD_AND_INPUTS = """
     array_prepend(
-        transform(coalesce(from_json(inputs, '{_INPUTS}'), array()), box -> named_struct(
+        transform(coalesce(inputs, array()), box -> named_struct(
             'field_id', box.id, 'is_input', true,
             'caption', coalesce(box.customLabel, box.label, box.name, ''))),
         named_struct(
@@ -47,8 +44,9 @@ _FIELD_AND_INPUTS = f"""
 def field_map(form_defs: DataFrame) -> DataFrame:
     """Every field and input of every form, with the contact detail it asks for."""
     elements = (
-        with_json_object(form_defs, "display_meta", _FIELDS, "form")
-        .select("form_id", F.inline("form.fields"))
+        with_json_object(form_defs, "display_meta", "fields: string", "form")
+        .select("form_id", F.inline(json_objects("form.fields", _FIELD)))
+        .withColumn("inputs", json_objects("inputs", _INPUT))
         .selectExpr("form_id", "type AS field_type", f"inline({_FIELD_AND_INPUTS})")
         .where("field_id IS NOT NULL")
         .withColumn("label", F.lower("caption"))

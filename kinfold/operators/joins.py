@@ -23,8 +23,10 @@ def attach(rows: DataFrame, key: str, *parts: DataFrame) -> DataFrame:
     """Add the columns of parts that, like the rows, have at most one row per key.
 
     Such parts grow with the rows, so they are merged and never broadcast, however small their
-    compressed files look. All the joins then share one partitioning and one sort order.
+    compressed files look. All the joins then share one partitioning and one sort order. Each join
+    copies the row so far, so the widest part is joined last.
     """
-    for part in parts:
+    columns = rows.columns + [name for part in parts for name in part.columns if name != key]
+    for part in sorted(parts, key=lambda part: len(part.columns)):
         rows = rows.join(part.hint("merge"), key, "left")
-    return rows
+    return rows.select(columns) if len(parts) > 1 else rows

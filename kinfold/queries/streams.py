@@ -6,11 +6,11 @@ Called again with the same `output_dir`, they go on with the files that have com
 from pyspark.sql import DataFrame, SparkSession
 
 from kinfold.ingest.audit import Load
+from kinfold.plans.catalog import BRONZE, SILVER
 from kinfold.queries.building import warehouse_in
 from kinfold.sources.tables import read_table, stream_table
 from kinfold.streaming import feeds, lead_alerts, mail_metrics
 
-STREAMS = "streams"
 CHECKPOINTS = "_checkpoints"
 
 
@@ -19,7 +19,7 @@ def stream_metrics_to_bronze(
 ) -> DataFrame:
     """Land the mail metrics exactly once, and count what arrived per workspace and day."""
     warehouse = warehouse_in(spark, output_dir)
-    path = warehouse.path(STREAMS, "mail_metrics")
+    path = warehouse.path(BRONZE, "streamed_mail_metrics")
     mail_metrics.land_metrics(
         stream_table(spark, input_dir, "mail_metrics"),
         path,
@@ -34,7 +34,7 @@ def stream_daily_engagement(
 ) -> DataFrame:
     """Keep outcome flags per person, campaign, channel and day from the stream of metrics."""
     warehouse = warehouse_in(spark, output_dir)
-    table = warehouse.table("daily_engagement", STREAMS)
+    table = warehouse.table("daily_engagement", SILVER)
     mail_metrics.keep_daily_engagement(
         stream_table(spark, input_dir, "mail_metrics"),
         read_table(spark, input_dir, "mail_deliveries"),
@@ -49,7 +49,7 @@ def stream_payment_upsert(
 ) -> DataFrame:
     """Keep every payment's latest state, late refunds included, from the stream of payloads."""
     warehouse = warehouse_in(spark, output_dir)
-    table = warehouse.table("payments", STREAMS)
+    table = warehouse.table("streamed_payments", BRONZE)
     checkpoint = warehouse.path(CHECKPOINTS, "payments")
     payloads = stream_table(spark, input_dir, "api_payloads")
     feeds.upsert_payments(payloads, table, checkpoint).awaitTermination()
@@ -64,7 +64,7 @@ def stream_survey_dedup(
 ) -> DataFrame:
     """Append the first copy of each survey response from the stream of payloads."""
     warehouse = warehouse_in(spark, output_dir)
-    table = warehouse.table("survey_responses", STREAMS)
+    table = warehouse.table("streamed_survey_responses", BRONZE)
     checkpoint = warehouse.path(CHECKPOINTS, "survey_responses")
     payloads = stream_table(spark, input_dir, "api_payloads")
     feeds.append_responses(payloads, table, checkpoint).awaitTermination()

@@ -1,8 +1,9 @@
 """JSON held in text columns, and the API feeds that arrive that way."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kinfold.functions import ColumnOrName
 from kinfold.operators.frames import with_costly_column
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
@@ -23,6 +24,17 @@ def with_json_object(rows: DataFrame, text: str, fields: str, name: str) -> Data
     return with_costly_column(rows, name, parsed).withColumn(name, body)
 
 
+def json_objects(text: ColumnOrName, fields: str) -> Column:
+    """The given fields of each object in a JSON list.
+
+    One stray element makes from_json give up on the whole list, which is then read one by one.
+    """
+    one_by_one = F.transform(
+        F.from_json(text, "array<string>"), lambda part: F.from_json(part, f"struct<{fields}>")
+    )
+    return F.coalesce(F.from_json(text, f"array<struct<{fields}>>"), one_by_one)
+
+
 def feed_objects(api_payloads: DataFrame, feed: str, fields: str) -> DataFrame:
     """A feed's payloads that are valid JSON objects, with the given fields in the struct `body`."""
     fetched = api_payloads.where(F.col("feed") == feed)

@@ -73,6 +73,7 @@ def test_survey_answers_are_labelled_and_the_first_copy_stays(spark, table):
             {"questionId": "q3", "answer": "raw", "formattedAnswer": "work@a.invalid"},
             {"questionId": "removed", "answer": ["é", 2], "formattedAnswer": ""},
             None,
+            "a stray element",
         ],
     }
     loads = [
@@ -171,10 +172,11 @@ def test_history_backfill_works_out_refunds_and_reports_per_file(spark, new_tabl
     assert tallies == [(0, 0, 0), (4, 2, 2)]
 
 
-def test_app_profiles_pick_their_details_and_keep_unknown_columns(spark):
-    text = "uid,id,email_standard,work_email,plan\nu1,None,nan, Ada@Work.invalid ,gold\n"
-    profiles = app.profiles(raw(spark, "export_files", [export_file(1, "app", text)]))
-    assert rows_of(profiles, "profile_id", "email", "other_cells") == [
+def test_app_profiles_pick_their_details_and_keep_unknown_columns(spark, table, tmp_path):
+    export = tmp_path / "app.csv"
+    export.write_text("uid,id,email_standard,work_email,plan\nu1,None,nan, Ada@Work.invalid ,gold")
+    app.load_paths(spark, [str(export)], table, Load())
+    assert rows_of(table.read(), "profile_id", "email", "other_cells") == [
         ("u1", "ada@work.invalid", [{"name": "plan", "value": "gold"}])
     ]
 
