@@ -120,9 +120,9 @@ def _lookup(spark: SparkSession, options: Namespace) -> DataFrame:
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a query straight from the raw tables."""
     query = QUERIES[options.name]
-    if "output_dir" in inspect.signature(query).parameters:
-        return query(spark, options.input, output_dir=options.output)
-    return query(spark, options.input)
+    given = {"output_dir": options.output, "as_of": options.as_of}
+    taken = inspect.signature(query).parameters
+    return query(spark, options.input, **{name: given[name] for name in taken if given.get(name)})
 
 
 def _filter[Filter](kind: type[Filter], options: Namespace) -> Filter:
@@ -175,4 +175,5 @@ def _parser() -> ArgumentParser:
     query = add("query", _query, raw, shown)
     query.add_argument("name", choices=QUERIES, metavar="name", help="see `kinfold queries`")
     query.add_argument("--output", help="folder for what the query writes; by default scratch")
+    query.add_argument("--as-of", type=date.fromisoformat, help="for queries that depend on a day")
     return parser

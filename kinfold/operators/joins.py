@@ -13,6 +13,8 @@ def lookup(rows: DataFrame, table: DataFrame, *key: str, how: str = "left") -> D
     so when `table` was just aggregated by the same key. A null-safe comparison is hashed
     differently from a grouping, and so always gets the shuffles that make the split possible.
     """
+    if how in ("inner", "left_semi"):
+        rows = rows.dropna(subset=list(key))
     renamed = {name: f"_lookup_{name}" for name in key}
     entries = table.dropna(subset=list(key)).withColumnsRenamed(renamed)
     same_key = [F.equal_null(name, alias) for name, alias in renamed.items()]

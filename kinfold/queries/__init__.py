@@ -2,4 +2,5 @@
 
 A query builds only the models it needs, from the raw tables, and shares nothing with other calls.
 One that writes tables or files takes an `output_dir`, and uses scratch space without it.
+One whose result depends on the day takes `as_of`.
 """

@@ -15,24 +15,35 @@ PREVIOUS_SYNC = date(2026, 3, 15)
 
 
 def tier_cohort_export(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, dry_run: bool = False
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    as_of: date = AS_OF,
+    *,
+    dry_run: bool = False,
 ) -> DataFrame:
     """Publish the tier of five contacts per engagement tier to the marketing tool's outbox."""
-    keys, engagement = models(spark, input_dir, "contact_keys", "contact_engagement")
+    keys, engagement = models(spark, input_dir, "contact_keys", "contact_engagement", as_of=as_of)
     cohort = stage(cohorts.tier_cohort(attach(keys, "contact_key", engagement)), "cohort")
     outbox = warehouse_in(spark, output_dir).outbox("marketing")
-    cohorts.export_cohort(cohort, outbox, f"cohort-{AS_OF}", dry_run=dry_run)
+    cohorts.export_cohort(cohort, outbox, f"cohort-{as_of}", dry_run=dry_run)
     return cohort
 
 
-def automation_segments(spark: SparkSession, input_dir: str) -> DataFrame:
+def automation_segments(spark: SparkSession, input_dir: str, as_of: date = AS_OF) -> DataFrame:
     """One row per contact and campaign segment that they belong to."""
-    view = contact_view(spark, input_dir, "contact_engagement", "contact_sales_status")
+    view = contact_view(spark, input_dir, "contact_engagement", "contact_sales_status", as_of=as_of)
     contacts = stage(view.select(*segments.SEGMENT_INPUTS), "contacts")
-    return segments.automation_segments(contacts, AS_OF)
+    return segments.automation_segments(contacts, as_of)
 
 
-def audience_sync(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def audience_sync(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    as_of: date = AS_OF,
+    previous_sync: date = PREVIOUS_SYNC,
+) -> DataFrame:
     """Sync the marketing audience on two days, and show who joined, stayed or left in between."""
     contacts, subscriptions, touchpoints, registrations = models(
         spark, input_dir, "dim_contact", "contact_subscriptions", "fact_marketing_touchpoints",
@@ -41,27 +52,29 @@ def audience_sync(spark: SparkSession, input_dir: str, output_dir: str | None =
     view = wide.contact_360(contacts, subscriptions)
     candidates = stage(audiences.marketing_candidates(view, touchpoints, registrations), "audience")
     outbox = warehouse_in(spark, output_dir).outbox("marketing")
-    audiences.sync(audiences.marketing_audience(candidates, PREVIOUS_SYNC), outbox)
-    return audiences.sync(audiences.marketing_audience(candidates, AS_OF), outbox)
+    audiences.sync(audiences.marketing_audience(candidates, previous_sync), outbox)
+    return audiences.sync(audiences.marketing_audience(candidates, as_of), outbox)
 
 
-def sales_audience(spark: SparkSession, input_dir: str) -> DataFrame:
+def sales_audience(spark: SparkSession, input_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The contacts who belong in the CRM, each with the reason why."""
     view = contact_view(
         spark, input_dir, "contact_subscriptions", "contact_sales_status",
         "contact_company_enrichment",
     )
-    return audiences.sales_audience(view, AS_OF)
+    return audiences.sales_audience(view, as_of)
 
 
-def crm_writeback(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def crm_writeback(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """Publish CRM updates that fill gaps and add the tier, without overruling sales."""
     crm_contacts, contacts, engagement = models(
-        spark, input_dir, "crm_contacts_latest", "dim_contact", "contact_engagement"
+        spark, input_dir, "crm_contacts_latest", "dim_contact", "contact_engagement", as_of=as_of
     )
     scored = attach(contacts, "contact_key", engagement)
     updates = stage(crm_updates(crm_contacts, scored), "updates")
-    publish_updates(updates, warehouse_in(spark, output_dir).outbox("crm"), f"updates-{AS_OF}")
+    publish_updates(updates, warehouse_in(spark, output_dir).outbox("crm"), f"updates-{as_of}")
     return updates
 
 
@@ -77,12 +90,12 @@ def tracked_event_export(
     return tracked_events.publish_new(tracked_events.tracked_events(*facts), outbox)
 
 
-def catalog_derived_fields(spark: SparkSession, input_dir: str) -> DataFrame:
+def catalog_derived_fields(spark: SparkSession, input_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each contact's targeting fields: career, first sighting, standing, and their employer's."""
     *sections, resolved, participation, profiles, companies = models(
         spark, input_dir, "dim_contact", "contact_engagement", "contact_company_enrichment",
         "contact_person_enrichment", "identity_resolution", "event_participation",
-        "people_profiles", "company_master",
+        "people_profiles", "company_master", as_of=as_of,
     )
     view = stage(wide.contact_360(*sections), "contacts")
-    return derived_fields.derived_fields(view, resolved, participation, profiles, companies, AS_OF)
+    return derived_fields.derived_fields(view, resolved, participation, profiles, companies, as_of)

@@ -11,7 +11,7 @@ from kinfold.plans.warehouse import Warehouse
 from kinfold.sources.tables import read_table
 from kinfold.storage.scratch import scratch_folder
 
-# The day on which the queries report.
+# The day on which the queries report unless they are given another.
 AS_OF = date(2026, 6, 15)
 
 # Incremental jobs are run twice: over what had arrived before this moment, and over the rest.
@@ -23,29 +23,37 @@ def warehouse_in(spark: SparkSession, output_dir: str | None) -> Warehouse:
     return Warehouse(spark, output_dir or scratch_folder(spark, "warehouse"))
 
 
-def new_run(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> Run:
+def new_run(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+) -> Run:
     """A run over the raw tables that has built nothing yet."""
-    return Run(warehouse_in(spark, output_dir), input_dir, AS_OF)
+    return Run(warehouse_in(spark, output_dir), input_dir, as_of)
 
 
-def models(spark: SparkSession, input_dir: str, *names: str) -> list[DataFrame]:
+def models(
+    spark: SparkSession, input_dir: str, *names: str, as_of: date = AS_OF
+) -> list[DataFrame]:
     """Several models, with whatever they share computed once."""
-    return new_run(spark, input_dir).compute(*names)
+    return new_run(spark, input_dir, as_of=as_of).compute(*names)
 
 
-def model(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
+def model(spark: SparkSession, input_dir: str, name: str, as_of: date = AS_OF) -> DataFrame:
     """One model."""
-    return models(spark, input_dir, name)[0]
+    return models(spark, input_dir, name, as_of=as_of)[0]
 
 
-def stored(spark: SparkSession, input_dir: str, output_dir: str | None, *names: str) -> DataFrame:
+def stored(
+    spark: SparkSession, input_dir: str, output_dir: str | None, *names: str, as_of: date = AS_OF
+) -> DataFrame:
     """Build the models into their tables, and return the last one's rows."""
-    return new_run(spark, input_dir, output_dir).store(*names)[-1]
+    return new_run(spark, input_dir, output_dir, as_of).store(*names)[-1]
 
 
-def contact_view(spark: SparkSession, input_dir: str, *sections: str) -> DataFrame:
+def contact_view(
+    spark: SparkSession, input_dir: str, *sections: str, as_of: date = AS_OF
+) -> DataFrame:
     """The wide contact table, with only the given sections."""
-    return wide.contact_360(*models(spark, input_dir, "dim_contact", *sections))
+    return wide.contact_360(*models(spark, input_dir, "dim_contact", *sections, as_of=as_of))
 
 
 def payloads_per_run(spark: SparkSession, input_dir: str) -> dict[int, DataFrame]:

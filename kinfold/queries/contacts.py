@@ -1,13 +1,13 @@
 """Queries with one row per contact: the dimension, the wide table, and the sections of it."""
 
 import logging
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kinfold.learning import first_names
 from kinfold.models.mail_people import NEWSLETTER_TOPICS
-from kinfold.queries.building import model, stored, warehouse_in
+from kinfold.queries.building import AS_OF, model, stored, warehouse_in
 from kinfold.sources.tables import read_table
 from kinfold.storage.exports import export_csv
 from kinfold.storage.scratch import stage
@@ -27,9 +27,11 @@ def dim_contact(spark: SparkSession, input_dir: str, output_dir: str | None = No
     )
 
 
-def contact_360(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def contact_360(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """Store everything that the warehouse knows about each contact, in one row."""
-    return stored(spark, input_dir, output_dir, "contact_360")
+    return stored(spark, input_dir, output_dir, "contact_360", as_of=as_of)
 
 
 def contact_subscriptions(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -71,9 +73,9 @@ def recency_anchors(spark: SparkSession, input_dir: str) -> DataFrame:
     return engagement.select("contact_key", "paid_anchor", "nonpaid_anchor")
 
 
-def engagement_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+def engagement_scores(spark: SparkSession, input_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each contact's recency-weighted scores and engagement tier."""
-    return model(spark, input_dir, "contact_engagement").select(
+    return model(spark, input_dir, "contact_engagement", as_of).select(
         "contact_key", "paid_score", "nonpaid_score", "combined_score", "paid_normalized",
         "nonpaid_normalized", "combined_normalized", "engagement_tier",
     )

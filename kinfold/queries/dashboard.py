@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from kinfold.concurrency import run_each
 from kinfold.insights import companies, contacts, search
 from kinfold.insights.search import CompanyFilter, LeadFilter
 from kinfold.operators.frames import union_all
-from kinfold.queries.building import contact_view, model, warehouse_in
+from kinfold.queries.building import AS_OF, contact_view, model, warehouse_in
 from kinfold.storage.exports import export_csv
 from kinfold.storage.scratch import stage
 
@@ -56,15 +57,16 @@ _SCORED_AND_ENRICHED = (
 )
 
 
-def executive_kpis(spark: SparkSession, input_dir: str) -> DataFrame:
+def executive_kpis(spark: SparkSession, input_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The headline figures of the contact base, in one row."""
-    return contacts.executive_kpis(contact_view(spark, input_dir, *_SCORED_AND_ENRICHED))
+    view = contact_view(spark, input_dir, *_SCORED_AND_ENRICHED, as_of=as_of)
+    return contacts.executive_kpis(view)
 
 
-def contact_distributions(spark: SparkSession, input_dir: str) -> DataFrame:
+def contact_distributions(spark: SparkSession, input_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Contacts by number of records, reachability, newsletters, score, city and sector."""
-    view = contact_view(spark, input_dir, "contact_engagement", "contact_company_enrichment")
-    return contacts.distributions(view)
+    sections = ("contact_engagement", "contact_company_enrichment")
+    return contacts.distributions(contact_view(spark, input_dir, *sections, as_of=as_of))
 
 
 def top_spenders(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -77,10 +79,11 @@ def lead_discovery(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
+    as_of: date = AS_OF,
     searches: Mapping[str, LeadFilter] = LEAD_SEARCHES,
 ) -> DataFrame:
     """Export all matches of each search as CSV, and show and sum up its best thousand."""
-    view = contact_view(spark, input_dir, *_SCORED_AND_ENRICHED)
+    view = contact_view(spark, input_dir, *_SCORED_AND_ENRICHED, as_of=as_of)
     leads = stage(view.select(*LEAD_EXPORT_COLUMNS), "leads")
     matches = {name: conditions.apply(leads) for name, conditions in searches.items()}
     exports = warehouse_in(spark, output_dir).path("exports", "leads")
@@ -99,10 +102,10 @@ def lead_discovery(
 
 
 def contact_lookup(
-    spark: SparkSession, input_dir: str, terms: Sequence[str] = LOOKUP_TERMS
+    spark: SparkSession, input_dir: str, as_of: date = AS_OF, terms: Sequence[str] = LOOKUP_TERMS
 ) -> DataFrame:
     """For each term, the fifty best contacts whose email, name or company contains it."""
-    view = contact_view(spark, input_dir, "contact_engagement")
+    view = contact_view(spark, input_dir, "contact_engagement", as_of=as_of)
     searchable = stage(view.select(*LOOKUP_COLUMNS), "contacts")
     return union_all(
         search.find_contacts(searchable, term).select(

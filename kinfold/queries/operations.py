@@ -1,6 +1,7 @@
 """Queries that run and watch the warehouse as a whole."""
 
 import logging
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,27 +16,27 @@ logger = logging.getLogger(__name__)
 
 
 def daily_warehouse_build(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Run the daily job from raw sources to tested gold tables, and count each model's rows."""
-    return daily.build_warehouse(spark, input_dir, warehouse_in(spark, output_dir).folder, AS_OF)
+    return daily.build_warehouse(spark, input_dir, warehouse_in(spark, output_dir).folder, as_of)
 
 
 def warehouse_quality_gate(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Store the models that have key tests, run those tests, and raise if any of them fails."""
-    run = new_run(spark, input_dir, output_dir)
+    run = new_run(spark, input_dir, output_dir, as_of)
     run.store(*gate.TESTED_MODELS)
     return gate.enforce(run.warehouse.read, run.warehouse.test_results(), run.load.run_id)
 
 
 def source_integrity_report(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Store a report on the raw sources' repeated keys, gaps, orphans and freshness."""
     report = warehouse_in(spark, output_dir).table("source_tests", "quality")
-    report.replace(sources.integrity_report(partial(read_table, spark, input_dir), AS_OF))
+    report.replace(sources.integrity_report(partial(read_table, spark, input_dir), as_of))
     return report.read()
 
 

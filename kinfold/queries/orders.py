@@ -52,20 +52,22 @@ def dim_date_revenue(
     return revenue.daily_revenue(days, model(spark, input_dir, "order_lines"))
 
 
-def membership_lifecycle(spark: SparkSession, input_dir: str) -> DataFrame:
+def membership_lifecycle(spark: SparkSession, input_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each member's days to expiry, and whether they are active, leaving or gone."""
-    return mail_people.membership_lifecycle(model(spark, input_dir, "mail_profiles"), AS_OF)
+    return mail_people.membership_lifecycle(model(spark, input_dir, "mail_profiles"), as_of)
 
 
-def membership_revenue_trend(spark: SparkSession, input_dir: str) -> DataFrame:
+def membership_revenue_trend(spark: SparkSession, input_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Recurring revenue, active members and churn of every month since the shop opened."""
     lines = model(spark, input_dir, "shop_order_lines")
-    return memberships.revenue_trend(lines, FIRST_SHOP_MONTH, AS_OF)
+    return memberships.revenue_trend(lines, FIRST_SHOP_MONTH, as_of)
 
 
-def membership_lifecycle_events(spark: SparkSession, input_dir: str) -> DataFrame:
+def membership_lifecycle_events(
+    spark: SparkSession, input_dir: str, as_of: date = AS_OF
+) -> DataFrame:
     """The months in which each member joined, lapsed or came back."""
-    return memberships.lifecycle_events(model(spark, input_dir, "shop_order_lines"), AS_OF)
+    return memberships.lifecycle_events(model(spark, input_dir, "shop_order_lines"), as_of)
 
 
 def membership_plan_value(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -73,9 +75,9 @@ def membership_plan_value(spark: SparkSession, input_dir: str) -> DataFrame:
     return memberships.plan_value(model(spark, input_dir, "shop_order_lines"))
 
 
-def membership_churn_model(spark: SparkSession, input_dir: str) -> DataFrame:
+def membership_churn_model(spark: SparkSession, input_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each member's risk of not renewing, scored as of a year ago so that it can be verified."""
     inputs = models(
         spark, input_dir, "shop_order_lines", "mail_people", "mail_deliveries", "mail_metrics"
     )
-    return churn.churn_scores(*inputs, cutoff=AS_OF - timedelta(days=churn.HORIZON_DAYS))
+    return churn.churn_scores(*inputs, cutoff=as_of - timedelta(days=churn.HORIZON_DAYS))

@@ -69,10 +69,10 @@ def modified_at(spark: SparkSession, path: str) -> float:
     return system.getFileStatus(location).getModificationTime() / 1000
 
 
-def set_modified_at(spark: SparkSession, path: str, seconds: float) -> None:
-    """Set when a file was last changed, in epoch seconds."""
+def touch(spark: SparkSession, path: str) -> None:
+    """Write an empty marker file, or write it again to renew its time."""
     system, location = _locate(spark, path)
-    system.setTimes(location, int(seconds * 1000), -1)
+    system.create(location, True).close()
 
 
 def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:

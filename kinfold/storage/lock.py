@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 
 from kinfold.storage import files
 
+_ENDED = ".ended"
+
 
 class RunInProgress(RuntimeError):
     """Another run holds the lease."""
@@ -23,24 +25,26 @@ def exclusive_run(spark: SparkSession, folder: str, lease_seconds: float = 120)
     both miss each other. The claim is renewed in the background; that of a killed run simply
     lapses after `lease_seconds`, and nobody has to clear it by hand.
     """
-    name = uuid.uuid4().hex
-    claim = f"{folder}/{name}"
-    files.create_text(spark, claim, spark.sparkContext.applicationId)
+    claim = f"{spark.sparkContext.applicationId}-{uuid.uuid4().hex[:8]}"
+    files.touch(spark, f"{folder}/{claim}")
     finished = threading.Event()
 
     def renew() -> None:
         while not finished.wait(lease_seconds / 4):
-            files.set_modified_at(spark, claim, time.time())
+            files.touch(spark, f"{folder}/{claim}")
 
-    renewal = threading.Thread(target=renew, name="kinfold-lease", daemon=True)
-    renewal.start()
+    threading.Thread(target=renew, name="kinfold-lease", daemon=True).start()
     try:
-        for other in set(files.list_names(spark, folder)) - {name}:
-            if time.time() - files.modified_at(spark, f"{folder}/{other}") < lease_seconds:
-                holder = files.read_text(spark, f"{folder}/{other}")
-                raise RunInProgress(f"application {holder} holds the lease in {folder}")
+        for other in _open_claims(spark, folder) - {claim}:
+            left = files.modified_at(spark, f"{folder}/{other}") + lease_seconds - time.time()
+            if left > 0:
+                raise RunInProgress(f"run {other} is active; if it was killed, wait {left:.0f} s")
         yield
     finally:
         finished.set()
-        renewal.join()
-        files.set_modified_at(spark, claim, 0)
+        files.touch(spark, f"{folder}/{claim}{_ENDED}")
+
+
+def _open_claims(spark: SparkSession, folder: str) -> set[str]:
+    names = set(files.list_names(spark, folder))
+    return {name for name in names if not name.endswith(_ENDED) and name + _ENDED not in names}

@@ -5,10 +5,10 @@ up the table. A write that stops halfway is never listed, readers are never dist
 versions stay readable. Nothing is deleted here; `unused_folders` says what may be expired.
 """
 
+import dataclasses
 import json
 import uuid
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ MERGES_BEFORE_REWRITE = 16
 _WRITE = "write_id"
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Layout:
     """Folders per value of `partition_by`; files cut and sorted along `cluster_by`."""
 
@@ -41,7 +41,7 @@ class Layout:
         return ranged.sortWithinPartitions(*order)
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Version:
     """One state of a table: the rows of `writes`, overridden per `key` by those of `merges`."""
 
@@ -53,7 +53,7 @@ class Version:
     key: Sequence[str] = ()
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Table:
     """A Parquet table with one writer at a time. A write's label says who or what made it."""
 
@@ -98,14 +98,15 @@ class Table:
     ) -> None:
         """Make the rows the whole table.
 
-        With `keep_if_empty`, an extract without rows leaves an existing table as it is.
+        With `keep_if_empty`, an extract without rows leaves the stored rows, under the new label.
         """
         current = self.version()
         schema = rows.schema.jsonValue()
         number, folder = self._write(rows, layout)
         if keep_if_empty and current and self._scan([folder], schema).isEmpty():
-            return
-        self._commit(Version(number, label, schema, [folder]))
+            self._commit(dataclasses.replace(current, number=number, label=label))
+        else:
+            self._commit(Version(number, label, schema, [folder]))
 
     def append(self, rows: DataFrame, label: str | None = None, layout: Layout = Layout()) -> None:
         """Add the rows. They may bring new columns, which are null in earlier rows."""
@@ -162,7 +163,8 @@ class Table:
         return reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
 
     def _commit(self, version: Version) -> None:
-        files.create_text(self.spark, self._pointer(version.number), json.dumps(asdict(version)))
+        pointer = json.dumps(dataclasses.asdict(version))
+        files.create_text(self.spark, self._pointer(version.number), pointer)
 
     def _pointer(self, number: int) -> str:
         return f"{self.path}/_versions/{number:08d}.json"

@@ -77,6 +77,14 @@ def test_empty_sources_build_and_the_next_run_fills_them(spark, sample_dir, stat
     assert_same_rows(second, stated["daily_warehouse_build"])
 
 
+def test_a_source_that_arrives_empty_is_taken_from_its_last_copy(spark, sample_dir, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    _, before = Run(warehouse, sample_dir, AS_OF).store("form_defs", "form_field_map")
+    next_day = Run(warehouse, write_input(tmp_path / "empty"), AS_OF)
+    next_day.store("form_defs")
+    assert_same_rows(*next_day.store("form_field_map"), before)
+
+
 def test_a_failing_model_is_retried_three_times(spark, sample_dir, tmp_path, monkeypatch):
     flaky = mock.Mock(side_effect=[OSError] * 7 + [spark.range(1)])
     monkeypatch.setitem(MODELS, "dim_date", replace(MODELS["dim_date"], build=flaky))

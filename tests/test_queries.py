@@ -1,6 +1,7 @@
 """Every query against the SQL that states its result, on sample data with extra damage."""
 
 from collections import Counter
+from functools import cache
 
 import pytest
 
@@ -31,48 +32,49 @@ def stated(rough_dir):
 
 
 @pytest.fixture(scope="module")
-def results(spark, rough_dir, request):
-    """The selected queries' results. Most of their time goes into planning, so they run at once."""
-    selected = [
-        item.callspec.params["name"]
-        for item in request.session.items
-        if item.originalname == "test_query_returns_what_its_sql_states"
-    ]
+def result_of(spark, rough_dir, request):
+    """A query's result. Most of the time goes into planning, so those selected start at once."""
 
-    def run(name):
-        return QUERIES[name](spark, rough_dir).toArrow()
+    @cache
+    def started(name):
+        return pool.submit(lambda: QUERIES[name](spark, rough_dir).toArrow())
 
     with JobPool(spark) as pool:
-        return {name: pool.submit(run, name) for name in selected}
+        for item in request.session.items:
+            if item.module is request.module and hasattr(item, "callspec"):
+                started(item.callspec.params["name"])
+        yield lambda name: started(name).result()
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_returns_what_its_sql_states(name, results, stated):
+def test_query_returns_what_its_sql_states(name, result_of, stated):
     assert stated[name].num_rows > 0
-    assert_same_rows(results[name].result(), stated[name])
+    assert_same_rows(result_of(name), stated[name])
 
 
 def test_every_query_is_stated_in_sql_or_known_not_to_be():
     assert QUERIES.keys() - expected.names() == NOT_STATED
 
 
-def test_contact_360_agrees_with_its_sections(spark, rough_dir, stated):
+@pytest.mark.parametrize("name", ["contact_360"])
+def test_contact_360_agrees_with_its_sections(name, result_of, stated):
     wanted = stated["wide_contacts"]
-    assert_same_rows(QUERIES["contact_360"](spark, rough_dir).select(wanted.column_names), wanted)
+    assert_same_rows(result_of(name).select(wanted.column_names), wanted)
 
 
-def test_every_submission_is_classified_and_counted_once(spark, rough_dir, stated):
-    classified = QUERIES["form_subcategory_editions"](spark, rough_dir).toArrow()
+def test_every_submission_is_classified_and_counted_once(result_of, stated):
+    classified = result_of("form_subcategory_editions")
     identity = ("source_system", "submission_id", "form_name", "form_category")
     assert rows_of(classified, *identity) == rows_of(stated["all_submissions"], *identity)
 
     program = ("form_category", "form_subcategory", "edition")
-    counted = rows_of(QUERIES["form_program_breakdown"](spark, rough_dir), *program, "submissions")
+    counted = rows_of(result_of("form_program_breakdown"), *program, "submissions")
     assert {row[:-1]: row[-1] for row in counted} == Counter(rows_of(classified, *program))
 
 
-def test_derived_fields_cover_every_contact_and_count_colleagues(spark, rough_dir, stated):
-    fields = QUERIES["catalog_derived_fields"](spark, rough_dir)
+@pytest.mark.parametrize("name", ["catalog_derived_fields"])
+def test_derived_fields_cover_every_contact_and_count_colleagues(name, result_of, stated):
+    fields = result_of(name)
     employers = rows_of(stated["contact_company_enrichment"], "contact_key", "company_uuid")
     staff = Counter(company for _, company in employers if company)
     assert rows_of(fields, "contact_key", "company_contacts_count") == [

@@ -119,8 +119,8 @@ def test_only_one_run_holds_the_lease_however_long_it_takes(spark, tmp_path):
 
 
 def test_the_lease_of_a_killed_run_lapses(spark, tmp_path: Path):
-    claim = tmp_path / "killed"
-    claim.write_text("other-app")
+    claim = tmp_path / "other-app"
+    claim.touch()
     with pytest.raises(RunInProgress, match="other-app"), exclusive_run(spark, str(tmp_path)):
         pass
     os.utime(claim, (time.time() - 600,) * 2)
