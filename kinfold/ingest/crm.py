@@ -11,6 +11,7 @@ from kinfold.concurrency import run_each
 from kinfold.functions.dates import api_timestamp, utc_date
 from kinfold.ingest.audit import BY_LOAD_DAY, Load
 from kinfold.operators.frames import literal_rows, union_all
+from kinfold.operators.increments import not_stored
 from kinfold.sources.payloads import FETCH_ORDER, feed_objects
 from kinfold.storage.scratch import stage
 from kinfold.storage.table import Table
@@ -100,7 +101,7 @@ def versions(api_payloads: DataFrame, feed: Feed) -> DataFrame:
 def append_new(table: Table, fetched: DataFrame, load: Load) -> None:
     """Append the versions whose fetch is not stored yet."""
     if table.exists():
-        fetched = fetched.join(table.read(), "fetch_id", "left_anti")
+        fetched = not_stored(fetched, table.read(), "fetch_id")
     table.append(load.stamp(fetched, F.col("feed")), load.run_id, BY_LOAD_DAY)
 
 

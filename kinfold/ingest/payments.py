@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from kinfold.functions.dates import utc_date
 from kinfold.functions.numbers import AMOUNT
 from kinfold.ingest.audit import Load
-from kinfold.operators.dedup import keep_greatest, newer_than_stored
+from kinfold.operators.dedup import keep_greatest
+from kinfold.operators.increments import newer_than_stored
 from kinfold.sources.payloads import FETCH_ORDER, feed_objects
 from kinfold.storage.table import Layout, Table
 

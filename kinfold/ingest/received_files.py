@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.ingest.audit import BY_LOAD_DAY, Load
+from kinfold.operators.increments import not_stored
 from kinfold.operators.joins import lookup
 from kinfold.storage.scratch import stage
 from kinfold.storage.table import Table
@@ -16,13 +17,13 @@ def land_originals(export_files: DataFrame, landed: Table, log: Table, load: Loa
     Content that was loaded once stays the original, even if an older copy turns up afterwards.
     """
     logged = log.read() if log.exists() else None
-    offered = export_files if logged is None else export_files.join(logged, "file_id", "left_anti")
+    offered = export_files if logged is None else not_stored(export_files, logged, "file_id")
     entries = _with_originals(stage(_fingerprints(offered), "fingerprints"), logged)
 
     originals = offered.join(entries.where("is_duplicate"), "file_id", "left_anti")
     if landed.exists():
         # A run that stopped between the two appends has landed files that the log lacks.
-        originals = originals.join(landed.read(), "file_id", "left_anti")
+        originals = not_stored(originals, landed.read(), "file_id")
     landed.append(load.stamp(originals, F.col("file_name")), load.run_id, BY_LOAD_DAY)
     log.append(load.stamp(entries, F.col("file_name")), load.run_id)
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from kinfold.functions.dates import DAY, iso_timestamp, utc_date
 from kinfold.functions.numbers import amount, whole_part
 from kinfold.ingest.audit import Load
-from kinfold.operators.dedup import keep_greatest, newer_than_stored
+from kinfold.operators.dedup import keep_greatest
+from kinfold.operators.increments import newer_than_stored
 from kinfold.sources.csv_files import cell, csv_records, missing_columns, read_csv_files
 from kinfold.storage.table import Layout, Table
 

@@ -8,6 +8,7 @@ from kinfold.functions.rules import sql_strings
 from kinfold.ingest.audit import BY_LOAD_DAY, Load
 from kinfold.operators.dedup import keep_least
 from kinfold.operators.frames import with_costly_column
+from kinfold.operators.increments import not_stored
 from kinfold.sources.payloads import FETCH_ORDER, feed_objects, json_objects
 from kinfold.storage.table import Table
 
@@ -85,5 +86,5 @@ def first_answer(*labels: str) -> Column:
 def append_new(table: Table, responses: DataFrame, load: Load) -> None:
     """Append the responses whose id is not stored yet, so that an edit never replaces the first."""
     if table.exists():
-        responses = responses.join(table.read(), "response_id", "left_anti")
+        responses = not_stored(responses, table.read(), "response_id")
     table.append(load.stamp(responses, FEED), load.run_id, BY_LOAD_DAY)

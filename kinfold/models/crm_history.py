@@ -7,7 +7,7 @@ from kinfold.functions.dates import utc_date
 from kinfold.functions.numbers import amount
 from kinfold.functions.text import fold, trim
 from kinfold.operators.dedup import keep_greatest
-from kinfold.operators.joins import lookup
+from kinfold.operators.increments import not_stored, touched_by
 from kinfold.operators.sequences import with_next, with_previous
 from kinfold.sources.payloads import FETCH_ORDER
 from kinfold.storage.scratch import stage
@@ -46,11 +46,10 @@ def merge_history(contact_versions: DataFrame, history: Table, seen: Table) -> N
     news = tracked_values(contact_versions)
     earlier = seen.read() if seen.exists() else None
     if earlier is not None:
-        news = news.join(earlier, "fetch_id", "left_anti")
+        news = not_stored(news, earlier, "fetch_id")
     news = timelines = stage(news, "crm-versions")
     if earlier is not None:
-        affected = lookup(earlier, news.select(KEY).distinct(), KEY, how="left_semi")
-        timelines = news.unionByName(affected)
+        timelines = news.unionByName(touched_by(earlier, news, [KEY]))
     history.merge(validity_periods(timelines), [KEY])
     seen.append(news)
 

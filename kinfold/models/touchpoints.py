@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kinfold.functions.dates import date_key, utc_date
 from kinfold.operators.frames import literal_rows, union_all
+from kinfold.operators.increments import raised_flags
 from kinfold.operators.joins import lookup
 from kinfold.storage.table import Table
 
@@ -103,17 +104,6 @@ def current_flags(flags: Table) -> DataFrame:
     return flags.read().where("is_known").select("delivery_id", *OUTCOMES, "changed_in_run")
 
 
-def raised_flags(news: DataFrame, stored: DataFrame, key: list[str], flags: list[str]) -> DataFrame:
-    """The keys that are new or gain a flag, with their stored and new flags combined."""
-    before = stored.select(F.struct(*key).alias("_key"), F.struct(*flags).alias("_before"))
-    combined = (
-        news.withColumn("_key", F.struct(*key))
-        .join(before, "_key", "left")
-        .withColumns({flag: F.greatest(flag, f"_before.{flag}") for flag in flags})
-    )
-    return combined.where(~F.struct(*flags).eqNullSafe(F.col("_before"))).select(*key, *flags)
-
-
 def _between(
     rows: DataFrame, time: str, start_micros: int | None, end: datetime | None
 ) -> DataFrame:

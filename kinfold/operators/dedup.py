@@ -27,15 +27,6 @@ def keep_newest(rows: DataFrame, key: Sequence[str], time: str, then_least: str)
     return keep_least(rows, key, [F.isnull(time), -F.unix_micros(time), then_least])
 
 
-def newer_than_stored(
-    rows: DataFrame, stored: DataFrame, key: Sequence[str], by: Sequence[str]
-) -> DataFrame:
-    """The rows whose key is not stored, or is stored with lesser `by` values. Null keys match."""
-    known = stored.select(F.struct(*key).alias("_key"), F.struct(*by).alias("_rank"))
-    superseded = (F.struct(*key) == F.col("_key")) & (F.struct(*by) <= F.col("_rank"))
-    return rows.join(known, superseded, "left_anti")
-
-
 def _keep(
     rows: DataFrame,
     key: Sequence[str],

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kinfold.functions.dates import utc_date
-from kinfold.models.touchpoints import OUTCOMES, messages, outcome_flags, raised_flags
+from kinfold.models.touchpoints import OUTCOMES, messages, outcome_flags
+from kinfold.operators.increments import raised_flags, touched_by
 from kinfold.operators.joins import lookup
 from kinfold.sources.tables import SCHEMAS
 from kinfold.storage.table import Table
@@ -60,9 +61,9 @@ def keep_daily_engagement(
 ) -> StreamingQuery:
     """Keep outcome flags per person, campaign, channel and day, however late an event comes."""
     addressed = messages(mail_deliveries).where("internal_customer_id IS NOT NULL")
-    deliveries = addressed.dropDuplicates(["delivery_id"])
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
+        deliveries = touched_by(addressed, batch, ["delivery_id"]).dropDuplicates(["delivery_id"])
         days = (
             lookup(batch, deliveries, "delivery_id", how="inner")
             .withColumn("activity_date", utc_date("created_at"))
@@ -70,7 +71,7 @@ def keep_daily_engagement(
             .agg(*outcome_flags())
         )
         if table.exists():
-            days = raised_flags(days, table.read(), DAILY_KEY, list(OUTCOMES))
+            days = raised_flags(days, table.read(), DAILY_KEY, OUTCOMES)
         table.merge(days, DAILY_KEY)
 
     return start(metrics.writeStream.foreachBatch(merge), checkpoint, every)

@@ -1,6 +1,7 @@
 """The shared operators against brute force, and their behaviour under skew."""
 
 import random
+import re
 from collections import defaultdict
 from datetime import timedelta
 from itertools import product
@@ -13,8 +14,9 @@ from pyspark.sql import functions as F
 from kinfold.concurrency import run_each
 from kinfold.operators.batches import score_in_batches
 from kinfold.operators.components import connected_components
-from kinfold.operators.dedup import keep_greatest, keep_newest, newer_than_stored
+from kinfold.operators.dedup import keep_greatest, keep_newest
 from kinfold.operators.frames import literal_rows
+from kinfold.operators.increments import newer_than_stored, not_stored
 from kinfold.operators.joins import attach, lookup
 from kinfold.operators.ranking import top_rows, top_rows_per_group, with_dense_key
 from kinfold.operators.sequences import with_least_later, with_next, with_previous
@@ -57,6 +59,14 @@ def test_only_rows_newer_than_the_stored_ones_pass(spark):
     assert rows_of(newer_than_stored(offered, stored, ["key"], ["version"])) == [("a", 3), ("c", 1)]
 
 
+def test_a_small_batch_never_shuffles_the_stored_table(spark, skewed, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    batch = literal_rows(spark, [(59_999,), (60_000,)], "id bigint")
+    unseen = not_stored(batch, skewed, "id")
+    assert re.search("BroadcastHashJoin.*LeftSemi", final_plan(unseen))
+    assert rows_of(unseen) == [(60_000,)]
+
+
 def test_lookup_never_matches_null_keys(spark):
     rows = literal_rows(spark, [("a",), ("b",), (None,)], "key string")
     table = literal_rows(spark, [("a", 1), (None, 2)], "key string, value int")

@@ -1,12 +1,16 @@
 """Every query against the SQL that states its result, on sample data with extra damage."""
 
 from collections import Counter
-from functools import cache
+from unittest import mock
 
 import pytest
 
 from kinfold.concurrency import JobPool
-from kinfold.queries import expected
+from kinfold.ingest.audit import Load
+from kinfold.plans import daily
+from kinfold.plans.run import Run
+from kinfold.plans.warehouse import Warehouse
+from kinfold.queries import building, expected
 from kinfold.queries.registry import QUERIES
 from tests.rough_data import write_rough_copy
 from tests.support import SqlResults, assert_same_rows, rows_of
@@ -22,7 +26,7 @@ NOT_STATED = {
 
 
 @pytest.fixture(scope="module")
-def rough_dir(data_dir, tmp_path_factory):
+def rough_dir(spark, data_dir, tmp_path_factory):
     return write_rough_copy(f"{data_dir}/sf0.01", tmp_path_factory.mktemp("rough"))
 
 
@@ -32,18 +36,27 @@ def stated(rough_dir):
 
 
 @pytest.fixture(scope="module")
-def result_of(spark, rough_dir, request):
-    """A query's result. Most of the time goes into planning, so those selected start at once."""
+def result_of(spark, rough_dir, request, tmp_path_factory):
+    """A query's result, with the daily models built once for all queries instead of for each.
 
-    @cache
-    def started(name):
-        return pool.submit(lambda: QUERIES[name](spark, rough_dir).toArrow())
+    Most of the remaining time goes into planning, so the selected queries start at once.
+    """
+    folder = str(tmp_path_factory.mktemp("warehouse"))
+    built = daily.build_warehouse(spark, rough_dir, folder, building.AS_OF, "shared").toArrow()
+    shared_run = Run(Warehouse(spark, folder), rough_dir, building.AS_OF, Load("shared"))
+    selected = {
+        item.callspec.params["name"]
+        for item in request.session.items
+        if "result_of" in item.fixturenames and hasattr(item, "callspec")
+    }
 
-    with JobPool(spark) as pool:
-        for item in request.session.items:
-            if item.module is request.module and hasattr(item, "callspec"):
-                started(item.callspec.params["name"])
-        yield lambda name: started(name).result()
+    def run(name):
+        is_the_build = name == "daily_warehouse_build"
+        return built if is_the_build else QUERIES[name](spark, rough_dir).toArrow()
+
+    with mock.patch.object(building, "new_run", return_value=shared_run), JobPool(spark) as pool:
+        started = {name: pool.submit(run, name) for name in selected}
+    return lambda name: started[name].result() if name in started else run(name)
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -52,6 +65,10 @@ def test_query_returns_what_its_sql_states(name, result_of, stated):
     assert_same_rows(result_of(name), stated[name])
 
 
+def test_a_deep_query_needs_no_stored_model(spark, rough_dir, stated):
+    assert_same_rows(QUERIES["lead_discovery"](spark, rough_dir), stated["lead_discovery"])
+
+
 def test_every_query_is_stated_in_sql_or_known_not_to_be():
     assert QUERIES.keys() - expected.names() == NOT_STATED
 
