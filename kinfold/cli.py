@@ -2,25 +2,28 @@
 
 import inspect
 import logging
+import tomllib
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kinfold.activation import audiences
-from kinfold.ingest import app, history_orders, mail, store_orders
+from kinfold.ingest import app, databases, history_orders, mail, store_orders
 from kinfold.ingest.audit import Load
 from kinfold.insights import search
 from kinfold.models.companies import TAG_FLAGS
 from kinfold.plans import daily, reports
-from kinfold.plans.catalog import BRONZE
+from kinfold.plans.catalog import BRONZE, MODELS
 from kinfold.plans.warehouse import Warehouse
 from kinfold.quality.gate import QualityError
 from kinfold.queries import dashboard
 from kinfold.queries.registry import QUERIES
 from kinfold.session import session_builder
+from kinfold.sources.jdbc import read_jdbc_table
 from kinfold.storage.exports import export_csv
 from kinfold.storage.lock import RunInProgress
 
@@ -64,6 +67,26 @@ def _rollback(spark: SparkSession, options: Namespace) -> DataFrame:
     return actions.groupBy("sync_action").count()
 
 
+def _unused(spark: SparkSession, options: Namespace) -> None:
+    """List the folders of replaced and unfinished model data, for a retention job to expire."""
+    warehouse = Warehouse(spark, options.warehouse)
+    for name in (name for name, model in MODELS.items() if model.layer):
+        for folder in warehouse.table(name).unused_folders():
+            print(folder)
+
+
+def _load_database(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Copy the tables of a source database over JDBC."""
+    source = tomllib.loads(options.source.read_text())
+
+    def read(table: str) -> DataFrame:
+        split_column = source["tables"][table]
+        return read_jdbc_table(spark, source["url"], table, split_column, source.get("options"))
+
+    bronze = Warehouse(spark, options.warehouse).path(BRONZE)
+    return databases.refresh_databases(spark, list(source["tables"]), read, bronze)
+
+
 def _load_mail(spark: SparkSession, options: Namespace) -> DataFrame:
     """Load the mail tool's Parquet drop."""
     bronze = Warehouse(spark, options.warehouse).path(BRONZE)
@@ -150,6 +173,12 @@ def _parser() -> ArgumentParser:
     add("build", _build, raw, stored, dated, shown)
     add("activate", _activate, stored, dated)
     add("rollback", _rollback, stored, shown).add_argument("destination")
+    add("unused", _unused, stored)
+    add("load-database", _load_database, stored, shown).add_argument(
+        "source",
+        type=Path,
+        help="TOML file with url, [options] such as user, and [tables] as name = split column",
+    )
     load_mail = add("load-mail", _load_mail, stored, shown)
     load_mail.add_argument("folder")
     load_mail.add_argument("--workspace", help="by default all")

@@ -94,6 +94,7 @@ def _careers(people_profiles: DataFrame) -> DataFrame:
         "linkedin_slug",
         "last_modified_date",
         "person_uuid",
+        "long_description AS person_description",
         "job.name AS current_company",
         "job.job_title",
         "study.education_details AS education_institution",

@@ -23,6 +23,7 @@ PROFILE_ATTRIBUTES = {
     "designation": ("Designation",),
     "city": ("cio_city",),
     "linkedin_url": ("LinkedIn_Profile_URL",),
+    "work_email": ("Work_Email",),
     "preferences": ("cio_subscription_preferences",),
     "unsubscribed": ("unsubscribed",),
     "whatsapp_optin": ("Whatsapp_Optin",),
@@ -83,6 +84,7 @@ def contact_subscriptions(contact_keys: DataFrame, mail_profiles: DataFrame) ->
     addressed = mail_profiles.select(
         record_email("email").alias("email"), "internal_customer_id", "preferences", "unsubscribed",
         "suppressed", "whatsapp_optin", "membership_type", "start_date", "expiry_date",
+        "work_email",
     )
     by_email = keep_greatest(addressed, ["email"], ["internal_customer_id"])
     topics = ", ".join(f"{topic}: string" for topic in NEWSLETTER_TOPICS.values())
@@ -104,6 +106,9 @@ def contact_subscriptions(contact_keys: DataFrame, mail_profiles: DataFrame) ->
         "expiry_date AS plus_expiry_date",
         "start_date AS plus_start_date",
         "nullif(membership_type, '') AS plus_membership_type",
+        "unsubscribed <=> 'true' AS is_globally_unsubscribed",
+        "suppressed IS TRUE AS is_suppressed",
+        "work_email",
         "internal_customer_id AS mail_person_id",
     )
     return described.withColumns(

@@ -105,7 +105,7 @@ def plan_value(shop_order_lines: DataFrame) -> DataFrame:
 
 def _plan_months() -> Column:
     lengths = ", ".join(f"'{plan}', {months}" for plan, months in PLAN_MONTHS.items())
-    return F.expr(f"decode(membership_duration, {lengths})")
+    return F.expr(f"try_element_at(map({lengths}), membership_duration)")
 
 
 def _month_start() -> Column:

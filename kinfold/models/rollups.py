@@ -61,6 +61,9 @@ def event_rollup(event_participation: DataFrame) -> DataFrame:
         events_engaged=_size(engaged),
         programs_joined=f"count_if({program})",
         program_franchises=as_text(_set("franchise", program)),
+        event_franchise_count=_size(_set("franchise", event)),
+        paid_events=_size(paid),
+        registered_events=_size(engaged) - _size(paid),
         last_event_date=f"max(interaction_date) FILTER (WHERE {event})",
     )
 
@@ -105,16 +108,16 @@ def property_rollup(
     content = downloads.selectExpr(
         "contact_key", "form_name AS name", "'content' AS kind", "false AS is_paid"
     )
+    by_type = {kind: _set("name", f"kind = '{kind}'") for kind in PROPERTY_TYPES}
     return _per_contact(
         union_all([memberships, events, content]),
         properties=_size(F.collect_set("name")),
         property_names=listing("name"),
-        **{
-            f"{kind}_properties": _size(_set("name", f"kind = '{kind}'")) for kind in PROPERTY_TYPES
-        },
+        **{f"{kind}_properties": _size(names) for kind, names in by_type.items()},
         paid_properties=_size(_set("name", "is_paid")),
         paid_property_names=as_text(_set("name", "is_paid")),
         property_types=listing("kind"),
+        **{f"{kind}_names": as_text(names) for kind, names in by_type.items()},
     )
 
 

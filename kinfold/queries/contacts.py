@@ -49,7 +49,12 @@ def contact_order_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def contact_event_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
     """Events and programs of each contact who has taken part in any."""
-    return model(spark, input_dir, "contact_event_rollup").drop("last_event_date")
+    return model(spark, input_dir, "contact_event_rollup").select(
+        "contact_key", "paid_event_tickets", "free_event_registrations", "event_franchises",
+        "first_event_year", "last_event_year", "years_as_paid_attendee", "event_revenue",
+        "event_refunds", "paid_event_names", "registered_event_names", "events_engaged",
+        "programs_joined", "program_franchises",
+    )
 
 
 def contact_activity_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -59,7 +64,11 @@ def contact_activity_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def contact_properties(spark: SparkSession, input_dir: str) -> DataFrame:
     """The memberships, events, programs and content of each contact who has touched any."""
-    return model(spark, input_dir, "contact_properties")
+    return model(spark, input_dir, "contact_properties").select(
+        "contact_key", "properties", "property_names", "membership_properties", "event_properties",
+        "program_properties", "content_properties", "paid_properties", "paid_property_names",
+        "property_types",
+    )
 
 
 def contact_interest_tags(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -52,7 +52,9 @@ def crm_contact(fetch_id: int, fetched: str, modified: str | None, **properties:
     return payload(fetch_id, "crm_contacts", fetched, {"properties": described})
 
 
-def export_file(file_id: int, kind: str, text: str | None, received="2026-01-01", store=None):
+def export_file(
+    file_id: int, kind: str, text: str | None, received="2026-01-01", store: str | None = None
+) -> dict:
     """A row of export_files."""
     return {
         "file_id": file_id,

@@ -1,7 +1,9 @@
 """The daily job with its retries, restart and quality gate, and the commands built on it."""
 
 import json
+import re
 from dataclasses import replace
+from functools import cache
 from pathlib import Path
 from unittest import mock
 
@@ -109,6 +111,23 @@ def test_the_gate_reports_every_test_and_then_blocks_exports(spark, tmp_path):
     assert not (tmp_path / "activation").exists()
 
 
+def test_no_model_pairs_all_rows_gathers_them_in_one_task_or_runs_python(spark, sample_dir, built):
+    settings = {"spark": spark, "input_dir": sample_dir, "as_of": AS_OF}
+
+    @cache
+    def planned(name):
+        return MODELS[name].build(*map(as_input, MODELS[name].inputs))
+
+    def as_input(name):
+        if name in settings:
+            return settings[name]
+        return built.read(name) if name in daily.SOURCES + daily.DAILY_MODELS else planned(name)
+
+    for name in MODELS:
+        plan = planned(name)._jdf.queryExecution().executedPlan().toString()
+        assert not re.search("Cartesian|NestedLoop|SinglePartition|Python|Pandas", plan), name
+
+
 @pytest.mark.parametrize("name", sorted(reports.REPORTS.keys() & expected.names()))
 def test_reports_from_stored_tables_equal_those_from_raw_ones(built, stated, name):
     assert_same_rows(reports.report(built, name), stated[name])
@@ -139,6 +158,15 @@ def test_searches_on_the_command_line(command, stated, tmp_path: Path):
     assert "total_contacts" in command("report", "executive_kpis")
 
 
+def test_a_database_is_copied_as_its_settings_file_says(spark, command, built, tmp_path):
+    source = tmp_path / "site.toml"
+    source.write_text('url = "jdbc:mysql://db.invalid/site"\n[tables]\ncomments = "id"\n')
+    with mock.patch.object(cli, "read_jdbc_table", return_value=spark.range(3)) as read:
+        command("load-database", str(source))
+    read.assert_called_once_with(spark, "jdbc:mysql://db.invalid/site", "comments", "id", None)
+    assert built.table("comments", "bronze").read().count() == 3
+
+
 def test_a_missing_file_ends_a_command_with_a_plain_message(command):
     with pytest.raises(SystemExit, match="missing CSV exports: /no/such.csv"):
         command("load-history", "/no/such.csv")

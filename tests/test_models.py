@@ -165,7 +165,9 @@ def test_scores_fade_by_month_and_tiers_go_by_unrounded_scores(spark):
     assert {row[:3]: row[3:] for row in rows_of(scored, *given, *shown)} == wanted
 
 
-def test_memberships_spread_their_revenue_and_lapse(spark):
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_memberships_spread_their_revenue_and_lapse(spark, settings, ansi):
+    settings({"spark.sql.ansi.enabled": ansi})
     posts = [
         order(1, "Reader Plus Quarterly", "2025-01-31", _order_total="300"),
         order(2, "Reader Plus Monthly", "2025-03-01", _order_total="50"),
