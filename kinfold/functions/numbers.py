@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from kinfold.functions import ColumnOrName
-from kinfold.functions.text import extract, fold, matches
+from kinfold.functions.text import extract, fold
 
 AMOUNT = "decimal(18,2)"
 TOTAL = "decimal(28,2)"
@@ -13,13 +13,12 @@ LAKH = 100_000
 CRORE = 10_000_000
 
 _UNSIGNED = r"\d++(?:\.\d++)?"
-_PLAIN_DECIMAL = rf"\A[+-]?{_UNSIGNED}\z"
 _AMOUNT_WITH_UNIT = rf"(?<!\d)({_UNSIGNED}) *(crores?|cr|lakhs?)(?!\w)"
 
 
 def amount(text: ColumnOrName) -> Column:
     """A plain decimal, rounded half up to cents; null for commas, exponents and words."""
-    return F.when(matches(text, _PLAIN_DECIMAL), F.trim(text).try_cast(AMOUNT))
+    return extract(text, rf"\A([+-]?{_UNSIGNED})\z").try_cast(AMOUNT)
 
 
 def integer(text: ColumnOrName) -> Column:

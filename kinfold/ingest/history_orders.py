@@ -9,6 +9,7 @@ from kinfold.functions.contact import is_real_email
 from kinfold.functions.dates import DAY, iso_timestamp
 from kinfold.functions.numbers import amount
 from kinfold.ingest.audit import Load
+from kinfold.operators.frames import union_all
 from kinfold.sources.csv_files import cell, csv_records, read_csv_files
 from kinfold.storage.table import Table
 
@@ -71,12 +72,7 @@ def backfill(export_files: DataFrame, table: Table, report: Table, load: Load) -
     replace(table, real_orders(export_files), load)
     read = csv_records(_history(export_files)).selectExpr("file_id", "1 AS read")
     kept = table.read().selectExpr("file_id", "1 AS kept")
-    tally = (
-        _history(export_files)
-        .select("file_id", "file_name")
-        .unionByName(read, allowMissingColumns=True)
-        .unionByName(kept, allowMissingColumns=True)
-    )
+    tally = union_all([_history(export_files).select("file_id", "file_name"), read, kept])
     per_file = tally.groupBy("file_id").agg(
         F.max("file_name").alias("file_name"),
         F.count("read").alias("records_read"),

@@ -30,15 +30,18 @@ def connected_components(memberships: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge's lower end on to that end's own least neighbour."""
-    least = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least"))
-    return lookup(edges, least.withColumnRenamed("node", "low"), "low").selectExpr(
+    least = _least_neighbours(edges).withColumnRenamed("high", "low")
+    return lookup(edges, least, "low").selectExpr(
         "high", "coalesce(least, low) AS low", "least IS NOT NULL AS moved"
     )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie all lower neighbours of a node to the least of them."""
-    least = edges.groupBy("high").agg(F.min("low").alias("least"))
-    return lookup(edges, least, "high").selectExpr(
+    return lookup(edges, _least_neighbours(edges), "high").selectExpr(
         "IF(low = least, high, low) AS high", "least AS low", "moved OR low != least AS moved"
     )
+
+
+def _least_neighbours(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("high").agg(F.min("low").alias("least"))
