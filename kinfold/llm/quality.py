@@ -5,6 +5,7 @@ executors, and the work for a text grows no faster than sorting its words.
 """
 
 import dataclasses
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -122,10 +123,15 @@ def _clean(lines: Column, rules: QualityRules) -> Column:
 
 def _first_copies(lines: Column, shortest: int) -> Column:
     """The lines without later copies. Short ones are numbered meanwhile, so that all stay."""
-    tagged = F.transform(
-        lines, lambda line, place: F.concat_ws("\n", F.when(F.length(line) < shortest, place), line)
-    )
-    return F.transform(F.array_distinct(tagged), lambda line: F.substring_index(line, "\n", -1))
+
+    def number(line: Column, place: Column) -> Column:
+        numbered = F.concat_ws("\n", F.lit(""), place, line)
+        return F.when(F.length(line) < shortest, numbered).otherwise(line)
+
+    def restore(line: Column) -> Column:
+        return F.when(line.startswith("\n"), F.substring_index(line, "\n", -1)).otherwise(line)
+
+    return F.transform(F.array_distinct(F.transform(lines, number)), restore)
 
 
 def _base_measures(text: Column) -> Column:
@@ -145,24 +151,36 @@ def _base_measures(text: Column) -> Column:
 
 
 def _repeat_words(found: Column) -> Column:
-    """How many words lie in a three-word window that occurs twice. Sorting makes twins adjacent."""
-    count = F.size(found) - 2
-    fields = ("first", "second", "third")
-    windows = F.arrays_zip(
-        *[F.slice(found, start, count).alias(name) for start, name in enumerate(fields, 1)],
-        F.sequence(F.lit(1), count).alias("place"),
-    )
+    """How many words lie in a three-word window that occurs twice.
+
+    Sorting makes twins neighbours. All windows are sorted as plain numbers, a hash above a
+    position, which is fast. Only those that share a hash are then sorted by their words.
+    """
+
+    def window(start: Column) -> list[Column]:
+        return [found[start + step] for step in range(3)]
+
+    def as_number(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), 32) + start
+
+    def as_words(number: Column) -> Column:
+        start = number.bitwiseAND(0x7FFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
+
+    numbers = F.transform(F.sequence(F.lit(0), F.size(found) - 3), as_number)
+    suspects = _twins(numbers, lambda number: F.shiftright(number, 32))
+    repeated = _twins(F.transform(suspects, as_words), lambda each: each["words"])
+    covered = F.transform(repeated["start"], lambda start: F.array(start, start + 1, start + 2))
+    return F.size(F.array_distinct(F.flatten(covered)))
+
 
-    def same(one: Column, other: Column) -> Column:
-        first, second, third = (one[name] == other[name] for name in fields)
-        return third & second & first
+def _twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values whose key occurs more than once. Sorting them must bring equal keys together."""
 
-    def twins(ordered: Column) -> Column:
-        def covered(at: Column) -> Column:
-            starts = (ordered[at - 1]["place"], ordered[at]["place"])
-            return F.array(*[start + step for start in starts for step in range(3)])
+    def beside_twin(ordered: Column) -> Column:
+        def has_twin(value: Column, at: Column) -> Column:
+            return key(value).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
 
-        later = F.sequence(F.lit(1), count - 1)
-        return F.transform(F.filter(later, lambda at: same(ordered[at - 1], ordered[at])), covered)
+        return F.filter(ordered, has_twin)
 
-    return F.size(F.array_distinct(F.flatten(once(F.sort_array(windows), twins))))
+    return once(F.sort_array(values), beside_twin)

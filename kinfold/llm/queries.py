@@ -1,12 +1,28 @@
 """The corpus operators with their production settings, as functions of `(spark, input_dir)`."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinfold.llm import language, mixing, packing, quality, token_counts
+from kinfold.llm import (
+    captures,
+    language,
+    mixing,
+    packing,
+    quality,
+    scoring,
+    surrogates,
+    token_counts,
+    warc,
+)
+from kinfold.llm.jaccard import JaccardJoin
+from kinfold.operators.joins import lookup
+from kinfold.storage.scratch import scratch_folder, stage
 
 # The weights that the sources get in turn, in the order of their names.
 SOURCE_WEIGHTS = (5, 2, 1)
+SECRET_SETTING = "spark.kinfold.surrogate.secret"
 
 
 def read_documents(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -14,6 +30,29 @@ def read_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     return spark.read.parquet(f"{input_dir}/documents.parquet")
 
 
+def near_duplicate_classes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's class among documents that share three quarters of their 5-word shingles."""
+    return JaccardJoin().classes(read_documents(spark, input_dir))
+
+
+def archived_pages(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive all pages, storing equal payloads once, and list what the archives then hold."""
+    folder = f"{output_dir or scratch_folder(spark, 'crawl')}/archives"
+    warc.write_archives(spark.read.parquet(f"{input_dir}/pages.parquet"), folder, datetime.now(UTC))
+    assembled = captures.assemble_captures(warc.read_records(spark, folder), with_payload=False)
+    listed = assembled.select(
+        "capture_id",
+        captures.metadata_field("page-id").cast("long").alias("page_id"),
+        F.col("content.bytes").alias("payload_bytes"),
+        F.col("content.digest").alias("payload_digest"),
+        F.col("response.type").alias("record_type"),
+        F.col("response.refers_to").alias("original"),
+    )
+    listed = stage(listed, "captures")
+    originals = listed.selectExpr("capture_id AS original", "page_id AS refers_to")
+    return lookup(listed.drop("capture_id"), originals, "original").drop("original")
+
+
 def token_length_histogram(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every encoded length with its documents, its quantile and the tokens left when cut to it."""
     return token_counts.length_histogram(read_documents(spark, input_dir))
@@ -45,6 +84,19 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
     return placed.select(*pieces.columns, "sequence_id", "offset", "by_pattern")
 
 
+def pseudonymized_texts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every text with its personal data replaced by surrogates, and how many it got."""
+    docs = read_documents(spark, input_dir).select("doc_id", "text")
+    return surrogates.pseudonymize(docs, spark.conf.get(SECRET_SETTING, None))
+
+
+def document_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each text's probability under models learned from six sevenths of the documents."""
+    docs, held_out = read_documents(spark, input_dir), _fold(7) == 2
+    scores = scoring.score_documents(docs, scoring.train_model(docs.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
 def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many words a reweighted corpus of the same size takes from each document."""
     docs = read_documents(spark, input_dir)
