@@ -8,13 +8,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+# What a row counts for beyond its text, so that a limit on bytes also limits rows.
+ROW_BYTES = 128
 # 2^64 divided by the golden ratio, the usual multiplier for spreading bits.
 _ODD_CONSTANT = 0x9E3779B97F4A7C15
 
 
 def slices(texts: pa.Array, size: int) -> Iterator[slice]:
     """Consecutive ranges of rows with about `size` bytes each. A text is never cut."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64) + 1)
+    ends = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64) + ROW_BYTES)
     cuts = np.flatnonzero(np.diff(ends // size)) + 1
     bounds = [0, *cuts.tolist(), len(texts)] if len(texts) else []
     return itertools.starmap(slice, itertools.pairwise(bounds))
@@ -74,6 +76,11 @@ def unpack(cells: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(as_bytes(cells)), dtype)
 
 
+def cell_bounds(cells: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """Where each packed cell starts among the unpacked values, and last where they all end."""
+    return offsets(pc.binary_length(cells).to_numpy()) // np.dtype(dtype).itemsize
+
+
 def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """All words of the texts in order, dictionary-encoded, and how many each text has."""
     lists = pc.ascii_split_whitespace(texts)

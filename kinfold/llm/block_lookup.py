@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from kinfold.llm import arrays
 from kinfold.llm.columns import whole_text
-from kinfold.llm.runtime import settle, ship_code
+from kinfold.llm.runtime import group_count, settle, ship_code
 
 # Gives the 64-bit keys of all the texts in order, and how many each text has, at least one.
 Tokenize = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -54,9 +54,8 @@ class BlockLookup:
     ) -> None:
         ship_code(docs.sparkSession)
         texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-        size = texts.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
         self.tokenizers = tokenizers
-        self.n_blocks = size // block_bytes + 1
+        self.n_blocks = group_count(texts, block_bytes)
         self.blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), self.n_blocks))
 
         def ask(block: pa.Table) -> pa.Table:
@@ -145,7 +144,7 @@ def _sorted_entries(cells: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 def _answer(requests: pa.Table, entries: pa.Table) -> pa.Table:
     wanted = arrays.unpack(requests["keys"], np.int64)
     values = arrays.find(*_sorted_entries(entries), wanted, np.nan)
-    bounds = arrays.offsets([len(cell) // 8 for cell in arrays.as_bytes(requests["keys"])])
+    bounds = arrays.cell_bounds(requests["keys"], np.int64)
     return requests.select(["block", "keys"]).append_column("values", arrays.pack(values, bounds))
 
 

@@ -98,7 +98,7 @@ class JaccardJoin:
         tiles = lookup(self._tiles(seats), sets, "set_id", how="inner").groupBy("tile")
         schema = "left_id long, right_id long, n_shared long, jaccard double"
         pairs = tiles.applyInArrow(all_links, schema).where("left_id < right_id").distinct()
-        return pairs, members.where("n_shingles > 0").select("doc_id", "original_id")
+        return pairs, members.where("n_shingles > 0").select("doc_id", "original_id").dropna()
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """The rows, with all their columns, that have the least id of their class.
@@ -118,17 +118,12 @@ class JaccardJoin:
 
     def _prepare(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Each document's set by name, and the content of the sets that may resemble another."""
-        profiles = stage(shingles.shingle_sets(docs, self.width).drop("shingles"), "profiles")
-        total = profiles.agg(F.sum("n_shingles")).first()[0] or 0
-        originals = profiles.groupBy("digest").agg(
-            F.min("doc_id").alias("original_id"), F.max("n_shingles").alias("size")
-        )
-        private = shingles.private_shingles(docs, self.width, total)
-        originals = settle(
-            originals.join(private, F.col("digest.key") == private["key"], "left"), "originals"
+        profiles = settle(shingles.profile_sets(docs, self.width), "profiles")
+        originals = profiles.groupBy("digest", "n_shingles").agg(
+            F.min("doc_id").alias("original_id"), F.max("n_private").alias("n_private")
         )
         hopeful = originals.where(
-            (F.col("size") > 0) & (F.coalesce("n_private", F.lit(0)) < self._prefix("size"))
+            (F.col("n_shingles") > 0) & (F.col("n_private") < self._prefix("n_shingles"))
         ).selectExpr("original_id AS doc_id")
         texts = lookup(docs.select("doc_id", "text"), hopeful, "doc_id", how="left_semi")
         sets = shingles.shingle_sets(texts, self.width)
@@ -140,8 +135,8 @@ class JaccardJoin:
 
         @F.arrow_udf("array<long>")
         def as_list(cells: pa.Array) -> pa.Array:
-            sizes = [len(cell) // 8 for cell in arrays.as_bytes(cells)]
-            return pa.ListArray.from_arrays(arrays.offsets(sizes), arrays.unpack(cells, np.int64))
+            bounds = arrays.cell_bounds(cells, np.int64)
+            return pa.ListArray.from_arrays(bounds, arrays.unpack(cells, np.int64))
 
         postings = sets.select("set_id", F.explode_outer(as_list("shingles")).alias("shingle"))
         shared = settle(postings.groupBy("shingle").count().where("count > 1"), "shared")

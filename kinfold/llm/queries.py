@@ -24,6 +24,22 @@ from kinfold.storage.scratch import scratch_folder, stage
 SOURCE_WEIGHTS = (5, 2, 1)
 SECRET_SETTING = "spark.kinfold.surrogate.secret"
 
+# What `archived_pages` must give, as DuckDB SQL.
+ARCHIVED_PAGES_SQL = """
+WITH described AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
+           sha256(coalesce(html, '')) AS payload_digest
+    FROM pages
+), linked AS (
+    SELECT *, IF(payload_bytes >= 100,
+                 nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id), NULL) AS original
+    FROM described
+)
+SELECT page_id, payload_bytes, payload_digest,
+       IF(original IS NULL, 'response', 'revisit') AS record_type, original AS refers_to
+FROM linked
+"""
+
 
 def read_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     """The corpus: `doc_id`, `text`, `lang`, `source` and `n_chars`."""

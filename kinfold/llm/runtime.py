@@ -7,8 +7,10 @@ from pathlib import Path
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import kinfold
+from kinfold.llm.arrays import ROW_BYTES
 from kinfold.storage import files
 from kinfold.storage.scratch import scratch_folder, stage
 
@@ -32,6 +34,12 @@ def ship_code(spark: SparkSession) -> None:
     _supplied.add(context)
 
 
+def group_count(texts: DataFrame, group_bytes: int) -> int:
+    """Into how many groups to deal the texts so that each is bounded and no core idles."""
+    size = texts.agg(F.sum(F.octet_length("text").cast("long") + ROW_BYTES)).first()[0] or 0
+    return max(size // group_bytes + 1, texts.sparkSession.sparkContext.defaultParallelism)
+
+
 def settle(rows: DataFrame, purpose: str) -> DataFrame:
     """Write the rows to shared scratch space and free the large shuffles that made them."""
     staged = stage(rows, purpose)

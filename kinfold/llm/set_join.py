@@ -13,7 +13,7 @@ import numpy as np
 from kinfold.llm import arrays
 
 
-def prefix_length(size, percent: int):
+def prefix_length(size: np.ndarray, percent: int) -> np.ndarray:
     """How many of its first elements a set needs to meet every similar set in one of them."""
     return size * (100 - percent) // 100 + 1
 

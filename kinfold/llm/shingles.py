@@ -1,4 +1,4 @@
-"""Documents as sets of word shingles, and the sets that are too singular to resemble another."""
+"""Documents as sets of word shingles, and how much of each set no other document has."""
 
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -11,67 +11,69 @@ from pyspark.sql import functions as F
 
 from kinfold.llm import arrays
 from kinfold.llm.columns import whole_text
-from kinfold.llm.runtime import ship_code
+from kinfold.llm.runtime import group_count, ship_code
 
 SLICE_BYTES = 4 << 20
-SHINGLES_PER_BUCKET = 2_000_000
+TEXT_BYTES_PER_BUCKET = 12 << 20
+
+_SET = "doc_id: long, digest: struct<high: long, low: long>, n_shingles: long"
+_PROFILE = f"{_SET}, n_private: long"
+_SLICE = f"slice binary, documents array<struct<{_PROFILE}>>"
 
 
 class _Sets(NamedTuple):
-    """The sorted shingle hashes of several texts, back to back, and a 128-bit hash of each set."""
+    """The sorted shingle hashes of several texts back to back, and the columns that name them."""
 
     shingles: np.ndarray
     sizes: np.ndarray
-    keys: np.ndarray
-    checks: np.ndarray
+    columns: dict[str, pa.Array]
 
 
 def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
-    """`doc_id`, `n_shingles`, the packed 64-bit `shingles`, and `digest`, which names the set."""
-    ship_code(docs.sparkSession)
+    """`doc_id`, a 128-bit `digest` of its set, `n_shingles`, and the packed 64-bit `shingles`."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for sets in _sets_by_slice(batches, width):
+            cells = arrays.pack(sets.shingles, arrays.offsets(sets.sizes))
+            yield pa.record_batch({**sets.columns, "shingles": cells})
+
+    return _texts(docs).mapInArrow(pack, f"struct<{_SET}, shingles: binary>")
+
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in arrays.slices(batch["text"], SLICE_BYTES):
-                sets = _sets(batch["text"][rows], width)
-                digest = pa.StructArray.from_arrays([sets.keys, sets.checks], ["key", "check"])
-                yield pa.record_batch(
-                    {
-                        "doc_id": batch["doc_id"][rows],
-                        "digest": digest,
-                        "n_shingles": sets.sizes,
-                        "shingles": arrays.pack(sets.shingles, arrays.offsets(sets.sizes)),
-                    }
-                )
-
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    schema = "doc_id long, digest struct<key: long, check: long>, n_shingles long, shingles binary"
-    return texts.mapInArrow(describe, schema)
-
-
-def private_shingles(docs: DataFrame, width: int, total_shingles: int) -> DataFrame:
-    """For the `key` of each set's digest, how many of its shingles surely are in no other set.
-
-    Every shingle of the corpus goes to a bucket of bounded size, as 32 bits of its hash. A clash
-    of those bits makes a shingle look shared, which only lowers `n_private`. A slice of documents
-    sends each shingle once, so a frequent one makes no bucket large.
+def profile_sets(docs: DataFrame, width: int) -> DataFrame:
+    """`doc_id`, `digest`, `n_shingles`, and `n_private`: how many surely are in no other document.
+
+    A slice of documents claims the shingles that only one of them has, at six bytes each, in
+    buckets of bounded size. The buckets send back the claims that are contested. Only 32 bits of a
+    hash are compared there; a clash makes a shingle look shared, which merely lowers `n_private`.
+    A slice sends every shingle once, so a frequent one makes no bucket large.
     """
-    ship_code(docs.sparkSession)
-    buckets = total_shingles // SHINGLES_PER_BUCKET + 1
+    texts = _texts(docs)
+    buckets = group_count(texts, TEXT_BYTES_PER_BUCKET)
 
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in arrays.slices(batch["text"], SLICE_BYTES):
-                yield _postings(_sets(batch["text"][rows], width), buckets)
+    def claim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for sets in _sets_by_slice(batches, width):
+            yield _claims(sets, buckets)
 
-    postings = docs.select(whole_text().alias("text")).mapInArrow(
-        post, "bucket long, shared binary, claimed binary, claimants binary, claims binary"
+    claims = texts.mapInArrow(
+        claim, f"{_SLICE}, bucket long, shared binary, claimed binary, claimants binary"
     )
-    counts = postings.groupBy("bucket").applyInArrow(_count_private, "key long, n_private long")
-    return counts.groupBy("key").agg(F.sum("n_private").alias("n_private"))
+    contested = claims.groupBy("bucket").applyInArrow(_contested, f"{_SLICE}, claimants binary")
+    return contested.groupBy("slice").applyInArrow(_uncontested, f"struct<{_PROFILE}>")
 
 
-def _sets(texts: pa.Array, width: int) -> _Sets:
+def _texts(docs: DataFrame) -> DataFrame:
+    ship_code(docs.sparkSession)
+    return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+
+
+def _sets_by_slice(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[_Sets]:
+    for batch in batches:
+        for rows in arrays.slices(batch["text"], SLICE_BYTES):
+            yield _sets(batch["doc_id"][rows], batch["text"][rows], width)
+
+
+def _sets(doc_ids: pa.Array, texts: pa.Array, width: int) -> _Sets:
     hashes, counts = arrays.word_hashes(texts)
     # A text with too few words is filled up with zeros, which makes it a single shingle.
     bounds = arrays.offsets(np.maximum(counts, width))
@@ -80,53 +82,68 @@ def _sets(texts: pa.Array, width: int) -> _Sets:
     windows = arrays.combine_hashes(filled[step : bounds[-1] + step] for step in range(width))
     ends = np.where(counts > 0, bounds[1:] - width + 1, bounds[:-1])
     sets = [arrays.distinct(windows[start:end]) for start, end in zip(bounds, ends)]
-    digests = np.frombuffer(b"".join(xxhash.xxh3_128_digest(s.tobytes()) for s in sets), "<i8")
+
     sizes = np.fromiter(map(len, sets), np.int64)
-    return _Sets(np.concatenate(sets), sizes, digests[::2].copy(), digests[1::2].copy())
+    halves = np.frombuffer(b"".join(xxhash.xxh3_128_digest(s.tobytes()) for s in sets), "<i8")
+    digests = pa.StructArray.from_arrays([halves[::2], halves[1::2]], ["high", "low"])
+    columns = {"doc_id": doc_ids, "digest": digests, "n_shingles": pa.array(sizes)}
+    return _Sets(np.concatenate(sets), sizes, columns)
 
 
-def _postings(sets: _Sets, buckets: int) -> pa.RecordBatch:
-    """Per bucket: the shingles that several of these sets share, and those that one set claims."""
-    _, originals = np.unique(sets.keys, return_index=True)
-    sizes = sets.sizes[originals]
-    shingles = sets.shingles[arrays.ranges(arrays.offsets(sets.sizes)[originals], sizes)]
-    tokens = ((shingles >> 32) * buckets >> 32 << 32 | shingles & 0xFFFFFFFF).astype(np.int64)
-    keys = np.repeat(sets.keys[originals], sizes)
+def _claims(sets: _Sets, buckets: int) -> pa.RecordBatch:
+    """Per bucket: the shingles that several of these sets share, and those that one set claims.
 
+    One of the rows also lists the slice's documents, each with the number of its claims.
+    """
+    bucket = (sets.shingles >> 32) * buckets >> 32
+    tokens = (bucket << 32 | sets.shingles & 0xFFFFFFFF).astype(np.int64)
     order = np.argsort(tokens)
     starts = arrays.run_starts(tokens[order])
     alone = np.diff(starts, append=len(order)) == 1
-    shared = tokens[order[starts[~alone]]]
-    # Sorted by bucket and then by place, so that each set's claims in a bucket form one run.
-    places = order[starts[alone]]
-    places = np.sort(tokens[places] >> 32 << 32 | places) & 0xFFFFFFFF
-    claimed, keys = tokens[places], keys[places]
-    runs = arrays.run_starts(claimed >> 32, keys)
+    shared, claimed = tokens[order[starts[~alone]]], tokens[order[starts[alone]]]
+    claimants = np.repeat(np.arange(len(sets.sizes), dtype=np.uint16), sets.sizes)
+    claimants = claimants[order[starts[alone]]]
 
-    used = arrays.distinct(np.concatenate([shared, claimed[runs]]) >> 32)
+    columns = {**sets.columns, "n_private": np.bincount(claimants, minlength=len(sets.sizes))}
+    documents = pa.record_batch(columns)
+    name = xxhash.xxh3_128(documents.serialize())
+    carrier = name.intdigest() % buckets
+    used = arrays.distinct(np.append(tokens[order[starts]] >> 32, carrier))
+    listed = arrays.offsets(np.where(used == carrier, len(documents), 0))
 
     def cells(values: np.ndarray, of_tokens: np.ndarray) -> pa.Array:
-        return arrays.pack(values, np.append(np.searchsorted(of_tokens >> 32, used), len(values)))
+        return arrays.pack(values, np.append(np.searchsorted(of_tokens, used << 32), len(values)))
 
     return pa.record_batch(
         {
+            "slice": pa.repeat(name.digest(), len(used)),
+            "documents": pa.ListArray.from_arrays(listed, documents.to_struct_array()),
             "bucket": used,
             "shared": cells(shared.astype(np.uint32), shared),
             "claimed": cells(claimed.astype(np.uint32), claimed),
-            "claimants": cells(keys[runs], claimed[runs]),
-            "claims": cells(np.diff(runs, append=len(claimed)).astype(np.int32), claimed[runs]),
+            "claimants": cells(claimants, claimed),
         }
     )
 
 
-def _count_private(bucket: pa.Table) -> pa.Table:
-    """Count per set the shingles that nothing else claims; copies of it may lie in other slices."""
-    keys, claimants = np.unique(arrays.unpack(bucket["claimants"], np.int64), return_inverse=True)
-    nobody = len(keys)
-    claimed = arrays.unpack(bucket["claimed"], np.uint32).astype(np.int64) << 31
-    claimed |= np.repeat(claimants, arrays.unpack(bucket["claims"], np.int32))
-    shared = arrays.unpack(bucket["shared"], np.uint32).astype(np.int64) << 31 | nobody
-    claims = arrays.distinct(np.concatenate([claimed, shared]))
-    starts = arrays.run_starts(claims >> 31)
-    sole = claims[starts[np.diff(starts, append=len(claims)) == 1]] & 0x7FFFFFFF
-    return pa.table({"key": keys, "n_private": np.bincount(sole, minlength=nobody + 1)[:nobody]})
+def _contested(bucket: pa.Table) -> pa.Table:
+    """For each row of a bucket, the claimants whose shingle came from another slice too."""
+    claimed = arrays.unpack(bucket["claimed"], np.uint32)
+    tokens = np.concatenate([claimed, arrays.unpack(bucket["shared"], np.uint32)])
+    ordered = np.sort(tokens.astype(np.int64) << 31 | np.arange(len(tokens)))
+    twins = np.flatnonzero(np.diff(ordered >> 31) == 0)
+    places = arrays.distinct(np.append(ordered[twins], ordered[twins + 1]) & 0x7FFFFFFF)
+    places = places[places < len(claimed)]
+
+    bounds = np.searchsorted(places, arrays.cell_bounds(bucket["claimed"], np.uint32))
+    losers = arrays.pack(arrays.unpack(bucket["claimants"], np.uint16)[places], bounds)
+    return bucket.select(["slice", "documents"]).append_column("claimants", losers)
+
+
+def _uncontested(replies: pa.Table) -> pa.Table:
+    """A slice's documents less their contested claims. Slices of one name are identical."""
+    documents = pa.Table.from_struct_array(replies["documents"].combine_chunks().flatten())
+    size = max(map(len, replies["documents"]))
+    lost = np.bincount(arrays.unpack(replies["claimants"], np.uint16), minlength=size)
+    private = np.maximum(documents["n_private"].to_numpy().reshape(-1, size) - lost, 0)
+    return documents.drop_columns("n_private").append_column("n_private", [private.ravel()])
