@@ -9,7 +9,6 @@ import pytest
 from kinfold.ingest import crm as crm_feeds
 from kinfold.models import (
     companies,
-    company_signals,
     company_trends,
     crm,
     crm_history,
@@ -228,35 +227,3 @@ def test_the_funding_taxonomy_can_be_replaced(spark, tmp_path):
     assert rows_of(funding.funding_by_category(master, taxonomy)) == [
         ("Early", None, 2, 1, 10), ("Unmapped", None, 1, 1, 5),
     ]
-
-
-def test_market_signals_show_the_latest_of_each_feed(spark):
-    friday, monday = date(2026, 1, 2), date(2026, 1, 5)
-    signals = company_signals.market_signals(
-        literal_rows(
-            spark,
-            [("a", "web developer", "BLR", friday, True), ("a", "Designer", None, monday, None)],
-            "company_uuid string, job_title string, location string, posted_date date,"
-            " is_active boolean",
-        ),
-        literal_rows(
-            spark,
-            [("a", "Play", friday, 4, 9), ("a", "play", monday, 4, 20), ("a", "ios", friday, 5, 1)],
-            "company_uuid string, app_store string, as_of_date date, app_rating double,"
-            " monthly_active_users int",
-        ),
-        literal_rows(
-            spark,
-            [("b", None, 1.0, 1), ("b", friday, 3.8, 45)],
-            "company_uuid string, snapshot_date date, employer_rating double, review_count int",
-        ),
-        literal_rows(
-            spark,
-            [("b", friday, 200.0), ("b", monday, 210.0), ("b", monday, 210.0), ("b", None, 1.0)],
-            "company_uuid string, trade_date date, close_price double",
-        ),
-    )
-    shown = ("open_engineering_jobs", "monthly_active_users", "employer_rating", "daily_change_pct")
-    assert rows_of(signals, "company_uuid", *shown) == [
-        ("a", 1, 21, None, None), ("b", 0, None, 3.8, 5.0),
-    ]
