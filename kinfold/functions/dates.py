@@ -44,6 +44,11 @@ def date_key(day: ColumnOrName) -> Column:
     return F.year(day).cast("bigint") * 10_000 + F.month(day) * 100 + F.day(day)
 
 
+def utc_month(timestamp: ColumnOrName) -> Column:
+    """The first day of the UTC month in which a moment falls."""
+    return F.trunc(utc_date(timestamp), "month")
+
+
 def month_number(day: ColumnOrName) -> Column:
     """Months since year 0, so that a difference counts the month boundaries between two dates."""
     return F.year(day) * 12 + F.month(day) - 1

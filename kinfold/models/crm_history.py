@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.functions.dates import utc_date
+from kinfold.functions.dates import utc_date, utc_month
 from kinfold.functions.numbers import amount
 from kinfold.functions.text import fold, trim
 from kinfold.operators.dedup import keep_greatest
@@ -11,10 +11,11 @@ from kinfold.operators.increments import not_stored, touched_by
 from kinfold.operators.sequences import with_next, with_previous
 from kinfold.sources.payloads import FETCH_ORDER
 from kinfold.storage.scratch import stage
-from kinfold.storage.table import Table
+from kinfold.storage.table import Layout, Table
 
 KEY = "crm_contact_id"
 TRACKED = ("email", "designation", "lifecycle_stage", "archived")
+BY_START_MONTH = Layout(("start_month",), gathered=True)
 
 
 def tracked_values(contact_versions: DataFrame) -> DataFrame:
@@ -37,8 +38,9 @@ def validity_periods(tracked: DataFrame) -> DataFrame:
 
 
 def merge_history(contact_versions: DataFrame, history: Table, seen: Table) -> None:
-    """Work a load of versions into the stored history; only contacts with news are rewritten.
+    """Work a load of versions into the stored history; only contacts with news are recomputed.
 
+    Of the history's partitions by `start_month`, those without such a contact are left alone.
     `seen` keeps every version, also those that changed nothing: a late version can fall between
     two equal ones and turn the second into a change. It is written last, so a load that stops
     halfway is simply done again.
@@ -50,7 +52,8 @@ def merge_history(contact_versions: DataFrame, history: Table, seen: Table) -> N
     news = timelines = stage(news, "crm-versions")
     if earlier is not None:
         timelines = news.unionByName(touched_by(earlier, news, [KEY]))
-    history.merge(validity_periods(timelines), [KEY])
+    periods = validity_periods(timelines).withColumn("start_month", utc_month("valid_from"))
+    history.merge(periods, [KEY], layout=BY_START_MONTH)
     seen.append(news)
 
 

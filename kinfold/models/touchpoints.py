@@ -5,13 +5,15 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.functions.dates import date_key, utc_date
+from kinfold.functions.dates import date_key, utc_date, utc_month
 from kinfold.operators.frames import literal_rows, union_all
 from kinfold.operators.increments import raised_flags
 from kinfold.operators.joins import lookup
-from kinfold.storage.table import Table
+from kinfold.storage.scratch import stage
+from kinfold.storage.table import Layout, Table
 
 OUTCOMES = ("sent", "delivered", "opened", "clicked", "bounced", "unsubscribed", "dropped")
+BY_SENT_MONTH = Layout(("sent_month",), gathered=True)
 
 _POSITION = "run_no int, deliveries_micros bigint, metrics_micros bigint"
 
@@ -48,7 +50,7 @@ def delivery_outcomes(mail_deliveries: DataFrame, mail_metrics: DataFrame) -> Da
 def touchpoint_facts(
     outcomes: DataFrame, resolved: DataFrame, contact_keys: DataFrame
 ) -> DataFrame:
-    """The deliveries with the key of the contact that their recipient was resolved to."""
+    """The rows with the key of the contact that their recipient was resolved to."""
     mail_records = resolved.where("source_system = 'mail'").selectExpr(
         "source_id AS internal_customer_id", "unified_contact_id"
     )
@@ -66,9 +68,10 @@ def update_flags(
 ) -> None:
     """Merge the deliveries created and metrics exported since the last run into the stored flags.
 
-    Only new and changed deliveries are written. Metrics that arrive ahead of their delivery wait
-    in a row that is not `is_known` yet. Flags only ever turn on, so reading a row twice does no
-    harm: each run starts at the last moment the one before saw, and the position is stored last.
+    Only the months with new or changed deliveries are written. Metrics that arrive ahead of their
+    delivery wait in a row without a `sent_month`. Flags only ever turn on, so reading a row twice
+    does no harm: each run starts at the last moment the one before saw, and the position is stored
+    last.
     """
     run_no, deliveries_from, metrics_from = (
         position.read().first() if position.exists() else (0, None, None)
@@ -87,11 +90,13 @@ def update_flags(
     changes = (
         news.where("delivery_id IS NOT NULL")
         .groupBy("delivery_id")
-        .agg(*outcome_flags(), F.max(F.isnotnull("created_at")).alias("is_known"))
+        .agg(*outcome_flags(), F.max(utc_month("created_at")).alias("sent_month"))
     )
     if flags.exists():
-        changes = raised_flags(changes, flags.read(), ["delivery_id"], [*OUTCOMES, "is_known"])
-    flags.merge(changes.withColumn("changed_in_run", F.lit(run_no)), ["delivery_id"])
+        rising = [*OUTCOMES, "sent_month"]
+        changes = raised_flags(stage(changes, "flags"), flags.read(), ["delivery_id"], rising)
+    changes = changes.withColumn("changed_in_run", F.lit(run_no))
+    flags.merge(changes, ["delivery_id"], layout=BY_SENT_MONTH)
 
     newest = news.agg(*[F.max(F.unix_micros(time)) for time in ("created_at", "exported_at")])
     deliveries_to, metrics_to = newest.first()
@@ -101,7 +106,8 @@ def update_flags(
 
 def current_flags(flags: Table) -> DataFrame:
     """The stored flags of the deliveries that have arrived."""
-    return flags.read().where("is_known").select("delivery_id", *OUTCOMES, "changed_in_run")
+    arrived = flags.read().where("sent_month IS NOT NULL")
+    return arrived.select("delivery_id", *OUTCOMES, "changed_in_run")
 
 
 def _between(

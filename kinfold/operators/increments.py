@@ -2,7 +2,9 @@
 
 Spark can only broadcast the right side of a left join, which here would be the table. So the table
 is first cut down to the batch's keys by a semi-join. If the batch measures small, its keys are
-broadcast, and the table's key columns are scanned but never shuffled. Null keys match each other.
+broadcast and the table is never shuffled. The range of the keys goes into the scan, which skips the
+partitions and row groups outside it. Null keys match each other. The batch is read more than once,
+so stage it if it is costly.
 """
 
 from collections.abc import Sequence
@@ -15,8 +17,18 @@ from kinfold.operators.joins import lookup
 
 def touched_by(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored rows whose key occurs in the batch."""
-    wanted = batch.select(F.struct(*key).alias("_key")).distinct()
-    return lookup(_keyed(stored, key), wanted, "_key", how="left_semi").drop("_key")
+    spans = batch.selectExpr(
+        *[f"struct(min({c}) AS low, max({c}) AS high, any({c} IS NULL) AS gaps) AS {c}" for c in key]
+    )
+    for name, span in spans.toArrow().to_pylist()[0].items():
+        within = F.col(name).between(F.lit(span["low"]), F.lit(span["high"]))
+        stored = stored.where(within | F.isnull(name) if span["gaps"] else within)
+    return _by_presence(stored, batch, key, "left_semi")
+
+
+def untouched_by(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows whose key does not occur in the batch."""
+    return _by_presence(stored, batch, key, "left_anti")
 
 
 def not_stored(batch: DataFrame, stored: DataFrame, *key: str) -> DataFrame:
@@ -52,5 +64,10 @@ def _with_stored(
     return _keyed(batch, key).join(known, "_key", "left")
 
 
+def _by_presence(stored: DataFrame, batch: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    wanted = batch.select(F.struct(*key).alias("_key")).distinct()
+    return lookup(_keyed(stored, key), wanted, "_key", how=how).drop("_key")
+
+
 def _keyed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.withColumn("_key", F.struct(*key))

@@ -59,7 +59,7 @@ def crm_contact_history(
     seen = warehouse.table("crm_contact_versions", SILVER)
     for payloads in payloads_per_run(spark, input_dir).values():
         crm_history.merge_history(crm.versions(payloads, crm.CONTACTS), history, seen)
-    return history.read()
+    return history.read().drop("start_month")
 
 
 def lead_stage_transitions(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -41,7 +41,7 @@ def stream_daily_engagement(
         table,
         warehouse.path(CHECKPOINTS, "daily_engagement"),
     ).awaitTermination()
-    return table.read()
+    return table.read().drop("period")
 
 
 def stream_payment_upsert(

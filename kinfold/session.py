@@ -16,6 +16,9 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "5000",
     # One session per application needs no class loader of its own, which slows code generation.
     "spark.sql.artifact.isolation.enabled": "false",
+    # By default, listing a table's partitions starts one task for each of them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # Recording the Python call site of every column expression doubles the time to build plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

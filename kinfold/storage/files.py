@@ -1,17 +1,50 @@
 """Small file operations on whichever file system a path names."""
 
+import re
 import uuid
+from datetime import UTC, datetime
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+class File(NamedTuple):
+    """A file's full path, the same as the URI by which Spark's readers name it, and its time."""
+
+    path: str
+    uri: str
+    modified_at: datetime
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     system, location = _locate(spark, path)
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a folder."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).isDirectory()
+
+
+def files_under(spark: SparkSession, path: str) -> list[File]:
+    """The file at a path or, for a folder, all files in and below it that are not hidden."""
+    system, location = _locate(spark, path)
+    status = system.getFileStatus(location)
+    if status.isDirectory():
+        names = list_names(spark, path)
+        return [file for name in names for file in files_under(spark, f"{path}/{name}")]
+    modified = datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
+    return [File(status.getPath().toString(), status.getPath().toUri().toString(), modified)]
+
+
+def as_literal_glob(path: str) -> str:
+    """The path for a reader of Spark, which would take brackets and stars in it for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; empty if the folder is missing."""
     system, location = _locate(spark, folder)
@@ -38,6 +71,16 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def read_start(spark: SparkSession, path: str, size: int) -> bytes:
+    """Up to so many of a file's first bytes."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readNBytes(size))
+    finally:
+        stream.close()
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file that appears whole or not at all. The path must be free."""
     create_bytes(spark, path, text.encode())

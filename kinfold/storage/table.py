@@ -1,40 +1,45 @@
 """Replace, append to and merge into Parquet tables without ever showing a half-written state.
 
 Every write goes to a new folder. A small pointer file, created last, lists the folders that make
-up the table. A write that stops halfway is never listed, readers are never disturbed, and earlier
-versions stay readable. Nothing is deleted here; `unused_folders` says what may be expired.
+up the table, and reading is one scan of those. A write that stops halfway is never listed, readers
+are never disturbed, and earlier versions stay readable. Nothing is deleted here; `unused_folders`
+says what may be expired.
 """
 
 import dataclasses
 import json
 import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from kinfold.operators.joins import lookup
+from kinfold.operators.increments import touched_by, untouched_by
 from kinfold.storage import files
-
-# A table is written anew, in one piece, once it has gathered this many appends or merges.
-APPENDS_BEFORE_REWRITE = 1024
-MERGES_BEFORE_REWRITE = 16
+from kinfold.storage.scratch import stage
 
 _WRITE = "write_id"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclasses.dataclass(frozen=True)
 class Layout:
-    """Folders per value of `partition_by`; files cut and sorted along `cluster_by`."""
+    """Folders per value of `partition_by`; files cut and sorted along `cluster_by`.
+
+    Rows that scatter over many partitions are `gathered` first, or every task would write a small
+    file to each. Spark spreads a huge partition over several tasks again.
+    """
 
-    partition_by: tuple[str, ...] = ()
-    cluster_by: tuple[str, ...] = ()
+    partition_by: Sequence[str] = ()
+    cluster_by: Sequence[str] = ()
+    gathered: bool = False
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Order the rows for writing. The row hash lets one huge cluster span several tasks."""
         if not self.cluster_by:
-            return rows
+            return rows.hint("rebalance", *self.partition_by) if self.gathered else rows
         order = [*self.partition_by, *self.cluster_by]
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         ranged = rows.repartitionByRange(tasks, *order, F.xxhash64(*rows.columns))
@@ -43,14 +48,13 @@ class Layout:
 
 @dataclasses.dataclass(frozen=True)
 class Version:
-    """One state of a table: the rows of `writes`, overridden per `key` by those of `merges`."""
+    """One state of a table: the rows in `writes`, which are whole writes or partitions of them."""
 
     number: int
     label: str | None
     schema: dict
+    layout: dict
     writes: Sequence[str]
-    merges: Sequence[str] = ()
-    key: Sequence[str] = ()
 
 
 @dataclasses.dataclass(frozen=True)
@@ -73,6 +77,11 @@ class Table:
         """Whether any write has finished."""
         return self.version() is not None
 
+    def label(self) -> str | None:
+        """The label of the last write, if there is one."""
+        current = self.version()
+        return current and current.label
+
     def next_number(self) -> int:
         """The number that the next write's version will get."""
         current = self.version()
@@ -83,10 +92,15 @@ class Table:
         version = self.version(number)
         if version is None:
             raise FileNotFoundError(f"no table at {self.path}")
-        rows = self._scan(version.writes, version.schema)
-        if version.merges:
-            rows = _override(rows, self._scan(version.merges, version.schema), version.key)
-        return rows.select(*[field["name"] for field in version.schema["fields"]])
+        return self._scan(version.writes, version.schema)
+
+    def written_after(self, label: str | None) -> DataFrame:
+        """The rows written since the last version with this label; all rows if none has it."""
+        current = earlier = self.version()
+        while label and earlier.label != label and earlier.number > 1:
+            earlier = self.version(earlier.number - 1)
+        seen = set(earlier.writes) if label and earlier.label == label else set()
+        return self._scan([name for name in current.writes if name not in seen], current.schema)
 
     def replace(
         self,
@@ -100,26 +114,16 @@ class Table:
 
         With `keep_if_empty`, an extract without rows leaves the stored rows, under the new label.
         """
-        current = self.version()
-        schema = rows.schema.jsonValue()
-        number, folder = self._write(rows, layout)
-        if keep_if_empty and current and self._scan([folder], schema).isEmpty():
-            self._commit(dataclasses.replace(current, number=number, label=label))
+        written = self._write(rows, label, layout)
+        if keep_if_empty and self.exists() and self._scan(written.writes, written.schema).isEmpty():
+            self.relabel(label)
         else:
-            self._commit(Version(number, label, schema, [folder]))
+            self._commit(written)
 
     def append(self, rows: DataFrame, label: str | None = None, layout: Layout = Layout()) -> None:
         """Add the rows. They may bring new columns, which are null in earlier rows."""
-        current = self.version()
-        if current is None:
-            self.replace(rows, label, layout)
-            return
-        if current.merges:
-            raise ValueError(f"{self.path} is kept by key: merge into it instead of appending")
-        number, folder = self._write(rows, layout)
-        self._commit(Version(number, label, _widen(current, rows), [*current.writes, folder]))
-        if len(current.writes) >= APPENDS_BEFORE_REWRITE:
-            self.replace(self.read(), label, layout)
+        current, written = self.version(), self._write(rows, label, layout)
+        self._commit(_extend(current, current.writes, written) if current else written)
 
     def merge(
         self,
@@ -130,37 +134,69 @@ class Table:
     ) -> None:
         """Let the rows take the place of all stored rows with their key; nulls match each other.
 
-        Only the given rows are written, so a merge costs as much as its batch. Reading resolves
-        the keys, and the table is rewritten now and then to keep that cheap.
+        Only the partitions that lose or gain a row are written again. A table without partitions
+        is a single one.
         """
         current = self.version()
         if current is None:
             self.replace(rows, label, layout)
             return
-        number, folder = self._write(rows, layout)
-        merges = [*current.merges, folder]
-        self._commit(Version(number, label, _widen(current, rows), current.writes, merges, key))
-        if len(merges) >= MERGES_BEFORE_REWRITE:
-            self.replace(self.read(), label, layout)
+        batch, columns = stage(rows, "merge"), list(layout.partition_by)
+        replaced = touched_by(self.read(), batch, key)
+        touched = {
+            "/".join(map(_partition_name, columns, values))
+            for values in batch.select(columns).union(replaced.select(columns)).distinct().collect()
+        }
+        stale, kept = [], []
+        for folder in self._partitions(current.writes, len(columns)):
+            (stale if unquote(folder.partition("/")[2]) in touched else kept).append(folder)
+        staying = untouched_by(self._scan(stale, current.schema), batch, key)
+        written = self._write(staying.unionByName(batch, allowMissingColumns=True), label, layout)
+        self._commit(_extend(current, kept, written))
+
+    def relabel(self, label: str | None) -> None:
+        """Record the stored rows once more, under another label."""
+        current = self.version()
+        self._commit(dataclasses.replace(current, number=current.number + 1, label=label))
+
+    def compact(self) -> None:
+        """Rewrite the table in one piece. This is maintenance: no load ever does it."""
+        rows, current = self.read(), self.version()
+        self.replace(rows, current.label, Layout(**current.layout))
 
     def unused_folders(self) -> list[str]:
         """Folders that the current version does not need: replaced data and unfinished writes."""
         current = self.version()
-        used = {*current.writes, *current.merges} if current else set()
-        names = files.list_names(self.spark, self.path)
-        return [f"{self.path}/{name}" for name in names if name not in used]
-
-    def _write(self, rows: DataFrame, layout: Layout) -> tuple[int, str]:
+        used = set(current.writes) if current else set()
+        in_part = {folder.partition("/")[0] for folder in used} - used
+        whole = [name for name in files.list_names(self.spark, self.path) if name not in in_part]
+        depth = len(current.layout["partition_by"]) if current else 0
+        folders = whole + self._partitions(sorted(in_part), depth)
+        return [f"{self.path}/{folder}" for folder in folders if folder not in used]
+
+    def _partitions(self, folders: Sequence[str], depth: int) -> list[str]:
+        """The folders, with each whole write replaced by its partitions."""
+        found = []
+        for folder in folders:
+            if folder.count("/") >= depth:
+                found.append(folder)
+            else:
+                names = files.list_names(self.spark, f"{self.path}/{folder}")
+                found += self._partitions([f"{folder}/{name}" for name in names], depth)
+        return found
+
+    def _write(self, rows: DataFrame, label: str | None, layout: Layout) -> Version:
         number = self.next_number()
         folder = f"{_WRITE}={number:08d}-{uuid.uuid4().hex[:8]}"
         writer = layout.arrange(rows).write.partitionBy(*layout.partition_by)
         writer.parquet(f"{self.path}/{folder}")
-        return number, folder
+        return Version(number, label, rows.schema.jsonValue(), dataclasses.asdict(layout), [folder])
 
     def _scan(self, folders: Sequence[str], schema: dict) -> DataFrame:
-        columns = StructType([*StructType.fromJson(schema), StructField(_WRITE, StringType())])
-        reader = self.spark.read.schema(columns).option("basePath", self.path)
-        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
+        columns = StructType.fromJson(schema)
+        reader = self.spark.read.schema(StructType([*columns, StructField(_WRITE, StringType())]))
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return reader.option("basePath", self.path).parquet(*paths).select(*columns.names)
 
     def _commit(self, version: Version) -> None:
         pointer = json.dumps(dataclasses.asdict(version))
@@ -170,15 +206,13 @@ class Table:
         return f"{self.path}/_versions/{number:08d}.json"
 
 
-def _override(stored: DataFrame, merged: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Per key, the rows of the last write that has it. Comparing structs lets nulls match."""
-    stored, merged = (rows.withColumn("_key", F.struct(*key)) for rows in (stored, merged))
-    last_writes = merged.groupBy("_key").agg(F.max(_WRITE).alias(_WRITE))
-    untouched = lookup(stored, last_writes.select("_key"), "_key", how="left_anti")
-    return untouched.unionByName(lookup(merged, last_writes, "_key", _WRITE, how="left_semi"))
+def _extend(current: Version, kept: Sequence[str], written: Version) -> Version:
+    stored = StructType.fromJson(current.schema)
+    added = [new for new in StructType.fromJson(written.schema) if new.name not in stored.names]
+    schema = StructType([*stored, *added]).jsonValue()
+    return dataclasses.replace(written, schema=schema, writes=[*kept, *written.writes])
 
 
-def _widen(current: Version, rows: DataFrame) -> dict:
-    stored = StructType.fromJson(current.schema)
-    added = [field for field in rows.schema if field.name not in stored.names]
-    return StructType([*stored, *added]).jsonValue()
+def _partition_name(column: str, value: object) -> str:
+    """Spark's name, before escaping, for the folder of a date, a whole number or a text."""
+    return f"{column}={_NULL_PARTITION if value in (None, '') else value}"

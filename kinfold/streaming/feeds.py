@@ -3,22 +3,27 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from kinfold.functions.dates import utc_month
 from kinfold.ingest import payments, surveys
 from kinfold.ingest.audit import Load
 from kinfold.storage.table import Layout, Table
 from kinfold.streaming.triggers import start
 
+BY_CREATION_MONTH = Layout(("created_month",), gathered=True)
+
 
 def upsert_payments(
     payloads: DataFrame, table: Table, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep every payment's latest state. Payloads may come in any order.
 
-    Refunds scatter a batch over many days, so its rows are not split into a folder per day.
+    A batch rewrites only the months in which its payments were made.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        payments.merge(table, payments.current_payments(batch), Load(f"batch-{batch_id}"), Layout())
+        states = payments.current_payments(batch)
+        states = states.withColumn("created_month", utc_month("created_at"))
+        payments.merge(table, states, Load(f"batch-{batch_id}"), BY_CREATION_MONTH)
 
     return start(payloads.writeStream.foreachBatch(merge), checkpoint, every)
 

@@ -10,9 +10,11 @@ from kinfold.functions.numbers import AMOUNT, amount
 from kinfold.functions.text import trim
 from kinfold.ingest import crm
 from kinfold.operators.dedup import keep_greatest, keep_least
+from kinfold.operators.increments import touched_by
 from kinfold.operators.joins import lookup
 from kinfold.operators.sequences import with_least_later, with_previous
 from kinfold.sources.payloads import FETCH_ORDER
+from kinfold.storage.scratch import stage
 from kinfold.streaming.triggers import start
 
 KEY = "crm_contact_id"
@@ -30,6 +32,7 @@ def alert_hot_leads(
 
     Alerts are published under the number of the scores that the batch is about to store. A batch
     replayed before that finds its alerts already there; replayed after, all its versions are stale.
+    Scores are only ever appended, and a batch looks up those of its own contacts.
     """
     scores = outbox.table("lead_scores")
 
@@ -38,7 +41,7 @@ def alert_hot_leads(
         alerts = as_payloads(_crossings(fresh), KEY, "*")
         outbox.publish(alerts, f"alerts-{scores.next_number():08d}")
         latest = keep_greatest(fresh, [KEY], ["modified_at"])
-        scores.merge(latest.select(KEY, "modified_at", "lead_score"), [KEY])
+        scores.append(latest.select(KEY, "modified_at", "lead_score").sortWithinPartitions(KEY))
 
     return start(payloads.writeStream.foreachBatch(process), checkpoint, every)
 
@@ -56,10 +59,11 @@ def _newer_versions(payloads: DataFrame, scores: DataFrame | None) -> DataFrame:
         .where("modified_at IS NOT NULL AND lead_score IS NOT NULL AND NOT archived")
         .select(KEY, "modified_at", *FETCH_ORDER, "lead_score")
     )
-    first_fetches = keep_least(scored, [KEY, "modified_at"], FETCH_ORDER)
+    first_fetches = stage(keep_least(scored, [KEY, "modified_at"], FETCH_ORDER), "scores")
     if scores is None:
         return first_fetches.withColumn("stored_score", F.lit(None).cast(AMOUNT))
-    stored = scores.selectExpr(KEY, "modified_at AS stored_at", "lead_score AS stored_score")
+    last = keep_greatest(touched_by(scores, first_fetches, [KEY]), [KEY], ["modified_at"])
+    stored = last.selectExpr(KEY, "modified_at AS stored_at", "lead_score AS stored_score")
     return lookup(first_fetches, stored, KEY).where("stored_at IS NULL OR modified_at > stored_at")
 
 

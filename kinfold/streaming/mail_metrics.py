@@ -9,10 +9,12 @@ from kinfold.models.touchpoints import OUTCOMES, messages, outcome_flags
 from kinfold.operators.increments import raised_flags, touched_by
 from kinfold.operators.joins import lookup
 from kinfold.sources.tables import SCHEMAS
-from kinfold.storage.table import Table
+from kinfold.storage.scratch import stage
+from kinfold.storage.table import Layout, Table
 from kinfold.streaming.triggers import start
 
 DAILY_KEY = ["internal_customer_id", "campaign_name", "channel", "activity_date"]
+BY_PERIOD = Layout(("period",), gathered=True)
 LATE_AFTER_HOURS = 24
 
 _LANDED = (
@@ -58,8 +60,13 @@ def keep_daily_engagement(
     table: Table,
     checkpoint: str,
     every: str | None = None,
+    days_per_partition: int = 7,
 ) -> StreamingQuery:
-    """Keep outcome flags per person, campaign, channel and day, however late an event comes."""
+    """Keep outcome flags per person, campaign, channel and day, however late an event comes.
+
+    The table has a partition per `period` of so many days. A batch reads only the days that its
+    events span, and rewrites only the periods in which a flag changes.
+    """
     addressed = messages(mail_deliveries).where("internal_customer_id IS NOT NULL")
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
@@ -70,8 +77,11 @@ def keep_daily_engagement(
             .groupBy(DAILY_KEY)
             .agg(*outcome_flags())
         )
+        into_period = F.pmod(F.unix_date("activity_date"), days_per_partition)
+        days = days.withColumn("period", F.date_sub("activity_date", into_period))
+        key = ["period", *DAILY_KEY]
         if table.exists():
-            days = raised_flags(days, table.read(), DAILY_KEY, OUTCOMES)
-        table.merge(days, DAILY_KEY)
+            days = raised_flags(stage(days, "days"), table.read(), key, OUTCOMES)
+        table.merge(days, key, layout=BY_PERIOD)
 
     return start(metrics.writeStream.foreachBatch(merge), checkpoint, every)

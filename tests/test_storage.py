@@ -3,18 +3,20 @@
 import csv
 import os
 import time
+from datetime import date
 from pathlib import Path
 from unittest import mock
 
 import pytest
 
 from kinfold.operators.frames import literal_rows
-from kinfold.storage import table as table_module
 from kinfold.storage.exports import export_csv
 from kinfold.storage.lock import RunInProgress, exclusive_run
 from kinfold.storage.scratch import scratch_folder, stage
 from kinfold.storage.table import Layout
-from tests.support import rows_of, stopped_at
+from tests.support import final_plan, rows_of, stopped_at
+
+BY_DAY = Layout(("day",), gathered=True)
 
 
 @pytest.fixture
@@ -68,19 +70,35 @@ def test_merge_updates_inserts_and_matches_null_keys(table, pairs):
     table.merge(pairs(("a", 3), (None, 3), ("c", 3)), ["key"])
     table.merge(pairs(("c", 4), ("c", 5)), ["key"])
     assert rows_of(table.read()) == [(None, 3), ("a", 3), ("b", 1), ("c", 4), ("c", 5)]
-    with pytest.raises(ValueError, match="kept by key"):
-        table.append(pairs(("d", 1)))
 
 
-def test_many_small_writes_are_rewritten_as_one(new_table, pairs, monkeypatch):
-    monkeypatch.setattr(table_module, "MERGES_BEFORE_REWRITE", 2)
-    monkeypatch.setattr(table_module, "APPENDS_BEFORE_REWRITE", 2)
-    merged, appended = new_table("merged"), new_table("appended")
+def test_a_merge_rewrites_only_the_partitions_it_touches(spark, table):
+    def merge(*rows):
+        dated = [(key, day and date(2026, 1, day)) for key, day in rows]
+        table.merge(literal_rows(spark, dated, "key string, day date"), ["key"], layout=BY_DAY)
+        return set(table.read().inputFiles())
+
+    before = merge(("stays", 1), ("moves", 2), ("neighbour", 3), ("undated", None))
+    after = merge(("moves", 3), ("new", None))
+    assert [path.split("/")[-2] for path in before & after] == ["day=2026-01-01"]
+    assert [(key, day and day.day) for key, day in rows_of(table.read())] == [
+        ("moves", 3), ("neighbour", 3), ("new", None), ("stays", 1), ("undated", None),
+    ]
+    assert merge() == after
+    assert len(table.unused_folders()) == 3
+
+    plan = final_plan(table.read())
+    assert plan.count("Scan") == 1 and "Join" not in plan and "Aggregate" not in plan
+
+
+def test_only_compacting_ever_rewrites_what_was_appended(table, pairs):
     for value in range(3):
-        merged.merge(pairs(("a", value)), ["key"])
-        appended.append(pairs(("a", value)))
-    assert (rows_of(merged.read()), merged.version().merges) == ([("a", 2)], [])
-    assert (appended.read().count(), len(appended.version().writes)) == (3, 1)
+        table.append(pairs(("a", value)), label=f"load {value}")
+    assert len(table.version().writes) == 3
+    assert rows_of(table.written_after("load 1")) == [("a", 2)]
+    assert table.written_after("unknown").count() == 3
+    table.compact()
+    assert (table.read().count(), len(table.version().writes), table.label()) == (3, 1, "load 2")
 
 
 def test_a_huge_cluster_is_written_by_several_tasks(spark, table):
