@@ -56,7 +56,7 @@ def _closest(sought: DataFrame, known: DataFrame) -> DataFrame:
         ("name", "known_name"),
         MAX_NAME_EDITS,
         "name_distance",
-    ).distinct()
+    )
     pairs = edit_distance_join(
         sought.join(similar_names, "name"),
         known,

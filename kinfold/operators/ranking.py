@@ -23,14 +23,13 @@ def top_rows_per_group(
 ) -> DataFrame:
     """The first `count` rows of every group, numbered from 1 in the column `rank`.
 
-    Spark turns a rank limit into a cut per task ahead of the shuffle, so a huge group sends only
-    `count` rows from each task. It does so up to a configured count, which is therefore checked.
+    Each group is first cut within every partition of the rows, so a huge one sends only `count`
+    rows from each to the task that ranks it, whatever the count.
     """
-    setting = "spark.sql.optimizer.windowGroupLimitThreshold"
-    if count > int(rows.sparkSession.conf.get(setting)):
-        raise ValueError(f"raise {setting} to take {count} rows per group")
-    ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(group).orderBy(*order)))
-    return ranked.where(F.col(rank) <= count)
+    for groups in ([group, F.spark_partition_id()], [group]):
+        place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+        rows = rows.withColumn(rank, place).where(F.col(rank) <= count)
+    return rows
 
 
 def with_dense_key(rows: DataFrame, order_by: str, name: str) -> DataFrame:

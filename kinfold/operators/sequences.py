@@ -1,14 +1,18 @@
 """Look back or ahead along each key's history without gathering a key in one task.
 
-A plain window sorts all rows of a key in one place. Here windows run within a key's single days,
-and only a row or two per day is used to bridge them. Times must be unique per key, so the calendar
-bounds both a day and the bridge, however many rows the key has.
+A plain window sorts all rows of a key in one place. Here windows first run within a key's single
+minutes. Only a row or two per minute goes on to bridge the minutes of a day, and only a row or two
+per day to bridge the days. Times must be unique per key, so the clock and the calendar bound every
+window, even if a third of all rows belong to one key on one day.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinfold.functions.dates import utc_date
+# The spans of time within which windows run, in seconds. Each divides the next.
+_SPANS = (60, 86_400)
 
 
 def with_previous(rows: DataFrame, key: str, time: str, value: Column, name: str) -> DataFrame:
@@ -23,29 +27,48 @@ def with_next(rows: DataFrame, key: str, time: str, value: Column, name: str) ->
 
 def with_least_later(rows: DataFrame, key: str, time: str, value: Column, name: str) -> DataFrame:
     """Add the least value among all of the key's later rows, null for its last."""
-    daily = rows.withColumn("_day", utc_date(time))
-    so_far = (Window.unboundedPreceding, -1)
-    later_rows = Window.partitionBy(key, "_day").orderBy(F.desc(time)).rowsBetween(*so_far)
-    later_days = Window.partitionBy(key).orderBy(F.desc("_day")).rowsBetween(*so_far)
+    found = _least_later(rows.withColumn("_value", value), key, time, _SPANS)
+    return found.select(*rows.columns, F.col("_later").alias(name))
+
 
-    per_day = daily.groupBy(key, "_day").agg(F.min(value).alias("_least"))
-    bridge = per_day.withColumn("_least", F.min("_least").over(later_days))
-    least = F.least(F.min(value).over(later_rows), "_least")
-    return daily.join(bridge, [key, "_day"]).select(*rows.columns, least.alias(name))
+def _least_later(rows: DataFrame, key: str, time: str, spans: Sequence[int]) -> DataFrame:
+    def within(*group: str) -> Column:
+        latest_first = Window.partitionBy(*group).orderBy(F.desc(time))
+        return F.min("_value").over(latest_first.rowsBetween(Window.unboundedPreceding, -1))
+
+    if not spans:
+        return rows.withColumn("_later", within(key))
+    placed = rows.withColumn("_span", _span(time, spans[0]))
+    summaries = placed.groupBy(key, "_span").agg(
+        F.min(time).alias(time), F.min("_value").alias("_value")
+    )
+    bridge = _least_later(summaries.drop("_span"), key, time, spans[1:]).select(
+        key, _span(time, spans[0]).alias("_span"), "_later"
+    )
+    least = F.least(within(key, "_span"), "_later")
+    return placed.join(bridge, [key, "_span"]).select(*rows.columns, least.alias("_later"))
 
 
 def _with_neighbour(
     rows: DataFrame, key: str, time: str, order: Column, value: Column, name: str
 ) -> DataFrame:
-    in_group = Window.partitionBy(key, "_day").orderBy(order)
-    marked = rows.withColumn("_day", utc_date(time)).withColumns(
-        {
-            "_same_day": F.lag(value).over(in_group),
-            "_opens": F.lag(time).over(in_group).isNull(),
-            "_closes": F.lead(time).over(in_group).isNull(),
-        }
-    )
-    # The rows that open or close a key's days meet in one group; all others stay with their day.
-    regrouped = marked.withColumn("_day", F.expr("IF(_opens OR _closes, NULL, _day)"))
-    neighbour = F.when(F.col("_opens"), F.lag(value).over(in_group)).otherwise(F.col("_same_day"))
-    return regrouped.select(*rows.columns, neighbour.alias(name))
+    in_group = Window.partitionBy(key, "_group").orderBy(order)
+    opens, closes = F.col("_opens"), F.col("_closes")
+    state = {"_opens": True, "_closes": True, "_group": None, "_found": None}
+    marked = rows.withColumns({column: F.lit(start) for column, start in state.items()})
+    for level, span in enumerate([*(_span(time, seconds) for seconds in _SPANS), F.lit(0)]):
+        # The rows that open or close a group meet in a wider one; all others stay where they are.
+        wider = F.struct(F.lit(level).alias("level"), span.cast("long").alias("span"))
+        group = F.when(opens | closes, wider).otherwise(F.col("_group"))
+        marked = marked.withColumn("_group", group).withColumns(
+            {
+                "_found": F.when(opens, F.lag(value).over(in_group)).otherwise(F.col("_found")),
+                "_opens": opens & F.lag(time).over(in_group).isNull(),
+                "_closes": closes & F.lead(time).over(in_group).isNull(),
+            }
+        )
+    return marked.select(*rows.columns, F.col("_found").alias(name))
+
+
+def _span(time: str, seconds: int) -> Column:
+    return F.floor(F.unix_seconds(time) / seconds)

@@ -1,15 +1,25 @@
-"""An exact edit-distance join that runs as an equi-join.
+"""An exact edit-distance join that runs as equi-joins.
 
-Cut a text into one piece more than the edits allowed, and any text that close still holds one of
-the pieces intact, at nearly the same place. So only texts that share such a piece are compared.
-The places to try follow Li et al., "Pass-Join: A Partition-based Method for Similarity Joins".
+If two texts are at most k edits apart, then windows at the same place in both are equal after
+deleting k characters from each. Any one window of a probe therefore finds all of its matches, and
+each probe takes the one that leads to the fewest candidates. A part that many texts share, such as
+"private limited", is thus never the key of a block while the probe has any rarer part.
 """
 
 from collections.abc import Sequence
+from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kinfold.operators.dedup import keep_least
+from kinfold.operators.joins import lookup
+from kinfold.storage.scratch import stage
+
+WIDTH = 8
+
+_FROM_THE_END = -1
+
 
 def edit_distance_join(
     probes: DataFrame,
@@ -21,39 +31,61 @@ def edit_distance_join(
 ) -> DataFrame:
     """Pair the rows whose texts are at most `max_edits` apart and whose `same` columns are equal.
 
-    `texts` names the probes' and the candidates' text column. A pair comes once for each piece
-    that its texts share, with its Levenshtein distance in the column `distance`; callers
-    aggregate the result anyway, which is cheaper than removing those repeats first.
+    `texts` names the probes' and the candidates' text column. Each pair comes once, with its
+    Levenshtein distance in the column `distance`.
     """
-    probe_text, candidate_text = texts
-    pieces = max_edits + 1
-    whole = [(0, piece, 0) for piece in range(pieces)]
-    shifted = [
-        (growth, piece, shift)
-        for growth in range(-max_edits, max_edits + 1)
-        for piece in range(pieces)
-        for shift in range(-piece, piece + 1)
-        if abs(growth - shift) <= max_edits - piece
-    ]
-    signature = ["_length", "_piece", "_content"]
-    pairs = _with_pieces(probes, probe_text, pieces, shifted).join(
-        _with_pieces(candidates, candidate_text, pieces, whole), [*same, *signature]
-    )
-    measured = pairs.withColumn(distance, F.levenshtein(probe_text, candidate_text, max_edits))
-    return measured.where(F.col(distance) >= 0).drop(*signature)
+    pairs = pairs_to_compare(probes, candidates, texts, max_edits, same)
+    measured = pairs.withColumn(distance, F.levenshtein(*texts, max_edits))
+    return measured.where(F.col(distance) >= 0)
 
 
-def _with_pieces(
-    rows: DataFrame, text: str, pieces: int, cuts: Sequence[tuple[int, int, int]]
+def pairs_to_compare(
+    probes: DataFrame,
+    candidates: DataFrame,
+    texts: tuple[str, str],
+    max_edits: int,
+    same: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per cut: the text's content where a text `growth` shorter has that piece, shifted."""
-    listed = ", ".join(f"struct{cut}" for cut in cuts)
-    start = f"(_piece * _length) DIV {pieces}"
-    end = f"((_piece + 1) * _length) DIV {pieces}"
-    return (
-        rows.selectExpr("*", f"inline(array({listed})) AS (_growth, _piece, _shift)")
-        .withColumn("_length", F.expr(f"length({text}) - _growth"))
-        .where(f"_length >= 0 AND {start} + _shift >= 0 AND {end} + _shift <= length({text})")
-        .withColumn("_content", F.expr(f"substr({text}, {start} + _shift + 1, {end} - {start})"))
-        .drop("_growth", "_shift")
-    )
+    """Each probe with the candidates that resemble it in its most selective window."""
+    probe_text, candidate_text = texts
+    probes = stage(probes, "probes")
+    sought = probes.select(probe_text).distinct().withColumn("_window", _windows(probe_text, 0))
+    held = stage(candidates.withColumn("_held", _windows(candidate_text, max_edits)), "candidates")
+    offered = _remnants(held.groupBy("_held").agg(F.count("*").alias("_reach")), "_held", max_edits)
+
+    # Windows are weighed by counts alone; only the chosen ones are ever paired with others.
+    per_remnant = offered.groupBy("_remnant").agg(F.sum("_reach").alias("_reach"))
+    asked = _remnants(sought.select("_window").distinct(), "_window", max_edits)
+    reach = lookup(asked, per_remnant, "_remnant").groupBy("_window").sum("_reach")
+    reach = lookup(sought, reach.toDF("_window", "_reach"), "_window").fillna(0, "_reach")
+    chosen = stage(keep_least(reach, [probe_text], ["_reach", "_window"]).drop("_reach"), "windows")
+
+    asked = _remnants(chosen.select("_window").distinct(), "_window", max_edits)
+    alike = asked.join(offered, "_remnant").select("_window", "_held").distinct()
+    keyed = lookup(probes, chosen, probe_text, how="inner")
+    return keyed.join(alike, "_window").join(held, [*same, "_held"]).drop("_window", "_held")
+
+
+def _windows(text: str, slack: int) -> Column:
+    """One row for the text's last window, its first, and each further one that it nearly fills."""
+
+    def window(place: str, source: str, start: str) -> str:
+        content = f"rpad(substr({source}, {start} + 1, {WIDTH}), {WIDTH}, ' ')"
+        return f"named_struct('place', {place}, 'content', {content})"
+
+    starts = f"sequence(0, greatest(length({text}) + {slack - WIDTH}, 0), {WIDTH})"
+    from_the_start = f"transform({starts}, start -> {window('start', text, 'start')})"
+    last = window(str(_FROM_THE_END), f"reverse({text})", "0")
+    return F.explode(F.expr(f"array_append({from_the_start}, {last})"))
+
+
+def _remnants(rows: DataFrame, window: str, deletions: int) -> DataFrame:
+    """Each row once for every `_remnant` of its window after so many deletions, as a hash."""
+    characters = [f"substr({window}.content, {place + 1}, 1)" for place in range(WIDTH)]
+    hashes = [
+        f"xxhash64({', '.join([f'{window}.place', *(f'_{place}' for place in kept)])})"
+        for kept in combinations(range(WIDTH), max(WIDTH - deletions, 0))
+    ]
+    spelled = rows.selectExpr("*", *[f"{each} AS _{n}" for n, each in enumerate(characters)])
+    remnants = f"explode_outer(array_distinct(array({', '.join(hashes)}))) AS _remnant"
+    return spelled.selectExpr(*rows.columns, remnants)

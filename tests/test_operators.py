@@ -2,6 +2,7 @@
 
 import random
 import re
+import string
 from collections import defaultdict
 from datetime import timedelta
 from itertools import product
@@ -20,7 +21,7 @@ from kinfold.operators.increments import newer_than_stored, not_stored
 from kinfold.operators.joins import attach, lookup
 from kinfold.operators.ranking import top_rows, top_rows_per_group, with_dense_key
 from kinfold.operators.sequences import with_least_later, with_next, with_previous
-from kinfold.operators.similarity import edit_distance_join
+from kinfold.operators.similarity import edit_distance_join, pairs_to_compare
 from tests.support import assert_same_rows, at, edit_distance, final_plan, rows_of
 
 # Thresholds under which a few thousand rows count as a hot partition.
@@ -96,8 +97,9 @@ def test_top_rows_are_cut_before_any_shuffle(skewed):
 
     per_group = top_rows_per_group(skewed, "key", ["id"], 2, "rank")
     assert "2, Partial" in final_plan(per_group)
-    with pytest.raises(ValueError, match="per group"):
-        top_rows_per_group(skewed, "key", ["id"], 5_000, "rank")
+    many = top_rows_per_group(skewed, "key", ["id"], 5_000, "rank").where("key = 0")
+    wanted = [number for number in range(60_000) if number % 3 == 0 or number % 997 == 0]
+    assert rows_of(many, "rank", "id") == list(enumerate(wanted[:5_000], 1))
 
 
 @pytest.mark.parametrize("size", [0, 1, 5_000])
@@ -129,6 +131,16 @@ def test_day_by_day_windows_equal_plain_ones(spark):
         assert_same_rows(bridged, rows.withColumn("found", wanted))
 
 
+def test_a_keys_burst_on_one_day_is_spread_over_tasks(skewed, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = skewed.selectExpr("key", "id", "timestamp_seconds(id) AS time")
+    found = with_previous(rows, "key", "time", F.col("id"), "found")
+    tasks = found.where("key = 0 AND found >= 0").groupBy(F.spark_partition_id()).count()
+    assert max(count for _, count in rows_of(tasks)) < 6_000
+    plain = F.lag("id").over(Window.partitionBy("key").orderBy("time"))
+    assert found.exceptAll(rows.withColumn("found", plain)).isEmpty()
+
+
 def test_components_of_a_long_chain_a_crowd_and_random_links(spark):
     chance = random.Random(2)
     chain = chance.sample(range(150), 150)
@@ -164,7 +176,22 @@ def test_edit_distance_join_finds_exactly_the_close_pairs(spark, max_edits):
         max_edits,
         "distance",
     )
-    assert set(rows_of(found)) == {pair for pair in distances if pair[2] <= max_edits}
+    assert rows_of(found) == sorted(pair for pair in distances if pair[2] <= max_edits)
+
+
+@pytest.mark.parametrize("shape", ["{} private limited", "institute of {}"])
+def test_a_part_that_all_names_share_does_not_pair_them_all(spark, shape):
+    def comparisons(count):
+        chance = random.Random(count)
+        stems = ["".join(chance.choices(string.ascii_lowercase, k=9)) for _ in range(count)]
+        known, typed = (
+            literal_rows(spark, [(shape.format(stem[:size]),) for stem in stems], f"{name} string")
+            for name, size in (("known", 9), ("typed", 8))
+        )
+        return pairs_to_compare(typed, known, ("typed", "known"), 3).count()
+
+    few, many = comparisons(500), comparisons(2_000)
+    assert 500 <= few < 750 and many < 5.5 * few
 
 
 def test_a_failing_batch_gets_the_fallback_and_spares_the_others(spark):
