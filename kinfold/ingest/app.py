@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kinfold.functions.text import EXPORTED_NULLS
 from kinfold.ingest.audit import Load
-from kinfold.sources.csv_files import cell, csv_records, other_cells, read_csv_files
+from kinfold.sources.csv_files import Exports, cell, other_cells, read_exports
 from kinfold.storage.table import Table
 
 FILE_KIND = "app"
@@ -22,14 +22,13 @@ HEADERS = (
 )
 
 
-def profiles(export_files: DataFrame) -> DataFrame:
+def profiles(exports: Exports) -> DataFrame:
     """One row per complete record, with its id, email, phone and link picked from their columns."""
-    records = csv_records(export_files.where(F.col("file_kind") == FILE_KIND), EXPORTED_NULLS)
-    as_text = records.where("NOT is_short").select(
+    as_text = exports.records.where("NOT is_short").select(
         "file_id",
         "file_name",
         "record_no",
-        *[cell(header).alias(header) for header in HEADERS],
+        *[cell(header, null_if=EXPORTED_NULLS).alias(header) for header in HEADERS],
         other_cells(HEADERS).alias("other_cells"),
     )
     return as_text.selectExpr(
@@ -49,4 +48,4 @@ def replace(table: Table, app_profiles: DataFrame, load: Load) -> None:
 
 def load_paths(spark: SparkSession, paths: Sequence[str], table: Table, load: Load) -> None:
     """Replace the table from CSV files or folders of them, whose headers may differ."""
-    replace(table, profiles(read_csv_files(spark, paths, FILE_KIND)), load)
+    replace(table, profiles(read_exports(spark, paths, FILE_KIND)), load)

@@ -100,9 +100,34 @@ def versions(api_payloads: DataFrame, feed: Feed) -> DataFrame:
 
 def append_new(table: Table, fetched: DataFrame, load: Load) -> None:
     """Append the versions whose fetch is not stored yet."""
-    if table.exists():
-        fetched = not_stored(fetched, table.read(), "fetch_id")
-    table.append(load.stamp(fetched, F.col("feed")), load.run_id, BY_LOAD_DAY)
+    _append(table, stage(fetched, "versions") if table.exists() else fetched, load, load.run_id)
+
+
+def append_from_cursor(
+    table: Table,
+    fetched: DataFrame,
+    load: Load,
+    first_cursor: datetime | None = None,
+    rows_per_window: int = ROWS_PER_WINDOW,
+) -> None:
+    """Append the versions modified at or after the table's cursor, and move the cursor on.
+
+    Every load goes through windows of modification time; a short one has a single window. The
+    cursor moves after each window is stored, so a stopped run resumes with the window it was in.
+    A table without a cursor starts at `first_cursor`, by default ten years before the load.
+    """
+    spark, (bronze_dir, name) = table.spark, table.path.rsplit("/", 1)
+    state = Table(spark, f"{bronze_dir}/_cursors/{name}")
+    start = first_cursor or load.started_at - FIRST_LOOKBACK
+    cursor = state.read().first().cursor_micros if state.exists() else _micros(start)
+    changed = fetched.where(F.unix_micros("modified_at") >= cursor)
+    changed = stage(changed.sortWithinPartitions("modified_at"), name)
+    for end in _window_ends(changed, rows_per_window) or [cursor]:
+        bounds = (F.timestamp_micros(F.lit(bound)) for bound in (cursor, end))
+        _append(table, changed.where(F.col("modified_at").between(*bounds)), load, label=None)
+        cursor = end
+        state.replace(literal_rows(spark, [(cursor,)], "cursor_micros bigint"), load.run_id)
+    table.relabel(load.run_id)
 
 
 def ingest_changes(
@@ -112,37 +137,23 @@ def ingest_changes(
     first_cursor: datetime | None = None,
     rows_per_window: int = ROWS_PER_WINDOW,
 ) -> DataFrame:
-    """Append each feed's versions modified at or after its cursor, and return all stored versions.
-
-    A long backfill is cut into windows of modification time. The cursor moves on after each
-    window is stored, so a stopped run resumes with the window it was in. A feed without a cursor
-    starts at `first_cursor`, by default ten years before the load.
-    """
+    """Append each feed's versions from its cursor on, and return all stored versions."""
     spark = api_payloads.sparkSession
-    start = first_cursor or load.started_at - FIRST_LOOKBACK
 
     def ingest(feed: Feed) -> DataFrame:
         table = Table(spark, f"{bronze_dir}/{feed.name}")
-        state = Table(spark, f"{bronze_dir}/_cursors/{feed.name}")
-        cursor = state.read().first().cursor_micros if state.exists() else _micros(start)
-        modified = F.unix_micros("modified_at")
-        changed = versions(api_payloads, feed).where(modified >= cursor)
-
-        ends = _window_ends(changed, rows_per_window)
-        if len(ends) > 1:
-            changed = stage(changed.orderBy("modified_at"), feed.name)
-        if not ends and not table.exists():
-            append_new(table, changed.limit(0), load)
-        for end in ends:
-            bounds = (F.timestamp_micros(F.lit(bound)) for bound in (cursor, end))
-            append_new(table, changed.where(F.col("modified_at").between(*bounds)), load)
-            cursor = end
-            state.replace(literal_rows(spark, [(cursor,)], "cursor_micros bigint"), load.run_id)
+        append_from_cursor(table, versions(api_payloads, feed), load, first_cursor, rows_per_window)
         return table.read()
 
     return union_all(run_each(spark, ingest, FEEDS))
 
 
+def _append(table: Table, fetched: DataFrame, load: Load, label: str | None) -> None:
+    if table.exists():
+        fetched = not_stored(fetched, table.read(), "fetch_id")
+    table.append(load.stamp(fetched, F.col("feed")), label, BY_LOAD_DAY)
+
+
 def _window_ends(changed: DataFrame, rows_per_window: int) -> list[int]:
     """The last modification time of each run of whole days that fills a window."""
     days = changed.groupBy(utc_date("modified_at")).agg(

@@ -1,15 +1,17 @@
 """Full copies of the user, form, research and shop databases."""
 
+from collections import ChainMap
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from kinfold.concurrency import run_each
-from kinfold.operators.frames import row_counts
+from kinfold.operators.frames import conformed, row_counts, with_children
 from kinfold.storage.table import Table
 
+FOLDER = "databases"
 DATABASE_TABLES = (
     "site_users", "form_defs", "form_entries", "form_entry_meta", "company_master",
     "people_profiles",
@@ -23,19 +25,36 @@ def refresh_databases(
 
     `read` fetches a source table by name, from files or over JDBC.
     """
-    extracts = {}
-    for name in tables:
-        extracts |= split_lists(name, read(name))
+    extracts = {name: split_lists(name, read(name)) for name in tables}
     stored = replace_tables(spark, extracts, bronze_dir)
     return row_counts({(name,): rows for name, rows in stored.items()}, "bronze_table")
 
 
 def split_lists(name: str, rows: DataFrame) -> dict[str, DataFrame]:
-    """The table without its lists, and each list as a child table with the parent's key."""
-    lists = [column.name for column in rows.schema if isinstance(column.dataType, ArrayType)]
-    key = rows.columns[0]
-    children = {f"{name}__{column}": rows.select(key, F.inline(column)) for column in lists}
-    return {name: rows.drop(*lists), **children}
+    """The table without its lists, and each list as a child table with the parent's key.
+
+    The elements of a list of plain values go to a column `value`.
+    """
+    key, tables = rows.columns[0], {name: rows.drop(*_lists(rows.schema))}
+    for column, element in _lists(rows.schema).items():
+        plain = F.explode(column).alias("value")
+        elements = F.inline(column) if isinstance(element, StructType) else plain
+        tables[f"{name}__{column}"] = rows.select(key, elements)
+    return tables
+
+
+def as_raw_table(
+    spark: SparkSession, bronze_dir: str, name: str, schema: StructType
+) -> DataFrame | None:
+    """A copied table with its child tables as lists again; None if it was never copied."""
+    parent = Table(spark, f"{bronze_dir}/{name}")
+    if not parent.exists():
+        return None
+    rows, key = parent.read(), schema.names[0]
+    for column, element in _lists(schema).items():
+        if (child := Table(spark, f"{parent.path}__{column}")).exists():
+            rows = with_children(rows, child.read(), [key], column, element)
+    return conformed(rows, schema)
 
 
 def extract_shop(shop_posts: DataFrame, bronze_dir: str) -> dict[str, DataFrame]:
@@ -52,21 +71,28 @@ def extract_shop(shop_posts: DataFrame, bronze_dir: str) -> dict[str, DataFrame]
         "products": products.drop("meta", "order_items"),
         "product_meta": products.select("post_id", F.inline("meta")),
     }
-    return replace_tables(shop_posts.sparkSession, extracts, bronze_dir)
+    return replace_tables(shop_posts.sparkSession, {"shop_posts": extracts}, bronze_dir)
 
 
 def replace_tables(
-    spark: SparkSession, extracts: Mapping[str, DataFrame], bronze_dir: str
+    spark: SparkSession, extracts: Mapping[str, Mapping[str, DataFrame]], bronze_dir: str
 ) -> dict[str, DataFrame]:
-    """Replace a bronze table per extract, and return what each holds afterwards.
+    """Replace the bronze tables extracted from each source, and return what they hold afterwards.
 
-    An empty extract more often means a broken source than an emptied one, so it leaves the old
-    table in place. A table that fails does not stop the others; the job fails once they are done.
+    A source without any rows is more often broken than emptied, so all of its old tables stay.
+    Otherwise all are replaced, also by nothing, and no child outlives its parent. A table that
+    fails does not stop the others; the job fails once they are done.
     """
 
-    def replace(name: str) -> DataFrame:
-        table = Table(spark, f"{bronze_dir}/{name}")
-        table.replace(extracts[name], keep_if_empty=True)
-        return table.read()
+    def refresh(source: str) -> dict[str, DataFrame]:
+        tables = {name: Table(spark, f"{bronze_dir}/{name}") for name in extracts[source]}
+        is_stored = all(table.exists() for table in tables.values())
+        if not (is_stored and all(rows.isEmpty() for rows in extracts[source].values())):
+            run_each(spark, lambda name: tables[name].replace(extracts[source][name]), tables)
+        return {name: table.read() for name, table in tables.items()}
+
+    return dict(ChainMap(*run_each(spark, refresh, extracts)))
+
 
-    return dict(zip(extracts, run_each(spark, replace, extracts), strict=True))
+def _lists(schema: StructType) -> dict[str, DataType]:
+    return {c.name: c.dataType.elementType for c in schema if isinstance(c.dataType, ArrayType)}

@@ -10,7 +10,7 @@ from kinfold.functions.dates import DAY, iso_timestamp
 from kinfold.functions.numbers import amount
 from kinfold.ingest.audit import Load
 from kinfold.operators.frames import union_all
-from kinfold.sources.csv_files import cell, csv_records, read_csv_files
+from kinfold.sources.csv_files import Exports, cell, read_exports
 from kinfold.storage.table import Table
 
 FILE_KIND = "history"
@@ -41,9 +41,9 @@ _REFUND = """
 """
 
 
-def real_orders(export_files: DataFrame) -> DataFrame:
+def real_orders(exports: Exports) -> DataFrame:
     """One typed row per record of the history exports, without test orders and bad addresses."""
-    records = csv_records(_history(export_files)).select(
+    records = exports.records.select(
         "file_id",
         "file_name",
         "record_no",
@@ -67,12 +67,12 @@ def replace(table: Table, orders: DataFrame, load: Load) -> None:
     table.replace(load.stamp(orders, F.col("file_name")), load.run_id)
 
 
-def backfill(export_files: DataFrame, table: Table, report: Table, load: Load) -> None:
+def backfill(exports: Exports, table: Table, report: Table, load: Load) -> None:
     """Replace the table from the history exports, and report records read, kept and dropped."""
-    replace(table, real_orders(export_files), load)
-    read = csv_records(_history(export_files)).selectExpr("file_id", "1 AS read")
+    replace(table, real_orders(exports), load)
+    read = exports.records.selectExpr("file_id", "1 AS read")
     kept = table.read().selectExpr("file_id", "1 AS kept")
-    tally = union_all([_history(export_files).select("file_id", "file_name"), read, kept])
+    tally = union_all([exports.files.select("file_id", "file_name"), read, kept])
     per_file = tally.groupBy("file_id").agg(
         F.max("file_name").alias("file_name"),
         F.count("read").alias("records_read"),
@@ -86,8 +86,4 @@ def backfill_paths(
     spark: SparkSession, paths: Sequence[str], table: Table, report: Table, load: Load
 ) -> None:
     """Backfill from CSV files; if one of them is missing, nothing is written."""
-    backfill(read_csv_files(spark, paths, FILE_KIND), table, report, load)
-
-
-def _history(export_files: DataFrame) -> DataFrame:
-    return export_files.where(F.col("file_kind") == FILE_KIND)
+    backfill(read_exports(spark, paths, FILE_KIND), table, report, load)

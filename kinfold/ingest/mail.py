@@ -3,17 +3,23 @@
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kinfold.concurrency import run_each
-from kinfold.operators.frames import literal_rows
+from kinfold.operators.frames import conformed, literal_rows, union_all, with_children
 from kinfold.storage import files
 from kinfold.storage.table import Table
 
+FOLDER = "mail"
 FILE_TYPES = (
     "people", "attributes", "deliveries", "metrics", "events", "delivery_contents", "campaigns",
     "campaign_actions", "broadcasts", "outputs", "subjects",
 )
 
+# The file type behind each raw table.
+RAW_TABLES = {"mail_people": "people", "mail_deliveries": "deliveries", "mail_metrics": "metrics"}
+
 _FOLDER_PREFIX = "workspace-"
 
 
@@ -51,3 +57,24 @@ def load_snapshots(
     targets = [(folder, file_type) for folder in folders for file_type in FILE_TYPES]
     report = run_each(spark, load, targets)
     return literal_rows(spark, report, "workspace string, file_type string, row_count bigint")
+
+
+def as_raw_table(
+    spark: SparkSession, bronze_dir: str, name: str, schema: StructType
+) -> DataFrame | None:
+    """The loaded files of all workspaces as one of the raw tables; None if there are none."""
+
+    def of_type(file_type: str) -> DataFrame | None:
+        found = []
+        for folder in files.list_names(spark, bronze_dir):
+            if (table := Table(spark, f"{bronze_dir}/{folder}/{file_type}")).exists():
+                workspace = unquote(folder.removeprefix(_FOLDER_PREFIX))
+                found.append(table.read().withColumn("workspace", F.lit(workspace)))
+        return union_all(found) if found else None
+
+    if (rows := of_type(RAW_TABLES[name])) is None:
+        return None
+    if "attributes" in schema.names and (attributes := of_type("attributes")) is not None:
+        person, element = ["workspace", "internal_customer_id"], schema["attributes"].dataType
+        rows = with_children(rows, attributes, person, "attributes", element.elementType)
+    return conformed(rows, schema)

@@ -9,6 +9,7 @@ from kinfold.ingest.audit import Load
 from kinfold.operators.dedup import keep_greatest
 from kinfold.operators.increments import newer_than_stored
 from kinfold.sources.payloads import FETCH_ORDER, feed_objects
+from kinfold.storage.scratch import stage
 from kinfold.storage.table import Layout, Table
 
 FEED = "payments"
@@ -81,16 +82,17 @@ def current_payments(api_payloads: DataFrame) -> DataFrame:
 
 def merge(table: Table, payments: DataFrame, load: Load, layout: Layout = LAYOUT) -> None:
     """Insert new payments and update known ones, but never with an earlier fetch."""
+    payments = stage(payments, FEED)
     if table.exists():
         payments = newer_than_stored(payments, table.read(), KEY, FETCH_ORDER)
     table.merge(load.stamp(payments, FEED), KEY, load.run_id, layout)
 
 
-def ingest_from_high_water_mark(api_payloads: DataFrame, table: Table, load: Load) -> None:
-    """Merge the payments created at or after the newest stored one.
+def merge_from_high_water_mark(table: Table, fetches: DataFrame, load: Load) -> None:
+    """Of flat rows, merge the payments created at or after the newest stored one.
 
     Refunds of older payments lie before that mark. The payment stream is what picks those up.
     """
     mark = table.read().agg(F.max("created_seconds")).first()[0] if table.exists() else None
     recent = F.col("created_seconds") >= (FIRST_HIGH_WATER_MARK if mark is None else mark)
-    merge(table, latest(flatten(api_payloads).where(recent)), load)
+    merge(table, latest(fetches.where(recent)), load)

@@ -28,6 +28,13 @@ def land_originals(export_files: DataFrame, landed: Table, log: Table, load: Loa
     log.append(load.stamp(entries, F.col("file_name")), load.run_id)
 
 
+def append_new_files(table: Table, records: DataFrame, load: Load) -> None:
+    """Add the records of the files that the table lacks. Those of backfills stay as they are."""
+    if table.exists():
+        records = not_stored(stage(records, "records"), table.read(), "file_id", "record_no")
+    table.append(load.stamp(records, F.col("file_name")), load.run_id)
+
+
 def _fingerprints(export_files: DataFrame) -> DataFrame:
     text = F.coalesce("csv_text", F.lit(""))
     origin = F.to_json(F.array("file_kind", "source_store"))

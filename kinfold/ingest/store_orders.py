@@ -5,12 +5,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinfold.functions.dates import DAY, iso_timestamp, utc_date
+from kinfold.functions.dates import DAY, iso_timestamp, utc_date, utc_month
 from kinfold.functions.numbers import amount, whole_part
 from kinfold.ingest.audit import Load
 from kinfold.operators.dedup import keep_greatest
 from kinfold.operators.increments import newer_than_stored
-from kinfold.sources.csv_files import cell, csv_records, missing_columns, read_csv_files
+from kinfold.sources.csv_files import Exports, cell, missing_columns, read_exports
+from kinfold.storage.scratch import stage
 from kinfold.storage.table import Layout, Table
 
 logger = logging.getLogger(__name__)
@@ -18,7 +19,7 @@ logger = logging.getLogger(__name__)
 FILE_KIND = "store"
 KEY = ("source_store", "order_id", "product_id")
 ARRIVAL_ORDER = ("received_at", "file_id", "record_no")
-LAYOUT = Layout(cluster_by=("source_store", "email"))
+LAYOUT = Layout(partition_by=("order_month",), cluster_by=("source_store", "email"))
 
 # The export's header for each column.
 HEADERS = {
@@ -40,12 +41,10 @@ HEADERS = {
 }
 
 
-def latest_lines(export_files: DataFrame) -> DataFrame:
+def latest_lines(exports: Exports) -> DataFrame:
     """One typed row per store, order and product, from the record that arrived last."""
-    exports = export_files.where(F.col("file_kind") == FILE_KIND).dropna(subset=["source_store"])
     records = (
-        csv_records(exports)
-        .where("NOT is_short")
+        exports.records.where("source_store IS NOT NULL AND NOT is_short")
         .select(
             "source_store",
             *[cell(header).alias(name) for name, header in HEADERS.items()],
@@ -68,14 +67,14 @@ def latest_lines(export_files: DataFrame) -> DataFrame:
 
 def merge(table: Table, lines: DataFrame, load: Load) -> None:
     """Insert new lines and update known ones, but never from a file that arrived earlier."""
+    lines = stage(lines.withColumn("order_month", utc_month("order_date")), "store-lines")
     if table.exists():
         lines = newer_than_stored(lines, table.read(), KEY, ARRIVAL_ORDER)
     table.merge(load.stamp(lines, F.col("file_name")), KEY, load.run_id, LAYOUT)
 
 
-def merge_exports(export_files: DataFrame, table: Table, load: Load) -> None:
-    """Merge the store exports among the files, and warn about columns that some of them lack."""
-    exports = export_files.where(F.col("file_kind") == FILE_KIND)
+def merge_exports(exports: Exports, table: Table, load: Load) -> None:
+    """Merge store exports, and warn about columns that some of them lack."""
     for column_name, files, example in sorted(missing_columns(exports, HEADERS.values()).collect()):
         logger.warning("%d store exports lack the column %r, e.g. %s", files, column_name, example)
     merge(table, latest_lines(exports), load)
@@ -83,4 +82,4 @@ def merge_exports(export_files: DataFrame, table: Table, load: Load) -> None:
 
 def merge_folder(spark: SparkSession, folder: str, table: Table, load: Load) -> None:
     """Merge the exports in a folder that has one subfolder per store."""
-    merge_exports(read_csv_files(spark, [folder], FILE_KIND), table, load)
+    merge_exports(read_exports(spark, [folder], FILE_KIND), table, load)

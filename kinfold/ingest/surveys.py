@@ -9,7 +9,14 @@ from kinfold.ingest.audit import BY_LOAD_DAY, Load
 from kinfold.operators.dedup import keep_least
 from kinfold.operators.frames import with_costly_column
 from kinfold.operators.increments import not_stored
-from kinfold.sources.payloads import FETCH_ORDER, feed_objects, json_objects
+from kinfold.sources.payloads import (
+    FETCH_ORDER,
+    feed_objects,
+    json_objects,
+    quote_fractions,
+    unquote_fractions,
+)
+from kinfold.storage.scratch import stage
 from kinfold.storage.table import Table
 
 FEED = "surveys"
@@ -52,7 +59,8 @@ _LAST_ANSWER_PER_LABEL = """
 
 def first_responses(api_payloads: DataFrame) -> DataFrame:
     """One flat row per finished response to a published form, from its first fetched copy."""
-    finished = feed_objects(api_payloads, FEED, _FIELDS).where(
+    exact = api_payloads.withColumn("payload", quote_fractions("payload"))
+    finished = feed_objects(exact, FEED, _FIELDS).where(
         "body.id IS NOT NULL AND body.formStatus IS DISTINCT FROM 'DRAFT'"
         " AND body.isCompleted IS NOT FALSE"
     )
@@ -65,7 +73,12 @@ def first_responses(api_payloads: DataFrame) -> DataFrame:
         "body.submittedAt AS submitted_at",
         f"{_LABELLED_ANSWERS} AS labelled",
     )
-    first = keep_least(copies, ["response_id"], FETCH_ORDER)
+    restored = {name: unquote_fractions(name) for name in ("response_id", "form_id", "form_name")}
+    restored["labelled"] = F.transform(
+        "labelled",
+        lambda answer: F.struct(*[unquote_fractions(answer[n]).alias(n) for n in ("label", "text")]),
+    )
+    first = keep_least(copies.withColumns(restored), ["response_id"], FETCH_ORDER)
     return with_costly_column(first, "answers", F.expr(_LAST_ANSWER_PER_LABEL)).select(
         "response_id",
         *FETCH_ORDER,
@@ -86,5 +99,5 @@ def first_answer(*labels: str) -> Column:
 def append_new(table: Table, responses: DataFrame, load: Load) -> None:
     """Append the responses whose id is not stored yet, so that an edit never replaces the first."""
     if table.exists():
-        responses = not_stored(responses, table.read(), "response_id")
+        responses = not_stored(stage(responses, FEED), table.read(), "response_id")
     table.append(load.stamp(responses, FEED), load.run_id, BY_LOAD_DAY)

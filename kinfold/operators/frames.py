@@ -22,6 +22,19 @@ def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
 
 
+def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Exactly the schema's columns, cast to its types; those that the rows lack are null."""
+    return rows.select(*_as_fields(rows, schema))
+
+
+def with_children(
+    parents: DataFrame, children: DataFrame, key: Sequence[str], name: str, element: StructType
+) -> DataFrame:
+    """Add each parent's rows of a child table as a list; null if it has none."""
+    listed = F.sort_array(F.collect_list(F.struct(*_as_fields(children, element))))
+    return parents.join(children.groupBy(*key).agg(listed.alias(name)), list(key), "left")
+
+
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once per row, however often later steps use it.
 
@@ -51,3 +64,8 @@ def row_counts(frames: Mapping[tuple[str, ...], DataFrame], *columns: str) -> Da
         rows.agg(*map(F.lit, key), F.count("*")).toDF(*columns, "row_count")
         for key, rows in frames.items()
     )
+
+
+def _as_fields(rows: DataFrame, schema: StructType) -> list[Column]:
+    values = {name: F.col(name) for name in rows.columns}
+    return [values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema]

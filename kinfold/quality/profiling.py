@@ -7,10 +7,17 @@ from kinfold.operators.frames import union_all
 from kinfold.sources.payloads import FETCH_ORDER, feed_objects
 from kinfold.storage.scratch import stage
 
-_FIELDS = "try_variant_get(try_parse_json(payload), '$', 'map<string, variant>')"
-_FILLED = """
-    map_keys(map_filter(fields, (name, value) -> to_json(value) NOT IN ('null', '""', '[]', '{}')))
+_EMPTY = """('null', '""', '[]', '{}')"""
+# Each key with its value as JSON. A variant cannot hold an object that repeats a key, at any depth,
+# so such a payload is read as a map of texts, which can.
+_ENTRIES = """
+    coalesce(
+        map_entries(transform_values(
+            try_variant_get(try_parse_json(payload), '$', 'map<string, variant>'),
+            (key, value) -> to_json(value))),
+        map_entries(from_json(payload, 'map<string, string>')))
 """
+_FILLED = f"filter(entries, entry -> entry.value != '' AND entry.value NOT IN {_EMPTY}).key"
 
 
 def field_profile(api_payloads: DataFrame, feed: str, nested: str, top: int = 40) -> DataFrame:
@@ -18,13 +25,13 @@ def field_profile(api_payloads: DataFrame, feed: str, nested: str, top: int = 40
 
     Of the top-level fields, the `top` most often filled are shown.
     """
-    nested_keys = f"map_keys(try_variant_get(fields.{nested}, '$', 'map<string, variant>'))"
-    scopes = f"map('total', array(''), 'field', {_FILLED}, '{nested}', {nested_keys})"
+    inner = f"try_element_at(filter(entries, entry -> entry.key = '{nested}'), -1).value"
+    scopes = f"map('total', array(''), 'field', {_FILLED}, '{nested}', json_object_keys({inner}))"
     counts = stage(
         feed_objects(api_payloads, feed, "id: string")
-        .selectExpr(f"{_FIELDS} AS fields")
+        .selectExpr(f"{_ENTRIES} AS entries")
         .selectExpr(f"explode({scopes}) AS (scope, names)")
-        .select("scope", F.explode("names").alias("field_name"))
+        .select("scope", F.explode(F.array_distinct("names")).alias("field_name"))
         .groupBy("scope", "field_name")
         .agg(F.count("*").alias("payloads")),
         "profile",

@@ -5,11 +5,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinfold.ingest import crm, databases, history_orders, payments, received_files, store_orders
+from kinfold.ingest import (
+    app,
+    crm,
+    databases,
+    history_orders,
+    payments,
+    received_files,
+    store_orders,
+)
 from kinfold.ingest.audit import Load
 from kinfold.operators.frames import union_all
 from kinfold.plans.catalog import BRONZE
 from kinfold.queries.building import SECOND_RUN_FROM, payloads_per_run, stored, warehouse_in
+from kinfold.sources.csv_files import Exports, exports_in
 from kinfold.sources.tables import read_table
 
 
@@ -18,7 +27,7 @@ def source_db_full_refresh(
 ) -> DataFrame:
     """Copy the user, form and research databases to bronze, and count each table's rows."""
     read = partial(read_table, spark, input_dir)
-    bronze = warehouse_in(spark, output_dir).path(BRONZE)
+    bronze = warehouse_in(spark, output_dir).path(BRONZE, databases.FOLDER)
     return databases.refresh_databases(spark, databases.DATABASE_TABLES, read, bronze)
 
 
@@ -70,7 +79,7 @@ def payments_merge_ingest(
     """Merge payments into bronze in two runs, each from the high-water mark on."""
     table = warehouse_in(spark, output_dir).table("payments")
     for payloads in payloads_per_run(spark, input_dir).values():
-        payments.ingest_from_high_water_mark(payloads, table, Load())
+        payments.merge_from_high_water_mark(table, payments.flatten(payloads), Load())
     return table.read().select(
         "payment_id", "created_at", "amount_inr", "refunded_inr", "fee_inr", "status", "method",
         "captured", "email", "notes_email", "shop_order_id", "card_last4",
@@ -82,7 +91,7 @@ def store_orders_merge(
 ) -> DataFrame:
     """Merge the side stores' CSV exports into one current line per store, order and product."""
     table = warehouse_in(spark, output_dir).table("store_orders")
-    store_orders.merge_exports(read_table(spark, input_dir, "export_files"), table, Load())
+    store_orders.merge_exports(_exports(spark, input_dir, store_orders.FILE_KIND), table, Load())
     return table.read().select(
         "source_store", "order_id", "product_id", "order_date", "order_status", "order_total",
         "email", "product_name", "quantity", "item_total", "edition",
@@ -95,7 +104,8 @@ def history_orders_backfill(
     """Replace the old ticket orders from their CSV exports, without test rows and with refunds."""
     warehouse = warehouse_in(spark, output_dir)
     table, report = warehouse.table("history_orders"), warehouse.table("history_files", BRONZE)
-    history_orders.backfill(read_table(spark, input_dir, "export_files"), table, report, Load())
+    exports = _exports(spark, input_dir, history_orders.FILE_KIND)
+    history_orders.backfill(exports, table, report, Load())
     return table.read().select(
         "file_id", "record_no", "order_id", "order_date", "order_status", "email", "company_name",
         "designation", "product_name", "order_total", "item_total", "refund_total",
@@ -106,7 +116,9 @@ def app_export_load(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Replace the app profiles from their CSV exports, and show each one's contact details."""
-    return stored(spark, input_dir, output_dir, "app_profiles").select(
+    table = warehouse_in(spark, output_dir).table("app_profiles")
+    app.replace(table, app.profiles(_exports(spark, input_dir, app.FILE_KIND)), Load())
+    return table.read().select(
         "file_id", "record_no", "profile_id", "email", "phone", "linkedin_url", "city",
         "first_name", "last_name", "company_name", "designation", "last_seen",
     )
@@ -120,3 +132,7 @@ def duplicate_file_detection(
     landed, log = warehouse.table("original_files", BRONZE), warehouse.table("file_log", BRONZE)
     received_files.land_originals(read_table(spark, input_dir, "export_files"), landed, log, Load())
     return log.read().select("file_id", "original_file_id", "is_duplicate", "content_length")
+
+
+def _exports(spark: SparkSession, input_dir: str, file_kind: str) -> Exports:
+    return exports_in(read_table(spark, input_dir, "export_files"), file_kind)

@@ -1,96 +1,179 @@
 """CSV exports whose columns differ from file to file.
 
-Spark's CSV reader applies one header to all files, by position. Here each file is a row with its
-whole text in `csv_text`, and cells are found through that file's own header.
+Spark's CSV reader applies one header to all files, by position. Here every record carries its own
+file's header, and cells are found through that. Exports come either as rows of the raw table
+export_files, with their whole text in `csv_text`, or as real files of any size.
 """
 
+import csv
+import io
+import logging
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinfold.concurrency import run_each
 from kinfold.functions import ColumnOrName
 from kinfold.functions.rules import sql_strings
-from kinfold.functions.text import null_if_in, trim
-from kinfold.operators.frames import with_costly_column
+from kinfold.functions.text import WHITE_SPACE, null_if_in, trim
+from kinfold.operators.frames import literal_rows, union_all, with_costly_column
+from kinfold.operators.joins import lookup
 from kinfold.storage import files
+from kinfold.storage.scratch import stage
+
+logger = logging.getLogger(__name__)
 
 # Possessive quantifiers keep matching linear and off the stack, however long a quoted cell is.
 _CELL = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_READER_OPTIONS = {"multiLine": "true", "escape": '"', "columnNameOfCorruptRecord": "uneven"}
+_HEADER_BYTES = 1 << 20
 
 
-def read_csv_files(spark: SparkSession, paths: Sequence[str], file_kind: str) -> DataFrame:
-    """CSV files, or folders of them, in the shape of the raw table export_files.
+@dataclass(frozen=True)
+class Exports:
+    """Export files of one kind, as a row per file and a row per RFC 4180 record.
 
-    A store file's store is the name of the folder it lies in. A missing path is an error, because
-    a load that replaces a table would otherwise drop that file's rows unnoticed.
+    Both have the columns of export_files but the text, and the file's `header`. A record also has
+    `record_no`, which counts from 1, its trimmed `cells`, which `cell` reads, and `is_short` if it
+    has fewer cells than the header. Empty cells are null. NUL characters, a byte order mark and
+    empty lines are ignored.
     """
-    missing = [path for path in paths if not files.exists(spark, path)]
-    if missing:
-        raise FileNotFoundError(f"missing CSV exports: {', '.join(missing)}")
-    options = {"recursiveFileLookup": "true", "pathGlobFilter": "*.{csv,CSV}"}
-    parent_folder = F.regexp_extract("path", r"([^/]+)/[^/]+\z", 1)
-    return spark.read.format("binaryFile").load(list(paths), **options).select(
-        F.xxhash64("path").alias("file_id"),
-        F.lit(file_kind).alias("file_kind"),
-        F.when(F.lit(file_kind == "store"), parent_folder).alias("source_store"),
-        F.col("path").alias("file_name"),
-        F.col("modificationTime").alias("received_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
-    )
 
+    files: DataFrame
+    records: DataFrame
 
-def csv_records(export_files: DataFrame, null_cells: Sequence[str] = ("",)) -> DataFrame:
-    """One row per RFC 4180 record, with its file's columns; read its values with `cell`.
 
-    NUL characters, a byte order mark and empty lines are ignored. Cells are trimmed, and null if
-    they then equal one of `null_cells`. `record_no` counts a file's records from 1, and
-    `is_short` marks those with fewer cells than the header.
-    """
-    split = F.regexp_extract_all(_clean_text(), F.lit(_RECORD), 0)
-    described = [name for name in export_files.columns if name != "csv_text"]
+def exports_in(export_files: DataFrame, file_kind: str) -> Exports:
+    """The exports of one kind among rows of export_files."""
+    texts = export_files.where(F.col("file_kind") == file_kind)
+    described = [name for name in texts.columns if name != "csv_text"]
+    text = F.regexp_replace(_without_nul("csv_text"), rf"\A{_BYTE_ORDER_MARK}", "")
     records = (
-        with_costly_column(export_files, "records", split)
+        with_costly_column(texts, "records", F.regexp_extract_all(text, F.lit(_RECORD), 0))
         .withColumn("header", _cells(F.get("records", 0)))
         .select(*described, "header", F.posexplode("records").alias("record_no", "record"))
-        .where("record_no > 0")
-    )
-    values = F.transform(_cells("record"), lambda value: null_if_in(value, *null_cells))
-    return with_costly_column(records, "cells", values).selectExpr(
-        *described,
-        "CAST(record_no AS bigint) AS record_no",
-        "size(cells) < size(header) AS is_short",
-        "header",
-        "cells",
     )
+    header = _cells(F.regexp_extract(text, _RECORD, 0)).alias("header")
+    return Exports(texts.select(*described, header), _records(records, _cells("record"), described))
+
+
+def read_exports(spark: SparkSession, paths: Sequence[str], file_kind: str) -> Exports:
+    """The exports in the named files, and in the CSV files of the named folders.
 
+    A named file is read whatever its name. In a folder, other files than *.csv, in any case, are
+    skipped with a warning. A path that is missing or has no export is an error, because a load
+    that replaces a table would otherwise lose rows unnoticed. A store file's store is the name of
+    the folder it lies in. Files are streamed, so their size has no limit.
+    """
+    found = list({file.uri: file for path in paths for file in _exports_at(spark, path)}.values())
+    headers = run_each(spark, lambda file: _header(spark, file.path), found)
+    listed = literal_rows(
+        spark,
+        [(*file, header) for file, header in zip(found, headers, strict=True)],
+        "file_name string, uri string, received_at timestamp, header array<string>",
+    )
+    parent_folder = F.regexp_extract("file_name", r"([^/]+)/[^/]+\z", 1)
+    listed = listed.withColumns(
+        {
+            "uri": _plain_uri("uri"),
+            "file_id": F.xxhash64("file_name"),
+            "file_kind": F.lit(file_kind),
+            "source_store": F.when(F.lit(file_kind == "store"), parent_folder),
+        }
+    )
 
-def cell(*names: str) -> Column:
-    """In a row of `csv_records`, the first non-null cell under these header names."""
+    by_width = defaultdict(list)
+    for file, header in zip(found, headers, strict=True):
+        by_width[max(len(header), 1)].append(files.as_literal_glob(file.path))
+    lines = stage(union_all(_lines(spark, *group) for group in by_width.items()), "exports")
+    # One task reads a file from start to end, so its lines have consecutive numbers.
+    starts = lookup(lines.groupBy("uri").agg(F.min("line").alias("first_line")), listed, "uri")
+    if stray := starts.where("file_id IS NULL").first():
+        raise FileNotFoundError(f"{stray.uri} was read, but is none of the listed exports")
+    numbered = lookup(lines, starts, "uri").withColumn("record_no", F.expr("line - first_line"))
+    described = listed.drop("uri", "header").columns
+    return Exports(listed.drop("uri"), _records(numbered, F.col("texts"), described))
+
+
+def cell(*names: str, null_if: Sequence[str] = ()) -> Column:
+    """In a record, the first cell under these header names that is not null or one of `null_if`."""
     found = [f"get(cells, int(array_position(header, {sql_strings([n])})) - 1)" for n in names]
-    return F.expr(f"coalesce({', '.join(found)})")
+    return F.coalesce(*[null_if_in(F.expr(each), "", *null_if) for each in found])
 
 
 def other_cells(known: Iterable[str]) -> Column:
-    """In a row of `csv_records`, the names and values of the cells that are not known ones."""
+    """In a record, the names and values of the cells that are not known ones."""
     named = "zip_with(header, cells, (name, value) -> named_struct('name', name, 'value', value))"
     return F.expr(f"filter({named}, entry -> entry.name NOT IN ({sql_strings(known)}))")
 
 
-def missing_columns(export_files: DataFrame, expected: Iterable[str]) -> DataFrame:
+def missing_columns(exports: Exports, expected: Iterable[str]) -> DataFrame:
     """Per expected column that some file lacks: how many `files` do, and an `example` of them."""
-    header = _cells(F.regexp_extract(_clean_text(), _RECORD, 0))
-    lacking = F.array_except(F.expr(f"array({sql_strings(expected)})"), header)
+    lacking = F.array_except(F.expr(f"array({sql_strings(expected)})"), "header")
     return (
-        export_files.select("file_name", F.explode(lacking).alias("column_name"))
+        exports.files.select("file_name", F.explode(lacking).alias("column_name"))
         .groupBy("column_name")
         .agg(F.count("*").alias("files"), F.min("file_name").alias("example"))
     )
 
 
-def _clean_text() -> Column:
-    return F.regexp_replace(F.replace("csv_text", F.lit("\0"), F.lit("")), "\\A\ufeff", "")
+def _exports_at(spark: SparkSession, path: str) -> list[files.File]:
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"missing CSV exports: {path}")
+    found = files.files_under(spark, path)
+    if not files.is_folder(spark, path):
+        if path.rsplit("/", 1)[-1].startswith(("_", ".")):
+            raise ValueError(f"Spark does not read hidden files: rename {path}")
+        return found
+    exports = [file for file in found if file.path.lower().endswith(".csv")]
+    for file in sorted(set(found) - set(exports)):
+        logger.warning("skipped %s: not a CSV file", file.path)
+    if not exports:
+        raise FileNotFoundError(f"no CSV exports in {path}")
+    return exports
+
+
+def _header(spark: SparkSession, path: str) -> list[str]:
+    start = files.read_start(spark, path, _HEADER_BYTES).decode(errors="replace")
+    text = io.StringIO(start.replace("\0", "").removeprefix(_BYTE_ORDER_MARK), newline="")
+    return [name.strip(WHITE_SPACE) for name in next(filter(None, csv.reader(text)), [])]
+
+
+def _lines(spark: SparkSession, width: int, paths: list[str]) -> DataFrame:
+    """Every record, headers too. Spark hands over the text of those that have another width."""
+    columns = [f"c{place}" for place in range(width)]
+    schema = ", ".join(f"{name} string" for name in (*columns, "uneven"))
+    even = F.transform(F.array(*columns), lambda value: trim(_without_nul(value)))
+    uneven = _cells(F.regexp_extract(_without_nul("uneven"), _RECORD, 0))
+    return spark.read.options(**_READER_OPTIONS).csv(paths, schema).select(
+        _plain_uri("_metadata.file_path").alias("uri"),
+        F.monotonically_increasing_id().alias("line"),
+        F.when(F.isnull("uneven"), even).otherwise(uneven).alias("texts"),
+    )
+
+
+def _records(numbered: DataFrame, texts: Column, described: Sequence[str]) -> DataFrame:
+    values = F.transform(texts, lambda value: null_if_in(value, ""))
+    return with_costly_column(numbered.where("record_no > 0"), "cells", values).selectExpr(
+        *described,
+        "CAST(record_no AS bigint) AS record_no",
+        "size(cells) < size(header) AS is_short",
+        "header",
+        "cells",
+    )
+
+
+def _plain_uri(uri: ColumnOrName) -> Column:
+    return F.regexp_replace(uri, r"\A(\w+):///", "$1:/")
+
+
+def _without_nul(text: ColumnOrName) -> Column:
+    return F.replace(text, F.lit("\0"), F.lit(""))
 
 
 def _cells(record: ColumnOrName) -> Column:

@@ -10,6 +10,13 @@ FETCH_ORDER = ("fetched_at", "fetch_id")
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# From the end of the last match: all that is no fraction, strings included, and then a fraction.
+_NEXT_FRACTION = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE])|[^"\d-]++)*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)"
+)
+_MARK = chr(0xFDD0)  # Unicode reserves it for use inside programs.
+
 
 def with_json_object(rows: DataFrame, text: str, fields: str, name: str) -> DataFrame:
     """Add the given fields of the JSON object in a text column; null unless it is a valid object.
@@ -35,6 +42,19 @@ def json_objects(text: ColumnOrName, fields: str) -> Column:
     return F.coalesce(F.from_json(text, f"array<struct<{fields}>>"), one_by_one)
 
 
+def quote_fractions(text: ColumnOrName) -> Column:
+    """JSON in which each number with a fraction or exponent has become a marked string.
+
+    Spark reads such numbers as doubles, which loses digits and turns 12500000.5 into 1.25000005E7.
+    """
+    return F.regexp_replace(text, _NEXT_FRACTION, f'$1"{_MARK}$2{_MARK}"')
+
+
+def unquote_fractions(text: ColumnOrName) -> Column:
+    """A value read from such JSON, with its numbers as they were written."""
+    return F.regexp_replace(text, f'"?{_MARK}([^{_MARK}]*){_MARK}"?', "$1")
+
+
 def feed_objects(api_payloads: DataFrame, feed: str, fields: str) -> DataFrame:
     """A feed's payloads that are valid JSON objects, with the given fields in the struct `body`."""
     fetched = api_payloads.where(F.col("feed") == feed)

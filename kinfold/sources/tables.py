@@ -59,8 +59,31 @@ SCHEMAS = {
         education array<struct<
             education_details: string, degree_details: string, start_date: date>>
     """,
+    "career_periods": """
+        period_id bigint, person_uuid string, kind string, company_uuid string,
+        organisation string, title string, start_date date, end_date date
+    """,
+    "company_records": """
+        record_id bigint, kind string, company_uuid string, exit_type string, status string,
+        exit_date date, acquirer_uuid string, funding_uuid string, valuation_inr bigint,
+        lead_investor_uuid string, reported_at timestamp, priority_tier string, added_on date,
+        removed_on date
+    """,
+    "event_guests": """
+        guest_id bigint, event_name string, event_date date, email string, guest_type string,
+        registered_at timestamp,
+        actions array<struct<
+            action_id: bigint, action: string, action_at: timestamp, reason: string>>
+    """,
+    "sales_activities": """
+        activity_id bigint, crm_contact_id string, activity_type string, occurred_at timestamp,
+        outcome string, owner_id string
+    """,
 }
 
+# A warehouse may do without these; they then count as empty.
+OPTIONAL_TABLES = ("career_periods", "company_records", "event_guests", "sales_activities")
+
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """A raw table, with its declared schema."""

@@ -20,6 +20,9 @@ from kinfold.ingest import (
     surveys,
 )
 from kinfold.ingest.audit import Load
+from kinfold.models.survey_answers import long_answers, startup_applications
+from kinfold.quality.profiling import field_profile
+from kinfold.sources.csv_files import exports_in
 from tests.support import at, crm_contact, export_file, meta, payload, raw, rows_of, stopped_at
 
 
@@ -32,12 +35,18 @@ def test_a_refresh_keeps_the_old_copy_of_an_empty_source(spark, tmp_path):
     users = [{"user_id": 1, "meta": [*meta(a="1"), *meta(a="1"), None]}, {"user_id": 2}]
     assert refresh() == [("users", 0), ("users__meta", 0)]
     assert refresh(*users) == refresh(*users) == refresh() == [("users", 2), ("users__meta", 3)]
+    assert refresh({"user_id": 2}) == [("users", 1), ("users__meta", 0)]
+
+
+def test_a_list_of_plain_values_becomes_a_child_table_too(spark):
+    tables = databases.split_lists("posts", spark.range(1).selectExpr("id", "array('a') AS tags"))
+    assert rows_of(tables["posts__tags"], "id", "value") == [(0, "a")]
 
 
 def test_a_failing_extract_does_not_stop_the_others(spark, tmp_path, new_table):
     extracts = {"bad": spark.range(1).where("raise_error('gone') IS NULL"), "good": spark.range(2)}
     with pytest.raises(ExceptionGroup):
-        databases.replace_tables(spark, extracts, str(tmp_path))
+        databases.replace_tables(spark, {"source": extracts}, str(tmp_path))
     assert new_table("good").read().count() == 2
     assert not new_table("bad").exists()
 
@@ -94,6 +103,29 @@ def test_survey_answers_are_labelled_and_the_first_copy_stays(spark, table):
     assert all("load_date=2026-03-01" in path for path in table.read().inputFiles())
 
 
+def test_survey_numbers_keep_their_digits(spark):
+    answers = {
+        "Revenue FY25": "12500000.5",
+        "Share": "0.0005",
+        "Round": "2.50",
+        "List": '[-1.0e3,7,"1.5 \\" 2.5",{"a":12345678.25}]',
+    }
+    responses = ",".join(f'{{"questionId":"{k}","answer": {v}}}' for k, v in answers.items())
+    text = f'{{"id":"r","formName":"Application","isCompleted":true,"responses":[{responses}]}}'
+    fetched = raw(spark, "api_payloads", [payload(1, "surveys", "2026-01-01", text)])
+    flat = surveys.first_responses(fetched)
+    assert dict(rows_of(long_answers(flat), "question", "response_text")) == answers
+    assert rows_of(startup_applications(flat), "reported_revenue") == [(Decimal("12500000.50"),)]
+
+
+def test_a_payload_that_repeats_a_key_is_profiled_like_any_other(spark):
+    texts = ['{"id": "a", "id": "b", "fee": null, "tags": [], "notes": {"k": 1, "k": null}}', "{}"]
+    rows = [payload(number, "payments", "2026-01-01", text) for number, text in enumerate(texts)]
+    assert rows_of(field_profile(raw(spark, "api_payloads", rows), "payments", "notes")) == [
+        ("field", "id", 1, 2), ("field", "notes", 1, 2), ("notes", "k", 1, 2),
+    ]
+
+
 def test_a_stopped_crm_backfill_resumes_from_its_last_window(spark, tmp_path, new_table):
     def ingest(run_id, *versions):
         payloads = raw(spark, "api_payloads", versions)
@@ -119,7 +151,8 @@ def test_payments_merge_from_the_high_water_mark(spark, table):
             payload(fetch_id, "payments", "2026-01-01", {"amount": 4990, "notes": [], **fields})
             for fetch_id, fields in fetches
         ]
-        payments.ingest_from_high_water_mark(raw(spark, "api_payloads", rows), table, Load())
+        fetches = payments.flatten(raw(spark, "api_payloads", rows))
+        payments.merge_from_high_water_mark(table, fetches, Load())
         return rows_of(table.read(), "payment_id", "amount_inr", "status")
 
     old, newest = {"id": "a", "created_at": 1_700_000_000}, {"id": "b", "created_at": 1_700_100_000}
@@ -134,7 +167,7 @@ def test_store_exports_merge_by_store_order_and_product(spark, table, tmp_path:
     def merge(file_id, received, lines):
         text = "Order ID,Product ID,Order Status\n" + lines
         files = raw(spark, "export_files", [export_file(file_id, "store", text, received, "ai")])
-        store_orders.merge_exports(files, table, Load())
+        store_orders.merge_exports(exports_in(files, "store"), table, Load())
 
     merge(2, "2026-02-01", "1,10,pending\n1,,pending\n,10,no id\n2,short\n")
     merge(3, "2026-03-01", "1,,paid\n1,,refunded\n3,10,paid\n")

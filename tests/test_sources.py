@@ -8,7 +8,7 @@ from unittest import mock
 import pytest
 
 from kinfold.operators.frames import literal_rows
-from kinfold.sources.csv_files import cell, csv_records, other_cells, read_csv_files
+from kinfold.sources.csv_files import cell, exports_in, other_cells, read_exports
 from kinfold.sources.jdbc import read_jdbc_table
 from kinfold.sources.payloads import feed_objects, with_json_object
 from kinfold.sources.tables import read_table
@@ -17,7 +17,7 @@ from tests.support import export_file, final_plan, raw, rows_of
 
 def records_of(spark, *texts):
     files = [export_file(number, "app", text) for number, text in enumerate(texts)]
-    return csv_records(raw(spark, "export_files", files))
+    return exports_in(raw(spark, "export_files", files), "app").records
 
 
 def test_whatever_a_csv_writer_wrote_is_read_back(spark):
@@ -59,14 +59,39 @@ def test_a_huge_quoted_cell_is_read_whole(spark):
     assert records_of(spark, f'id,note\n1,"{escaped}"\n').first().cells == ["1", note]
 
 
-def test_csv_files_are_tagged_with_their_store_and_must_exist(spark, tmp_path):
+def test_csv_files_are_tagged_with_their_store_and_must_exist(spark, tmp_path, caplog):
     (tmp_path / "ai").mkdir()
-    (tmp_path / "ai" / "orders.csv").write_bytes(b"Order ID\ncaf\xe9\n")
+    (tmp_path / "ai" / "orders [1].Csv").write_bytes(b"Order ID\ncaf\xe9\n")
     (tmp_path / "ai" / "notes.txt").write_text("not an export")
-    found = read_csv_files(spark, [str(tmp_path)], "store")
-    assert rows_of(found, "source_store", "csv_text") == [("ai", "Order ID\ncaf\ufffd\n")]
+    found = read_exports(spark, [str(tmp_path)], "store").records
+    assert rows_of(found, "source_store", "cells") == [("ai", ["caf\N{REPLACEMENT CHARACTER}"])]
+    assert "notes.txt: not a CSV file" in caplog.text
     with pytest.raises(FileNotFoundError, match="lost.csv"):
-        read_csv_files(spark, [str(tmp_path), str(tmp_path / "lost.csv")], "history")
+        read_exports(spark, [str(tmp_path), str(tmp_path / "lost.csv")], "history")
+
+
+def test_every_named_file_is_read_and_a_folder_without_exports_is_refused(spark, tmp_path):
+    names = ["a.csv", "b.Csv", "notes/c.txt"]
+    (tmp_path / "notes").mkdir()
+    for name in [*names, "_d.csv"]:
+        (tmp_path / name).write_text(f"name\n{name}\n")
+    found = read_exports(spark, [str(tmp_path / name) for name in names], "app").records
+    assert rows_of(found.select(cell("name"))) == [(name,) for name in names]
+    with pytest.raises(FileNotFoundError, match="no CSV exports in"):
+        read_exports(spark, [str(tmp_path / "notes")], "app")
+    with pytest.raises(ValueError, match="hidden"):
+        read_exports(spark, [str(tmp_path / "_d.csv")], "app")
+
+
+def test_real_files_give_the_same_records_as_their_texts(spark, data_dir, tmp_path):
+    sample = read_table(spark, f"{data_dir}/sf0.01", "export_files").selectExpr(
+        "file_id", "'app' AS file_kind", "string(file_id) AS file_name", "csv_text"
+    )
+    for row in sample.collect():
+        (tmp_path / f"{row.file_id}.csv").write_bytes((row.csv_text or "").encode())
+    shown = r"regexp_extract(file_name, r'(\d+)\D*$')", "record_no", "is_short", "header", "cells"
+    from_files = read_exports(spark, [str(tmp_path)], "app").records.selectExpr(*shown)
+    assert rows_of(from_files) == rows_of(exports_in(sample, "app").records.selectExpr(*shown))
 
 
 def test_only_complete_json_objects_are_read(spark):
