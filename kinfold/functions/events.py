@@ -48,6 +48,7 @@ PASS_TIER_RULES: Rules = (
     ("Enabler", r"\benabler\b"),
     ("Investor", r"\binvestor\b"),
 )
+RANKED_TIERS = tuple(tier for tier, _ in PASS_TIER_RULES if tier != "Investor")
 
 
 def franchise(name: ColumnOrName) -> Column:
@@ -70,6 +71,12 @@ def pass_tier(name: ColumnOrName) -> Column:
     return first_match(name, PASS_TIER_RULES)
 
 
+def pass_rank(tier: ColumnOrName) -> Column:
+    """1 for the most valuable tier, and so on. Investor passes and plain tickets come last."""
+    rank = F.array_position(F.lit(list(RANKED_TIERS)), F.coalesce(tier, F.lit("")))
+    return F.when(rank > 0, rank).otherwise(len(RANKED_TIERS) + 1)
+
+
 def edition(name: ColumnOrName) -> Column:
     """The year, version, ordinal or season that the name mentions, else null."""
     lowered = F.lower(name)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kinfold.functions import ColumnOrName, events
 from kinfold.functions.places import CITY_ALIASES
 from kinfold.functions.rules import Rules, any_phrase, ascii_boundaries, first_match, first_true
-from kinfold.functions.text import extract
+from kinfold.functions.text import extract, squeeze, trim
 
 # The phrases in a form's name that give each category.
 CATEGORY_RULES: Rules = (
@@ -23,40 +23,19 @@ CATEGORY_RULES: Rules = (
     ("Survey", any_phrase("survey")),
 )
 
-# Subcategories are looked for within a category, so a fintech summit is never a fintech report.
-# The empty pattern catches the rest of a category.
-SUBCATEGORY_RULES: dict[str, Rules] = {
-    "Newsletter": (("Manage", r"manage subscription|confirm email"), ("Signup", r"")),
-    "Launchpad": (("Conclave", r"conclave"), ("Application", r"")),
-    "AI Workshop": (
-        ("Onboarding", r"onboarding"),
-        ("Leaders", r"leader"),
-        ("Teams", r"team"),
-        ("Waitlist", r"waitlist"),
-        ("Registration", r""),
-    ),
-    "Summit": (
-        ("Sponsor", r"sponsor"),
-        ("Speaker", r"speaker"),
-        ("Agenda", r"agenda"),
-        ("Retreat", r"retreat"),
-        ("Registration", r""),
-    ),
-    "Report Download": (
-        ("Funding Report", r"funding"),
-        ("Fintech Report", r"fintech"),
-        ("Ecommerce Report", r"ecommerce|d2c"),
-        ("Startup Ecosystem Report", r"startup ecosystem"),
-        ("IPO Report", r"\bipo\b"),
-        ("Unicorn Report", r"unicorn"),
-        ("Sponsored Report", r"sponsored"),
-        ("Other Report", r""),
-    ),
-    "Webinar": (("Feedback", r"feedback"), ("Partner", r"partner"), ("Registration", r"")),
-    "Giveaway": (("Ebook", r"ebook"), ("Guide", r"guide"), ("Prize", r"")),
-    "Startup Program": (("Submission", r"submission"), ("Spotlight", r"")),
-    "Contact": (("Get In Touch", r"get in touch"), ("Contact Form", r"")),
-}
+# What a form's name says that it is for, or where it is shown.
+FORM_PURPOSES = (
+    "Manage", "Popup", "Footer", "Optin", "Signup", "Agenda", "Sponsor", "Speaker", "Guest List",
+    "Waitlist", "Onboarding", "Feedback", "Application", "Submission", "Conclave", "Retreat",
+    "Ebook",
+)
+# In these categories, a form that names no purpose signs people up.
+REGISTERING_CATEGORIES = ("Launchpad", "AI Workshop", "Summit", "Webinar")
+
+# The words and periods in a report's title that are not its topic.
+_REPORT_FILLER = (
+    r"(?i)\b(download|state of|report|study|outlook|almanac|h[12]|q[1-4]|20\d\d)\b|[:()]| - "
+)
 
 # Newsletters that have signup forms of their own.
 NEWSLETTER_EDITIONS = ("Daily", "Weekly", "InDepth", "Markets", "Lead Magnet")
@@ -68,13 +47,16 @@ def category(form_name: ColumnOrName) -> Column:
 
 
 def subcategory(form_name: ColumnOrName, form_category: Column) -> Column:
-    """The form's kind within its category; null for categories that are not subdivided."""
-    return F.coalesce(
-        *[
-            F.when(form_category == name, first_match(form_name, rules))
-            for name, rules in SUBCATEGORY_RULES.items()
-        ]
-    )
+    """A report's topic, or any other form's purpose; null if its name tells neither.
+
+    The topic is what is left of the title without periods and words such as "study", so a new
+    report needs no new rule, and its editions share one subcategory.
+    """
+    topic = trim(squeeze(F.regexp_replace(form_name, _REPORT_FILLER, " ")))
+    report = F.concat(F.nullif(topic, F.lit("")), F.lit(" Report"))
+    registration = F.when(form_category.isin(*REGISTERING_CATEGORIES), "Registration")
+    purpose = F.coalesce(_mentioned(form_name, FORM_PURPOSES), registration)
+    return F.when(form_category == "Report Download", report).otherwise(purpose)
 
 
 def edition(form_name: ColumnOrName, form_category: Column) -> Column:

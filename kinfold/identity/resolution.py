@@ -8,7 +8,8 @@ from kinfold.functions.lists import as_text, listing
 from kinfold.functions.rules import sql_strings
 from kinfold.identity.records import DETAILS, SOURCE_SYSTEMS
 from kinfold.operators.frames import under_each_label
-from kinfold.operators.joins import lookup
+from kinfold.operators.joins import attach, lookup
+from kinfold.operators.ranking import top_rows
 
 EMAIL_PREFIX = "uc-"
 PHONE_PREFIX = "uc-ph-"
@@ -33,9 +34,11 @@ def resolve_identities(keyed_records: DataFrame) -> DataFrame:
     phone, or stay alone. Two valid emails are never merged.
     """
     by_email = keyed_records.where("unified_contact_id IS NOT NULL")
-    owners = by_email.groupBy("phone").agg(F.min("unified_contact_id").alias("owner"))
+    unkeyed = keyed_records.where("unified_contact_id IS NULL")
+    sought = lookup(by_email, unkeyed.select("phone").distinct(), "phone", how="left_semi")
+    owners = sought.groupBy("phone").agg(F.min("unified_contact_id").alias("owner"))
     own_key = F.concat("source_system", F.lit("-"), F.coalesce("source_id", F.lit("")))
-    others = lookup(keyed_records.where("unified_contact_id IS NULL"), owners, "phone").withColumns(
+    others = lookup(unkeyed, owners, "phone").withColumns(
         {
             "unified_contact_id": F.coalesce(
                 "owner", _id(PHONE_PREFIX, F.col("phone")), _id(UNMATCHED_PREFIX, own_key)
@@ -49,7 +52,7 @@ def resolve_identities(keyed_records: DataFrame) -> DataFrame:
 def unify_contacts(resolved: DataFrame) -> DataFrame:
     """One row per person, with the best value of each field among their records.
 
-    The most trusted system wins, then the latest record. Everything is a running maximum or a set,
+    The most trusted system wins, then the latest record. Everything is a running maximum or a count,
     so a person with millions of records is reduced within each task before the shuffle.
     """
     systems = f"array({sql_strings(reversed(SOURCE_SYSTEMS))})"
@@ -64,13 +67,43 @@ def unify_contacts(resolved: DataFrame) -> DataFrame:
         *[_best(name).alias(name) for name in DETAILS if name != "phone"],
         F.count("*").alias("source_count"),
         F.expr("bit_or(shiftleft(1, trust)) AS found_in_systems"),
-        listing("email").alias("all_emails"),
-        F.coalesce(listing("phone"), F.lit("")).alias("all_phones"),
     )
     found_in = F.expr(f"filter({systems}, (system, trust) -> getbit(found_in_systems, trust) = 1)")
     return people.withColumn("found_in_systems", as_text(found_in))
 
 
+def person_addresses(resolved: DataFrame) -> DataFrame:
+    """One row per person, `kind` (email or phone) and `value`, with how often and when it was seen.
+
+    A shared address can gather any number of phones, so they are rows here and not a list.
+    """
+    given = resolved.unpivot(["unified_contact_id", "seen_at"], ["email", "phone"], "kind", "value")
+    return (
+        given.where("value IS NOT NULL")
+        .groupBy("unified_contact_id", "kind", "value")
+        .agg(F.count("*").alias("records"), F.max("seen_at").alias("last_seen_at"))
+    )
+
+
+def with_address_lists(people: DataFrame, addresses: DataFrame) -> DataFrame:
+    """For showing people: add `all_emails` and `all_phones` as sorted texts."""
+    emails, phones = (F.when(F.col("kind") == kind, F.col("value")) for kind in ("email", "phone"))
+    lists = addresses.groupBy("unified_contact_id").agg(
+        listing(emails).alias("all_emails"),
+        F.coalesce(listing(phones), F.lit("")).alias("all_phones"),
+    )
+    return attach(people, "unified_contact_id", lists)
+
+
+def most_merged(people: DataFrame, count: int = 100, min_records: int = 3) -> DataFrame:
+    """The people made of the most records, where a wrong merge is likeliest and easiest to see."""
+    shown = people.where(F.col("source_count") >= min_records).select(
+        "unified_contact_id", "primary_email", "first_name", "last_name", "source_count",
+        "found_in_systems",
+    )
+    return top_rows(shown, [F.desc("source_count"), "unified_contact_id"], count, "merge_rank")
+
+
 def coverage_report(resolved: DataFrame) -> DataFrame:
     """Records and people per source, per kind of match, per number of records, and in total."""
     sections = {

@@ -1,5 +1,6 @@
 """How likely each member is not to renew, learned from who did not renew a year earlier."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date, timedelta
 
@@ -14,6 +15,8 @@ from kinfold.models.memberships import purchases
 from kinfold.operators.joins import lookup
 from kinfold.storage.scratch import stage
 
+logger = logging.getLogger(__name__)
+
 HORIZON_DAYS = 365
 GRACE_DAYS = 14
 
@@ -40,7 +43,8 @@ def churn_scores(
 
     Members bought within the horizon before a cutoff, and churn if they do not buy within the
     horizon from it on. The model learns at the last cutoff whose outcome is fully known, one
-    horizon earlier, so nothing dated on or after `cutoff` is used.
+    horizon earlier, so nothing dated on or after `cutoff` is used. If all past members did
+    the same, there is nothing to learn: everyone gets the smoothed base rate, with a warning.
     """
     cutoffs = (cutoff - timedelta(days=HORIZON_DAYS), cutoff)
     bought = purchases(shop_order_lines).where(F.col("order_day") < cutoff)
@@ -55,6 +59,7 @@ def churn_scores(
         present = LogisticRegression(regParam=0.01, maxIter=20).fit(past).transform(present)
         risk = vector_to_array(F.col("probability"))[1]
     else:
+        logger.warning("%d of %d past members churned: all get that base rate", churned, examples)
         risk = F.lit((churned + 1) / (examples + 2))
     # Rounding hides the last bits, which depend on the order in which tasks add up gradients.
     return present.select("email", "purchases", F.round(risk, 6).alias("churn_risk_score"))

@@ -18,17 +18,10 @@ _ACCOUNT_KEYS = (
 
 
 def real_people(unified_contacts: DataFrame) -> DataFrame:
-    """The unified contacts that have a usable email and are not left over from testing.
-
-    The lists of all emails and phones stay behind: for a shared address they have no bound, and
-    every later join would have to carry them.
-    """
+    """The unified contacts that have a usable email and are not left over from testing."""
     is_test_name = F.col("first_name").contains("test").eqNullSafe(True)
-    return (
-        unified_contacts.where(contact.is_real_email("primary_email") & ~is_test_name)
-        .withColumnsRenamed({"primary_email": "email", "primary_phone": "phone"})
-        .drop("all_emails", "all_phones")
-    )
+    real = unified_contacts.where(contact.is_real_email("primary_email") & ~is_test_name)
+    return real.withColumnsRenamed({"primary_email": "email", "primary_phone": "phone"})
 
 
 def contact_keys(people: DataFrame) -> DataFrame:

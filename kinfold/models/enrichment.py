@@ -1,6 +1,6 @@
 """What the research database adds to contacts: their employer, career and investments."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from kinfold.functions.contact import email_domain, usable_slug
@@ -59,7 +59,9 @@ def person_enrichment(
 
     Some people type their employer's name as their title; the profile's job title replaces it.
     """
-    profiles = _careers(people_profiles).join(_portfolios(company_master), "person_uuid", "left")
+    deals = F.count_distinct("funding_uuid").alias("investments_made")
+    investors = _personal_investments(company_master).agg(deals)
+    profiles = _careers(people_profiles).join(investors, "person_uuid", "left")
     own = ("email", "designation", "seniority", "linkedin_slug")
     domain_label = F.substring_index(email_domain("email"), ".", 1)
     own_title = F.when(F.lower("designation") != domain_label, F.col("designation"))
@@ -77,6 +79,15 @@ def person_enrichment(
     )
 
 
+def with_portfolio_lists(enriched: DataFrame, company_master: DataFrame) -> DataFrame:
+    """For showing contacts: add the companies that each has backed, as one sorted text.
+
+    The stored tables leave it out, as it has no bound. `fact_investments` has the same as rows.
+    """
+    backed = listing("company_name").alias("portfolio_companies")
+    return lookup(enriched, _personal_investments(company_master).agg(backed), "person_uuid")
+
+
 def _careers(people_profiles: DataFrame) -> DataFrame:
     """Per profile handle, the current job and the education of the profile edited last."""
     picked = people_profiles.withColumns(
@@ -106,16 +117,8 @@ def _careers(people_profiles: DataFrame) -> DataFrame:
     return newest.drop("last_modified_date")
 
 
-def _portfolios(company_master: DataFrame) -> DataFrame:
-    """Per person who invests, the number of their investments and the companies they backed."""
+def _personal_investments(company_master: DataFrame) -> GroupedData:
     is_person = F.col("investor_uuid").startswith(PERSON_INVESTOR_PREFIX)
     person = F.substr("investor_uuid", F.lit(len(PERSON_INVESTOR_PREFIX) + 1))
-    return (
-        investments(company_master)
-        .where(is_person & F.isnotnull("funding_uuid"))
-        .groupBy(person.alias("person_uuid"))
-        .agg(
-            F.count_distinct("funding_uuid").alias("investments_made"),
-            listing("company_name").alias("portfolio_companies"),
-        )
-    )
+    personal = investments(company_master).where(is_person & F.isnotnull("funding_uuid"))
+    return personal.groupBy(person.alias("person_uuid"))

@@ -105,6 +105,39 @@ def participation(fact_event_attendance: DataFrame, fact_orders: DataFrame) -> D
     )
 
 
+def pass_tiers(fact_orders: DataFrame) -> DataFrame:
+    """The best ticket line of each contact, franchise and year.
+
+    A paid line beats any that is not; then the tier decides, and then the latest order.
+    """
+    tickets = fact_orders.where("product_type = 'event' AND contact_key IS NOT NULL").withColumns(
+        {
+            "franchise": events.franchise("product_name"),
+            "edition": F.year("order_day"),
+            "pass_tier": events.pass_tier("product_name"),
+            "is_paid": F.col("is_completed") == 1,
+        }
+    )
+    order = "NOT is_paid, rank, order_day IS NULL, -unix_date(order_day), product_name AS pass_name"
+    ranked = tickets.withColumn("rank", events.pass_rank("pass_tier"))
+    editions = ranked.groupBy("contact_key", "franchise", "edition").agg(
+        F.expr(f"min(struct({order}, pass_tier, is_paid)) AS best"),
+        F.count("*").alias("ticket_lines"),
+        F.count_if("is_paid").alias("paid_lines"),
+    )
+    return editions.select(
+        "contact_key", "franchise", "edition", "best.pass_tier", "best.pass_name", "best.is_paid",
+        "ticket_lines", "paid_lines",
+    )
+
+
+def top_pass_tier(tiers: DataFrame) -> DataFrame:
+    """The most valuable tier that each contact has ever paid for."""
+    paid = tiers.where("is_paid AND pass_tier IS NOT NULL")
+    top = F.min_by("pass_tier", F.struct(events.pass_rank("pass_tier"), "pass_tier"))
+    return paid.groupBy("contact_key").agg(top.alias("top_pass_tier"))
+
+
 def franchise_calendar(event_participation: DataFrame) -> DataFrame:
     """The paid editions of each franchise, dated by their first ticket, and the next one's date.
 

@@ -57,6 +57,14 @@ def investments(company_master: DataFrame) -> DataFrame:
     )
 
 
+def investment_facts(company_master: DataFrame) -> DataFrame:
+    """The rows behind every portfolio: who invested in which round of which company."""
+    return investments(company_master).select(
+        "investor_uuid", "investor_name", "company_uuid", "company_name", "funding_uuid",
+        "funding_date", "funding_stage", "funding_type", "amount_raised_in_usd",
+    )
+
+
 def investor_portfolios(company_master: DataFrame) -> DataFrame:
     """Each investor's deals, capital, portfolio and most backed sectors."""
     deals = investments(company_master)

@@ -21,7 +21,9 @@ PROFILE_ATTRIBUTES = {
     "phone": ("Phone Number",),
     "company_name": ("Company_Name", "Company Name"),
     "designation": ("Designation",),
+    "seniority": ("Seniority",),
     "city": ("cio_city",),
+    "country": ("cio_country",),
     "linkedin_url": ("LinkedIn_Profile_URL",),
     "work_email": ("Work_Email",),
     "preferences": ("cio_subscription_preferences",),

@@ -19,7 +19,7 @@ def purchases(shop_order_lines: DataFrame) -> DataFrame:
         "product_type = 'membership' AND order_status = 'wc-completed'"
         " AND order_date IS NOT NULL AND email != ''"
     )
-    return bought.withColumns({"order_day": utc_date("order_date"), "plan_months": _plan_months()})
+    return bought.withColumns({"order_day": utc_date("order_date"), "plan_months": plan_months()})
 
 
 def member_months(shop_order_lines: DataFrame) -> DataFrame:
@@ -84,8 +84,15 @@ def lifecycle_events(shop_order_lines: DataFrame, as_of: date) -> DataFrame:
 
 
 def plan_value(shop_order_lines: DataFrame) -> DataFrame:
-    """Per plan that members started on: how many bought again, and what they paid in all."""
-    members = purchases(shop_order_lines).groupBy("email").agg(
+    """Per plan that members started on: how many bought again, and what they paid in all.
+
+    An order is one purchase, however many memberships it has; its revenue repeats on its lines.
+    """
+    orders = purchases(shop_order_lines).groupBy("email", "order_id", "order_date").agg(
+        F.expr("min(struct(membership_duration)).membership_duration AS membership_duration"),
+        F.max("net_revenue").alias("net_revenue"),
+    )
+    members = orders.groupBy("email").agg(
         F.expr("min(struct(order_date, membership_duration)).membership_duration AS first_plan"),
         F.count("*").alias("purchases"),
         total_of("net_revenue").alias("paid"),
@@ -103,7 +110,8 @@ def plan_value(shop_order_lines: DataFrame) -> DataFrame:
     )
 
 
-def _plan_months() -> Column:
+def plan_months() -> Column:
+    """How many months the line's `membership_duration` lasts; null for trials and other lines."""
     lengths = ", ".join(f"'{plan}', {months}" for plan, months in PLAN_MONTHS.items())
     return F.expr(f"try_element_at(map({lengths}), membership_duration)")
 

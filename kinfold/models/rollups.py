@@ -4,7 +4,7 @@ The lists here hold names of franchises, products and forms. The publisher's cat
 however many rows a contact has.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinfold.functions.lists import as_text, listing
@@ -91,26 +91,51 @@ def activity_rollup(
     return attach(contact_keys.select("contact_key"), "contact_key", forms, mail).fillna(0)
 
 
-def property_rollup(
+def property_touches(
     fact_orders: DataFrame, event_participation: DataFrame, fact_form_submissions: DataFrame
 ) -> DataFrame:
-    """The memberships, events, programs and content of each contact who has touched any."""
+    """Each use of a membership, event, program or piece of content by a contact."""
     memberships = fact_orders.where("product_type = 'membership' AND is_successful = 1").selectExpr(
-        "contact_key", "product_name AS name", "'membership' AS kind", "true AS is_paid"
+        "contact_key", "product_name AS name", "'membership' AS kind", "true AS is_paid",
+        "order_day AS day", "net_revenue",
     )
     events = event_participation.selectExpr(
         "contact_key",
         "franchise AS name",
         "IF(event_format = 'program', 'program', 'event') AS kind",
         "is_paid",
+        "interaction_date AS day",
+        "net_revenue",
     )
     downloads = fact_form_submissions.where(F.col("form_category").isin(*CONTENT_CATEGORIES))
     content = downloads.selectExpr(
-        "contact_key", "form_name AS name", "'content' AS kind", "false AS is_paid"
+        "contact_key", "form_name AS name", "'content' AS kind", "false AS is_paid",
+        "submit_day AS day",
+    )
+    return union_all([memberships, events, content]).where("contact_key IS NOT NULL")
+
+
+def property_facts(touches: DataFrame) -> DataFrame:
+    """When, how often and for how much each contact used each property, numbered by first use."""
+    key = "contact_key", F.expr("kind AS property_type"), F.expr("name AS property_name")
+    used = touches.groupBy(*key).agg(
+        F.count("*").alias("interactions"),
+        F.count_if("is_paid").alias("paid_interactions"),
+        F.min("day").alias("first_date"),
+        F.max("day").alias("last_date"),
+        total_of("net_revenue", "is_paid").alias("revenue"),
+    )
+    by_discovery = Window.partitionBy("contact_key").orderBy(
+        F.asc_nulls_last("first_date"), "property_type", "property_name"
     )
+    return used.withColumn("discovery_order", F.row_number().over(by_discovery))
+
+
+def property_rollup(touches: DataFrame) -> DataFrame:
+    """The memberships, events, programs and content of each contact who has touched any."""
     by_type = {kind: _set("name", f"kind = '{kind}'") for kind in PROPERTY_TYPES}
     return _per_contact(
-        union_all([memberships, events, content]),
+        touches,
         properties=_size(F.collect_set("name")),
         property_names=listing("name"),
         **{f"{kind}_properties": _size(names) for kind, names in by_type.items()},

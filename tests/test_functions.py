@@ -128,6 +128,9 @@ CASES = {
     forms.category: {"Latest Report": "Test", "Founders Retreat": "Summit", None: "Other"},
     (lambda name: forms.subcategory(name, forms.category(name))): {
         "Fintech Outlook Report": "Fintech Report",
+        "Download: SaaS Pricing Study": "SaaS Pricing Report",
+        "State Of Agritech H1 2022": "Agritech Report",
+        "Report 2024": None,
         "Fintech Summit": "Registration",
         "Manage Subscription": "Manage",
         "Launchpad Conclave": "Conclave",

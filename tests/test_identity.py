@@ -8,6 +8,7 @@ import pytest
 from kinfold.identity.clusters import identity_clusters
 from kinfold.identity.employers import resolve_companies
 from kinfold.identity.fuzzy import fuzzy_matches
+from kinfold.identity.resolution import person_addresses, with_address_lists
 from kinfold.operators.frames import literal_rows
 from kinfold.queries.building import models
 from tests.support import (
@@ -85,7 +86,9 @@ def test_records_match_by_email_then_by_phone(scenario):
 
 
 def test_each_field_comes_from_the_best_record_that_has_it(scenario):
-    ada = scenario["unified_contacts"].where(f"primary_email = '{ADA}'").first()
+    addresses = person_addresses(scenario["identity_resolution"])
+    people = with_address_lists(scenario["unified_contacts"], addresses)
+    ada = people.where(f"primary_email = '{ADA}'").first()
     assert (ada.first_name, ada.last_name, ada.city) == ("ada", "kale", "Bombay")
     assert (ada.source_count, ada.found_in_systems) == (4, "mail, users")
     assert (ada.all_emails, ada.all_phones) == (f"ada@one, {ADA}", "+919876543210")
