@@ -9,7 +9,7 @@ from kinfold.activation.outbox import Outbox, as_payloads, payload_fields
 from kinfold.functions.contact import is_staff_email
 from kinfold.functions.dates import utc_date
 from kinfold.functions.rules import first_true
-from kinfold.operators.joins import attach
+from kinfold.operators.joins import attach, lookup
 
 # For how many months each kind of activity keeps someone in an audience.
 OPEN_MONTHS = 18
@@ -18,8 +18,11 @@ SALES_TOUCH_MONTHS = 24
 
 # The CRM's lifecycle stages from which sales takes an interest.
 QUALIFIED_STAGES = ("marketingqualifiedlead", "salesqualifiedlead", "opportunity", "customer")
+# The activities in which sales really is in touch with someone.
+DIRECT_ACTIVITIES = ("email", "call", "meeting")
 
 MEMBER = ["unified_contact_id", "email"]
+SNAPSHOT = "audience"
 
 _CHANGE = "unified_contact_id string, email string, sync_action string"
 
@@ -54,56 +57,72 @@ def marketing_audience(candidates: DataFrame, day: date) -> DataFrame:
     ).select(MEMBER)
 
 
-def sales_audience(contact_360: DataFrame, day: date) -> DataFrame:
-    """The contacts worth a CRM seat, with the first `reason` that applies.
-
-    Staff and everyone who has opted out are left out.
-    """
-    touched_since = F.add_months(F.lit(day), -SALES_TOUCH_MONTHS)
+def sales_audience(
+    contactable: DataFrame,
+    subscriptions: DataFrame,
+    sales_status: DataFrame,
+    employers: DataFrame,
+    targets: DataFrame,
+    activities: DataFrame,
+    day: date,
+) -> DataFrame:
+    """The contactable people who are worth a CRM seat, with the first `reason` that applies."""
+    is_recent = utc_date("occurred_at").between(F.add_months(F.lit(day), -SALES_TOUCH_MONTHS), day)
+    direct = activities.where(F.col("activity_type").isin(*DIRECT_ACTIVITIES) & is_recent)
+    touched = direct.selectExpr("email", "true AS was_touched").distinct()
+    accounts = lookup(employers, targets, "company_uuid")
     reason = first_true(
         [
             ("qualified_lead", F.col("crm_lifecycle_stage").isin(*QUALIFIED_STAGES)),
             ("member", F.col("plus_expiry_date") >= day),
-            ("target_account", F.col("company_is_tracked")),
-            ("sales_touch", utc_date("crm_modified_at").between(touched_since, day)),
+            ("target_account", F.col("is_target_account")),
+            ("sales_touch", F.col("was_touched")),
         ]
     )
-    allowed = (F.col("email_reachability") != "unsubscribed") & ~is_staff_email("email")
-    return contact_360.where(allowed & reason.isNotNull()).select(*MEMBER, reason.alias("reason"))
+    people = attach(contactable, "email", touched)
+    people = attach(people, "contact_key", subscriptions, sales_status, accounts)
+    return people.where(reason.isNotNull()).select("contact_key", *MEMBER, reason.alias("reason"))
 
 
-def sync(audience: DataFrame, outbox: Outbox) -> DataFrame:
-    """Publish who joined and who left since the last sync, and return everyone's `sync_action`.
+def compare(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Everyone in either audience, with the `sync_action` that leads from one to the other."""
+    action = "CASE WHEN was_in IS NULL THEN 'add' WHEN is_in THEN 'keep' ELSE 'suppress' END"
+    return (
+        after.selectExpr(*MEMBER, "true AS is_in")
+        .join(before.selectExpr(*MEMBER, "true AS was_in"), MEMBER, "full")
+        .selectExpr(*MEMBER, f"{action} AS sync_action")
+    )
+
 
+def sync(audience: DataFrame, outbox: Outbox, day: date | None = None) -> int:
+    """Publish who joined and who left since the last sync, and return how many they are.
+
+    The audience of a `day` before the last one synced is out of date and publishes nothing.
     Leavers are suppressed, never deleted, so the destination keeps their history. The new snapshot
     is made from what was really published, so a payload that kept failing is tried again next time.
     """
-    snapshot = outbox.table("audience")
-    wanted = audience.select(MEMBER)
-    known = snapshot.read() if snapshot.exists() else wanted.limit(0)
-    action = "CASE WHEN is_known IS NULL THEN 'add' WHEN is_wanted THEN 'keep' ELSE 'suppress' END"
-    actions = (
-        wanted.withColumn("is_wanted", F.lit(True))
-        .join(known.withColumn("is_known", F.lit(True)), MEMBER, "full")
-        .selectExpr(*MEMBER, f"{action} AS sync_action")
-    )
+    snapshot, published = outbox.table(SNAPSHOT), 0
+    label = day.isoformat() if day else snapshot.label()
+    if label and label < (snapshot.label() or ""):
+        return 0
+
+    def known() -> DataFrame:
+        return snapshot.read() if snapshot.exists() else audience.select(MEMBER).limit(0)
+
+    def changes() -> DataFrame:
+        return as_payloads(compare(known(), audience).where("sync_action != 'keep'"), "email", "*")
 
-    batch = f"sync-{snapshot.next_number():08d}"
-    outbox.publish(as_payloads(actions.where("sync_action != 'keep'"), "email", "*"), batch)
-    told = payload_fields(outbox.delivered(batch), _CHANGE)
-    joined = told.where("sync_action = 'add'").select(MEMBER)
-    snapshot.replace(known.join(told, MEMBER, "left_anti").union(joined), batch)
-    return actions
+    for batch, count in outbox.publish_pending(changes, "sync", snapshot):
+        told = payload_fields(outbox.delivered(batch), _CHANGE)
+        joined = told.where("sync_action = 'add'").select(MEMBER)
+        snapshot.replace(known().join(told, MEMBER, "left_anti").union(joined), label)
+        published += count
+    return published
 
 
-def roll_back(outbox: Outbox) -> DataFrame:
+def roll_back(outbox: Outbox) -> int:
     """Undo the last sync, by syncing to the snapshot that was good before it."""
-    snapshot = outbox.table("audience")
-    last = snapshot.version()
-    if last is None:
-        raise FileNotFoundError(f"{outbox.destination} has never been synced")
-    before = snapshot.read(last.number - 1) if last.number > 1 else snapshot.read().limit(0)
-    return sync(before, outbox)
+    return sync(outbox.previous_snapshot(SNAPSHOT), outbox)
 
 
 def _days(facts: DataFrame, day: str, name: str) -> DataFrame:

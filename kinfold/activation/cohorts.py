@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinfold.activation.changes import publish_changes
 from kinfold.activation.outbox import Outbox, payload_of
 from kinfold.functions.text import matches
 from kinfold.operators.ranking import top_rows_per_group
@@ -25,11 +26,11 @@ def tier_cohort(
     return cohort.select("engagement_tier", "rank_in_tier", "email", payload)
 
 
-def export_cohort(cohort: DataFrame, outbox: Outbox, batch: str, *, dry_run: bool = False) -> int:
-    """Publish the cohort's payloads and return how many were written; a dry run writes none."""
+def export_cohort(cohort: DataFrame, outbox: Outbox, *, dry_run: bool = False) -> int:
+    """Publish the new and changed payloads and return their number; a dry run writes none."""
     if dry_run:
         logger.info("dry run: %d payloads would go to %s", cohort.count(), outbox.destination)
         return 0
-    written = outbox.publish(cohort.selectExpr("email AS address", "payload"), batch)
+    written = publish_changes(cohort.selectExpr("email AS address", "payload"), outbox, "cohort")
     logger.info("wrote %d payloads for %s", written, outbox.destination)
     return written

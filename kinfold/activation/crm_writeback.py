@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kinfold.activation.changes import publish_changes
 from kinfold.activation.outbox import Outbox, as_payloads
 from kinfold.functions.contact import mobile_number
 from kinfold.functions.text import fold, trim
@@ -14,7 +15,7 @@ UPGRADE_ONLY = ("first_name", "last_name", "company_name", "designation", "city"
 
 
 def crm_updates(crm_contacts: DataFrame, contacts: DataFrame) -> DataFrame:
-    """The values that each CRM contact known to the warehouse should have."""
+    """The values that each CRM contact known to the warehouse should have, and which `changed`."""
     ours = contacts.selectExpr(
         "email", *AUTHORITATIVE, *[f"{field} AS our_{field}" for field in UPGRADE_ONLY]
     )
@@ -22,20 +23,25 @@ def crm_updates(crm_contacts: DataFrame, contacts: DataFrame) -> DataFrame:
     upgraded = lookup(theirs, ours, "email", how="inner").withColumns(
         {f"new_{field}": _upgrade(field) for field in UPGRADE_ONLY}
     )
-    changes = " + ".join(f"int(new_{field} IS DISTINCT FROM {field})" for field in UPGRADE_ONLY)
-    return upgraded.selectExpr(
+    changes = [F.when(F.expr(f"new_{name} IS DISTINCT FROM {name}"), name) for name in UPGRADE_ONLY]
+    return upgraded.withColumn("changed", F.array_compact(F.array(*changes))).selectExpr(
         "crm_contact_id",
         "email",
         *AUTHORITATIVE,
         *[f"new_{field} AS {field}" for field in UPGRADE_ONLY],
-        f"{changes} AS fields_changed",
+        "size(changed) AS fields_changed",
+        "changed",
     )
 
 
-def publish_updates(updates: DataFrame, outbox: Outbox, batch: str) -> int:
-    """Publish the updates, addressed by CRM id. The email is only a key and is not written."""
-    payloads = as_payloads(updates, "crm_contact_id", *AUTHORITATIVE, *UPGRADE_ONLY)
-    return outbox.publish(payloads, batch)
+def publish_updates(updates: DataFrame, outbox: Outbox) -> int:
+    """Publish the updates that the CRM has not had yet, addressed by its id.
+
+    The CRM's own values are not sent back, since that would undo any edit made after the fetch.
+    """
+    upgrades = [F.when(F.array_contains("changed", n), F.col(n)).alias(n) for n in UPGRADE_ONLY]
+    payloads = as_payloads(updates, "crm_contact_id", *AUTHORITATIVE, *upgrades)
+    return publish_changes(payloads, outbox, "updates")
 
 
 def _upgrade(field: str) -> Column:

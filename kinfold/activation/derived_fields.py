@@ -1,4 +1,4 @@
-"""Fields that campaigns are targeted by, derived from a contact's row, career and colleagues."""
+"""Fields that campaigns are targeted by, gathered from a contact's row, career and employer."""
 
 from datetime import date
 
@@ -6,67 +6,97 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.activation import segments
+from kinfold.activation.changes import publish_changes
+from kinfold.activation.outbox import Outbox, as_payloads
 from kinfold.functions.company import headcount_band, revenue_band
 from kinfold.functions.contact import is_staff_email
-from kinfold.functions.dates import month_number, utc_date
-from kinfold.functions.lists import sorted_set
-from kinfold.functions.rules import Rules, band, first_match, first_true
-from kinfold.models.enrichment import CURRENT_JOB, PERSON_INVESTOR_PREFIX
+from kinfold.functions.dates import month_number
+from kinfold.functions.numbers import CRORE
+from kinfold.functions.rules import band, first_true
+from kinfold.models.enrichment import PERSON_INVESTOR_PREFIX
 from kinfold.models.funding import investments, top_sectors
 from kinfold.models.mail_people import NEWSLETTER_TOPICS
-from kinfold.operators.joins import lookup
-
-# Degrees, the highest first.
-DEGREE_RULES: Rules = (
-    ("PhD", r"\bph\.?d\b|doctor"),
-    ("MBA", r"\bmba\b|\bpgdm\b"),
-    ("CA", r"\bca\b|chartered accountant"),
-    ("Masters", r"\bm\.?(sc|tech|com|a|s)\b|master"),
-    ("Bachelors", r"\bb\.?(sc|tech|com|a|e)\b|bachelor"),
-)
+from kinfold.operators.joins import attach, lookup
 
-# Exclusive upper bounds of a contact's lifetime value in rupees.
+# Exclusive upper bounds, in rupees, of a contact's lifetime value and of a company's valuation.
 VALUE_BANDS = {"none": 0.01, "low": 5_000, "mid": 25_000}
+VALUATION_BANDS = {"<100Cr": 100 * CRORE, "100-1000Cr": 1000 * CRORE, "1000-8000Cr": 8000 * CRORE}
 
-DECISION_MAKERS = ("Founder", "C-Suite", "VP/Director")
-WELL_FUNDED_USD = 6_000_000
 RECENT_FUNDING_MONTHS = 12
 
+# What the marketing tool is sent. Fields that drift by the day would resend everyone daily.
+SYNCED_FIELDS = (
+    "lifecycle_stage", "plus_tier", "renewal_status", "has_churned", "is_upsell_candidate",
+    "is_power_user", "is_high_intent", "ltv_bucket", "channel_preference", "content_topics",
+    "first_source", "is_founder", "is_speaker", "is_program_alumni", "company_lifecycle_stage",
+    "company_employee_bucket", "company_account_status",
+)
+
 
 def derived_fields(
     contact_360: DataFrame,
-    resolved: DataFrame,
-    event_participation: DataFrame,
-    people_profiles: DataFrame,
-    company_master: DataFrame,
+    lifecycle: DataFrame,
+    journeys: DataFrame,
+    registrations: DataFrame,
+    churn_risk: DataFrame,
+    people: DataFrame,
+    employers: DataFrame,
     as_of: date,
 ) -> DataFrame:
-    """One row per contact with their career, history, standing and account fields."""
-    careers = _careers(people_profiles, as_of).join(_theses(company_master), "person_uuid", "left")
-    accounts = _accounts(contact_360, as_of).join(_financing(company_master), "company_uuid")
-    fields = (
-        _own_fields(contact_360, as_of)
-        .join(_first_sightings(resolved, as_of), "unified_contact_id", "left")
-        .join(_event_roles(event_participation), "contact_key", "left")
+    """One row per contact with their standing, history, career and employer's fields.
+
+    What is not known stays null: a contact without a country is neither abroad nor at home.
+    """
+    own = attach(_own_fields(contact_360, as_of), "email", churn_risk.drop("purchases"))
+    fields = attach(own, "contact_key", lifecycle, journeys, _event_roles(registrations))
+    fields = lookup(lookup(fields, people, "person_uuid"), employers, "company_uuid")
+    return fields.fillna(False, ["is_speaker", "is_program_alumni"]).withColumns(
+        {
+            "is_founder": F.expr("(is_founder OR ventures_founded > 0) IS TRUE"),
+            "is_upsell_candidate": F.expr("is_upsell_candidate AND NOT is_plus_member"),
+            "years_known": _years_since("first_seen_date", as_of),
+        }
     )
-    fields = lookup(lookup(fields, careers, "person_uuid"), accounts, "company_uuid").fillna(False)
-    has_founded = (F.col("ventures_founded_count") > 0).eqNullSafe(True)
-    return fields.withColumn("is_founder", F.col("is_founder") | has_founded)
+
+
+def person_fields(careers: DataFrame, company_master: DataFrame) -> DataFrame:
+    """Each researched person's career and, if they invest, the sectors they back most."""
+    by_people = investments(company_master).where(
+        F.col("investor_uuid").startswith(PERSON_INVESTOR_PREFIX)
+    )
+    theses = top_sectors(by_people).selectExpr(
+        f"substr(investor_uuid, {len(PERSON_INVESTOR_PREFIX) + 1}) AS person_uuid",
+        "top_sectors AS thesis_sectors",
+    )
+    return attach(careers, "person_uuid", theses)
+
+
+def employer_fields(funding_profile: DataFrame, account_status: DataFrame) -> DataFrame:
+    """Each company's financing and account fields, named company_<field>."""
+    valuation = band("valuation_inr", VALUATION_BANDS, top="8000Cr+")
+    financed = funding_profile.withColumn("valuation_bucket", valuation)
+    both = attach(financed, "company_uuid", account_status)
+    fields = both.drop("company_uuid").columns
+    return both.withColumnsRenamed({name: f"company_{name}" for name in fields})
+
+
+def publish_fields(fields: DataFrame, contactable: DataFrame, outbox: Outbox) -> int:
+    """Publish the changed fields of everyone who has not opted out; returns how many contacts."""
+    allowed = fields.join(contactable, "contact_key", "left_semi")
+    return publish_changes(as_payloads(allowed, "email", *SYNCED_FIELDS), outbox, "attributes")
 
 
 def _own_fields(contact_360: DataFrame, as_of: date) -> DataFrame:
     taken = [F.when(F.col(f"{n}_newsletter") == "subscribed", n) for n in NEWSLETTER_TOPICS]
-    activity = ("last_order_date", "last_event_date", "last_form_date", "last_open_date")
     months_unfunded = month_number(F.lit(as_of)) - month_number("company_last_funding_date")
     fields = {
         "is_founder": F.col("seniority") == "Founder",
         "is_staff": is_staff_email("email"),
-        "is_abroad": F.col("country") != "India",
+        "is_abroad": F.col("filled_country") != "India",
         "alma_mater": F.col("education_institution"),
         "alma_mater_tier": _case(
             premier="is_premier_alumni", other="education_institution IS NOT NULL"
         ),
-        "last_active_date": F.greatest(*activity, "last_seen_date"),
         "newsletter_subscriptions": F.array_compact(F.array(*taken)),
         "channel_preference": _case(
             "none",
@@ -74,15 +104,8 @@ def _own_fields(contact_360: DataFrame, as_of: date) -> DataFrame:
             whatsapp="phone IS NOT NULL AND whatsapp_optin = 'Yes'",
             phone="phone IS NOT NULL",
         ),
-        "is_member": segments.is_member(as_of),
-        "renewal_status": first_true(
-            [
-                ("at_risk", segments.is_churn_risk(as_of)),
-                ("renewing", segments.is_member(as_of)),
-                ("expired", F.isnotnull("plus_expiry_date")),
-            ]
-        ),
         "is_upsell_candidate": segments.is_upsell_candidate(as_of),
+        "is_power_user": segments.is_power_user(contact_360),
         "ltv_bucket": band("net_ltv", VALUE_BANDS, top="high"),
         "company_employee_bucket": headcount_band(F.col("company_employee_count")),
         "company_revenue_bucket": revenue_band("company_total_revenue"),
@@ -94,7 +117,6 @@ def _own_fields(contact_360: DataFrame, as_of: date) -> DataFrame:
         ),
         "company_years_since_founded": as_of.year - F.col("company_founded_year"),
         "company_years_since_last_funding": _years_since("company_last_funding_date", as_of),
-        "company_is_well_funded": F.col("company_total_funding_usd") >= WELL_FUNDED_USD,
         "company_fundraising_momentum": band(
             months_unfunded, {"raised_recently": RECENT_FUNDING_MONTHS}, top="stale"
         ),
@@ -103,78 +125,11 @@ def _own_fields(contact_360: DataFrame, as_of: date) -> DataFrame:
     return contact_360.select(*keys, *[field.alias(name) for name, field in fields.items()])
 
 
-def _careers(people_profiles: DataFrame, as_of: date) -> DataFrame:
-    earlier_jobs = F.expr("filter(jobs, job -> job IS DISTINCT FROM current_job)")
-    founded = sorted_set(F.expr("filter(jobs, job -> job.job_title ILIKE '%founder%').name"))
-    tenure = month_number(F.lit(as_of)) - month_number("current_job.start_date")
-    degrees = F.array_join("education.degree_details", "; ")
-    return people_profiles.withColumn("current_job", F.expr(CURRENT_JOB)).select(
-        "person_uuid",
-        _years_since(F.array_min("jobs.start_date"), as_of).alias("total_years_experience"),
-        F.when(tenure >= 0, tenure).alias("months_at_current_company"),
-        sorted_set(earlier_jobs["name"]).alias("previous_companies"),
-        sorted_set(earlier_jobs["job_title"]).alias("previous_roles"),
-        founded.alias("ventures_founded"),
-        F.size(founded).alias("ventures_founded_count"),
-        first_match(degrees, DEGREE_RULES).alias("highest_degree"),
-    )
-
-
-def _theses(company_master: DataFrame) -> DataFrame:
-    by_people = investments(company_master).where(
-        F.col("investor_uuid").startswith(PERSON_INVESTOR_PREFIX)
-    )
-    return top_sectors(by_people).selectExpr(
-        f"substr(investor_uuid, {len(PERSON_INVESTOR_PREFIX) + 1}) AS person_uuid",
-        "top_sectors AS thesis_sectors",
-    )
-
-
-def _accounts(contact_360: DataFrame, as_of: date) -> DataFrame:
-    return contact_360.groupBy("company_uuid").agg(
-        F.count("*").alias("company_contacts_count"),
-        F.max(segments.is_member(as_of)).alias("company_has_member"),
-        F.max(F.col("seniority").isin(*DECISION_MAKERS)).alias("company_decision_maker_captured"),
-        _case(
-            "dormant",
-            customer="max(total_orders) > 0",
-            engaged="max(engagement_tier IN ('hot', 'engaged'))",
-            prospect="max(engagement_tier = 'passive')",
-        ).alias("company_account_status"),
-    )
-
-
-def _financing(company_master: DataFrame) -> DataFrame:
-    def raised(pattern: str) -> str:
-        return f"exists(funding_rounds.funding_type, kind -> kind RLIKE '^({pattern})')"
-
-    return company_master.select(
-        "company_uuid",
-        F.expr(raised("Series [A-Z]")).alias("company_has_raised_series_a"),
-        _case(
-            "early",
-            public=raised("Post-IPO"),
-            mature=raised("Series [C-Z]|Private Equity|Pre-IPO"),
-            growth=raised("Series [AB]"),
-        ).alias("company_lifecycle_stage"),
-    )
-
-
-def _first_sightings(resolved: DataFrame, as_of: date) -> DataFrame:
-    first = F.min(F.struct("seen_at", "source_system"))
-    return (
-        resolved.where("seen_at IS NOT NULL")
-        .groupBy("unified_contact_id")
-        .agg(first["seen_at"].alias("first_seen_at"), first["source_system"].alias("first_source"))
-        .withColumn("years_known", _years_since(utc_date("first_seen_at"), as_of))
-    )
-
-
-def _event_roles(event_participation: DataFrame) -> DataFrame:
-    return event_participation.groupBy("contact_key").agg(
-        F.expr("max(event_role = 'speaker') AS is_speaker"),
-        F.expr("max(event_role = 'sponsor') AS is_sponsor"),
-        F.expr("max(event_format = 'program') AS is_program_alumni"),
+def _event_roles(registrations: DataFrame) -> DataFrame:
+    """Only those who were let in and came count; filling in a form makes nobody a speaker."""
+    return registrations.where("status = 'attended'").groupBy("contact_key").agg(
+        F.expr("any(registration_type = 'speaker') AS is_speaker"),
+        F.expr("any(registration_type = 'cohort') AS is_program_alumni"),
     )
 
 

@@ -1,9 +1,10 @@
 """Payloads for an outside tool: numbered batches of JSON lines, dead letters and an audit table."""
 
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from itertools import batched
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,10 +13,17 @@ from pyspark.sql import functions as F
 from kinfold.functions import ColumnOrName
 from kinfold.operators.frames import literal_rows
 from kinfold.storage import files
+from kinfold.storage.scratch import stage
 from kinfold.storage.table import Table
 
-Sender = Callable[[str, str], None]
-"""Delivers one payload to one address, or raises. It runs in tasks and may see a payload again."""
+Message = tuple[str, str]
+"""An address and the payload for it."""
+
+Sender = Callable[[Sequence[Message]], Mapping[Message, str] | None]
+"""Delivers messages in one request, and returns those that were refused, each with the reason.
+
+If it raises, all of them failed. It runs in tasks and may see a message again.
+"""
 
 _PAYLOADS = "address string, payload string"
 _DEAD_LETTERS = _PAYLOADS + ", error string"
@@ -51,11 +59,41 @@ class Outbox:
     send: Sender | None = None
     attempts: int = 3
     first_pause_seconds: float = 1.0
+    messages_per_request: int = 100
 
     def table(self, name: str) -> Table:
         """A table kept with this destination's files, such as `audit`."""
         return Table(self.spark, self._path(name))
 
+    def publish_pending(
+        self, pending: Callable[[], DataFrame], prefix: str, snapshot: Table
+    ) -> Iterator[tuple[str, int]]:
+        """Publish what a snapshot does not record yet, and yield each batch's name and size.
+
+        The caller records every batch in the snapshot, whose version numbers the batches. There is
+        one batch, or none if nothing is `pending`, which is audited too. If a job stopped between
+        writing a batch and recording it, that batch comes first and is finished as it is.
+        """
+
+        def next_name() -> str:
+            return f"{prefix}-{snapshot.next_number():08d}"
+
+        if resumed := files.exists(self.spark, self._path(f"outbox/{next_name()}")):
+            yield next_name(), self.publish(self.read(next_name()), next_name())
+        payloads = stage(pending(), "payloads")
+        if not payloads.isEmpty():
+            yield next_name(), self.publish(payloads, next_name())
+        elif not resumed:
+            self._audit(f"{prefix}-unchanged", 0, _hash_of(payloads)[1], None, label=None)
+
+    def previous_snapshot(self, name: str) -> DataFrame:
+        """A snapshot as it was before its last change; empty if that was the first."""
+        snapshot = self.table(name)
+        last = snapshot.version()
+        if last is None:
+            raise FileNotFoundError(f"{name} of {self.destination} has never been synced")
+        return snapshot.read(last.number - 1) if last.number > 1 else snapshot.read().limit(0)
+
     def publish(self, payloads: DataFrame, batch: str) -> int:
         """Write, send and audit a batch, and return how many payloads it has.
 
@@ -64,7 +102,7 @@ class Outbox:
         audited = self.table("audit").version()
         try:
             self._write_once(payloads, f"outbox/{batch}")
-            count, payload_hash = self.read(batch).agg(F.count("*"), _order_free_hash()).first()
+            count, payload_hash = _hash_of(self.read(batch))
             failed = self._deliver(batch) if self.send else 0
         except Exception as error:
             self._audit(batch, None, None, f"{type(error).__name__}: {error}", label=None)
@@ -88,22 +126,24 @@ class Outbox:
 
     def _deliver(self, batch: str) -> int:
         send, attempts, first_pause = self.send, self.attempts, self.first_pause_seconds
+        request_size = self.messages_per_request
 
-        def last_error(address: str, payload: str) -> str | None:
+        def refusals(messages: Sequence[Message]) -> Mapping[Message, str]:
             for attempt in range(attempts):
                 time.sleep(first_pause * 2 ** (attempt - 1) if attempt else 0)
                 try:
-                    send(address, payload)
+                    refused = send(messages) or {}
                 except Exception as error:
-                    problem = repr(error)
-                else:
-                    return None
-            return problem
+                    refused = dict.fromkeys(messages, repr(error))
+                if not (messages := list(refused)):
+                    break
+            return refused
 
         def undelivered(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for chunk in chunks:
-                errors = list(map(last_error, chunk.address, chunk.payload))
-                yield chunk.assign(error=errors).dropna(subset="error")
+                for messages in batched(zip(chunk.address, chunk.payload), request_size):
+                    if failed := [(*each, why) for each, why in refusals(messages).items()]:
+                        yield pd.DataFrame(failed, columns=["address", "payload", "error"])
 
         failures = self.read(batch).mapInPandas(undelivered, _DEAD_LETTERS)
         self._write_once(failures, f"dead_letter/{batch}")
@@ -138,6 +178,7 @@ class Outbox:
         return f"{self.folder}/{self.destination}/{name}"
 
 
-def _order_free_hash() -> Column:
+def _hash_of(payloads: DataFrame) -> tuple[int, str]:
+    """The number of payloads, and a hash of them that does not depend on their order."""
     total = F.sum(F.xxhash64("address", "payload").cast("decimal(20,0)"))
-    return F.md5(F.coalesce(total, F.lit(0)).cast("string"))
+    return payloads.agg(F.count("*"), F.md5(F.coalesce(total, F.lit(0)).cast("string"))).first()

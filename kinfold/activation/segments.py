@@ -30,6 +30,11 @@ def is_upsell_candidate(as_of: date) -> Column:
     return F.col("engagement_tier").isin("hot", "engaged") & ~is_member(as_of)
 
 
+def is_power_user(contact_360: DataFrame) -> Column:
+    """Whether a contact's score is among the top tenth of these contacts; never null."""
+    return (F.col("combined_score") >= _power_user_score(contact_360)).eqNullSafe(True)
+
+
 def automation_segments(contact_360: DataFrame, as_of: date) -> DataFrame:
     """One row per contact and segment that they belong to."""
     segments = {
@@ -38,11 +43,11 @@ def automation_segments(contact_360: DataFrame, as_of: date) -> DataFrame:
         "channel_switch": F.expr("emails_bounced > 0 AND whatsapp_optin = 'Yes'")
         & F.isnotnull("phone"),
         "hot_lead": F.col("lead_score") > HOT_LEAD_SCORE,
-        "power_user": F.col("combined_score") >= F.col("power_user_score"),
+        "power_user": is_power_user(contact_360),
     }
     names = F.array_compact(F.array(*[F.when(test, name) for name, test in segments.items()]))
-    return contact_360.withColumn("power_user_score", _power_user_score(contact_360)).select(
-        F.explode(names).alias("segment"), "contact_key", "email"
+    return contact_360.withColumn("segments", names).select(
+        F.explode("segments").alias("segment"), "contact_key", "email"
     )
 
 

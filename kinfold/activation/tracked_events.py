@@ -7,21 +7,16 @@ from kinfold.activation.outbox import Outbox, as_payloads, payload_fields
 from kinfold.operators.frames import union_all
 from kinfold.operators.joins import lookup
 
-_EVENT = (
-    "event_id string, unified_contact_id string, email string, event_type string, event_date date,"
-    " subject string"
-)
-
 
 def tracked_events(
-    contact_keys: DataFrame,
+    contactable: DataFrame,
     fact_orders: DataFrame,
     fact_event_attendance: DataFrame,
     fact_touchpoints: DataFrame,
 ) -> DataFrame:
-    """Every dated purchase, registration and bounce of a contact, under an id that never changes.
+    """Every dated purchase, registration and bounce of the contacts who have not opted out.
 
-    The id comes from the source record. Contact keys are renumbered with each build.
+    An event's id comes from its source record and never changes, as contact keys do.
     """
     purchases = fact_orders.where("is_completed = 1").selectExpr(
         "contact_key",
@@ -46,7 +41,7 @@ def tracked_events(
     )
     dated = union_all([purchases.distinct(), registrations, bounces]).dropna(subset="event_date")
     event_id = F.md5(F.concat_ws("|", "unified_contact_id", "event_type", "record"))
-    return lookup(dated, contact_keys, "contact_key", how="inner").select(
+    return lookup(dated, contactable, "contact_key", how="inner").select(
         event_id.alias("event_id"), "unified_contact_id", "email", "event_type", "event_date",
         "subject",
     )
@@ -54,11 +49,21 @@ def tracked_events(
 
 def publish_new(events: DataFrame, outbox: Outbox) -> DataFrame:
     """Publish the events that were never sent, and return them. Sent events are never changed."""
-    sent = outbox.table("sent_events")
-    if sent.exists():
-        events = events.join(sent.read(), "event_id", "left_anti")
-    batch = f"events-{sent.next_number():08d}"
-    outbox.publish(as_payloads(events, "email", "*"), batch)
-    published = payload_fields(outbox.delivered(batch), _EVENT)
-    sent.append(published.select("event_id"), batch)
+    sent, published = outbox.table("sent_events"), events.limit(0)
+
+    def unsent() -> DataFrame:
+        new = events.join(sent.read(), "event_id", "left_anti") if sent.exists() else events
+        return as_payloads(new, "email", "*")
+
+    for batch, _ in outbox.publish_pending(unsent, "events", sent):
+        delivered = payload_fields(outbox.delivered(batch), events.schema.simpleString())
+        sent.append(delivered.select("event_id"), batch)
+        published = published.union(delivered)
     return published
+
+
+def publish_renewals(renewal_events: DataFrame, outbox: Outbox) -> DataFrame:
+    """Publish the renewals and expiries that may be sent and never were, and return them."""
+    event_id = F.md5(F.concat_ws("|", "unified_contact_id", "event_name", "event_date"))
+    allowed = renewal_events.where("is_exported").drop("contact_key", "is_exported")
+    return publish_new(allowed.select(event_id.alias("event_id"), "*"), outbox)

@@ -6,12 +6,12 @@ from datetime import date
 
 import pytest
 
-from kinfold.activation import audiences, cohorts, crm_writeback, segments, tracked_events
+from kinfold.activation import audiences, changes, cohorts, crm_writeback, segments, tracked_events
 from kinfold.activation.outbox import Outbox
 from kinfold.insights import search
 from kinfold.operators.frames import literal_rows
 from kinfold.queries.activation import catalog_derived_fields
-from tests.support import at, meta, rows_of, stopped_at, write_input
+from tests.support import at, attributes, meta, rows_of, stopped_at, write_input
 
 
 @pytest.fixture
@@ -34,7 +34,8 @@ def test_a_sync_publishes_only_changes_and_can_be_undone(outbox, audience):
     audiences.sync(audience("ab"), outbox)
     with stopped_at("audience"):
         audiences.sync(audience("bc"), outbox)
-    actions = audiences.sync(audience("bc"), outbox)
+    assert audiences.sync(audience("bc"), outbox) == 2
+    actions = audiences.compare(audience("ab"), audience("bc"))
     assert [row[-1] for row in rows_of(actions)] == ["suppress", "keep", "add"]
     assert published(outbox) == [("a", "add"), ("a", "suppress"), ("b", "add"), ("c", "add")]
 
@@ -46,18 +47,38 @@ def test_a_sync_publishes_only_changes_and_can_be_undone(outbox, audience):
     assert len({row[-1] for row in audit}) == 4
 
 
+def test_the_audience_of_an_earlier_day_is_not_synced_again(outbox, audience):
+    march, june = date(2026, 3, 15), date(2026, 6, 15)
+    syncs = [("a", march), ("b", june), ("a", march), ("b", june), ("bc", june)]
+    assert [audiences.sync(audience(names), outbox, day) for names, day in syncs] == [1, 2, 0, 0, 1]
+
+
+def test_only_changed_payloads_go_out_and_a_correction_after_a_stop_is_not_lost(spark, outbox):
+    def publish(**payloads):
+        rows = literal_rows(spark, list(payloads.items()), "address string, payload string")
+        return changes.publish_changes(rows, outbox, "records")
+
+    assert (publish(a="1", b="1"), publish(a="1", b="1")) == (2, 0)
+    with stopped_at("records"):
+        publish(a="2", b="1")
+    assert (publish(a="3", b="1"), publish(a="3", b="1")) == (2, 0)
+    assert changes.roll_back(outbox, "records") == 1
+    assert rows_of(outbox.read()) == [("a", "1"), ("a", "2"), ("a", "2"), ("a", "3"), ("b", "1")]
+
+
 def test_payloads_that_keep_failing_are_set_aside_and_tried_next_time(outbox, audience):
     tried = set()
 
-    def send(address, _payload):
-        is_first_try = address not in tried
-        tried.add(address)
-        if address.startswith("b") or is_first_try:
-            raise ConnectionError("refused")
+    def send(messages):
+        is_first_try = not tried.issuperset(messages)
+        tried.update(messages)
+        if is_first_try:
+            raise ConnectionError
+        return {message: "refused" for message in messages if message[0].startswith("b")}
 
     audiences.sync(audience("ab"), replace(outbox, send=send))
     dead = rows_of(outbox.dead_letters(), "address", "error")
-    assert dead == [("b@x.invalid", "ConnectionError('refused')")]
+    assert dead == [("b@x.invalid", "refused")]
     assert outbox.table("audit").read().first().error == "1 payloads kept failing"
 
     audiences.sync(audience("ab"), outbox)
@@ -86,9 +107,9 @@ def test_a_cohort_is_exported_unless_it_is_a_dry_run(spark, outbox, tmp_path):
     people = [(email, "hot") for email in ("%email%@x.invalid", "b@x.invalid", "a@x.invalid")]
     contacts = literal_rows(spark, people, "email string, engagement_tier string")
     cohort = cohorts.tier_cohort(contacts, attribute="tier", per_tier=1)
-    assert cohorts.export_cohort(cohort, outbox, "trial", dry_run=True) == 0
+    assert cohorts.export_cohort(cohort, outbox, dry_run=True) == 0
     assert not any(tmp_path.iterdir())
-    assert cohorts.export_cohort(cohort, outbox, "trial") == 1
+    assert cohorts.export_cohort(cohort, outbox) == 1
     assert rows_of(outbox.read()) == [("a@x.invalid", '{"tier":"hot"}')]
 
 
@@ -141,6 +162,46 @@ def test_targeting_fields_are_derived_from_career_and_employer(spark, tmp_path):
                 "meta": meta(linkedin=link, billing_company="Ace", billing_designation="CTO"),
             }
         ],
+        shop_posts=[
+            {
+                "post_id": 1,
+                "post_type": "shop_order",
+                "post_status": "wc-completed",
+                "post_date": at("2026-03-01"),
+                "meta": meta(_billing_email="ada@ace.invalid", _order_total="4999"),
+                "order_items": [
+                    {"order_item_name": "Reader Plus Annual", "order_item_type": "line_item"}
+                ],
+            }
+        ],
+        mail_people=[
+            {
+                "internal_customer_id": "m",
+                "email_addr": "ada@ace.invalid",
+                "attributes": attributes(
+                    Plus_Membership_Type="Annual",
+                    Plus_Membership_Expiry_Date="2027-03-01",
+                    Plus_Cancellation_State="requested",
+                ),
+            }
+        ],
+        event_guests=[
+            {"event_name": name, "email": "ada@ace.invalid", "guest_type": kind, "actions": [done]}
+            for name, kind, done in [
+                ("Summit", "speaker", {"action": "checked_in"}),
+                ("Launchpad", "cohort", {"action": "cancelled"}),
+            ]
+        ],
+        career_periods=[
+            {"person_uuid": "p", "kind": kind, "title": title, "start_date": start, "end_date": end}
+            | {"company_uuid": place, "organisation": place}
+            for kind, place, title, start, end in [
+                ("job", "Zed", "Co-Founder", date(2018, 6, 15), date(2025, 4, 1)),
+                ("job", "Ace", "CTO", date(2025, 4, 1), None),
+                ("study", None, "M.B.A.", None, date(2016, 5, 1)),
+                ("study", None, "PhD", date(2025, 1, 1), date(2029, 1, 1)),
+            ]
+        ],
         people_profiles=[
             {
                 "person_uuid": "p",
@@ -161,6 +222,7 @@ def test_targeting_fields_are_derived_from_career_and_employer(spark, tmp_path):
                 "funding_rounds": [
                     {
                         "funding_type": "Series A",
+                        "funding_stage": "Growth Stage",
                         "funding_date": date(2026, 1, 1),
                         "amount_raised_in_usd": 7_000_000,
                         "investors": [{"investor_uuid": "P-p"}],
@@ -171,21 +233,28 @@ def test_targeting_fields_are_derived_from_career_and_employer(spark, tmp_path):
     )
     wanted = {
         "is_founder": True,
-        "ventures_founded": ["Zed"],
+        "is_abroad": None,
+        "is_speaker": True,
+        "is_program_alumni": False,
+        "plus_tier": "annual",
+        "renewal_status": "at-risk",
+        "lifecycle_stage": "customer",
+        "is_upsell_candidate": False,
+        "ventures_founded": 1,
         "previous_companies": ["Zed"],
-        "total_years_experience": 10.0,
-        "months_at_current_company": 14,
+        "years_experience": 8.0,
+        "months_in_role": 14,
         "highest_degree": "MBA",
         "thesis_sectors": ["Fintech"],
-        "first_source": "users",
+        "first_source": "account",
         "years_known": 2.5,
-        "ltv_bucket": "none",
+        "ltv_bucket": "low",
         "company_employee_bucket": "51-200",
         "company_lifecycle_stage": "growth",
         "company_is_well_funded": True,
         "company_fundraising_momentum": "raised_recently",
         "company_decision_maker_captured": True,
-        "company_account_status": "dormant",
+        "company_account_status": "customer",
     }
     (fields,) = catalog_derived_fields(spark, folder).select(*wanted).collect()
     assert fields.asDict() == wanted
