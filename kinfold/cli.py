@@ -11,7 +11,8 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kinfold.activation import audiences
+from kinfold.activation import audiences, changes
+from kinfold.identity.resolution import with_address_lists
 from kinfold.ingest import app, databases, history_orders, mail, store_orders
 from kinfold.ingest.audit import Load
 from kinfold.insights import search
@@ -51,20 +52,35 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _build(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run the daily job, or resume it."""
+    if options.from_cursors:
+        warehouse = Warehouse(spark, options.warehouse)
+        return daily.load_increment(warehouse, options.input, options.as_of, options.run_id)
     return daily.build_warehouse(
         spark, options.input, options.warehouse, options.as_of, options.run_id
     )
 
 
+def _enrich(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Add lifecycles, journeys, careers, accounts and further facts to a tested build."""
+    return daily.enrich(Warehouse(spark, options.warehouse), options.as_of, options.run_id)
+
+
 def _activate(spark: SparkSession, options: Namespace) -> None:
     """Write the audience changes, events and CRM updates of a tested build."""
     daily.activate(Warehouse(spark, options.warehouse), options.as_of, options.run_id)
 
 
-def _rollback(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Undo a destination's last audience sync."""
-    actions = audiences.roll_back(Warehouse(spark, options.warehouse).outbox(options.destination))
-    return actions.groupBy("sync_action").count()
+def _rollback(spark: SparkSession, options: Namespace) -> None:
+    """Undo a destination's last sync of its audience, or of another subject."""
+    outbox = Warehouse(spark, options.warehouse).outbox(options.destination)
+    subject = options.subject
+    count = changes.roll_back(outbox, subject) if subject else audiences.roll_back(outbox)
+    print(f"published {count} payloads")
+
+
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Rewrite a table that many loads have left in small pieces. Run it between loads."""
+    Warehouse(spark, options.warehouse).table(options.name, options.layer).compact()
 
 
 def _unused(spark: SparkSession, options: Namespace) -> None:
@@ -83,13 +99,13 @@ def _load_database(spark: SparkSession, options: Namespace) -> DataFrame:
         split_column = source["tables"][table]
         return read_jdbc_table(spark, source["url"], table, split_column, source.get("options"))
 
-    bronze = Warehouse(spark, options.warehouse).path(BRONZE)
+    bronze = Warehouse(spark, options.warehouse).path(BRONZE, databases.FOLDER)
     return databases.refresh_databases(spark, list(source["tables"]), read, bronze)
 
 
 def _load_mail(spark: SparkSession, options: Namespace) -> DataFrame:
     """Load the mail tool's Parquet drop."""
-    bronze = Warehouse(spark, options.warehouse).path(BRONZE)
+    bronze = Warehouse(spark, options.warehouse).path(BRONZE, mail.FOLDER)
     return mail.load_snapshots(spark, options.folder, bronze, options.workspace)
 
 
@@ -140,6 +156,15 @@ def _lookup(spark: SparkSession, options: Namespace) -> DataFrame:
     return search.find_contacts(contacts.select(*dashboard.LOOKUP_COLUMNS), options.term)
 
 
+def _profile(spark: SparkSession, options: Namespace) -> None:
+    """Show everything that is known about the contact with an email, all addresses included."""
+    warehouse = Warehouse(spark, options.warehouse)
+    contacts = warehouse.read("contact_360")
+    person = contacts.where(contacts.email == options.email.strip().lower())
+    addresses = warehouse.read("contact_addresses").join(person, "unified_contact_id", "left_semi")
+    with_address_lists(person, addresses).show(truncate=False, vertical=True)
+
+
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a query straight from the raw tables."""
     query = QUERIES[options.name]
@@ -170,9 +195,19 @@ def _parser() -> ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    add("build", _build, raw, stored, dated, shown)
+    add("build", _build, raw, stored, dated, shown).add_argument(
+        "--from-cursors",
+        action="store_true",
+        help="load CRM changes and payments only from where the last run got to",
+    )
+    add("enrich", _enrich, stored, dated, shown)
     add("activate", _activate, stored, dated)
-    add("rollback", _rollback, stored, shown).add_argument("destination")
+    rollback = add("rollback", _rollback, stored)
+    rollback.add_argument("destination")
+    rollback.add_argument("--subject", help="companies, employment, updates or attributes")
+    compact = add("compact", _compact, stored)
+    compact.add_argument("layer")
+    compact.add_argument("name")
     add("unused", _unused, stored)
     add("load-database", _load_database, stored, shown).add_argument(
         "source",
@@ -187,6 +222,7 @@ def _parser() -> ArgumentParser:
     add("load-app", _load_app, stored).add_argument("paths", nargs="+")
     add("report", _report, stored, shown).add_argument("name", choices=reports.REPORTS)
     add("lookup", _lookup, stored, shown).add_argument("term")
+    add("profile", _profile, stored).add_argument("email")
 
     leads = add("leads", _leads, stored, shown)
     leads.add_argument("--min-score", type=float)

@@ -1,26 +1,46 @@
 """Every model of the warehouse: how it is computed, from what, and where it is stored."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from kinfold.activation import (
+    audiences,
+    company_sync,
+    consent,
+    crm_writeback,
+    derived_fields,
+    tracked_events,
+)
 from kinfold.identity import employers, records, resolution
-from kinfold.ingest import app, history_orders, payments, store_orders, surveys
+from kinfold.ingest import app, history_orders, landing, payments, store_orders, surveys
 from kinfold.ingest import crm as crm_feeds
 from kinfold.ingest.audit import Load
+from kinfold.ingest.received_files import append_new_files
+from kinfold.learning import churn
 from kinfold.models import (
     app_usage,
     calendar,
+    careers,
     companies,
+    company_standing,
     contacts,
     crm,
     engagement,
     enrichment,
     events,
+    fallbacks,
+    funding,
+    guests,
     interests,
+    journeys,
+    lifecycle,
     mail_people,
+    newsletters,
     orders,
     rollups,
     submissions,
@@ -28,19 +48,32 @@ from kinfold.models import (
     web_forms,
     wide,
 )
-from kinfold.sources.tables import SCHEMAS, read_table
-from kinfold.storage.table import Table
+from kinfold.sources.csv_files import Exports, exports_in
+from kinfold.sources.tables import SCHEMAS
+from kinfold.storage.table import Layout, Table
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 
 # Inputs that are settings of the run, not models.
-SPARK, INPUT_DIR, AS_OF = "spark", "input_dir", "as_of"
+SPARK, OFFER, AS_OF = "spark", "offer", "as_of"
+
+Save = Callable[[Table, DataFrame, Load], None]
 
 
 def _replace(table: Table, rows: DataFrame, load: Load) -> None:
     table.replace(rows, load.run_id)
 
 
+def _by_month_of(day: str) -> Save:
+    """Replace a fact with a partition per `month`, which reports over a period can prune."""
+
+    def save(table: Table, rows: DataFrame, load: Load) -> None:
+        dated = rows.withColumn("month", F.trunc(day, "month"))
+        table.replace(dated, load.run_id, Layout(("month",), gathered=True))
+
+    return save
+
+
 @dataclass(frozen=True)
 class Model:
     """A function of other models, which are passed to `build` in the order of `inputs`.
@@ -48,42 +81,50 @@ class Model:
     A model with a `layer` can be stored there, by `save`; one without is an intermediate step.
     A model that is read more than once is staged in scratch space first, unless it `is_cheap` to
     compute again. `rereads` names the inputs that `build` alone would evaluate more than once.
+    One that `follows_log` adds to its table, so it needs only what was landed since it last ran.
     """
 
     build: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     layer: str | None = None
-    save: Callable[[Table, DataFrame, Load], None] = _replace
+    save: Save = _replace
     rereads: tuple[str, ...] = ()
     is_cheap: bool = False
+    follows_log: bool = False
 
 
 def _raw(name: str) -> Model:
-    """A raw table, read in place or copied to bronze as it is."""
+    """A raw table, read in place or landed in bronze as it is."""
+    read = partial(landing.Offer.read, name=name)
+    return Model(read, (OFFER,), BRONZE, partial(landing.land, name), is_cheap=True)
+
+
+def _from_payloads(build: Callable[[DataFrame], DataFrame], save: Save) -> Model:
+    return Model(build, ("api_payloads",), BRONZE, save, follows_log=True)
 
-    def copy(table: Table, rows: DataFrame, load: Load) -> None:
-        table.replace(load.stamp(rows, name), load.run_id, keep_if_empty=True)
 
-    return Model(partial(read_table, name=name), (SPARK, INPUT_DIR), BRONZE, copy, is_cheap=True)
+def _from_exports(file_kind: str, build: Callable[[Exports], DataFrame], save: Save) -> Model:
+    def parse(export_files: DataFrame) -> DataFrame:
+        return build(exports_in(export_files, file_kind))
+
+    return Model(parse, ("export_files",), BRONZE, save, follows_log=True)
 
 
 _LANDED = {
     **{name: _raw(name) for name in SCHEMAS},
     **{
-        feed.name: Model(
-            partial(crm_feeds.versions, feed=feed), ("api_payloads",), BRONZE, crm_feeds.append_new
-        )
+        feed.name: _from_payloads(partial(crm_feeds.versions, feed=feed), crm_feeds.append_new)
         for feed in crm_feeds.FEEDS
     },
-    "survey_responses": Model(
-        surveys.first_responses, ("api_payloads",), BRONZE, surveys.append_new
+    "survey_responses": _from_payloads(surveys.first_responses, surveys.append_new),
+    "payments": _from_payloads(payments.current_payments, payments.merge),
+    "store_orders": _from_exports(
+        store_orders.FILE_KIND, store_orders.latest_lines, store_orders.merge
     ),
-    "payments": Model(payments.current_payments, ("api_payloads",), BRONZE, payments.merge),
-    "store_orders": Model(store_orders.latest_lines, ("export_files",), BRONZE, store_orders.merge),
-    "history_orders": Model(
-        history_orders.real_orders, ("export_files",), BRONZE, history_orders.replace
+    "history_orders": _from_exports(
+        history_orders.FILE_KIND, history_orders.real_orders, append_new_files
     ),
-    "app_profiles": Model(app.profiles, ("export_files",), BRONZE, app.replace),
+    "app_profiles": _from_exports(app.FILE_KIND, app.profiles, append_new_files),
 }
 
 _PER_SOURCE = {
@@ -131,6 +172,7 @@ _IDENTITY = {
         is_cheap=True,
     ),
     "unified_contacts": Model(resolution.unify_contacts, ("identity_resolution",), SILVER),
+    "contact_addresses": Model(resolution.person_addresses, ("identity_resolution",), GOLD),
     "company_resolution": Model(
         employers.resolve_companies, ("dim_contact", "company_master"), SILVER
     ),
@@ -149,9 +191,14 @@ _DIMENSIONS = {
 }
 
 _FACTS = {
-    "fact_orders": Model(orders.order_facts, ("order_lines", "contact_keys"), GOLD),
+    "fact_orders": Model(
+        orders.order_facts, ("order_lines", "contact_keys"), GOLD, _by_month_of("order_day")
+    ),
     "fact_form_submissions": Model(
-        submissions.submission_facts, ("submissions", "contact_keys"), GOLD
+        submissions.submission_facts,
+        ("submissions", "contact_keys"),
+        GOLD,
+        _by_month_of("submit_day"),
     ),
     "fact_event_attendance": Model(
         events.registration_facts, ("fact_form_submissions",), GOLD, is_cheap=True
@@ -160,6 +207,7 @@ _FACTS = {
         touchpoints.touchpoint_facts,
         ("delivery_outcomes", "identity_resolution", "contact_keys"),
         GOLD,
+        _by_month_of("activity_day"),
     ),
     "fact_crm_deals": Model(
         crm.deal_facts,
@@ -172,6 +220,23 @@ _FACTS = {
     "event_participation": Model(
         events.participation, ("fact_event_attendance", "fact_orders"), SILVER
     ),
+    "event_pass_tiers": Model(events.pass_tiers, ("fact_orders",), SILVER),
+    "guest_outcomes": Model(guests.guest_outcomes, ("event_guests", AS_OF)),
+    "event_registration_lifecycle": Model(
+        guests.registration_lifecycle, ("guest_outcomes", "contact_keys"), SILVER
+    ),
+    "fact_newsletter_engagement": Model(
+        newsletters.newsletter_facts,
+        ("mail_deliveries", "mail_metrics", "identity_resolution", "contact_keys"),
+        GOLD,
+    ),
+    "property_touches": Model(
+        rollups.property_touches,
+        ("fact_orders", "event_participation", "fact_form_submissions"),
+        is_cheap=True,
+    ),
+    "fact_property_interactions": Model(rollups.property_facts, ("property_touches",), GOLD),
+    "fact_investments": Model(funding.investment_facts, ("company_master",), GOLD),
 }
 
 _PER_CONTACT = {
@@ -184,8 +249,39 @@ _PER_CONTACT = {
         rollups.activity_rollup,
         ("contact_keys", "fact_form_submissions", "fact_marketing_touchpoints"),
     ),
-    "contact_properties": Model(
-        rollups.property_rollup, ("fact_orders", "event_participation", "fact_form_submissions")
+    "contact_properties": Model(rollups.property_rollup, ("property_touches",)),
+    "contact_top_pass": Model(events.top_pass_tier, ("event_pass_tiers",)),
+    "stated_values": Model(
+        fallbacks.stated_values,
+        (
+            "identity_resolution", "site_users", "mail_profiles", "shop_posts",
+            "form_entry_contacts", "form_profile_links", "survey_responses",
+        ),
+    ),
+    "contact_source_fallbacks": Model(
+        fallbacks.source_fallbacks, ("dim_contact", "stated_values"), GOLD
+    ),
+    "contact_filled_fields": Model(fallbacks.beside_the_dimension, ("contact_source_fallbacks",)),
+    "paid_periods": Model(lifecycle.paid_periods, ("fact_orders", AS_OF)),
+    "contact_lifecycle": Model(
+        lifecycle.contact_lifecycle,
+        (
+            "contact_subscriptions", "paid_periods", "mail_profiles", "contact_order_rollup",
+            "contact_sales_status", AS_OF,
+        ),
+        GOLD,
+    ),
+    "contact_journeys": Model(
+        journeys.contact_journeys,
+        (
+            "contact_keys", "site_users", "fact_form_submissions", "fact_orders",
+            "fact_marketing_touchpoints", AS_OF,
+        ),
+        GOLD,
+    ),
+    "churn_risk": Model(
+        churn.churn_scores,
+        ("shop_order_lines", "mail_people", "mail_deliveries", "mail_metrics", AS_OF),
     ),
     "contact_engagement": Model(
         engagement.contact_engagement,
@@ -221,6 +317,7 @@ _WIDE = {
         (
             "dim_contact", "contact_engagement", "contact_properties", "contact_interest_tags",
             "contact_sales_status", "contact_company_enrichment", "contact_person_enrichment",
+            "contact_filled_fields", "contact_top_pass",
         ),
         GOLD,
     ),
@@ -231,4 +328,97 @@ _WIDE = {
     ),
 }
 
-MODELS = _LANDED | _PER_SOURCE | _IDENTITY | _DIMENSIONS | _FACTS | _PER_CONTACT | _WIDE
+_RESEARCH = {
+    "profile_careers": Model(
+        careers.profile_careers,
+        ("people_profiles", "career_periods", "company_records", AS_OF),
+        SILVER,
+    ),
+    "company_key_people": Model(
+        careers.key_people, ("people_profiles", "companies", "contact_person_enrichment"), SILVER
+    ),
+    "company_funding_profile": Model(
+        company_standing.funding_profile, ("companies", "company_master", "company_records"), GOLD
+    ),
+    "target_accounts": Model(company_standing.target_accounts, ("company_records", AS_OF)),
+    "company_account_status": Model(
+        company_standing.account_status,
+        (
+            "dim_company", "company_resolution", "dim_contact", "contact_engagement",
+            "contact_lifecycle", "fact_crm_deals", "target_accounts",
+        ),
+        GOLD,
+    ),
+}
+
+_OUTBOUND = {
+    "logged_activities": Model(
+        consent.logged_activities, ("sales_activities", "crm_contacts_latest")
+    ),
+    "opt_outs": Model(
+        consent.opt_outs,
+        ("contact_keys", "contact_subscriptions", "app_profiles", "logged_activities"),
+    ),
+    "contactable": Model(consent.contactable, ("contact_keys", "opt_outs")),
+    "subscribers": Model(wide.contact_360, ("dim_contact", "contact_subscriptions")),
+    "marketing_candidates": Model(
+        audiences.marketing_candidates,
+        ("subscribers", "fact_marketing_touchpoints", "fact_event_attendance"),
+    ),
+    "marketing_audience": Model(audiences.marketing_audience, ("marketing_candidates", AS_OF)),
+    "sales_audience": Model(
+        audiences.sales_audience,
+        (
+            "contactable", "contact_subscriptions", "contact_sales_status", "company_resolution",
+            "target_accounts", "logged_activities", AS_OF,
+        ),
+    ),
+    "tracked_events": Model(
+        tracked_events.tracked_events,
+        ("contactable", "fact_orders", "fact_event_attendance", "fact_marketing_touchpoints"),
+    ),
+    "renewal_events": Model(
+        lifecycle.renewal_events,
+        ("paid_periods", "contact_keys", "opt_outs"),
+        rereads=("paid_periods",),
+    ),
+    "scored_contacts": Model(wide.contact_360, ("dim_contact", "contact_engagement")),
+    "crm_updates": Model(crm_writeback.crm_updates, ("crm_contacts_latest", "scored_contacts")),
+    "audience_employers": Model(
+        company_sync.audience_employers, ("sales_audience", "company_resolution")
+    ),
+    "crm_company_records": Model(
+        company_sync.company_records,
+        (
+            "companies", "company_master", "company_funding_profile", "crm_companies_latest",
+            "audience_employers",
+        ),
+        rereads=("company_funding_profile", "crm_companies_latest", "audience_employers"),
+    ),
+    "person_fields": Model(derived_fields.person_fields, ("profile_careers", "company_master")),
+    "employer_fields": Model(
+        derived_fields.employer_fields, ("company_funding_profile", "company_account_status")
+    ),
+    "derived_fields": Model(
+        derived_fields.derived_fields,
+        (
+            "contact_360", "contact_lifecycle", "contact_journeys", "event_registration_lifecycle",
+            "churn_risk", "person_fields", "employer_fields", AS_OF,
+        ),
+        rereads=("contact_360",),
+    ),
+}
+
+MODELS = (
+    _LANDED | _PER_SOURCE | _IDENTITY | _DIMENSIONS | _FACTS | _PER_CONTACT | _WIDE | _RESEARCH
+    | _OUTBOUND
+)
+
+
+def with_cursors(first_cursor: datetime | None = None) -> dict[str, Model]:
+    """The catalog with the CRM loaded from its cursors, and payments from their high-water mark."""
+    from_cursor = partial(crm_feeds.append_from_cursor, first_cursor=first_cursor)
+    return MODELS | {
+        **{feed.name: replace(MODELS[feed.name], save=from_cursor) for feed in crm_feeds.FEEDS},
+        "payments": _from_payloads(payments.flatten, payments.merge_from_high_water_mark),
+    }

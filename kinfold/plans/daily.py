@@ -1,14 +1,24 @@
 """The daily job: from raw sources to tested gold tables, and from those to the outside tools."""
 
-from datetime import date
+from collections.abc import Mapping, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kinfold.activation import audiences, crm_writeback, tracked_events
+from kinfold.activation import (
+    audiences,
+    company_sync,
+    crm_writeback,
+    derived_fields,
+    tracked_events,
+)
+from kinfold.concurrency import run_each
+from kinfold.ingest import crm
 from kinfold.ingest.audit import Load
-from kinfold.operators.frames import row_counts
-from kinfold.operators.joins import attach
-from kinfold.plans.catalog import BRONZE, MODELS
+from kinfold.ingest.landing import Period
+from kinfold.operators.frames import row_counts, union_all
+from kinfold.plans.catalog import BRONZE, MODELS, with_cursors
 from kinfold.plans.run import Run
 from kinfold.plans.warehouse import Warehouse
 from kinfold.quality import gate
@@ -16,14 +26,34 @@ from kinfold.storage.lock import exclusive_run
 
 RETRIES = 3
 
-# No daily model reads the flat payments, which have a job of their own; their payloads are landed.
-SOURCES = tuple(name for name in MODELS if MODELS[name].layer == BRONZE and name != "payments")
+SOURCES = tuple(name for name in MODELS if MODELS[name].layer == BRONZE)
 DAILY_MODELS = (
     "identity_resolution", "unified_contacts", "form_field_map", "crm_contacts_latest",
     "crm_companies_latest", "crm_deals_latest", "event_participation", "dim_contact", "dim_company",
     "dim_date", "fact_orders", "fact_form_submissions", "fact_event_attendance",
     "fact_marketing_touchpoints", "fact_crm_deals", "contact_360", "company_360",
 )
+# Stored with them, because they hold the detail that the wide contact table only sums up.
+DETAIL_MODELS = ("contact_addresses", "contact_source_fallbacks", "event_pass_tiers")
+# Built by `enrich`, from the tables of a finished build.
+FURTHER_MODELS = (
+    "company_resolution", "contact_lifecycle", "contact_journeys", "profile_careers",
+    "company_key_people", "company_funding_profile", "company_account_status",
+    "event_registration_lifecycle", "fact_newsletter_engagement", "fact_property_interactions",
+    "fact_investments",
+)
+
+# The bronze tables that each loader keeps.
+LOADERS = {
+    "crm_incremental_ingest": tuple(feed.name for feed in crm.FEEDS),
+    "payments_merge_ingest": ("payments",),
+    "survey_ingest": ("survey_responses",),
+    "store_orders_merge": ("store_orders",),
+    "history_orders_backfill": ("history_orders",),
+    "app_export_load": ("app_profiles",),
+    "mail_deliveries": ("mail_deliveries",),
+    "mail_metrics": ("mail_metrics",),
+}
 
 _LEASES = "_runs"
 
@@ -36,40 +66,89 @@ def build_warehouse(
     run_id: str | None = None,
     retry_pause_seconds: float = 10,
 ) -> DataFrame:
-    """Land all sources, build the daily models, test them, and report each model's rows.
+    """Land all that is new, build the daily models, test them, and report each model's rows.
 
     A run goes by its as-of date unless it is given another id. Starting it again skips the tables
-    it has finished; a new id builds everything afresh. Only one run may be active in a warehouse.
+    it has finished; a new id builds the models afresh. Only one run may be active in a warehouse.
     """
-    warehouse = Warehouse(spark, output_dir)
-    run_id = run_id or as_of.isoformat()
-    run = Run(warehouse, input_dir, as_of, Load(run_id), RETRIES, retry_pause_seconds)
+    warehouse, load = Warehouse(spark, output_dir), Load(run_id or as_of.isoformat())
     with exclusive_run(spark, warehouse.path(_LEASES)):
-        run.store(*SOURCES)
-        tables = run.store(*DAILY_MODELS)
-        gate.enforce(warehouse.read, warehouse.test_results(), run_id)
-    places = [(name, MODELS[name].layer) for name in DAILY_MODELS]
-    return row_counts(dict(zip(places, tables, strict=True)), "model", "layer")
+        return _build(Run(warehouse, input_dir, as_of, load, RETRIES, retry_pause_seconds), {})
+
+
+def load_increment(
+    warehouse: Warehouse,
+    input_dir: str,
+    as_of: date,
+    run_id: str | None = None,
+    period: Period = Period(),
+    first_cursor: datetime | None = None,
+    retry_pause_seconds: float = 10,
+) -> DataFrame:
+    """Like `build_warehouse`, but take CRM changes and payments from where the last run got to.
+
+    Versions modified before the CRM cursor, and payments made before the high-water mark, are
+    landed but not loaded. Reports the rows of the loaders' tables too. The report is kept, so a run
+    that has finished is never done again, even after later ones.
+    """
+    load, log = Load(run_id or as_of.isoformat()), warehouse.table("row_counts", "quality")
+    models = with_cursors(first_cursor)
+    run = Run(warehouse, input_dir, as_of, load, RETRIES, retry_pause_seconds, period, models)
+    of_this_run = F.col("run_id") == load.run_id
+    with exclusive_run(warehouse.spark, warehouse.path(_LEASES)):
+        if not log.exists() or log.read().where(of_this_run).isEmpty():
+            log.append(_build(run, LOADERS).withColumn("run_id", F.lit(load.run_id)), load.run_id)
+    return log.read().where(of_this_run).drop("run_id")
+
+
+def enrich(warehouse: Warehouse, as_of: date, run_id: str | None = None) -> DataFrame:
+    """Build the further models from a run that passed its tests, and report their rows."""
+    with exclusive_run(warehouse.spark, warehouse.path(_LEASES)):
+        _tested_run(warehouse, as_of, run_id).store(*FURTHER_MODELS)
+    return _row_counts(warehouse, {name: (name,) for name in FURTHER_MODELS})
 
 
 def activate(warehouse: Warehouse, as_of: date, run_id: str | None = None) -> None:
-    """Publish a built run's audiences, events and CRM updates, provided it passed its tests."""
-    run_id = run_id or as_of.isoformat()
+    """Publish what changed for each outside tool, provided that the run passed its tests."""
+    # Each destination's publisher, which takes the named models and then the outbox.
+    destinations = {
+        "marketing": (lambda *given: audiences.sync(*given, as_of), "marketing_audience"),
+        "marketing_attributes": (derived_fields.publish_fields, "derived_fields", "contactable"),
+        "marketing_events": (tracked_events.publish_new, "tracked_events"),
+        "membership_events": (tracked_events.publish_renewals, "renewal_events"),
+        "sales": (lambda *given: audiences.sync(*given, as_of), "sales_audience"),
+        "crm": (crm_writeback.publish_updates, "crm_updates"),
+        "crm_companies": (company_sync.publish, "crm_company_records", "audience_employers"),
+    }
     with exclusive_run(warehouse.spark, warehouse.path(_LEASES)):
-        gate.require_passed(warehouse.test_results(), run_id)
-        dimension, contacts = warehouse.read("dim_contact"), warehouse.read("contact_360")
-        touchpoints = warehouse.read("fact_marketing_touchpoints")
-        registrations = warehouse.read("fact_event_attendance")
-
-        candidates = audiences.marketing_candidates(contacts, touchpoints, registrations)
-        marketing = audiences.marketing_audience(candidates, as_of)
-        audiences.sync(marketing, warehouse.outbox("marketing"))
-        audiences.sync(audiences.sales_audience(contacts, as_of), warehouse.outbox("sales"))
-
-        orders = warehouse.read("fact_orders")
-        events = tracked_events.tracked_events(dimension, orders, registrations, touchpoints)
-        tracked_events.publish_new(events, warehouse.outbox("marketing_events"))
-
-        scored = attach(dimension, "contact_key", contacts.select("contact_key", "engagement_tier"))
-        updates = crm_writeback.crm_updates(warehouse.read("crm_contacts_latest"), scored)
-        crm_writeback.publish_updates(updates, warehouse.outbox("crm"), f"updates-{run_id}")
+        needed = [name for _, *names in destinations.values() for name in names]
+        rows = dict(zip(needed, _tested_run(warehouse, as_of, run_id).compute(*needed), strict=True))
+
+        def publish(destination: str) -> None:
+            publisher, *names = destinations[destination]
+            publisher(*[rows[name] for name in names], warehouse.outbox(destination))
+
+        run_each(warehouse.spark, publish, destinations)
+
+
+def _build(run: Run, also_counted: Mapping[str, Sequence[str]]) -> DataFrame:
+    warehouse = run.warehouse
+    run.store(*SOURCES)
+    run.store(*DAILY_MODELS, *DETAIL_MODELS)
+    gate.enforce(warehouse.read, warehouse.test_results(), run.load.run_id)
+    return _row_counts(warehouse, {**also_counted, **{name: (name,) for name in DAILY_MODELS}})
+
+
+def _tested_run(warehouse: Warehouse, as_of: date, run_id: str | None) -> Run:
+    """The run again. All that it landed and built is stored, so it needs no input folder."""
+    load = Load(run_id or as_of.isoformat())
+    gate.require_passed(warehouse.test_results(), load.run_id)
+    return Run(warehouse, warehouse.path(BRONZE), as_of, load)
+
+
+def _row_counts(warehouse: Warehouse, tables: Mapping[str, Sequence[str]]) -> DataFrame:
+    stored = {
+        (label, MODELS[names[0]].layer): union_all(warehouse.read(name).select() for name in names)
+        for label, names in tables.items()
+    }
+    return row_counts(stored, "model", "layer")

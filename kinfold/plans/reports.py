@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from kinfold.identity import clusters, fuzzy, resolution
 from kinfold.insights import companies, contacts, forms, marketing, revenue
-from kinfold.models import events
+from kinfold.models import company_standing, events
 from kinfold.plans.warehouse import Warehouse
 
 # Each report's function, followed by the stored models that it takes.
@@ -25,6 +25,8 @@ REPORTS = {
     "form_program_breakdown": (forms.program_breakdown, "fact_form_submissions"),
     "company_kpis": (companies.company_kpis, "company_360"),
     "company_rankings": (companies.rankings, "company_360"),
+    "company_peer_benchmarks": (company_standing.peer_benchmarks, "dim_company", "company_master"),
+    "most_merged_people": (resolution.most_merged, "unified_contacts"),
     "identity_coverage_report": (resolution.coverage_report, "identity_resolution"),
     "identity_graph_clusters": (clusters.identity_clusters, "identity_resolution"),
     "fuzzy_contact_match": (fuzzy.fuzzy_matches, "unified_contacts"),

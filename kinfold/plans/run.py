@@ -3,7 +3,7 @@
 import logging
 import time
 from collections import Counter
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import FIRST_COMPLETED, wait
 from dataclasses import dataclass, field
 from datetime import date
@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 
 from kinfold.concurrency import JobPool
 from kinfold.ingest.audit import Load
-from kinfold.plans.catalog import AS_OF, INPUT_DIR, MODELS, SPARK
+from kinfold.ingest.landing import Offer, Period
+from kinfold.plans.catalog import AS_OF, BRONZE, MODELS, OFFER, SPARK, Model
 from kinfold.plans.warehouse import Warehouse
 from kinfold.storage.scratch import stage
 
@@ -25,7 +26,8 @@ class Run:
     """One run from the raw tables in `input_dir` into a warehouse.
 
     A table that this run's id has written already is read instead of built, which is all it takes
-    to resume a stopped run. A model that fails is tried again `retries` times.
+    to resume a stopped run. A model that fails is tried again `retries` times. Of the logs among
+    the raw tables, the run sees the rows that arrived in its `period`.
     """
 
     warehouse: Warehouse
@@ -34,6 +36,8 @@ class Run:
     load: Load = field(default_factory=Load)
     retries: int = 0
     retry_pause_seconds: float = 0
+    period: Period = Period()
+    models: Mapping[str, Model] = field(default_factory=lambda: MODELS)
 
     def compute(self, *names: str) -> list[DataFrame]:
         """The models' rows, without storing them."""
@@ -49,15 +53,20 @@ class Run:
         upstream, finished = self._upstream(names)
         readers = Counter(names)
         for name in upstream.keys() - finished:
-            readers.update([*upstream[name], *MODELS[name].rereads])
-        results = {SPARK: spark, INPUT_DIR: self.input_dir, AS_OF: self.as_of}
+            readers.update([*upstream[name], *self.models[name].rereads])
+        offer = Offer(spark, self.input_dir, self.warehouse.path(BRONZE), self.period)
+        results = {SPARK: spark, OFFER: offer, AS_OF: self.as_of}
 
         def make(name: str) -> DataFrame:
             if name in finished:
                 return self.warehouse.read(name)
-            model = MODELS[name]
+            model = self.models[name]
             spark.sparkContext.setJobDescription(name)
-            rows = model.build(*[results[needed] for needed in model.inputs])
+            inputs = [results[needed] for needed in model.inputs]
+            if model.follows_log and name in to_store and model.inputs[0] in {*finished, *to_store}:
+                log, table = map(self.warehouse.table, (model.inputs[0], name))
+                inputs = [log.written_after(table.label())]
+            rows = model.build(*inputs)
             if name in to_store:
                 model.save(self.warehouse.table(name), rows, self.load)
                 logger.info("stored %s/%s", model.layer, name)
@@ -85,11 +94,11 @@ class Run:
             name = pending.pop()
             if name in upstream:
                 continue
-            version = self.warehouse.table(name).version() if MODELS[name].layer else None
+            version = self.warehouse.table(name).version() if self.models[name].layer else None
             if version and version.label == self.load.run_id:
                 finished.add(name)
-            inputs = () if name in finished else MODELS[name].inputs
-            upstream[name] = [needed for needed in inputs if needed in MODELS]
+            inputs = () if name in finished else self.models[name].inputs
+            upstream[name] = [needed for needed in inputs if needed in self.models]
             pending += upstream[name]
         return upstream, finished
 

@@ -1,6 +1,8 @@
 """Where a warehouse keeps its tables, test results and outboxes."""
 
+import uuid
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +37,11 @@ class Warehouse:
         """The results of the last tests of the stored models."""
         return self.table("model_tests", "quality")
 
+    def new_export(self, name: str) -> str:
+        """A folder for one run of an export. The folders of later runs sort after it."""
+        started = datetime.now(UTC).strftime("%Y%m%dT%H%M%S.%fZ")
+        return self.path("exports", name, f"{started}-{uuid.uuid4().hex[:6]}")
+
     def outbox(self, destination: str) -> Outbox:
         """The outbox of an outside tool."""
         return Outbox(self.spark, self.path("activation"), destination)

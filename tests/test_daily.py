@@ -10,6 +10,7 @@ from unittest import mock
 import pytest
 
 from kinfold import cli
+from kinfold.ingest.landing import Offer
 from kinfold.operators.frames import literal_rows
 from kinfold.plans import daily, reports
 from kinfold.plans.catalog import MODELS
@@ -17,9 +18,9 @@ from kinfold.plans.run import Run
 from kinfold.plans.warehouse import Warehouse
 from kinfold.quality import gate
 from kinfold.quality.checks import NotNull, Unique
-from kinfold.queries import expected
 from kinfold.queries.building import AS_OF
 from kinfold.storage.lock import RunInProgress, exclusive_run
+from tests import expected
 from tests.support import SqlResults, assert_same_rows, rows_of, stopped_at, write_input
 
 
@@ -112,7 +113,7 @@ def test_the_gate_reports_every_test_and_then_blocks_exports(spark, tmp_path):
 
 
 def test_no_model_pairs_all_rows_gathers_them_in_one_task_or_runs_python(spark, sample_dir, built):
-    settings = {"spark": spark, "input_dir": sample_dir, "as_of": AS_OF}
+    settings = {"spark": spark, "offer": Offer(spark, sample_dir, ""), "as_of": AS_OF}
 
     @cache
     def planned(name):
@@ -123,7 +124,8 @@ def test_no_model_pairs_all_rows_gathers_them_in_one_task_or_runs_python(spark,
             return settings[name]
         return built.read(name) if name in daily.SOURCES + daily.DAILY_MODELS else planned(name)
 
-    for name in MODELS:
+    # The churn model is fitted and the power users are ranked while their plans are made.
+    for name in MODELS.keys() - {"churn_risk", "derived_fields"}:
         plan = planned(name)._jdf.queryExecution().executedPlan().toString()
         assert not re.search("Cartesian|NestedLoop|SinglePartition|Python|Pandas", plan), name
 
@@ -143,8 +145,21 @@ def test_activation_publishes_audiences_and_crm_updates(command, built, stated):
 
     updates = {key: json.loads(text) for key, text in rows_of(built.outbox("crm").read())}
     titles = dict(rows_of(stated["crm_writeback"], "crm_contact_id", "designation"))
-    assert {key: update.get("designation") for key, update in updates.items()} == titles
-    assert "suppress" in command("rollback", "sales")
+    entered = dict(rows_of(stated["crm_contacts_latest"], "crm_contact_id", "designation"))
+    changed = {key: None if title == entered[key] else title for key, title in titles.items()}
+    assert {key: update.get("designation") for key, update in updates.items()} == changed
+
+    emails = dict(rows_of(stated["dim_contact"], "contact_key", "email"))
+    excluded = {(emails[key],) for key, _ in rows_of(stated["contact_opt_outs"])}
+    for destination in ("sales", "marketing_events", "membership_events", "marketing_attributes"):
+        addresses = set(rows_of(built.outbox(destination).read(), "address"))
+        assert excluded and addresses and not addresses & excluded
+    assert f"published {stated['sales_audience'].num_rows} " in command("rollback", "sales")
+
+
+def test_further_models_are_built_from_the_stored_ones(built, stated):
+    counts = dict(rows_of(daily.enrich(built, AS_OF), "model", "row_count"))
+    assert counts == {name: stated[name].num_rows for name in daily.FURTHER_MODELS}
 
 
 def test_searches_on_the_command_line(command, stated, tmp_path: Path):
@@ -155,6 +170,8 @@ def test_searches_on_the_command_line(command, stated, tmp_path: Path):
 
     assert "Unicorn (Tracker)" in command("companies", "--tag", "Unicorn")
     assert "Labs" in command("lookup", "LABS")
+    profile = command("profile", alumni[0]["email"].upper())
+    assert all(field in profile for field in ("all_phones", "filled_industry", alumni[0]["email"]))
     assert "total_contacts" in command("report", "executive_kpis")
 
 
