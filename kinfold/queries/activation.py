@@ -4,11 +4,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kinfold.activation import audiences, cohorts, derived_fields, segments, tracked_events
-from kinfold.activation.crm_writeback import crm_updates, publish_updates
-from kinfold.models import wide
+from kinfold.activation import (
+    audiences,
+    cohorts,
+    company_sync,
+    derived_fields,
+    segments,
+    tracked_events,
+)
+from kinfold.activation.crm_writeback import publish_updates
 from kinfold.operators.joins import attach
-from kinfold.queries.building import AS_OF, contact_view, models, warehouse_in
+from kinfold.queries.building import AS_OF, contact_view, model, models, warehouse_in
 from kinfold.storage.scratch import stage
 
 PREVIOUS_SYNC = date(2026, 3, 15)
@@ -26,7 +32,7 @@ def tier_cohort_export(
     keys, engagement = models(spark, input_dir, "contact_keys", "contact_engagement", as_of=as_of)
     cohort = stage(cohorts.tier_cohort(attach(keys, "contact_key", engagement)), "cohort")
     outbox = warehouse_in(spark, output_dir).outbox("marketing")
-    cohorts.export_cohort(cohort, outbox, f"cohort-{as_of}", dry_run=dry_run)
+    cohorts.export_cohort(cohort, outbox, dry_run=dry_run)
     return cohort
 
 
@@ -45,57 +51,72 @@ def audience_sync(
     previous_sync: date = PREVIOUS_SYNC,
 ) -> DataFrame:
     """Sync the marketing audience on two days, and show who joined, stayed or left in between."""
-    contacts, subscriptions, touchpoints, registrations = models(
-        spark, input_dir, "dim_contact", "contact_subscriptions", "fact_marketing_touchpoints",
-        "fact_event_attendance",
-    )
-    view = wide.contact_360(contacts, subscriptions)
-    candidates = stage(audiences.marketing_candidates(view, touchpoints, registrations), "audience")
+    candidates = stage(model(spark, input_dir, "marketing_candidates"), "audience")
     outbox = warehouse_in(spark, output_dir).outbox("marketing")
-    audiences.sync(audiences.marketing_audience(candidates, previous_sync), outbox)
-    return audiences.sync(audiences.marketing_audience(candidates, as_of), outbox)
+    before, after = (audiences.marketing_audience(candidates, d) for d in (previous_sync, as_of))
+    audiences.sync(before, outbox, previous_sync)
+    audiences.sync(after, outbox, as_of)
+    return audiences.compare(before, after)
 
 
 def sales_audience(spark: SparkSession, input_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The contacts who belong in the CRM, each with the reason why."""
-    view = contact_view(
-        spark, input_dir, "contact_subscriptions", "contact_sales_status",
-        "contact_company_enrichment",
-    )
-    return audiences.sales_audience(view, as_of)
+    return model(spark, input_dir, "sales_audience", as_of).drop("contact_key")
 
 
 def crm_writeback(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Publish CRM updates that fill gaps and add the tier, without overruling sales."""
-    crm_contacts, contacts, engagement = models(
-        spark, input_dir, "crm_contacts_latest", "dim_contact", "contact_engagement", as_of=as_of
-    )
-    scored = attach(contacts, "contact_key", engagement)
-    updates = stage(crm_updates(crm_contacts, scored), "updates")
-    publish_updates(updates, warehouse_in(spark, output_dir).outbox("crm"), f"updates-{as_of}")
-    return updates
+    updates = stage(model(spark, input_dir, "crm_updates", as_of), "updates")
+    publish_updates(updates, warehouse_in(spark, output_dir).outbox("crm"))
+    return updates.drop("changed")
+
+
+def crm_company_sync(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """Publish richer records of the CRM's companies, and the audience's employers that it lacks."""
+    names = "crm_company_records", "audience_employers"
+    records, associations = models(spark, input_dir, *names, as_of=as_of)
+    records = stage(records, "companies")
+    outbox = warehouse_in(spark, output_dir).outbox("crm_companies")
+    company_sync.publish(records, associations, outbox)
+    return records
 
 
 def tracked_event_export(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the purchases, registrations and bounces that the marketing tool has not had yet."""
-    facts = models(
-        spark, input_dir, "contact_keys", "fact_orders", "fact_event_attendance",
-        "fact_marketing_touchpoints",
-    )
     outbox = warehouse_in(spark, output_dir).outbox("marketing_events")
-    return tracked_events.publish_new(tracked_events.tracked_events(*facts), outbox)
+    return tracked_events.publish_new(model(spark, input_dir, "tracked_events"), outbox)
 
 
-def catalog_derived_fields(spark: SparkSession, input_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Each contact's targeting fields: career, first sighting, standing, and their employer's."""
-    *sections, resolved, participation, profiles, companies = models(
-        spark, input_dir, "dim_contact", "contact_engagement", "contact_company_enrichment",
-        "contact_person_enrichment", "identity_resolution", "event_participation",
-        "people_profiles", "company_master", as_of=as_of,
+def renewal_event_export(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """List every renewal and expiry of a membership, and publish those allowed, each once."""
+    events = stage(model(spark, input_dir, "renewal_events", as_of), "renewals")
+    outbox = warehouse_in(spark, output_dir).outbox("membership_events")
+    tracked_events.publish_renewals(events, outbox)
+    return events.select(
+        "contact_key", "event_name", "event_date", "email", "paid_until", "after_lapse",
+        "is_exported",
     )
-    view = stage(wide.contact_360(*sections), "contacts")
-    return derived_fields.derived_fields(view, resolved, participation, profiles, companies, as_of)
+
+
+def contact_opt_outs(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The contacts who are kept out of exports: staff, and whoever said no in any system."""
+    return model(spark, input_dir, "opt_outs")
+
+
+def catalog_derived_fields(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """Derive each contact's targeting fields, and publish those that changed to marketing."""
+    fields, contactable = models(spark, input_dir, "derived_fields", "contactable", as_of=as_of)
+    fields = stage(fields, "fields")
+    outbox = warehouse_in(spark, output_dir).outbox("marketing_attributes")
+    derived_fields.publish_fields(fields, contactable, outbox)
+    return fields

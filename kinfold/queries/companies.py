@@ -1,9 +1,11 @@
 """Queries about companies and their investors."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from kinfold.models import company_trends, funding
-from kinfold.queries.building import stored
+from kinfold.models import company_standing, company_trends, funding
+from kinfold.queries.building import AS_OF, model, models, stored
 from kinfold.sources.tables import read_table
 
 _DIMENSION = (
@@ -37,6 +39,36 @@ def company_headcount_growth(spark: SparkSession, input_dir: str) -> DataFrame:
     return company_trends.headcount_growth(read_table(spark, input_dir, "company_master"))
 
 
+def company_funding_profile(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each company's key and lead investors, latest valuation, listing and lifecycle stage."""
+    return model(spark, input_dir, "company_funding_profile")
+
+
+def company_peer_benchmarks(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each company's revenue and rank against the others of its sector and funding stage."""
+    sources = models(spark, input_dir, "companies", "company_master")
+    return company_standing.peer_benchmarks(*sources)
+
+
+def company_account_status(spark: SparkSession, input_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Each company as sales sees it: target tier, sponsorship, members and decision makers."""
+    return model(spark, input_dir, "company_account_status", as_of)
+
+
+def company_key_people(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store each company's founders, officers, board and advisors, and which are contacts."""
+    return stored(spark, input_dir, output_dir, "company_key_people")
+
+
+def fact_investments(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store one row per funding round and investor."""
+    return stored(spark, input_dir, output_dir, "fact_investments")
+
+
 def investor_portfolios(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each investor's deals, capital, portfolio and three most backed sectors."""
     return funding.investor_portfolios(read_table(spark, input_dir, "company_master"))

@@ -6,8 +6,9 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from kinfold.learning import first_names
+from kinfold.models.enrichment import with_portfolio_lists
 from kinfold.models.mail_people import NEWSLETTER_TOPICS
-from kinfold.queries.building import AS_OF, model, stored, warehouse_in
+from kinfold.queries.building import AS_OF, model, models, stored, warehouse_in
 from kinfold.sources.tables import read_table
 from kinfold.storage.exports import export_csv
 from kinfold.storage.scratch import stage
@@ -102,20 +103,43 @@ def contact_company_enrichment(spark: SparkSession, input_dir: str) -> DataFrame
 
 def contact_person_enrichment(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each contact's current job, education and investments, found by their profile link."""
-    return model(spark, input_dir, "contact_person_enrichment").select(
+    sources = models(spark, input_dir, "contact_person_enrichment", "company_master")
+    return with_portfolio_lists(*sources).select(
         "contact_key", "person_uuid", "current_company", "job_title", "education_institution",
         "education_degree", "is_premier_alumni", "is_investor", "investments_made",
         "portfolio_companies", "best_designation",
     )
 
 
+def contact_source_fallbacks(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store each contact's link, industry, seniority and place from whichever system has them."""
+    return stored(spark, input_dir, output_dir, "contact_source_fallbacks")
+
+
+def contact_lifecycle(spark: SparkSession, input_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Each contact's stage, membership tier, renewal status, and dates of churn and return."""
+    return model(spark, input_dir, "contact_lifecycle", as_of)
+
+
+def contact_journeys(spark: SparkSession, input_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Where each contact first came in, when they were last active, and the topics they read."""
+    return model(spark, input_dir, "contact_journeys", as_of)
+
+
+def profile_careers(spark: SparkSession, input_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Each researched person's experience, earlier employers, ventures, exits and best degree."""
+    return model(spark, input_dir, "profile_careers", as_of)
+
+
 def first_name_labelling(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Label every account with a likely gender, export the labels as CSV and log their counts."""
     users = read_table(spark, input_dir, "site_users")
     labelled = stage(first_names.label_users(users, HELD_OUT_FROM), "labels")
-    export_csv(labelled, warehouse_in(spark, output_dir).path("exports", "first_name_labels"))
+    export_csv(labelled, warehouse_in(spark, output_dir).new_export("first_name_labels"))
     for line in sorted(first_names.label_counts(labelled).collect()):
         logger.info("%s with %s confidence: %d users", *line)
     return labelled

@@ -86,7 +86,7 @@ def lead_discovery(
     view = contact_view(spark, input_dir, *_SCORED_AND_ENRICHED, as_of=as_of)
     leads = stage(view.select(*LEAD_EXPORT_COLUMNS), "leads")
     matches = {name: conditions.apply(leads) for name, conditions in searches.items()}
-    exports = warehouse_in(spark, output_dir).path("exports", "leads")
+    exports = warehouse_in(spark, output_dir).new_export("leads")
     run_each(spark, lambda name: export_csv(matches[name], f"{exports}/{name}"), matches)
 
     best = union_all(

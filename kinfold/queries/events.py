@@ -1,10 +1,12 @@
 """Queries about events and programs."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kinfold.insights import revenue
-from kinfold.models import events
-from kinfold.queries.building import model, models, stored
+from kinfold.models import events, guests
+from kinfold.queries.building import AS_OF, model, models, stored
 
 
 def fact_event_attendance(
@@ -21,6 +23,25 @@ def event_participation(
     return stored(spark, input_dir, output_dir, "event_participation")
 
 
+def event_pass_tiers(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the best pass that each contact ordered for each edition, beside the participation."""
+    return stored(spark, input_dir, output_dir, "event_participation", "event_pass_tiers")
+
+
+def event_registration_lifecycle(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """Store whether each guest of each event came, cancelled, stayed away or is still expected."""
+    return stored(spark, input_dir, output_dir, "event_registration_lifecycle", as_of=as_of)
+
+
+def event_attendance_rates(spark: SparkSession, input_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Each event's cancellation, attendance and no-show rates, and how early people cancel."""
+    return guests.attendance_rates(model(spark, input_dir, "guest_outcomes", as_of), as_of)
+
+
 def franchise_calendar(spark: SparkSession, input_dir: str) -> DataFrame:
     """The paid editions of each franchise, with their date and that of the next one."""
     return events.franchise_calendar(model(spark, input_dir, "event_participation"))

@@ -59,7 +59,7 @@ def form_breakdown_export(
     """Count submissions per tool and form, and export the counts as CSV, the largest first."""
     counts = stage(forms.form_breakdown(model(spark, input_dir, "submissions")), "form-counts")
     largest_first = counts.orderBy(F.desc("submissions"), "source_system", "form_name")
-    export_csv(largest_first, warehouse_in(spark, output_dir).path("exports", "form_breakdown"))
+    export_csv(largest_first, warehouse_in(spark, output_dir).new_export("form_breakdown"))
     return counts
 
 

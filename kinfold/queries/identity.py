@@ -32,7 +32,20 @@ def unified_contacts(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store one row per person, with the best value that any of their records has per field."""
-    return stored(spark, input_dir, output_dir, "unified_contacts")
+    run = new_run(spark, input_dir, output_dir)
+    return resolution.with_address_lists(*run.store("unified_contacts", "contact_addresses"))
+
+
+def contact_addresses(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store every email and phone of every person as a row of its own."""
+    return stored(spark, input_dir, output_dir, "contact_addresses")
+
+
+def most_merged_people(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The hundred people made of the most records, for checking merges by eye."""
+    return resolution.most_merged(model(spark, input_dir, "unified_contacts"))
 
 
 def identity_coverage_report(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -20,6 +20,20 @@ def fact_marketing_touchpoints(
     )
 
 
+def fact_newsletter_engagement(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store how each recipient responded to each newsletter issue."""
+    return stored(spark, input_dir, output_dir, "fact_newsletter_engagement")
+
+
+def fact_property_interactions(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store when, how often and for how much each contact used each product, event and content."""
+    return stored(spark, input_dir, output_dir, "fact_property_interactions")
+
+
 def touchpoints_incremental(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,15 +1,18 @@
 """Queries that run and watch the warehouse as a whole."""
 
 import logging
-from datetime import date
+from datetime import UTC, date, datetime, time, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kinfold.ingest import payments
+from kinfold.ingest import crm, payments
+from kinfold.ingest.landing import Period
+from kinfold.operators.frames import union_all
 from kinfold.plans import daily
 from kinfold.quality import gate, profiling, sources
-from kinfold.queries.building import AS_OF, new_run, warehouse_in
+from kinfold.queries.building import AS_OF, SECOND_RUN_FROM, new_run, warehouse_in
 from kinfold.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
@@ -22,6 +25,21 @@ def daily_warehouse_build(
     return daily.build_warehouse(spark, input_dir, warehouse_in(spark, output_dir).folder, as_of)
 
 
+def incremental_warehouse_load(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """Load all but the last week, then that week, and count each table's rows after both runs."""
+    warehouse = warehouse_in(spark, output_dir)
+    last_week = datetime.combine(as_of - timedelta(weeks=1), time(), UTC)
+    first_cursor = SECOND_RUN_FROM - crm.FIRST_LOOKBACK
+    reports = []
+    for run_no, period in enumerate([Period(before=last_week), Period(since=last_week)], 1):
+        run_id = f"{as_of}-{run_no}"
+        counts = daily.load_increment(warehouse, input_dir, as_of, run_id, period, first_cursor)
+        reports.append(counts.select(F.lit(run_no).alias("run_no"), "*"))
+    return union_all(reports)
+
+
 def warehouse_quality_gate(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:

@@ -2,10 +2,7 @@ SELECT event_name,
        @franchise(event_name) AS franchise,
        @event_format(event_name) AS event_format,
        @event_role(event_name) AS event_role,
-       CASE WHEN regexp_matches(lower(event_name), 'all[ _-]?access') THEN 'All Access'
-            ELSE [tier FOR tier IN ['Growth', 'Live', 'Select', 'Enabler', 'Investor']
-                  IF regexp_matches(lower(event_name), '\b' || lower(tier) || '\b')][1]
-       END AS pass_tier,
+       @pass_tier(event_name) AS pass_tier,
        @name_edition(event_name) AS name_edition
 FROM (
     SELECT title AS event_name FROM form_defs

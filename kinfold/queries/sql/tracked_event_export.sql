@@ -13,4 +13,5 @@ WITH happenings (contact_key, event_type, date_key, subject, record) AS (
 )
 SELECT md5(unified_contact_id || '|' || event_type || '|' || record) AS event_id,
        unified_contact_id, email, event_type, @key_day(date_key) AS event_date, subject
-FROM happenings JOIN dim_contact USING (contact_key) WHERE date_key IS NOT NULL
+FROM happenings JOIN dim_contact USING (contact_key) ANTI JOIN contact_opt_outs USING (contact_key)
+WHERE date_key IS NOT NULL

@@ -7,7 +7,7 @@ WITH leads AS (
            coalesce(total_revenue, 0) AS total_revenue
     FROM dim_contact LEFT JOIN contact_order_rollup USING (contact_key)
 )
-SELECT * EXCLUDE (best_designation) REPLACE (
+SELECT * EXCLUDE (best_designation, portfolio_companies) REPLACE (
            best_designation AS designation, coalesce(seniority, @seniority(job_title)) AS seniority),
        concat(first_name, ' ', last_name) AS full_name
 FROM dim_contact

@@ -1,7 +1,7 @@
 """What the queries should return, stated a second time as plain DuckDB SQL to test them against.
 
-Each file in sql/ is one SELECT over the raw tables and over other files, which it names like
-tables. `@name(argument)` stands for sql/macros/name.sql with the argument in place of `$x`.
+Each file in kinfold/queries/sql is one SELECT over the raw tables and over other files, which it
+names like tables. `@name(argument)` stands for macros/name.sql with the argument in place of `$x`.
 """
 
 import re
@@ -9,7 +9,7 @@ from functools import cache
 from graphlib import TopologicalSorter
 from importlib import resources
 
-_FOLDER = resources.files(__package__) / "sql"
+_FOLDER = resources.files("kinfold.queries") / "sql"
 _MACRO_CALL = re.compile(r"@(\w+)\(")
 
 

@@ -22,6 +22,9 @@ ALWAYS_FILLED = {
     "mail_metrics": ("created_at", "exported_at", "metric", "workspace"),
     "api_payloads": ("feed", "fetched_at"),
     "export_files": ("file_kind", "file_name", "received_at"),
+    "career_periods": ("kind", "person_uuid"),
+    "company_records": ("kind",),
+    "event_guests": ("event_date", "event_name"),
 }
 MAY_REPEAT = ("mail_people", "mail_deliveries", "mail_metrics")
 

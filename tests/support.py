@@ -20,9 +20,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from kinfold.operators.frames import literal_rows
-from kinfold.queries import expected
 from kinfold.sources.tables import SCHEMAS
 from kinfold.storage.table import Table, Version
+from tests import expected
 
 
 def at(text: str) -> datetime:
@@ -146,18 +146,19 @@ def final_plan(rows: DataFrame) -> str:
 class SqlResults:
     """The results stated in SQL for one input folder, each computed once by DuckDB."""
 
-    def __init__(self, input_dir: str):
-        self._database = duckdb.connect()
+    def __init__(self, input_dir: str, only: Mapping[str, str] | None = None):
+        self.database = duckdb.connect()
         self._built = set()
         for name in SCHEMAS:
-            self._database.read_parquet(f"{input_dir}/{name}.parquet").create_view(name)
+            rows = self.database.read_parquet(f"{input_dir}/{name}.parquet")
+            rows.filter((only or {}).get(name, "true")).create_view(name)
 
     def __getitem__(self, name: str) -> pa.Table:
         for step in expected.lineage(name):
             if step not in self._built:
-                self._database.execute(f"CREATE TABLE {step} AS {expected.select(step)}")
+                self.database.execute(f"CREATE TABLE {step} AS {expected.select(step)}")
                 self._built.add(step)
-        return self._database.table(name).to_arrow_table()
+        return self.database.table(name).to_arrow_table()
 
 
 def _sortable(value: object) -> object:

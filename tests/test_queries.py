@@ -10,8 +10,9 @@ from kinfold.ingest.audit import Load
 from kinfold.plans import daily
 from kinfold.plans.run import Run
 from kinfold.plans.warehouse import Warehouse
-from kinfold.queries import building, expected
+from kinfold.queries import building
 from kinfold.queries.registry import QUERIES
+from tests import expected
 from tests.rough_data import write_rough_copy
 from tests.support import SqlResults, assert_same_rows, rows_of
 
@@ -21,8 +22,13 @@ STATED = sorted(QUERIES.keys() & expected.names())
 NOT_STATED = {
     "campaign_reach_estimate", "catalog_derived_fields", "contact_360", "first_name_labelling",
     "form_program_breakdown", "form_subcategory_editions", "fuzzy_contact_match",
-    "membership_churn_model",
+    "incremental_warehouse_load", "membership_churn_model",
 }
+EXPORTING = (
+    "audience_sync", "catalog_derived_fields", "crm_company_sync", "crm_writeback",
+    "first_name_labelling", "form_breakdown_export", "lead_discovery", "renewal_event_export",
+    "tier_cohort_export", "tracked_event_export",
+)
 
 
 @pytest.fixture(scope="module")
@@ -36,10 +42,16 @@ def stated(rough_dir):
 
 
 @pytest.fixture(scope="module")
-def result_of(spark, rough_dir, request, tmp_path_factory):
+def output_root(tmp_path_factory):
+    return tmp_path_factory.mktemp("exports")
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, rough_dir, request, tmp_path_factory, output_root):
     """A query's result, with the daily models built once for all queries instead of for each.
 
-    Most of the remaining time goes into planning, so the selected queries start at once.
+    Most of the remaining time goes into planning, so the selected queries start at once. Those
+    that export run twice into one folder.
     """
     folder = str(tmp_path_factory.mktemp("warehouse"))
     built = daily.build_warehouse(spark, rough_dir, folder, building.AS_OF, "shared").toArrow()
@@ -51,12 +63,18 @@ def result_of(spark, rough_dir, request, tmp_path_factory):
     }
 
     def run(name):
-        is_the_build = name == "daily_warehouse_build"
-        return built if is_the_build else QUERIES[name](spark, rough_dir).toArrow()
+        if name == "daily_warehouse_build":
+            return [built]
+        calls = [{"output_dir": str(output_root / name)}] * 2 if name in EXPORTING else [{}]
+        return [QUERIES[name](spark, rough_dir, **call).toArrow() for call in calls]
 
     with mock.patch.object(building, "new_run", return_value=shared_run), JobPool(spark) as pool:
         started = {name: pool.submit(run, name) for name in selected}
-    return lambda name: started[name].result() if name in started else run(name)
+
+    def result(name, *, again=False):
+        return (started[name].result() if name in started else run(name))[again]
+
+    return result
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -65,6 +83,19 @@ def test_query_returns_what_its_sql_states(name, result_of, stated):
     assert_same_rows(result_of(name), stated[name])
 
 
+@pytest.mark.parametrize("name", EXPORTING)
+def test_an_export_can_be_repeated_and_then_publishes_nothing(name, result_of, output_root):
+    first, shows_only_news = result_of(name), name == "tracked_event_export"
+    assert_same_rows(result_of(name, again=True), first[:0] if shows_only_news else first)
+    published = [
+        line
+        for part in (output_root / name).glob("activation/*/outbox/*/*.json")
+        for line in part.read_text().splitlines()
+    ]
+    exported = list((output_root / name).glob("exports/*/*"))
+    assert len(exported) == 2 or 0 < len(published) == len(set(published))
+
+
 def test_a_deep_query_needs_no_stored_model(spark, rough_dir, stated):
     assert_same_rows(QUERIES["lead_discovery"](spark, rough_dir), stated["lead_discovery"])
 
@@ -93,7 +124,7 @@ def test_every_submission_is_classified_and_counted_once(result_of, stated):
 def test_derived_fields_cover_every_contact_and_count_colleagues(name, result_of, stated):
     fields = result_of(name)
     employers = rows_of(stated["contact_company_enrichment"], "contact_key", "company_uuid")
-    staff = Counter(company for _, company in employers if company)
+    staff = dict(rows_of(stated["company_account_status"], "company_uuid", "contacts_count"))
     assert rows_of(fields, "contact_key", "company_contacts_count") == [
         (contact, staff.get(company)) for contact, company in employers
     ]
