@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinfold.llm import arrays, encoding
+from kinfold.llm.columns import unused_name
 from kinfold.llm.packing_plan import plan_sequences
 from kinfold.llm.runtime import ship_code
+from kinfold.operators.joins import attach
 from kinfold.operators.ranking import with_dense_key
 from kinfold.storage.scratch import stage
 
@@ -59,54 +61,39 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     Needs `doc_id`, `piece` and a `length` from 1 to the capacity; other lengths are refused.
     Sequences are numbered from 0, and offsets run from 0 without gaps. `by_pattern` is false for
     the sequences that hold the residue of the fit. Pieces of one length are placed in the order of
-    `doc_id` and `piece`; each of several equal rows gets a place of its own.
+    `doc_id` and `piece`; each of several equal rows gets a place of its own. Places are worked out
+    on narrow rows, so the ids are shuffled once.
     """
     grain = -(-capacity // PLAN_LENGTHS)
     steps = capacity // grain
     length = F.col("length")
     size = F.when(length.between(1, capacity), F.least(F.ceil(length / grain), F.lit(steps)))
 
-    pieces = stage(pieces.drop("sequence_id", "offset", "by_pattern"), "pieces")
+    row = unused_name(pieces, "row")
+    pieces = pieces.drop("sequence_id", "offset", "by_pattern")
+    pieces = stage(pieces.withColumn(row, F.monotonically_increasing_id()), "pieces")
     supply = np.zeros(steps + 1, np.int64)
     for step, count in pieces.groupBy(size).count().collect():
         if step is None:
             raise ValueError(f"every piece needs a length from 1 to {capacity}")
         supply[step] = count
 
-    row = F.struct("*").alias("row")
     order = F.struct(size.alias("size"), "doc_id", "piece").alias("order")
-    numbered = with_dense_key(pieces.select(order, row), "order", "number")
-    runs = F.broadcast(_runs_by_size(pieces.sparkSession, supply))
-    run = F.element_at(F.filter("runs", lambda run: run["first_number"] <= F.col("number")), -1)
-    placed = (
-        numbered.join(runs, F.col("order.size") == F.col("size"))
-        .withColumn("run", run)
-        .selectExpr(
-            "row.*",
-            "run.first_sequence + (number - run.first_number) DIV run.times AS sequence_id",
-            "run.by_pattern",
-        )
-    )
-    before = (
-        Window.partitionBy("sequence_id")
-        .orderBy(F.desc("length"), "doc_id", "piece")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return placed.withColumn("offset", F.sum("length").over(before) - length)
+    places = _places(pieces.select(F.col(row).alias("row"), order, "length"), supply)
+    return attach(pieces, row, places.withColumnRenamed("row", row)).drop(row)
 
 
 def join_sequences(placed: DataFrame) -> DataFrame:
     """One row per sequence: its `ids`, and the `doc_ids` and `offsets` of its pieces in order."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
+    ids = F.aggregate("parts.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     return (
         placed.groupBy("sequence_id")
         .agg(F.sum("length").alias("length"), parts)
         .select(
             "sequence_id",
             "length",
-            F.aggregate("parts.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids)).alias(
-                "ids"
-            ),
+            ids.alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )
@@ -131,6 +118,21 @@ def _pieces(
     )
 
 
+def _places(pieces: DataFrame, supply: np.ndarray) -> DataFrame:
+    """The `sequence_id`, `offset` and `by_pattern` of each `row`."""
+    runs = F.broadcast(_runs_by_size(pieces.sparkSession, supply))
+    run = F.element_at(F.filter("runs", lambda run: run["first_number"] <= F.col("number")), -1)
+    sequence = F.expr("run.first_sequence + (number - run.first_number) DIV run.times")
+    ends_at = F.sum("length").over(Window.partitionBy("sequence_id").orderBy(F.desc("number")))
+    return (
+        with_dense_key(pieces, "order", "number")
+        .join(runs, F.col("order.size") == F.col("size"))
+        .withColumn("run", run)
+        .select("row", "number", "length", sequence.alias("sequence_id"), "run.by_pattern")
+        .select("row", "sequence_id", (ends_at - F.col("length")).alias("offset"), "by_pattern")
+    )
+
+
 def _runs_by_size(spark: SparkSession, supply: np.ndarray) -> DataFrame:
     """The plan, in at most `PLAN_LENGTHS` rows.
 

@@ -90,14 +90,8 @@ def document_languages(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, input_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens, with a checksum."""
-    return packing_manifest(read_documents(spark, input_dir))
-
-
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """Pack the documents, carrying a CRC-32 of each piece's ids in place of the ids."""
-    pieces = packing.cut_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    placed = packing.pack_pieces(pieces)
-    return placed.select(*pieces.columns, "sequence_id", "offset", "by_pattern")
+    pieces = packing.cut_pieces(read_documents(spark, input_dir))
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def pseudonymized_texts(spark: SparkSession, input_dir: str) -> DataFrame:

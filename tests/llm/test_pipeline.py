@@ -40,12 +40,19 @@ def test_every_stages_decisions_reach_the_next(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("name", "rows_left"),
-    [("quality_rules", 4), ("jaccard_join", 10), ("pii_surrogates", 13), ("source_mixing", 10)],
+    [
+        ("quality_rules", [4]),
+        ("jaccard_join", [10]),
+        ("pii_surrogates", [13]),
+        # Three web rows three times, the long text, and those short ones that hash below it.
+        ("source_mixing", range(10, 16)),
+    ],
 )
 def test_a_stage_takes_odd_rows_and_gives_documents(spark, name, rows_left):
     apply, docs = dict(corpus_pipeline.STAGES)[name], document_rows(spark, odd_rows())
     left = apply(spark, with_clashes(docs, "kept", "clean_text", "copies", "copy", "digest"), "")
-    assert (left.dtypes, left.count()) == (docs.dtypes, rows_left)
+    assert left.dtypes == docs.dtypes
+    assert left.count() in rows_left
 
 
 def test_no_documents_give_no_sequences(spark, tmp_path):

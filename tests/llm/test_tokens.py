@@ -101,7 +101,7 @@ def assert_gapless(placed, capacity):
     return len(sequences)
 
 
-def test_every_piece_is_placed_once_with_its_ids(spark, ids_of):
+def test_every_piece_is_placed_once_with_its_ids(spark, ids_of, tmp_path):
     wanted = []
     for number, text, *_ in ROWS:
         ids = np.array([*ids_of(text), 1], "<u4")
@@ -109,7 +109,8 @@ def test_every_piece_is_placed_once_with_its_ids(spark, ids_of):
             cut = ids[start : start + 4096]
             wanted.append((number, piece, start, len(cut), zlib.crc32(cut.tobytes())))
     docs = with_clashes(document_rows(spark, ROWS), "piece", "length", "ids")
-    placed = queries.packing_manifest(docs).toArrow()
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    placed = queries.packed_pieces(spark, str(tmp_path)).toArrow()
     found = rows_of(placed, "doc_id", "piece", "start", "length", "ids_crc32")
     assert Counter(found) == Counter(wanted)
     assert assert_gapless(placed, 4096) <= sum(row[3] for row in wanted) / 4096 + 2
@@ -140,7 +141,7 @@ def test_a_hot_length_and_the_callers_columns_survive_packing(spark, capacity):
 
 def test_no_documents_give_no_lengths_and_no_pieces(spark):
     assert token_counts.length_histogram(documents(spark, [])).isEmpty()
-    assert queries.packing_manifest(documents(spark, [])).isEmpty()
+    assert packing.pack_pieces(packing.cut_pieces(documents(spark, []))).isEmpty()
 
 
 def sequences_in(recipes):
