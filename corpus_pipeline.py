@@ -12,7 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinfold.llm import mixing, quality, queries, surrogates
+from kinfold.llm import mixing, packing, quality, queries, surrogates
 from kinfold.llm.jaccard import JaccardJoin
 from kinfold.llm.runtime import settle
 from kinfold.session import session_builder
@@ -46,8 +46,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row, repeated rows included, a place in a sequence."""
-    return queries.packing_manifest(docs)
+    """Give the token ids of every piece of every row, repeats included, a place in a sequence."""
+    return packing.pack_pieces(packing.cut_pieces(docs))
 
 
 STAGES = [
@@ -73,13 +73,13 @@ def _with_text(docs: DataFrame, text: str) -> DataFrame:
 
 
 def main() -> None:
-    """Run the pipeline and write its result to a new folder."""
+    """Run the pipeline and write one row per sequence to a new folder."""
     parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
     parser.add_argument("input_dir", help="the folder that holds documents.parquet")
     parser.add_argument("output_dir", help="a new folder for the result")
     arguments = parser.parse_args()
     spark = session_builder("corpus-pipeline").getOrCreate()
-    run(spark, arguments.input_dir).write.parquet(arguments.output_dir)
+    packing.join_sequences(run(spark, arguments.input_dir)).write.parquet(arguments.output_dir)
 
 
 if __name__ == "__main__":
