@@ -181,7 +181,7 @@ def test_a_database_is_copied_as_its_settings_file_says(spark, command, built, t
     with mock.patch.object(cli, "read_jdbc_table", return_value=spark.range(3)) as read:
         command("load-database", str(source))
     read.assert_called_once_with(spark, "jdbc:mysql://db.invalid/site", "comments", "id", None)
-    assert built.table("comments", "bronze").read().count() == 3
+    assert built.table("comments", "bronze/databases").read().count() == 3
 
 
 def test_a_missing_file_ends_a_command_with_a_plain_message(command):
