@@ -29,27 +29,20 @@ def pseudonymize(docs: DataFrame, secret: str | None = None) -> DataFrame:
     plan, so Spark's logs are then confidential too.
 
     A null text stays null, and a text without personal data stays as it is. Long texts are read
-    whole. Rows may be repeated and ids null; all other columns pass through.
+    whole. Rows may be repeated and ids null; all other columns pass through. Only the texts with
+    a possible mention are ever shuffled.
     """
     text = F.col("text")
-    row_key = F.xxhash64("doc_id", "text")  # Rows that share it share a table of surrogates.
-    found = F.array_distinct(F.regexp_extract_all(text, entities.mention_pattern(text), 0))
-    mentions = docs.select(row_key.alias("row"), F.explode_outer(found).alias("mention")).dropna()
-    mentions = stage(with_fields(mentions, entities.identify(F.col("mention"))).dropna(), "mentions")
-
-    surrogates = assign_surrogates(mentions.select("kind", "entity").distinct(), secret)
-    written = entities.render(F.col("mention"), F.col("kind"), F.col("surrogate"))
     key, table = unused_name(docs, "row"), unused_name(docs, "replacements")
-    tables = (
-        lookup(mentions, surrogates, "kind", "entity", how="inner")
-        .select(F.col("row").alias(key), F.struct("mention", written.alias("written")).alias("pair"))
-        .groupBy(key)
-        .agg(F.sort_array(F.collect_set("pair")).alias(table))
-    )
-    joined = lookup(docs.withColumn(key, row_key), stage(tables, "replacements"), key)
-    untouched = F.struct(text.alias("text"), F.lit(0).alias("n_surrogates"))
-    result = F.when(F.col(table).isNull(), untouched).otherwise(_rewrite(text, F.col(table)))
-    return with_fields(joined, result).drop(key, table)
+    is_suspect = F.regexp_like(text, entities.mention_pattern(text)).eqNullSafe(True)
+    # Rows that share a key share a table of replacements, which does no harm.
+    suspects = stage(docs.where(is_suspect).withColumn(key, F.xxhash64("doc_id", text)), "suspects")
+    tables = _replacements(suspects.select(key, text).toDF("row", "text"), secret).toDF(key, table)
+
+    unchanged = F.struct(text.alias("text"), F.lit(0).alias("n_surrogates"))
+    result = F.when(F.col(table).isNull(), unchanged).otherwise(_rewrite(text, F.col(table)))
+    rewritten = with_fields(lookup(suspects, tables.hint("merge"), key), result).drop(key, table)
+    return docs.where(~is_suspect).withColumn("n_surrogates", F.lit(0)).union(rewritten)
 
 
 def assign_surrogates(found: DataFrame, secret: str | None = None) -> DataFrame:
@@ -89,6 +82,20 @@ def assign_surrogates(found: DataFrame, secret: str | None = None) -> DataFrame:
     return assigned
 
 
+def _replacements(texts: DataFrame, secret: str | None) -> DataFrame:
+    """For each `row` with personal data, its sorted pairs of mention and replacement."""
+    text, mention = F.col("text"), F.col("mention")
+    found = F.array_distinct(F.regexp_extract_all(text, entities.mention_pattern(text), 0))
+    mentions = texts.select("row", F.explode_outer(found).alias("mention"))
+    mentions = stage(with_fields(mentions, entities.identify(mention)).dropna(), "mentions")
+
+    surrogates = assign_surrogates(mentions.select("kind", "entity").distinct(), secret)
+    written = entities.render(mention, F.col("kind"), F.col("surrogate")).alias("written")
+    pairs = lookup(mentions, surrogates, "kind", "entity", how="inner")
+    pairs = pairs.select("row", F.struct(mention, written).alias("pair"))
+    return pairs.groupBy("row").agg(F.sort_array(F.collect_set("pair")))
+
+
 def _rotate_given_names(key: bytes) -> dict[str, str]:
     """Each name maps to the next of its group in a keyed order, so never to itself."""
     rotation = {}
