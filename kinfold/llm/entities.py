@@ -17,9 +17,9 @@ GIVEN_NAMES = {
         "Patricia Petra Priya Sabine Sarah Sofia Sophie Susan Ursula"
     ),
     ("Latin", "male"): (
-        "Ahmed Andreas Antonio Carlos Charles Daniel David Diego François Hans Jacques James Javier "
-        "John José Joseph Juan Jürgen Klaus Luis Lukas Matthew Michael Miguel Mohammed Omar Paul "
-        "Peter Pierre Rahul Richard Robert Stefan Thomas William Wolfgang"
+        "Ahmed Andreas Antonio Carlos Charles Daniel David Diego François Hans Jacques James "
+        "Javier John José Joseph Juan Jürgen Klaus Luis Lukas Matthew Michael Miguel Mohammed "
+        "Omar Paul Peter Pierre Rahul Richard Robert Stefan Thomas William Wolfgang"
     ),
     ("Cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Татьяна",
     ("Cyrillic", "male"): "Александр Алексей Андрей Дмитрий Иван Михаил Николай Сергей",

@@ -58,7 +58,7 @@ def fit_rarity(docs: DataFrame) -> Rarity:
     """Rank the entropy classes by how many windows of all texts have them.
 
     Of equally rare classes the one with more entropy ranks first, which is also the whole order
-    if there is no text.
+    if there is no text. Only `text` is read, and repeated rows count each time.
     """
     ship_code(docs.sparkSession)
 

@@ -74,7 +74,8 @@ def identify_languages(
 
     A text that is null or has no letter, and any text under a model without languages, is `und`
     with margin and score 0. A model's only language has margin 1. Nothing but `text` is read, so
-    equal texts get equal results.
+    equal texts get equal results. No rows give none; other columns pass through, unless an added
+    one has their name and replaces them.
     """
     ship_code(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)

@@ -63,7 +63,8 @@ def mix_sources(
     Documents without a source form a source. One of size 0, such as a null text, is never taken.
     The choice depends on `doc_id` and `seed` alone: reruns agree, and rows of a source that share
     an id, or have none, count one by one but are taken or left together. A document that would
-    overshoot the target by as much as leaving it falls short is taken.
+    overshoot the target by as much as leaving it falls short is taken. Long texts count in full,
+    no documents give no rows, and the added columns replace any of the same names.
     """
     if not budgets or min(budgets) < 0 or max_passes <= 0:
         raise ValueError("give at least one budget, none negative, and a positive max_passes")

@@ -38,7 +38,7 @@ def cut_pieces(
     Gives `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length` and `ids`
     (little-endian unsigned 32-bit numbers). Only a document's last piece can be shorter than the
     capacity. A null or empty text is one piece with just the end id. Every row is a document, also
-    if its id is null or repeated. Other columns are ignored.
+    if its id is null or repeated. Other columns are ignored, and no documents give no pieces.
     """
     if capacity < 1:
         raise ValueError("the capacity must be positive")

@@ -64,7 +64,8 @@ def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     original text. A value exactly at a limit passes.
 
     A null or empty text has all counts 0 and is not kept. Texts of any length are read whole. Each
-    row is judged alone, so repeated rows get the same result, and other columns may hold anything.
+    row is judged alone, so repeated rows get the same result and no rows give none. Other columns
+    may hold anything and pass through, unless an added one has their name and replaces them.
     """
     judged = with_fields(docs, once(whole_text(), _base_measures))
     judged = with_fields(judged, once(F.split(whole_text(), "\n"), lambda x: _clean(x, rules)))

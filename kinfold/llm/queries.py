@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kinfold.llm import (
     captures,
+    fingerprints,
     language,
     mixing,
     packing,
@@ -46,6 +47,13 @@ def read_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     return spark.read.parquet(f"{input_dir}/documents.parquet")
 
 
+def document_fingerprints(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's similarity digest, with features ranked by their rarity in this corpus."""
+    docs = read_documents(spark, input_dir)
+    digest = fingerprints.fingerprint("text", fingerprints.fit_rarity(docs))
+    return docs.select("doc_id", digest.alias("fingerprint"))
+
+
 def near_duplicate_classes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's class among documents that share three quarters of their 5-word shingles."""
     return JaccardJoin().classes(read_documents(spark, input_dir))

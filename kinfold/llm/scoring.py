@@ -52,7 +52,8 @@ def score_documents(
     - `train_tokens`: the number of such tokens in training.
 
     A null or empty text consists of its end alone. Equal texts score the same, whatever their ids,
-    null included. A model trained on nothing gives every byte the probability 1/256.
+    null included, and long ones are scored whole. A model trained on nothing gives every byte the
+    probability 1/256, and no documents give no rows.
     """
     contexts = functools.partial(ppm.context_keys, order=model.order)
     lookup = BlockLookup(docs, {"bytes": contexts, "words": _word_keys}, block_bytes)

@@ -29,8 +29,9 @@ def pseudonymize(docs: DataFrame, secret: str | None = None) -> DataFrame:
     plan, so Spark's logs are then confidential too.
 
     A null text stays null, and a text without personal data stays as it is. Long texts are read
-    whole. Rows may be repeated and ids null; all other columns pass through. Only the texts with
-    a possible mention are ever shuffled.
+    whole. Equal texts are rewritten alike, whether their ids differ, repeat or are null, and no
+    rows give none. Other columns pass through, except one named `n_surrogates`. Only the texts
+    with a possible mention are ever shuffled.
     """
     text = F.col("text")
     key, table = unused_name(docs, "row"), unused_name(docs, "replacements")
@@ -64,7 +65,8 @@ def assign_surrogates(found: DataFrame, secret: str | None = None) -> DataFrame:
     def is_given_name(column: str) -> Column:
         return (F.col("kind") == "name") & F.col(column).isin(*rotation)
 
-    assigned = found.where(is_given_name("entity")).withColumn("surrogate", rotated[F.col("entity")])
+    given_names = found.where(is_given_name("entity"))
+    assigned = given_names.withColumn("surrogate", rotated[F.col("entity")])
     waiting, attempt = found.where(~is_given_name("entity")), 0
     while not waiting.isEmpty():
         drawn = stage(waiting.withColumn("surrogate", _candidate(key, attempt)), "candidates")

@@ -41,8 +41,8 @@ def write_archives(
     the same payload of at least `min_revisit_bytes`, the least id has the response and the others
     a revisit that refers to it. A null html is an empty payload, a null url is `about:blank`, and
     white space and control characters in a url are percent-encoded. A page without an id is always
-    a response. Record ids derive from the row, so repeated rows repeat the same capture. Other
-    columns are ignored.
+    a response. Record ids derive from the row, so repeated rows repeat the same capture. Pages of
+    any length are stored whole, other columns are ignored, and no pages give no records.
     """
     spark = pages.sparkSession
     ship_code(spark)
@@ -82,7 +82,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     pieces = spark.read.text(path, lineSep=_MAGIC.decode()).select(
         F.col("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("piece")
     )
-    records = pieces.mapInArrow(_parse, "file string, head string, http_head string, payload binary")
+    parsed = "file string, head string, http_head string, payload binary"
 
     def values(name: str) -> str:
         return rf"\n(?i:WARC-{name}):[ \t]*<?([^\r]*?)>?[ \t]*(?:\r|\z)"
@@ -90,7 +90,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     def header(name: str) -> Column:
         return F.nullif(F.regexp_extract("head", values(name), 1), F.lit(""))
 
-    return records.select(
+    return pieces.mapInArrow(_parse, parsed).select(
         "file",
         header("Record-ID").alias("record_id"),
         header("Type").alias("type"),
@@ -123,7 +123,7 @@ def _record_id(name: str, role: str) -> Column:
 
 def _lines(fields: dict[str, Column | str], first: Column | str | None = None) -> Column:
     """A start line and the fields that are not null, each ended by CRLF."""
-    named = [F.concat(F.lit(f"{key}: "), F.lit(text).cast("string")) for key, text in fields.items()]
+    named = [F.concat(F.lit(f"{name}: "), F.lit(fields[name]).cast("string")) for name in fields]
     return F.concat_ws("\r\n", F.lit(first), *named, F.lit("")).cast("binary")
 
 

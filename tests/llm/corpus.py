@@ -40,8 +40,8 @@ ODD_TEXTS = (
     " \t\r\n\v\f ",
     "x",
     "  Two\twords\n",
-    "ÀÉÎ İstanbul ΟΔΟΣ no break space\x85next\x1cfile",
-    "😀 汉字 é ́ \x00 it's 3.14 <|endoftext|>a",
+    "ÀÉÎ İstanbul ΟΔΟΣ no\xa0break\u2003space\x85next\x1cfile",
+    "😀 汉字 e\u0301 \u0301 \x00 it's 3.14 <|endoftext|>a",
     "a a a a a a a a a",
     LONG_TEXT,
 )

@@ -48,7 +48,8 @@ def test_features_are_the_windows_with_enough_votes(rarity, monkeypatch, segment
         runs = (ranked[max(at, 0) : at + WINDOW] for at in range(1 - WINDOW, len(ranked)))
         votes = Counter(min(run)[1] for run in runs)
         wanted += sorted(start + at for at, n in votes.items() if n >= fingerprints.MIN_VOTES)
-    assert fingerprints._features(content, bounds, np.int32([*rarity.ranks, 1001])).tolist() == wanted
+    ranks = np.int32([*rarity.ranks, 1001])
+    assert fingerprints._features(content, bounds, ranks).tolist() == wanted
 
 
 def test_likeness_follows_the_share_of_common_text(spark, rarity):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kinfold.llm import queries
-from kinfold.llm.quality import broken_rule, clean_documents
+from kinfold.llm.quality import LINE_RULES, broken_rule, clean_documents
 from tests.llm.corpus import document_rows, documents, odd_rows, prose, with_clashes, words_of
 from tests.support import applied, final_plan, rows_of
 
@@ -53,12 +53,13 @@ def test_each_line_is_removed_by_the_first_rule_it_breaks(spark):
 
 def test_the_base_measures_are_those_of_brute_force(spark):
     chance = random.Random(0)
-    parts = ["a", "A", "b", "c#", "😀", "d e", " ", " ", " ", "\n", "\r\n", " "]
+    parts = ["a", "A", "b", "c#", "😀", "d e", " ", " ", " ", "\n", "\r\n", "\xa0"]
     texts = ["".join(chance.choices(parts, k=chance.randrange(400))) for _ in range(200)]
     rows = odd_rows() + [(100 + number, text, None, None) for number, text in enumerate(texts)]
     cleaned = clean_documents(with_clashes(document_rows(spark, rows), "kept", "n_words", "fields"))
     found = rows_of(cleaned, "doc_id", *MEASURES, "fields", "`odd.name`")
-    assert Counter(found) == Counter((n, *measures_of(text), "mine", "mine") for n, text, *_ in rows)
+    wanted = [(number, *measures_of(text), "mine", "mine") for number, text, *_ in rows]
+    assert Counter(found) == Counter(wanted)
 
 
 def test_failed_lines_go_and_a_document_that_loses_too_much_is_rejected(spark):
@@ -74,7 +75,7 @@ def test_failed_lines_go_and_a_document_that_loses_too_much_is_rejected(spark):
     ]
     cleaned = clean_documents(documents(spark, [text for text, _, _ in cases]))
     assert [row[1:] for row in rows_of(cleaned, "doc_id", "text", "clean_text", "kept")] == cases
-    counts = [f"n_{rule}_lines" for rule in ("navigation", "boilerplate", "punctuation", "repeated")]
+    counts = [f"n_{rule}_lines" for rule in (*LINE_RULES, "repeated")]
     assert rows_of(cleaned.where("doc_id = 1"), *counts) == [(1, 1, 0, 1)]
 
 

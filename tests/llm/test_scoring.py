@@ -40,8 +40,8 @@ class PlainPpm:
         for start in range(self.order + 1):
             seen = self.following.get(context[start:], {})
             counts = {each: count for each, count in seen.items() if each not in excluded}
-            if counts:
-                probability *= counts.get(symbol, len(counts)) / (sum(counts.values()) + len(counts))
+            if escapes := len(counts):
+                probability *= counts.get(symbol, escapes) / (sum(counts.values()) + escapes)
             if symbol in counts:
                 return probability
             excluded.update(counts)
@@ -62,7 +62,9 @@ def test_the_plain_model_is_a_distribution(context):
     assert sum(model.probability(context, symbol) for symbol in range(256)) == pytest.approx(1)
 
 
-@pytest.mark.parametrize(("order", "training"), [(2, TRAINING), (4, TRAINING), (6, TRAINING), (4, [])])
+@pytest.mark.parametrize(
+    ("order", "training"), [(2, TRAINING), (4, TRAINING), (6, TRAINING), (4, [])]
+)
 def test_scores_are_those_of_the_plain_models(spark, order, training):
     plain = PlainPpm(training, order)
     counts = Counter(token for text in training for token in tokens_of(text))

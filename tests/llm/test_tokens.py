@@ -40,7 +40,7 @@ def encoded(definition, texts):
 
 
 @settings(max_examples=200, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.text(st.characters(codec="utf-8") | st.sampled_from(" \n'sΣ́ "))))
+@given(st.lists(st.text(st.characters(codec="utf-8") | st.sampled_from(" \n'sΣ\u0301\xa0"))))
 def test_remembering_words_changes_no_id(definition, ids_of, texts):
     assert encoded(definition, texts) == [ids_of(text) for text in texts]
 

@@ -52,8 +52,8 @@ def test_every_page_comes_back_whole_as_one_capture(spark, archives):
     assert len(listed) == len(found) == len(ROWS) + 1
     for page, _, html in ROWS:
         payload = (html or "").encode()
-        digest = hashlib.sha256(payload).hexdigest()
-        assert found[page]["content"] == {"bytes": len(payload), "digest": digest, "payload": payload}
+        described = {"bytes": len(payload), "digest": hashlib.sha256(payload).hexdigest()}
+        assert found[page]["content"] == described | {"payload": payload}
         assert (len(found[page]["requests"]), len(found[page]["metadata"])) == (1, 1)
 
     originals = {page: row["response"]["refers_to"] for page, row in found.items()}
@@ -94,7 +94,8 @@ def test_links_count_in_both_directions_through_others_and_across_files(spark, t
     captures = assemble_captures(warc.read_records(spark, str(tmp_path)))
     ids = [f"{part}.record_id AS {part}" for part in ("response", "requests", "metadata", "others")]
     assert captures.count() == 5
-    assert rows_of(captures.where("length(capture_id) = 2").selectExpr(*ids, "content.payload")) == [
+    named = captures.where("length(capture_id) = 2")
+    assert rows_of(named.selectExpr(*ids, "content.payload")) == [
         (None, ["q4"], [], [], None),
         ("r1", ["q1"], ["m1"], ["c1"], b"\xff\x00"),
         ("r2", [], ["m2"], [], b"\xff\x00"),
