@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.activation.outbox import Outbox, as_payloads, payload_fields
-from kinfold.functions.contact import is_staff_email
 from kinfold.functions.dates import utc_date
 from kinfold.functions.rules import first_true
 from kinfold.operators.joins import attach, lookup

@@ -7,6 +7,7 @@ from kinfold.activation.changes import publish_changes
 from kinfold.activation.outbox import Outbox, as_payloads
 from kinfold.functions.company import host
 from kinfold.functions.numbers import TOTAL
+from kinfold.functions.text import null_if_in
 from kinfold.models.companies import by_name
 from kinfold.operators.frames import union_all
 from kinfold.operators.joins import attach, lookup
@@ -37,7 +38,7 @@ def company_records(
     That is `update` for each CRM company that the warehouse knows by name, and `create` for each
     employer of the audience that the CRM has neither by name nor by domain.
     """
-    hosts = company_master.select("company_uuid", F.nullif(host("website"), F.lit("")).alias("host"))
+    hosts = company_master.select("company_uuid", null_if_in(host("website"), "").alias("host"))
     staff = associations.groupBy("company_uuid").agg(F.count("*").alias("audience_contacts"))
     ours = attach(companies, "company_uuid", hosts, staff, funding_profile).withColumns(
         {

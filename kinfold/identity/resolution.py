@@ -52,7 +52,7 @@ def resolve_identities(keyed_records: DataFrame) -> DataFrame:
 def unify_contacts(resolved: DataFrame) -> DataFrame:
     """One row per person, with the best value of each field among their records.
 
-    The most trusted system wins, then the latest record. Everything is a running maximum or a count,
+    The most trusted system wins, then the latest record. Every value is a running maximum or count,
     so a person with millions of records is reduced within each task before the shuffle.
     """
     systems = f"array({sql_strings(reversed(SOURCE_SYSTEMS))})"

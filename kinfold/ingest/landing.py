@@ -38,7 +38,7 @@ LOGS = {
 
 @dataclass(frozen=True)
 class Period:
-    """The times of arrival that a run takes, from `since` until `before`; None leaves an end open."""
+    """The arrivals that a run takes, from `since` until `before`; None leaves an end open."""
 
     since: datetime | None = None
     before: datetime | None = None

@@ -74,10 +74,7 @@ def first_responses(api_payloads: DataFrame) -> DataFrame:
         f"{_LABELLED_ANSWERS} AS labelled",
     )
     restored = {name: unquote_fractions(name) for name in ("response_id", "form_id", "form_name")}
-    restored["labelled"] = F.transform(
-        "labelled",
-        lambda answer: F.struct(*[unquote_fractions(answer[n]).alias(n) for n in ("label", "text")]),
-    )
+    restored["labelled"] = F.transform("labelled", _as_written)
     first = keep_least(copies.withColumns(restored), ["response_id"], FETCH_ORDER)
     return with_costly_column(first, "answers", F.expr(_LAST_ANSWER_PER_LABEL)).select(
         "response_id",
@@ -101,3 +98,7 @@ def append_new(table: Table, responses: DataFrame, load: Load) -> None:
     if table.exists():
         responses = not_stored(stage(responses, FEED), table.read(), "response_id")
     table.append(load.stamp(responses, FEED), load.run_id, BY_LOAD_DAY)
+
+
+def _as_written(answer: Column) -> Column:
+    return F.struct(*[unquote_fractions(answer[part]).alias(part) for part in ("label", "text")])

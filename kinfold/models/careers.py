@@ -61,7 +61,7 @@ def key_people(people_profiles: DataFrame, companies: DataFrame, enriched: DataF
     current one is shown, then the latest.
     """
     is_staff_role = F.lower("job_title").rlike(ascii_boundaries(r"\boffice\b"))
-    jobs = people_profiles.select("person_uuid", F.col("name").alias("person_name"), F.inline("jobs"))
+    jobs = people_profiles.selectExpr("person_uuid", "name AS person_name", "inline(jobs)")
     roles = jobs.where(~is_staff_role).select(
         "company_uuid",
         "person_uuid",
@@ -74,9 +74,9 @@ def key_people(people_profiles: DataFrame, companies: DataFrame, enriched: DataF
     preferred = [~F.col("is_current"), F.isnull("start_date"), -F.unix_date("start_date")]
     key = ["company_uuid", "person_uuid", "person_type"]
     leaders = keep_least(roles.dropna(subset=key), key, [*preferred, "job_title"])
-    at_companies = lookup(leaders, companies.select("company_uuid"), "company_uuid", how="left_semi")
+    placed = lookup(leaders, companies.select("company_uuid"), "company_uuid", how="left_semi")
     known = enriched.groupBy("person_uuid").agg(F.min("contact_key").alias("contact_key"))
-    return lookup(at_companies, known, "person_uuid")
+    return lookup(placed, known, "person_uuid")
 
 
 def _employment(jobs: DataFrame, company_records: DataFrame, as_of: date) -> DataFrame:

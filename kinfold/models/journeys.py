@@ -42,7 +42,9 @@ def contact_journeys(
             "form_name AS detail",
             "IF(form_category = 'Report Download', form_subcategory, NULL) AS topic",
         ),
-        "order": fact_orders.selectExpr("contact_key", "order_day AS day", "product_name AS detail"),
+        "order": fact_orders.selectExpr(
+            "contact_key", "order_day AS day", "product_name AS detail"
+        ),
         "mail": fact_touchpoints.where("opened = 1 OR clicked = 1").selectExpr(
             "contact_key", "activity_day AS day", "campaign_name AS detail"
         ),
@@ -54,7 +56,8 @@ def contact_journeys(
     day = F.col("day")
     lately = F.when(day >= as_of - timedelta(INTENT_DAYS), day)
     recent_topic = F.when(day >= as_of - timedelta(RECENT_TOPIC_DAYS), F.col("topic"))
-    journeys = touches.where(F.isnotnull("contact_key") & (day <= as_of)).groupBy("contact_key").agg(
+    so_far = touches.where(F.isnotnull("contact_key") & (day <= as_of))
+    journeys = so_far.groupBy("contact_key").agg(
         F.expr("min(struct(day, place, detail IS NULL, detail, source)) AS first"),
         F.max(day).alias("last_active_date"),
         (F.min(lately) < F.max(lately)).alias("came_again"),

@@ -17,9 +17,8 @@ from kinfold.operators.joins import lookup
 
 def touched_by(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored rows whose key occurs in the batch."""
-    spans = batch.selectExpr(
-        *[f"struct(min({c}) AS low, max({c}) AS high, any({c} IS NULL) AS gaps) AS {c}" for c in key]
-    )
+    span_of = "struct(min({0}) AS low, max({0}) AS high, any({0} IS NULL) AS gaps) AS {0}"
+    spans = batch.selectExpr(*map(span_of.format, key))
     for name, span in spans.toArrow().to_pylist()[0].items():
         within = F.col(name).between(F.lit(span["low"]), F.lit(span["high"]))
         stored = stored.where(within | F.isnull(name) if span["gaps"] else within)

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,17 +113,18 @@ def activate(warehouse: Warehouse, as_of: date, run_id: str | None = None) -> No
     """Publish what changed for each outside tool, provided that the run passed its tests."""
     # Each destination's publisher, which takes the named models and then the outbox.
     destinations = {
-        "marketing": (lambda *given: audiences.sync(*given, as_of), "marketing_audience"),
+        "marketing": (partial(audiences.sync, day=as_of), "marketing_audience"),
         "marketing_attributes": (derived_fields.publish_fields, "derived_fields", "contactable"),
         "marketing_events": (tracked_events.publish_new, "tracked_events"),
         "membership_events": (tracked_events.publish_renewals, "renewal_events"),
-        "sales": (lambda *given: audiences.sync(*given, as_of), "sales_audience"),
+        "sales": (partial(audiences.sync, day=as_of), "sales_audience"),
         "crm": (crm_writeback.publish_updates, "crm_updates"),
         "crm_companies": (company_sync.publish, "crm_company_records", "audience_employers"),
     }
     with exclusive_run(warehouse.spark, warehouse.path(_LEASES)):
         needed = [name for _, *names in destinations.values() for name in names]
-        rows = dict(zip(needed, _tested_run(warehouse, as_of, run_id).compute(*needed), strict=True))
+        run = _tested_run(warehouse, as_of, run_id)
+        rows = dict(zip(needed, run.compute(*needed), strict=True))
 
         def publish(destination: str) -> None:
             publisher, *names = destinations[destination]

@@ -26,7 +26,8 @@ def test_a_membership_expires_only_after_its_grace_and_the_longest_cover_counts(
         (2, date(2026, 1, 1), "Trial"),
         (None, date(2026, 1, 1), "Annual"),
     ]
-    lines = literal_rows(spark, bought, "contact_key int, order_day date, membership_duration string")
+    schema = "contact_key int, order_day date, membership_duration string"
+    lines = literal_rows(spark, bought, schema)
     orders = lines.selectExpr("*", "'membership' AS product_type", "1 AS is_completed")
     periods = lifecycle.paid_periods(orders, AS_OF)
     assert rows_of(periods, "order_day", "paid_until", "expired", "is_renewal", "after_lapse") == [
@@ -91,7 +92,7 @@ def order(post_id, email, day, total, *items, status="wc-completed"):
         "post_status": status,
         "post_date": at(day),
         "meta": meta(_billing_email=email, _order_total=str(total)),
-        "order_items": [{"order_item_name": name, "order_item_type": "line_item"} for name in items],
+        "order_items": [{"order_item_name": n, "order_item_type": "line_item"} for n in items],
     }
 
 
