@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -10,14 +11,15 @@ CONCURRENT_JOBS = 8
 
 
 class JobPool(ThreadPoolExecutor):
-    """Threads whose Spark jobs keep the caller's job group and tags, and are cancelled with it."""
+    """Threads that keep the caller's scratch scope and job group, and are cancelled with it."""
 
     def __init__(self, spark: SparkSession):
         super().__init__(CONCURRENT_JOBS, thread_name_prefix="kinfold")
         self._spark = spark
 
     def submit(self, job: Callable, /, *args, **kwargs) -> Future:
-        return super().submit(inheritable_thread_target(self._spark)(job), *args, **kwargs)
+        inheriting = inheritable_thread_target(self._spark)(job)
+        return super().submit(copy_context().run, inheriting, *args, **kwargs)
 
 
 def run_each[Item, Result](

@@ -1,6 +1,7 @@
 """The daily job: from raw sources to tested gold tables, and from those to the outside tools."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 from functools import partial
 
@@ -24,6 +25,7 @@ from kinfold.plans.run import Run
 from kinfold.plans.warehouse import Warehouse
 from kinfold.quality import gate
 from kinfold.storage.lock import exclusive_run
+from kinfold.storage.scratch import scratch_scope
 
 RETRIES = 3
 
@@ -73,7 +75,7 @@ def build_warehouse(
     it has finished; a new id builds the models afresh. Only one run may be active in a warehouse.
     """
     warehouse, load = Warehouse(spark, output_dir), Load(run_id or as_of.isoformat())
-    with exclusive_run(spark, warehouse.path(_LEASES)):
+    with _working_on(warehouse):
         return _build(Run(warehouse, input_dir, as_of, load, RETRIES, retry_pause_seconds), {})
 
 
@@ -96,7 +98,7 @@ def load_increment(
     models = with_cursors(first_cursor)
     run = Run(warehouse, input_dir, as_of, load, RETRIES, retry_pause_seconds, period, models)
     of_this_run = F.col("run_id") == load.run_id
-    with exclusive_run(warehouse.spark, warehouse.path(_LEASES)):
+    with _working_on(warehouse):
         if not log.exists() or log.read().where(of_this_run).isEmpty():
             log.append(_build(run, LOADERS).withColumn("run_id", F.lit(load.run_id)), load.run_id)
     return log.read().where(of_this_run).drop("run_id")
@@ -104,7 +106,7 @@ def load_increment(
 
 def enrich(warehouse: Warehouse, as_of: date, run_id: str | None = None) -> DataFrame:
     """Build the further models from a run that passed its tests, and report their rows."""
-    with exclusive_run(warehouse.spark, warehouse.path(_LEASES)):
+    with _working_on(warehouse):
         _tested_run(warehouse, as_of, run_id).store(*FURTHER_MODELS)
     return _row_counts(warehouse, {name: (name,) for name in FURTHER_MODELS})
 
@@ -121,7 +123,7 @@ def activate(warehouse: Warehouse, as_of: date, run_id: str | None = None) -> No
         "crm": (crm_writeback.publish_updates, "crm_updates"),
         "crm_companies": (company_sync.publish, "crm_company_records", "audience_employers"),
     }
-    with exclusive_run(warehouse.spark, warehouse.path(_LEASES)):
+    with _working_on(warehouse):
         needed = [name for _, *names in destinations.values() for name in names]
         run = _tested_run(warehouse, as_of, run_id)
         rows = dict(zip(needed, run.compute(*needed), strict=True))
@@ -133,6 +135,12 @@ def activate(warehouse: Warehouse, as_of: date, run_id: str | None = None) -> No
         run_each(warehouse.spark, publish, destinations)
 
 
+@contextmanager
+def _working_on(warehouse: Warehouse) -> Iterator[None]:
+    with exclusive_run(warehouse.spark, warehouse.path(_LEASES)), scratch_scope(warehouse.spark):
+        yield
+
+
 def _build(run: Run, also_counted: Mapping[str, Sequence[str]]) -> DataFrame:
     warehouse = run.warehouse
     run.store(*SOURCES)
@@ -145,7 +153,7 @@ def _tested_run(warehouse: Warehouse, as_of: date, run_id: str | None) -> Run:
     """The run again. All that it landed and built is stored, so it needs no input folder."""
     load = Load(run_id or as_of.isoformat())
     gate.require_passed(warehouse.test_results(), load.run_id)
-    return Run(warehouse, warehouse.path(BRONZE), as_of, load)
+    return Run(warehouse, None, as_of, load)
 
 
 def _row_counts(warehouse: Warehouse, tables: Mapping[str, Sequence[str]]) -> DataFrame:

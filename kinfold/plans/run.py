@@ -27,11 +27,12 @@ class Run:
 
     A table that this run's id has written already is read instead of built, which is all it takes
     to resume a stopped run. A model that fails is tried again `retries` times. Of the logs among
-    the raw tables, the run sees the rows that arrived in its `period`.
+    the raw tables, the run sees the rows that arrived in its `period`. Without an input folder, it
+    takes bronze as it stands, whoever loaded it.
     """
 
     warehouse: Warehouse
-    input_dir: str
+    input_dir: str | None
     as_of: date
     load: Load = field(default_factory=Load)
     retries: int = 0
@@ -94,8 +95,9 @@ class Run:
             name = pending.pop()
             if name in upstream:
                 continue
-            version = self.warehouse.table(name).version() if self.models[name].layer else None
-            if version and version.label == self.load.run_id:
+            layer = self.models[name].layer
+            is_given = layer == BRONZE and self.input_dir is None
+            if is_given or layer and self.warehouse.table(name).label() == self.load.run_id:
                 finished.add(name)
             inputs = () if name in finished else self.models[name].inputs
             upstream[name] = [needed for needed in inputs if needed in self.models]

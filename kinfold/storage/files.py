@@ -132,6 +132,13 @@ def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return path
 
 
+def remove_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that `temporary_folder` made, ahead of time. Any other path is left alone."""
+    system, location = _locate(spark, path)
+    if system.cancelDeleteOnExit(location):
+        system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,6 +1,9 @@
 """Shared scratch space for intermediate results."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,9 +11,14 @@ from kinfold.storage import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder that all executors can reach, kept until the application ends.
+
+def scratch_folder(spark: SparkSession, purpose: str, *, lasting: bool = False) -> str:
+    """A new folder that all executors can reach.
+
+    It is kept until the enclosing `scratch_scope` ends or, if there is none or the folder is
+    `lasting`, until the application does.
 
     It lies in the folder that the cluster names in `spark.checkpoint.dir`. Only a local session
     may do without that setting and fall back on the machine's temporary folder.
@@ -20,7 +28,23 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         shared = tempfile.gettempdir()
-    return files.temporary_folder(spark, shared, f"kinfold-{purpose}")
+    folder = files.temporary_folder(spark, shared, f"kinfold-{purpose}")
+    if not lasting:
+        _made_in_scope.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that the block made when it ends. Nothing may read them later."""
+    made: list[str] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            files.remove_temporary_folder(spark, folder)
 
 
 def stage(rows: DataFrame, purpose: str = "stage") -> DataFrame:

@@ -7,7 +7,7 @@ from kinfold.functions.dates import utc_month
 from kinfold.ingest import payments, surveys
 from kinfold.ingest.audit import Load
 from kinfold.storage.table import Layout, Table
-from kinfold.streaming.triggers import start
+from kinfold.streaming.triggers import each_batch, start
 
 BY_CREATION_MONTH = Layout(("created_month",), gathered=True)
 
@@ -25,7 +25,7 @@ def upsert_payments(
         states = states.withColumn("created_month", utc_month("created_at"))
         payments.merge(table, states, Load(f"batch-{batch_id}"), BY_CREATION_MONTH)
 
-    return start(payloads.writeStream.foreachBatch(merge), checkpoint, every)
+    return start(each_batch(payloads, merge), checkpoint, every)
 
 
 def append_responses(
@@ -36,4 +36,4 @@ def append_responses(
     def append(batch: DataFrame, batch_id: int) -> None:
         surveys.append_new(table, surveys.first_responses(batch), Load(f"batch-{batch_id}"))
 
-    return start(payloads.writeStream.foreachBatch(append), checkpoint, every)
+    return start(each_batch(payloads, append), checkpoint, every)

@@ -15,7 +15,7 @@ from kinfold.operators.joins import lookup
 from kinfold.operators.sequences import with_least_later, with_previous
 from kinfold.sources.payloads import FETCH_ORDER
 from kinfold.storage.scratch import stage
-from kinfold.streaming.triggers import start
+from kinfold.streaming.triggers import each_batch, start
 
 KEY = "crm_contact_id"
 
@@ -43,7 +43,7 @@ def alert_hot_leads(
         latest = keep_greatest(fresh, [KEY], ["modified_at"])
         scores.append(latest.select(KEY, "modified_at", "lead_score").sortWithinPartitions(KEY))
 
-    return start(payloads.writeStream.foreachBatch(process), checkpoint, every)
+    return start(each_batch(payloads, process), checkpoint, every)
 
 
 def published_alerts(outbox: Outbox) -> DataFrame:

@@ -11,7 +11,7 @@ from kinfold.operators.joins import lookup
 from kinfold.sources.tables import SCHEMAS
 from kinfold.storage.scratch import stage
 from kinfold.storage.table import Layout, Table
-from kinfold.streaming.triggers import start
+from kinfold.streaming.triggers import each_batch, start
 
 DAILY_KEY = ["internal_customer_id", "campaign_name", "channel", "activity_date"]
 BY_PERIOD = Layout(("period",), gathered=True)
@@ -84,4 +84,4 @@ def keep_daily_engagement(
             days = raised_flags(stage(days, "days"), table.read(), key, OUTCOMES)
         table.merge(days, key, layout=BY_PERIOD)
 
-    return start(metrics.writeStream.foreachBatch(merge), checkpoint, every)
+    return start(each_batch(metrics, merge), checkpoint, every)

@@ -1,7 +1,22 @@
 """Start a stream."""
 
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from kinfold.storage.scratch import scratch_scope
+
+
+def each_batch(stream: DataFrame, process: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Hand each batch to a function, and free its scratch space after it, as streams never end."""
+
+    def scoped(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            process(batch, batch_id)
+
+    return stream.writeStream.foreachBatch(scoped)
+
 
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
     """Run at the given interval or, without one, until everything that has arrived is done."""

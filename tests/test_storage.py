@@ -9,10 +9,12 @@ from unittest import mock
 
 import pytest
 
+from kinfold.concurrency import run_each
 from kinfold.operators.frames import literal_rows
+from kinfold.storage import files
 from kinfold.storage.exports import export_csv
 from kinfold.storage.lock import RunInProgress, exclusive_run
-from kinfold.storage.scratch import scratch_folder, stage
+from kinfold.storage.scratch import scratch_folder, scratch_scope, stage
 from kinfold.storage.table import Layout
 from tests.support import final_plan, rows_of, stopped_at
 
@@ -111,6 +113,15 @@ def test_staged_rows_lie_in_the_shared_folder(spark, pairs):
     assert all(shared in path for path in stage(pairs(("a", 1))).inputFiles())
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark, tmp_path):
+    outside = [scratch_folder(spark, "before"), str(tmp_path)]
+    with scratch_scope(spark):
+        inside = run_each(spark, lambda purpose: scratch_folder(spark, purpose), "ab")
+        outside.append(scratch_folder(spark, "kept", lasting=True))
+    files.remove_temporary_folder(spark, str(tmp_path))
+    assert [folder for folder in inside + outside if files.exists(spark, folder)] == outside
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     cluster = mock.Mock(**{"conf.get.return_value": None})
     cluster.sparkContext.configure_mock(master="yarn", getCheckpointDir=lambda: None)
