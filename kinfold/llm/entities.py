@@ -161,7 +161,11 @@ def _iban_remainder(iban: Column) -> Column:
 _EMAIL = r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,127}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}+"
 _IPV4 = rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"
 _HARDWARE = r"\p{XDigit}{1,4}+(?::\p{XDigit}{1,4}+){7}|\p{XDigit}{2}(?::\p{XDigit}{2}){5}"
-_CARD = r"(?<!\d\.)[2-6]\d{3}(?:\d{9,15}+|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})"
+# The first two digits are those of the large card networks.
+_CARD = (
+    r"(?<!\d\.)(?:2[2-7]|3[04-8]|4\d|5[1-5]|6[0245])\d\d"
+    r"(?:\d{9,15}+|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})"
+)
 _IBAN = r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}+|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)"
 _NATIONAL_ID = r"\d{3}-\d\d-\d{4}"
 _PHONE = (

@@ -28,7 +28,7 @@ def ship_code(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for module in sorted(package.rglob("*.py")):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        path = f"{scratch_folder(spark, 'code')}/kinfold-modules.zip"
+        path = f"{scratch_folder(spark, 'code', lasting=True)}/kinfold-modules.zip"
         files.create_bytes(spark, path, content.getvalue())
         context.addPyFile(path)
     _supplied.add(context)
