@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from kinfold.llm import mixing, packing, quality, queries, surrogates
 from kinfold.llm.jaccard import JaccardJoin
-from kinfold.llm.runtime import settle
+from kinfold.llm.runtime import free_shuffles
 from kinfold.session import session_builder
+from kinfold.storage.scratch import scratch_folder, scratch_scope
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -63,7 +64,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Other columns than theirs are ignored."""
     docs = queries.read_documents(spark, sf_dir)
     for name, apply in STAGES:
-        docs = settle(apply(spark, docs, sf_dir), name)
+        folder = f"{scratch_folder(spark, name)}/rows"
+        with scratch_scope(spark):
+            apply(spark, docs, sf_dir).write.parquet(folder)
+        free_shuffles(spark)
+        docs = spark.read.parquet(folder)
     return docs
 
 
