@@ -36,7 +36,8 @@ def test_gender_labels_agree_with_what_later_users_declared(spark, sample_dir, t
     judged = labels.join(held_out, "user_id").where("declared IN ('male', 'female')").dropna()
     assert judged.count() >= 500
     assert judged.where("gender = declared").count() / judged.count() >= 0.85
-    exported = spark.read.csv(str(tmp_path / "exports" / "first_name_labels"), header=True)
+    (this_run,) = (tmp_path / "exports" / "first_name_labels").iterdir()
+    exported = spark.read.csv(str(this_run), header=True)
     assert exported.count() == users.count()
 
 
