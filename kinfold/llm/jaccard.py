@@ -57,7 +57,7 @@ class JaccardJoin:
 
         Repeated rows get the same result each. A row without an id has no component.
         """
-        members, sets = self._prepare(docs)
+        profiles, originals, sets = self._prepare(docs)
         seats = self._neighbourhoods(sets)
         own_part = F.struct("head", _part("parts").alias("part")).alias("tile")
         within = seats.select(own_part, "set_id", F.col("set_id").alias("label"), _role(True))
@@ -77,7 +77,7 @@ class JaccardJoin:
         component = F.expr(
             "IF(n_shingles > 0 AND doc_id IS NOT NULL, coalesce(least, original_id), doc_id)"
         )
-        return lookup(members, by_digest, "digest").select(
+        return lookup(profiles, originals.join(by_digest, "digest", "left"), "digest").select(
             "doc_id", "n_shingles", component.alias("component_id")
         )
 
@@ -88,7 +88,7 @@ class JaccardJoin:
         least id among its documents, which the second table gives as `original_id` of each
         `doc_id`. Unlike `classes`, this result grows with the square of a group of near copies.
         """
-        members, sets = self._prepare(docs)
+        profiles, originals, sets = self._prepare(docs)
         percent = self.percent
 
         def all_links(tile: pa.Table) -> pa.Table:
@@ -98,7 +98,8 @@ class JaccardJoin:
         tiles = lookup(self._tiles(seats), sets, "set_id", how="inner").groupBy("tile")
         schema = "left_id long, right_id long, n_shared long, jaccard double"
         pairs = tiles.applyInArrow(all_links, schema).where("left_id < right_id").distinct()
-        return pairs, members.where("n_shingles > 0").select("doc_id", "original_id").dropna()
+        members = lookup(profiles.where("n_shingles > 0"), originals, "digest")
+        return pairs, members.select("doc_id", "original_id").dropna()
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """The rows, with all their columns, that have the least id of their class.
@@ -109,15 +110,16 @@ class JaccardJoin:
         rows, place = unused_name(docs, "rows"), unused_name(docs, "place")
         repeats = docs.groupBy("doc_id").agg(F.count("*").alias(rows))
         firsts = settle(lookup(repeats, firsts.select("doc_id"), "doc_id", how="left_semi"), "kept")
-        kept = lookup(docs, firsts.where(F.col(rows) == 1), "doc_id", how="left_semi")
+        # The ids that stay grow with the corpus, so they are never broadcast.
+        kept = lookup(docs, firsts.where(F.col(rows) == 1).hint("merge"), "doc_id", how="left_semi")
         repeated = firsts.where(F.col(rows) > 1)
         if repeated.isEmpty():
             return kept
         tied = lookup(docs, repeated, "doc_id", how="left_semi")
         return kept.union(top_rows_per_group(tied, "doc_id", ["text"], 1, place).drop(place))
 
-    def _prepare(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Each document's set by name, and the content of the sets that may resemble another."""
+    def _prepare(self, docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Each row's digest, each digest's least id, and the sets that may resemble another."""
         profiles = settle(shingles.profile_sets(docs, self.width), "profiles")
         originals = profiles.groupBy("digest", "n_shingles").agg(
             F.min("doc_id").alias("original_id"), F.max("n_private").alias("n_private")
@@ -128,7 +130,7 @@ class JaccardJoin:
         texts = lookup(docs.select("doc_id", "text"), hopeful, "doc_id", how="left_semi")
         sets = shingles.shingle_sets(texts, self.width)
         sets = settle(sets.withColumn("set_id", F.monotonically_increasing_id()), "sets")
-        return lookup(profiles, originals.select("digest", "original_id"), "digest"), sets
+        return profiles, originals.select("digest", "original_id"), sets
 
     def _neighbourhoods(self, sets: DataFrame) -> DataFrame:
         """Rows of `head`, `set_id` and `weight`, with the `parts` that the neighbourhood needs."""
