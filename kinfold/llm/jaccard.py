@@ -31,6 +31,7 @@ from kinfold.storage.scratch import stage
 
 # A set counts as at least this share of a tile, which bounds the number of sets in one.
 _MAX_SETS_PER_PART = 1000
+_GUESTS_ONE_IN = 8
 
 
 @dataclasses.dataclass(frozen=True)
@@ -41,7 +42,8 @@ class JaccardJoin:
     words, it is the whole sequence as one shingle. A null or wordless text has an empty set and
     links with nothing, not even with its copies. Texts of any length are read whole, and a pair
     exactly at the threshold links. Rows without a `doc_id` take no part in the join. Only `doc_id`
-    and `text` are read. `part_shingles` bounds a task's memory and has no effect on results.
+    and `text` are read, and no documents give no rows. `part_shingles` bounds a task's memory and
+    has no effect on results.
     """
 
     width: int = 5
@@ -59,9 +61,7 @@ class JaccardJoin:
         """
         profiles, originals, sets = self._prepare(docs)
         seats = self._neighbourhoods(sets)
-        own_part = F.struct("head", _part("parts").alias("part")).alias("tile")
-        within = seats.select(own_part, "set_id", F.col("set_id").alias("label"), _role(True))
-        labels = _labels(self._merge_classes(within, sets))
+        labels = _labels(self._merge_classes(_overlapping_parts(seats), sets))
 
         spanning = lookup(seats.where("parts > 1"), labels, "set_id")
         spanning = stage(spanning.withColumn("label", F.coalesce("label", "set_id")), "spanning")
@@ -201,9 +201,20 @@ class JaccardJoin:
         return F.ceil(F.sum(weight) / self.part_shingles)
 
 
-def _part(count: str) -> Column:
-    """Neighbourhoods cut their sets differently, so that the parts of a large group interlock."""
-    return F.pmod(F.xxhash64("head", "set_id"), F.col(count))
+def _part(count: str | int, draw: int = 0) -> Column:
+    return F.pmod(F.xxhash64("head", "set_id", F.lit(draw)), count)
+
+
+def _overlapping_parts(seats: DataFrame) -> DataFrame:
+    """A tile per part. The head sits in all, and some sets in two, which ties a group together."""
+    parts = (
+        F.when(F.expr("set_id = head"), F.expr("sequence(0L, parts - 1)"))
+        .when(_part(_GUESTS_ONE_IN, draw=1) == 0, F.array(_part("parts"), _part("parts", draw=2)))
+        .otherwise(F.array(_part("parts")))
+    )
+    return seats.withColumn("part", F.explode(F.array_distinct(parts))).selectExpr(
+        "struct(head, part) AS tile", "set_id", "set_id AS label", "true AS probes"
+    )
 
 
 def _role(probes: bool) -> Column:

@@ -94,6 +94,21 @@ def test_every_link_between_different_sets_is_found_once(spark, corpus):
     )
 
 
+def test_a_crowd_of_near_copies_is_not_compared_part_against_part(spark):
+    chance = random.Random(1)
+    crowd = documents(spark, [edited(prose("crowd", 200), 1, chance) for _ in range(600)])
+    join, seats = JaccardJoin(part_shingles=4_000), []
+    merge = JaccardJoin._merge_classes
+
+    def counting(self, tiles, sets):
+        seats.append(tiles.count())
+        return merge(self, tiles, sets)
+
+    with mock.patch.object(JaccardJoin, "_merge_classes", counting):
+        assert set(rows_of(join.classes(crowd), "component_id")) == {(0,)}
+    assert seats[0] < 4 * 600 and seats[1] == 0
+
+
 def test_one_row_of_each_class_stays_with_its_columns(spark):
     rows = [(1, prose(1)), (2, prose(1) + " again"), (3, "b"), (3, "b"), (3, "c"), (4, None)]
     rows += [(5, None), (None, prose(2))]
