@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from kinfold.llm import arrays
 from kinfold.llm.columns import with_fields
 from kinfold.llm.runtime import ship_code
-from kinfold.operators.ranking import top_rows_per_group
+from kinfold.operators.joins import lookup
 from kinfold.storage.scratch import stage
 
 UNDETERMINED = "und"
@@ -50,12 +50,15 @@ def fit_languages(
         .count()
     )
     excerpts = stage(excerpts, "excerpts")
-    order = [F.xxhash64("excerpt"), "excerpt"]
-    sample = top_rows_per_group(excerpts, "lang", order, rows_per_language, "place")
-    in_order = F.sort_array(F.collect_list(F.struct("place", "excerpt")))["excerpt"]
-    content = F.array_join(in_order, " ").cast("binary").alias("content")
-    documents = excerpts.groupBy("lang").agg(F.sum("count").alias("documents"))
-    dictionaries = stage(sample.groupBy("lang").agg(content).join(documents, "lang"), "languages")
+    sizes = excerpts.groupBy("lang").agg(F.sum("count").alias("documents"), F.count("*").alias("n"))
+    # Only hashes that can be among a language's least go on, so its task is bounded at any size.
+    draw = F.shiftrightunsigned(F.xxhash64("excerpt"), 1) / 2.0**63
+    with_spares = 1.25 * rows_per_language + 50
+    hopeful = lookup(excerpts, sizes, "lang").where(draw * F.col("n") < with_spares)
+    in_order = F.sort_array(F.collect_list(F.struct(draw, "excerpt")))["excerpt"]
+    content = F.array_join(F.slice(in_order, 1, rows_per_language), " ").cast("binary")
+    dictionaries = hopeful.groupBy("lang", "documents").agg(content.alias("content"))
+    dictionaries = stage(dictionaries, "languages")
     if (dictionaries.agg(F.sum(F.length("content"))).first()[0] or 0) > MAX_MODEL_BYTES:
         raise ValueError("the dictionaries are too large: lower rows_per_language")
     ranked = sorted(dictionaries.collect(), key=lambda row: (-row.documents, row.lang))
