@@ -28,6 +28,11 @@ GIVEN_NAMES = {
 }
 # Forms of address that announce a name.
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Monsieur Madame Sr Sra Srta Señor Señora"
+# Endings by which Slavic, Greek, Icelandic and Romance names tell their bearer's gender.
+GENDERED_ENDINGS = {
+    "female": "овна евна ова ева ина ская а я οπούλου ίδου ου α η ová ova eva ska dóttir a",
+    "male": "ович евич ов ев ин ский όπουλος ίδης ος ης ας ov ev ski sson o",
+}
 # A character is replaced by one from its own class, so that script and pronounceability stay.
 CHARACTER_CLASSES = (
     string.digits,
@@ -97,10 +102,19 @@ def _pick(pool: Column, seed: Column, place: Column) -> Column:
     return F.substring(pool, (F.pmod(F.xxhash64(seed, place), F.length(pool)) + 1).cast("int"), 1)
 
 
+def _redraw_before(ending: str, entity: Column, seed: Column) -> Column:
+    rest = _redraw(F.regexp_replace(entity, ending, ""), seed)
+    return F.concat(rest, F.regexp_extract(entity, ending, 0))
+
+
 def _invent_email(address: Column, seed: Column) -> Column:
-    ending = r"\.[^.]*$"
-    rest = _redraw(F.regexp_replace(address, ending, ""), seed)
-    return F.concat(rest, F.regexp_extract(address, ending, 0))
+    return _redraw_before(r"\.[^.]*$", address, seed)
+
+
+def _invent_name(name: Column, seed: Column) -> Column:
+    """An ending that tells the gender stays, if at least three letters before it are replaced."""
+    endings = "|".join(" ".join(GENDERED_ENDINGS.values()).split())
+    return _redraw_before(f"(?<=...)(?:{endings})$", name, seed)
 
 
 def _invent_ipv4(address: Column, seed: Column) -> Column:
@@ -181,7 +195,7 @@ KINDS = (
     Kind("iban", _IBAN, _IBAN, _ALPHANUMERIC, _invent_iban),
     Kind("national_id", _NATIONAL_ID, _NATIONAL_ID, r"\d", _invent_number),
     Kind("phone", _PHONE, _PHONE, r"\d", _invent_number, kept=_COUNTRY_CODE),
-    Kind("name", None, _NAME, r"\p{L}", _redraw),
+    Kind("name", None, _NAME, r"\p{L}", _invent_name),
     Kind(
         "secret",
         rf"""{_KEY_PREFIX}(?:[A-Z]{{16}}|{_SECRET})"""
