@@ -15,7 +15,7 @@ Both steps are column functions: they need no shuffle, and read texts of any len
 
 import base64
 import dataclasses
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -184,35 +184,46 @@ def _digests(texts: pa.Array, ranks: np.ndarray) -> Iterator[str]:
         yield FORMAT + base64.b64encode(filters[start:end].tobytes()).decode()
 
 
-def _filters(digest: str) -> list[int]:
+def _filters(digest: str) -> np.ndarray:
+    """The chain, with each filter as a row of 64-bit words."""
     if not digest.startswith(FORMAT):
         raise ValueError(f"not a fingerprint: {digest[:20]!r}")
-    content, size = base64.b64decode(digest.removeprefix(FORMAT)), FILTER_BITS // 8
-    return [int.from_bytes(content[at : at + size]) for at in range(0, len(content), size)]
+    content = base64.b64decode(digest.removeprefix(FORMAT))
+    return np.frombuffer(content, np.uint64).reshape(-1, FILTER_BITS // 64)
 
 
 def _likeness(one: str | None, other: str | None) -> float | None:
     if one is None or other is None:
         return None
     first, second = _filters(one), _filters(other)
-    if first == second or not first or not second:
-        return float(first == second)
-    all_bits = sum(each.bit_count() for each in first + second)
-    return (_bits_found(first, second) + _bits_found(second, first)) / all_bits
+    if one == other or not len(first) or not len(second):
+        return float(one == other)
+    shorter, longer = sorted((first, second), key=lambda chain: (len(chain), chain.tobytes()))
+    return _share_found(shorter, longer)
 
 
-def _bits_found(chain: Sequence[int], other: Sequence[int]) -> float:
-    """Each filter is sought in two neighbours at a time: an insertion shifts the boundaries."""
-    found = 0.0
-    for sought in chain:
-        shared = [_shared_bits(sought, candidate) for candidate in other]
-        found += min(max(map(sum, zip(shared, [*shared[1:], 0]))), sought.bit_count())
-    return found
+def _share_found(chain: np.ndarray, other: np.ndarray) -> float:
+    """The share of the bits of both chains that the other one has, in one pass over the first.
+
+    Each filter is sought in two neighbours at a time: an insertion shifts the boundaries.
+    """
+    sizes, other_sizes = _bit_counts(chain), _bit_counts(other)
+    found, before, other_found = 0.0, 0.0, 0.0
+    for sought, size in zip(chain, sizes):
+        shared = _beyond_chance(_bit_counts(sought & other), size, other_sizes)
+        found += min((shared[1:] + shared[:-1]).max(initial=shared[0]), size)
+        other_found, before = np.maximum(other_found, shared + before), shared
+    found += np.minimum(other_found, other_sizes).sum()
+    return found / (sizes.sum() + other_sizes.sum())
+
+
+def _bit_counts(chain: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(chain).sum(axis=1)
 
 
-def _shared_bits(one: int, other: int) -> float:
-    """The overlap of two filters, rescaled to be 0 at chance and whole if one holds the other."""
-    most = min(one.bit_count(), other.bit_count())
-    chance = one.bit_count() * other.bit_count() / FILTER_BITS
+def _beyond_chance(overlaps: np.ndarray, size: int, other_sizes: np.ndarray) -> np.ndarray:
+    """A filter's overlaps with others, rescaled to be 0 at chance and whole if one holds all."""
+    most = np.minimum(size, other_sizes)
+    chance = size * other_sizes / FILTER_BITS
     cutoff = chance + NOISE_MARGIN * (most - chance)
-    return most * max((one & other).bit_count() - cutoff, 0) / (most - cutoff)
+    return most * np.maximum(overlaps - cutoff, 0) / (most - cutoff)

@@ -1,5 +1,6 @@
 """Similarity digests, against a plain restatement of the method and on edited texts."""
 
+import base64
 import math
 from collections import Counter
 
@@ -74,6 +75,17 @@ def test_likeness_follows_the_share_of_common_text(spark, rarity):
         assert (back, with_null) == (pytest.approx(forth), None)
 
 
+def test_a_long_chain_is_as_alike_to_its_part_as_that_part_is_large():
+    bits = np.random.default_rng(0).random((1200, fingerprints.FILTER_BITS)) < 0.05
+    whole, part = (
+        FORMAT + base64.b64encode(np.packbits(chain, axis=1)).decode()
+        for chain in (bits, bits[300:900])
+    )
+    shared = bits[300:900].sum()
+    wanted = pytest.approx(2 * shared / (bits.sum() + shared), abs=1e-3)
+    assert fingerprints._likeness(whole, part) == fingerprints._likeness(part, whole) == wanted
+
+
 def test_a_digest_depends_on_its_own_text_only(spark):
     docs = with_clashes(document_rows(spark, odd_rows()), "entropy", "windows").coalesce(1)
     fitted = fit_rarity(docs)
