@@ -25,10 +25,24 @@ def attach(rows: DataFrame, key: str, *parts: DataFrame) -> DataFrame:
     """Add the columns of parts that, like the rows, have at most one row per key.
 
     Such parts grow with the rows, so they are merged and never broadcast, however small their
-    compressed files look. All the joins then share one partitioning and one sort order. Each join
-    copies the row so far, so the widest part is joined last.
+    compressed files look. All the joins then share one partitioning and one sort order.
+
+    Each join copies the row so far, column by column. In a chain of joins every part therefore
+    travels as one struct, which is copied in one piece. Spark still prunes the unread fields.
     """
-    columns = rows.columns + [name for part in parts for name in part.columns if name != key]
-    for part in sorted(parts, key=lambda part: len(part.columns)):
+    if len(parts) < 2:
+        return _merge_all(key, rows, *parts)
+    packed, unpacked = [], []
+    for number, side in enumerate((rows, *parts)):
+        bundle, names = f"_attached_{number}", side.columns
+        values = F.struct(*[name for name in names if name != key])
+        packed.append(side.select(key, values.alias(bundle)))
+        unpacked += [f"{bundle}.{name}" for name in names if name != key]
+    unpacked.insert(rows.columns.index(key), key)
+    return _merge_all(key, *packed).select(unpacked)
+
+
+def _merge_all(key: str, rows: DataFrame, *parts: DataFrame) -> DataFrame:
+    for part in parts:
         rows = rows.join(part.hint("merge"), key, "left")
-    return rows.select(columns) if len(parts) > 1 else rows
+    return rows

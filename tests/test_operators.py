@@ -22,6 +22,7 @@ from kinfold.operators.joins import attach, lookup
 from kinfold.operators.ranking import top_rows, top_rows_per_group, with_dense_key
 from kinfold.operators.sequences import with_least_later, with_next, with_previous
 from kinfold.operators.similarity import edit_distance_join, pairs_to_compare
+from kinfold.storage.scratch import stage
 from tests.support import assert_same_rows, at, edit_distance, final_plan, rows_of
 
 # Thresholds under which a few thousand rows count as a hot partition.
@@ -90,6 +91,32 @@ def test_attaching_aggregates_adds_no_shuffle_and_no_broadcast(skewed):
     assert "Broadcast" not in plan
 
 
+def test_a_chain_of_parts_gives_what_plain_left_joins_give(spark):
+    rows = literal_rows(spark, [("a", 1), ("b", 2), (None, 3), ("d", None)], "name string, key int")
+    sizes = literal_rows(spark, [(1, 5, None), (3, None, 7), (None, 1, 1)], "key int, x int, y int")
+    tags = literal_rows(spark, [(2, "t"), (9, "u")], "key int, tag string")
+    parts = [sizes, tags.select("key", F.array("tag").alias("tags")), tags.select("key")]
+    attached = attach(rows, "key", *parts)
+    assert attached.columns == ["name", "key", "x", "y", "tags"]
+    assert rows_of(attached) == [
+        (None, 3, None, 7, None),
+        ("a", 1, 5, None, None),
+        ("b", 2, None, None, ["t"]),
+        ("d", None, None, None, None),
+    ]
+
+
+def test_a_chain_of_parts_is_pruned_and_filtered_at_the_scans(spark):
+    parts = [
+        stage(spark.range(5).selectExpr("id AS key", f"id AS {name}", f"id AS unread_{name}"))
+        for name in "abc"
+    ]
+    wide = attach(parts[0], "key", *parts[1:])
+    assert final_plan(wide).count("AS _attached_") == len(parts)
+    narrow = final_plan(wide.where("b > 2").select("a", "c"))
+    assert "unread" not in narrow and "GreaterThan(b,2)" in narrow
+
+
 def test_top_rows_are_cut_before_any_shuffle(skewed):
     overall = top_rows(skewed, [F.desc("id")], 2, "rank")
     assert "TakeOrderedAndProject" in final_plan(overall)
