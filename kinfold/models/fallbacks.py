@@ -43,6 +43,9 @@ def stated_values(
     The most trusted source wins, then the latest record, then the greatest value.
     """
     linked = contact_records.where("source_system != 'forms' AND linkedin_url IS NOT NULL")
+    # Most entries and profiles state none of the fields, and need not be sorted by email.
+    entries = form_entry_contacts.where("industry != '' OR seniority != ''")
+    profiles = mail_profiles.where("seniority != '' OR country != ''")
     records = [
         linked.selectExpr(
             "source_system AS source", "email", "seen_at", "linkedin_url AS linkedin_slug"
@@ -55,7 +58,7 @@ def stated_values(
             state=meta_value("billing_state"),
             country=meta_value("billing_country"),
         ),
-        _offer("mail", mail_profiles, "email", "NULL", seniority="seniority", country="country"),
+        _offer("mail", profiles, "email", "NULL", seniority="seniority", country="country"),
         _offer(
             "shop", shop_posts.where("post_type = 'shop_order'"), meta_value("_billing_email"),
             "post_date",
@@ -63,7 +66,7 @@ def stated_values(
             country=meta_value("_billing_country"),
         ),
         _offer(
-            "forms", form_entry_contacts, "email", "date_created",
+            "forms", entries, "email", "date_created",
             industry="industry",
             seniority="seniority",
         ),

@@ -1,6 +1,6 @@
 """Contact details out of web form entries, where every form numbers its fields differently."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinfold.functions.contact import has_profile_link
@@ -105,7 +105,9 @@ def profile_links(
     form_entries: DataFrame, form_entry_meta: DataFrame, detected: DataFrame
 ) -> DataFrame:
     """The latest profile link that each email address gave in any form."""
-    fields = detected.select("form_id", "meta_key", "kind")
+    # Few forms ask for a link; the addresses given in all the others are never shuffled.
+    kinds = F.count("*").over(Window.partitionBy("form_id"))
+    fields = detected.select("form_id", "meta_key", "kind", kinds.alias("kinds")).where("kinds = 2")
     answers = lookup(form_entry_meta, fields, "form_id", "meta_key", how="inner")
     emails = answers.where("kind = 'email' AND contains(meta_value, '@')").select(
         *ENTRY_KEY, fold("meta_value").alias("email")
