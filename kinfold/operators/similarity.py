@@ -4,6 +4,10 @@ If two texts are at most k edits apart, then windows at the same place in both a
 deleting k characters from each. Any one window of a probe therefore finds all of its matches, and
 each probe takes the one that leads to the fewest candidates. A part that many texts share, such as
 "private limited", is thus never the key of a block while the probe has any rarer part.
+
+Neither of two such texts has more than k letters that the other lacks. That takes a few machine
+instructions to test, so it is part of the join that pairs them: a pair that fails it is never
+shuffled. Where equal columns already make blocks with a short side, it is all the filter needed.
 """
 
 from collections.abc import Sequence
@@ -13,11 +17,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.operators.dedup import keep_least
+from kinfold.operators.frames import with_costly_column
 from kinfold.operators.joins import lookup
 from kinfold.storage.scratch import stage
 
 WIDTH = 8
 
+# Testing a row's letters against this many others costs about as much as shuffling its remnants.
+SHORT_SIDE = 20_000
+
+_TILE_CANDIDATES = 4_000
 _FROM_THE_END = -1
 
 
@@ -35,7 +44,8 @@ def edit_distance_join(
     Levenshtein distance in the column `distance`.
     """
     pairs = pairs_to_compare(probes, candidates, texts, max_edits, same)
-    measured = pairs.withColumn(distance, F.levenshtein(*texts, max_edits))
+    # As a plain column, the distance would be pushed into the join, ahead of the cheap tests.
+    measured = with_costly_column(pairs, distance, F.levenshtein(*texts, max_edits))
     return measured.where(F.col(distance) >= 0)
 
 
@@ -46,11 +56,61 @@ def pairs_to_compare(
     max_edits: int,
     same: Sequence[str] = (),
 ) -> DataFrame:
-    """Each probe with the candidates that resemble it in its most selective window."""
+    """Each probe with the candidates of its block that resemble it enough to be measured."""
+    probe_text, candidate_text = texts
+    columns = list(dict.fromkeys([*same, *probes.columns, *candidates.columns]))
+    # Probes that a join has multiplied would otherwise stay in the few tasks of its small input.
+    spread = probes.hint("rebalance", probe_text)
+    probes = stage(_with_letters(spread, probe_text, same, "_probe"), "probes")
+    candidates = stage(_with_letters(candidates, candidate_text, same, "_candidate"), "candidates")
+    pair_up = _pairs_by_block if same else _pairs_by_window
+    return pair_up(probes, candidates, texts, max_edits, same).select(columns)
+
+
+def _pairs_by_block(
+    probes: DataFrame,
+    candidates: DataFrame,
+    texts: tuple[str, str],
+    max_edits: int,
+    same: Sequence[str],
+) -> DataFrame:
+    """Scan the blocks that have a short side, in tiles; search the crowded ones by window."""
+    sizes = candidates.groupBy(*same).agg(F.count("*").alias("_candidates"))
+    sizes = sizes.where(F.col("_candidates") > min(_TILE_CANDIDATES, SHORT_SIDE))
+    large = sizes.join(probes.groupBy(*same).agg(F.count("*").alias("_probes")), list(same)).select(
+        *same,
+        F.ceil(F.col("_candidates") / _TILE_CANDIDATES).alias("_tiles"),
+        (F.least("_probes", "_candidates") > SHORT_SIDE).alias("_is_crowded"),
+    )
+    large = stage(large, "blocks")
+
+    def in_tiles(rows: DataFrame, tile: Column) -> DataFrame:
+        scanned = lookup(rows, large, *same).where("_is_crowded IS NOT TRUE").fillna(1, "_tiles")
+        return scanned.select(*rows.columns, tile.alias("_tile"))
+
+    asking = in_tiles(probes, F.explode(F.expr("sequence(0L, _tiles - 1)")))
+    offering = in_tiles(candidates, F.pmod(F.xxhash64(texts[1]), "_tiles"))
+    pairs = asking.join(offering, [*same, "_tile"]).where(_letters_agree(max_edits)).drop("_tile")
+
+    crowded = large.where("_is_crowded")
+    if crowded.isEmpty():
+        return pairs
+    sides = [lookup(rows, crowded, *same, how="left_semi") for rows in (probes, candidates)]
+    return pairs.unionByName(_pairs_by_window(*sides, texts, max_edits, same))
+
+
+def _pairs_by_window(
+    probes: DataFrame,
+    candidates: DataFrame,
+    texts: tuple[str, str],
+    max_edits: int,
+    same: Sequence[str],
+) -> DataFrame:
+    """Pair the distinct texts of a block that share a remnant of the probe's rarest window."""
     probe_text, candidate_text = texts
-    probes = stage(probes, "probes")
     sought = probes.select(probe_text).distinct().withColumn("_window", _windows(probe_text, 0))
-    held = stage(candidates.withColumn("_held", _windows(candidate_text, max_edits)), "candidates")
+    held = candidates.select(*same, candidate_text, *_summary("_candidate")).distinct()
+    held = held.withColumn("_held", _windows(candidate_text, max_edits))
     offered = _remnants(held.groupBy("_held").agg(F.count("*").alias("_reach")), "_held", max_edits)
 
     # Windows are weighed by counts alone; only the chosen ones are ever paired with others.
@@ -60,10 +120,38 @@ def pairs_to_compare(
     reach = lookup(sought, reach.toDF("_window", "_reach"), "_window").fillna(0, "_reach")
     chosen = stage(keep_least(reach, [probe_text], ["_reach", "_window"]).drop("_reach"), "windows")
 
-    asked = _remnants(chosen.select("_window").distinct(), "_window", max_edits)
-    alike = asked.join(offered, "_remnant").select("_window", "_held").distinct()
-    keyed = lookup(probes, chosen, probe_text, how="inner")
-    return keyed.join(alike, "_window").join(held, [*same, "_held"]).drop("_window", "_held")
+    keyed = probes.select(*same, probe_text, *_summary("_probe")).distinct()
+    asking = _remnants(lookup(keyed, chosen, probe_text, how="inner"), "_window", max_edits)
+    met = asking.join(_remnants(held, "_held", max_edits), [*same, "_remnant"])
+    alike = met.where(_letters_agree(max_edits)).select(*same, *texts).distinct()
+    return probes.join(alike, [*same, probe_text]).join(candidates, [*same, candidate_text])
+
+
+def _summary(side: str) -> tuple[str, str]:
+    return f"{side}_length", f"{side}_letters"
+
+
+def _with_letters(rows: DataFrame, text: str, same: Sequence[str], side: str) -> DataFrame:
+    """The rows that can match, with their text's length and letters.
+
+    Letters fall into 32 classes, with one bit for a class that occurs and one for a second time.
+    """
+    bit = "shiftleft(1L, ascii(letter) & 31)"
+    counted = f"(seen, letter) -> seen | {bit} | shiftleft(seen & {bit}, 32)"
+    letters = F.expr(f"aggregate(split({text}, ''), 0L, {counted})")
+    summary = dict(zip(_summary(side), (F.length(text), letters), strict=True))
+    for name in (text, *same):
+        rows = rows.where(F.isnotnull(name))
+    return rows.withColumns(summary)
+
+
+def _letters_agree(max_edits: int) -> Column:
+    """An edit changes the length by at most one, sets at most one bit and clears at most one."""
+    return F.expr(
+        f"bit_count(_probe_letters & ~_candidate_letters) <= {max_edits}"
+        f" AND bit_count(_candidate_letters & ~_probe_letters) <= {max_edits}"
+        f" AND abs(_probe_length - _candidate_length) <= {max_edits}"
+    )
 
 
 def _windows(text: str, slack: int) -> Column:
@@ -81,11 +169,14 @@ def _windows(text: str, slack: int) -> Column:
 
 def _remnants(rows: DataFrame, window: str, deletions: int) -> DataFrame:
     """Each row once for every `_remnant` of its window after so many deletions, as a hash."""
-    characters = [f"substr({window}.content, {place + 1}, 1)" for place in range(WIDTH)]
-    hashes = [
-        f"xxhash64({', '.join([f'{window}.place', *(f'_{place}' for place in kept)])})"
-        for kept in combinations(range(WIDTH), max(WIDTH - deletions, 0))
+    size = max(WIDTH - deletions, 0)
+    codes = [f"ascii(substr({window}.content, {place}, 1))" for place in range(1, WIDTH + 1)]
+    spelled = rows.selectExpr("*", f"array({window}.place, {', '.join(codes)}) AS _codes")
+    # The choices are data: written out as hashes, they make a method too long for the JIT compiler.
+    choices = [
+        f"array({', '.join(map(str, (0, *kept)))})"
+        for kept in combinations(range(1, WIDTH + 1), size)
     ]
-    spelled = rows.selectExpr("*", *[f"{each} AS _{n}" for n, each in enumerate(characters)])
-    remnants = f"explode_outer(array_distinct(array({', '.join(hashes)}))) AS _remnant"
-    return spelled.selectExpr(*rows.columns, remnants)
+    hashed = f"xxhash64({', '.join(f'_codes[kept[{n}]]' for n in range(size + 1))})"
+    hashes = f"transform(array({', '.join(choices)}), kept -> {hashed})"
+    return spelled.selectExpr(*rows.columns, f"explode_outer(array_distinct({hashes})) AS _remnant")

@@ -13,6 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from kinfold.concurrency import run_each
+from kinfold.operators import similarity
 from kinfold.operators.batches import score_in_batches
 from kinfold.operators.components import connected_components
 from kinfold.operators.dedup import keep_greatest, keep_newest
@@ -221,6 +222,46 @@ def test_a_part_that_all_names_share_does_not_pair_them_all(spark, shape):
     assert 500 <= few < 750 and many < 5.5 * few
 
 
+def test_alike_texts_of_different_blocks_are_never_shuffled_as_pairs(spark, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    firms = [(block, f"acme {block:03}") for block in range(200)]
+    typed, known = (
+        literal_rows(spark, firms, f"block int, {name} string") for name in ("typed", "known")
+    )
+    found = edit_distance_join(typed, known, ("typed", "known"), 3, "distance", same=["block"])
+    assert len(found.collect()) == len(firms)
+    found.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert max(map(float, shuffled)) <= len(firms)
+
+
+def test_small_tiled_and_crowded_blocks_give_each_close_pair_once(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "SHORT_SIDE", 40)
+    monkeypatch.setattr(similarity, "_TILE_CANDIDATES", 15)
+    chance = random.Random(7)
+
+    def texts(sizes):
+        return [
+            (block, "".join(chance.choices("abAé😀", k=chance.randrange(12))))
+            for block, size in sizes.items()
+            for _ in range(size)
+        ]
+
+    left = texts({"small": 10, "tiled": 20, "crowded": 70, "alone": 5, None: 5})
+    right = texts({"small": 10, "tiled": 70, "crowded": 70, None: 5})
+    pairs = [(x, a, b, edit_distance(a, b)) for (x, a), (y, b) in product(left, right) if x == y]
+    found = edit_distance_join(
+        literal_rows(spark, [*left, ("small", None)], "block string, probe string"),
+        literal_rows(spark, [*right, ("small", None)], "block string, candidate string"),
+        ("probe", "candidate"),
+        3,
+        "distance",
+        same=["block"],
+    )
+    wanted = sorted(pair for pair in pairs if pair[0] and pair[3] <= 3)
+    assert rows_of(found, "block", "probe", "candidate", "distance") == wanted
+
+
 def test_a_failing_batch_gets_the_fallback_and_spares_the_others(spark):
     def scorer(batch):
         if 250 in batch.id.values:
