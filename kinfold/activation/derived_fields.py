@@ -17,6 +17,7 @@ from kinfold.models.enrichment import PERSON_INVESTOR_PREFIX
 from kinfold.models.funding import investments, top_sectors
 from kinfold.models.mail_people import NEWSLETTER_TOPICS
 from kinfold.operators.joins import attach, lookup
+from kinfold.storage.scratch import stage
 
 # Exclusive upper bounds, in rupees, of a contact's lifetime value and of a company's valuation.
 VALUE_BANDS = {"none": 0.01, "low": 5_000, "mid": 25_000}
@@ -32,6 +33,15 @@ SYNCED_FIELDS = (
     "company_employee_bucket", "company_account_status",
 )
 
+# The columns of the wide contact table that the fields are derived from.
+_KEYS = ("email", "contact_key", "unified_contact_id", "person_uuid", "company_uuid")
+_FACTS = (
+    "phone", "seniority", "filled_country", "education_institution", "is_premier_alumni",
+    *[f"{name}_newsletter" for name in NEWSLETTER_TOPICS], "email_reachability", "whatsapp_optin",
+    "plus_expiry_date", "engagement_tier", "combined_score", "net_ltv", "company_employee_count",
+    "company_total_revenue", "company_profit", "company_founded_year", "company_last_funding_date",
+)
+
 
 def derived_fields(
     contact_360: DataFrame,
@@ -46,10 +56,24 @@ def derived_fields(
     """One row per contact with their standing, history, career and employer's fields.
 
     What is not known stays null: a contact without a country is neither abroad nor at home.
+    Careers and employers are looked up by keys alone, and only for the contacts who have one, so
+    the wide row is put together once.
     """
-    own = attach(_own_fields(contact_360, as_of), "email", churn_risk.drop("purchases"))
-    fields = attach(own, "contact_key", lifecycle, journeys, _event_roles(registrations))
-    fields = lookup(lookup(fields, people, "person_uuid"), employers, "company_uuid")
+    contacts = stage(contact_360.select(*_KEYS, *_FACTS), "contacts")
+
+    def per_contact(table: DataFrame, key: str) -> DataFrame:
+        return lookup(contacts.select("contact_key", key), table, key, how="inner").drop(key)
+
+    fields = attach(
+        _own_fields(contacts, as_of),
+        "contact_key",
+        per_contact(churn_risk.drop("purchases"), "email"),
+        lifecycle,
+        journeys,
+        _event_roles(registrations),
+        per_contact(people, "person_uuid"),
+        per_contact(employers, "company_uuid"),
+    )
     return fields.fillna(False, ["is_speaker", "is_program_alumni"]).withColumns(
         {
             "is_founder": F.expr("(is_founder OR ventures_founded > 0) IS TRUE"),
@@ -121,8 +145,7 @@ def _own_fields(contact_360: DataFrame, as_of: date) -> DataFrame:
             months_unfunded, {"raised_recently": RECENT_FUNDING_MONTHS}, top="stale"
         ),
     }
-    keys = ("contact_key", "unified_contact_id", "email", "person_uuid", "company_uuid")
-    return contact_360.select(*keys, *[field.alias(name) for name, field in fields.items()])
+    return contact_360.select(*_KEYS, *[field.alias(name) for name, field in fields.items()])
 
 
 def _event_roles(registrations: DataFrame) -> DataFrame:

@@ -405,7 +405,6 @@ _OUTBOUND = {
             "contact_360", "contact_lifecycle", "contact_journeys", "event_registration_lifecycle",
             "churn_risk", "person_fields", "employer_fields", AS_OF,
         ),
-        rereads=("contact_360",),
     ),
 }
 

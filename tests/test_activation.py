@@ -9,8 +9,11 @@ import pytest
 from kinfold.activation import audiences, changes, cohorts, crm_writeback, segments, tracked_events
 from kinfold.activation.outbox import Outbox
 from kinfold.insights import search
+from kinfold.models.mail_people import NEWSLETTER_TOPICS
 from kinfold.operators.frames import literal_rows
+from kinfold.plans.catalog import MODELS, Model
 from kinfold.queries.activation import catalog_derived_fields
+from kinfold.queries.building import model
 from tests.support import at, attributes, meta, rows_of, stopped_at, write_input
 
 
@@ -258,3 +261,39 @@ def test_targeting_fields_are_derived_from_career_and_employer(spark, tmp_path):
     }
     (fields,) = catalog_derived_fields(spark, folder).select(*wanted).collect()
     assert fields.asDict() == wanted
+
+
+def test_derived_fields_leave_unread_columns_of_the_wide_table_alone(spark, tmp_path, monkeypatch):
+    unknown = {
+        "string": (
+            "unified_contact_id", "phone", "seniority", "filled_country", "education_institution",
+            "email_reachability", "whatsapp_optin", "engagement_tier",
+            *[f"{name}_newsletter" for name in NEWSLETTER_TOPICS],
+        ),
+        "int": (
+            "combined_score", "net_ltv", "company_employee_count", "company_total_revenue",
+            "company_profit", "company_founded_year",
+        ),
+        "date": ("plus_expiry_date", "company_last_funding_date"),
+        "boolean": ("is_premier_alumni",),
+    }
+    key, email = "id AS contact_key", "id || '@b.invalid' AS email"
+    given = {
+        "contact_360": (
+            key, email, "IF(id = 0, 'p2', NULL) AS person_uuid",
+            "IF(id < 2, 'c1', NULL) AS company_uuid", "string(raise_error('read')) AS unread",
+            *[f"{kind}(NULL) AS {name}" for kind, names in unknown.items() for name in names],
+        ),
+        "contact_lifecycle": (key, "false AS is_plus_member"),
+        "contact_journeys": (key, "date(NULL) AS first_seen_date"),
+        "event_registration_lifecycle": (key, "'attended' AS status", "'' AS registration_type"),
+        "churn_risk": (email, "1 AS purchases", "id / 4 AS churn_risk_score"),
+        "person_fields": ("'p' || id AS person_uuid", "id AS ventures_founded"),
+        "employer_fields": ("'c' || id AS company_uuid", "id + 5 AS company_contacts_count"),
+    }
+    for name, columns in given.items():
+        rows = spark.range(3).selectExpr(*columns)
+        monkeypatch.setitem(MODELS, name, Model(lambda rows=rows: rows, ()))
+    fields = model(spark, str(tmp_path), "derived_fields").toArrow()
+    shown = ("contact_key", "churn_risk_score", "ventures_founded", "company_contacts_count")
+    assert rows_of(fields, *shown) == [(0, 0.0, 2, 6), (1, 0.25, None, 6), (2, 0.5, None, None)]
