@@ -45,7 +45,7 @@ def company_enrichment(dim_contact: DataFrame, companies: DataFrame) -> DataFram
     employers = by_name(companies, *[f"{name} AS company_{name}" for name in carried])
     contacts = dim_contact.selectExpr("contact_key", "lower(company_name) AS name_lower")
     return (
-        lookup(contacts, employers, "name_lower")
+        lookup(contacts, employers, "name_lower", spread_by="contact_key")
         .drop("name_lower")
         .fillna(0, [f"company_{name}" for name in _COMPANY_COUNTS])
         .fillna(False, [f"company_{name}" for name in _COMPANY_FLAGS])
@@ -65,8 +65,9 @@ def person_enrichment(
     own = ("email", "designation", "seniority", "linkedin_slug")
     domain_label = F.substring_index(email_domain("email"), ".", 1)
     own_title = F.when(F.lower("designation") != domain_label, F.col("designation"))
+    contacts = dim_contact.select("contact_key", *own)
     return (
-        lookup(dim_contact.select("contact_key", *own), profiles, "linkedin_slug")
+        lookup(contacts, profiles, "linkedin_slug", spread_by="contact_key")
         .withColumns(
             {
                 "is_investor": F.isnotnull("investments_made"),

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def lookup(rows: DataFrame, table: DataFrame, *key: str, how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, *key: str, how: str = "left", spread_by: str | None = None
+) -> DataFrame:
     """Add the columns of the table's row with the same key. A null key matches nothing.
 
     Nothing is hinted: Spark broadcasts the table only if its measured size allows. Otherwise
@@ -12,12 +14,19 @@ def lookup(rows: DataFrame, table: DataFrame, *key: str, how: str = "left") -> D
     over many tasks. It can do so only if both sides come straight from a shuffle, which is not
     so when `table` was just aggregated by the same key. A null-safe comparison is hashed
     differently from a grouping, and so always gets the shuffles that make the split possible.
+
+    Only partitions of hundreds of megabytes are split. Where many rows have no key, `spread_by`
+    names a column, such as their id, by which they are dealt over all partitions from the start.
     """
     if how in ("inner", "left_semi"):
         rows = rows.dropna(subset=list(key))
     renamed = {name: f"_lookup_{name}" for name in key}
     entries = table.dropna(subset=list(key)).withColumnsRenamed(renamed)
     same_key = [F.equal_null(name, alias) for name, alias in renamed.items()]
+    if spread_by:
+        # Both sides are 0 wherever there is a key, so this changes where rows go and nothing else.
+        lane = F.when(F.isnull(key[0]), F.xxhash64(spread_by)).otherwise(0)
+        same_key.append(lane == F.isnull(renamed[key[0]]).cast("bigint"))
     return rows.join(entries, same_key, how).drop(*renamed.values())
 
 

@@ -1,6 +1,7 @@
 """The rules of the models that are easiest to get wrong, on a few made-up rows."""
 
 import json
+from collections import Counter
 from datetime import date
 from decimal import Decimal
 
@@ -13,6 +14,7 @@ from kinfold.models import (
     crm,
     crm_history,
     engagement,
+    enrichment,
     events,
     funding,
     memberships,
@@ -227,3 +229,27 @@ def test_the_funding_taxonomy_can_be_replaced(spark, tmp_path):
     assert rows_of(funding.funding_by_category(master, taxonomy)) == [
         ("Early", None, 2, 1, 10), ("Unmapped", None, 1, 1, 5),
     ]
+
+
+@pytest.mark.parametrize("section", ["company", "person"])
+def test_contacts_without_employer_or_profile_do_not_meet_in_one_task(spark, settings, section):
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    blank = ("company_name", "linkedin_slug", "email", "designation", "seniority")
+    schema = ", ".join(["contact_key bigint", *[f"{name} string" for name in blank]])
+    strangers = [(key, *[None] * len(blank)) for key in range(1, 800)]
+    contacts = literal_rows(spark, [(0, "Ace", "asha", None, None, None), *strangers], schema)
+    master = raw(spark, "company_master", [{"company_uuid": "found", "name": "Ace"}])
+    profile = {"person_uuid": "found", "linkedin": "linkedin.invalid/in/asha"}
+    if section == "company":
+        enriched = enrichment.company_enrichment(contacts, companies.company_profiles(master))
+    else:
+        profiles = raw(spark, "people_profiles", [profile])
+        enriched = enrichment.person_enrichment(contacts, profiles, master)
+    placed = rows_of(enriched.selectExpr("contact_key", f"{section}_uuid", "spark_partition_id()"))
+    assert [row[:2] for row in placed] == [(0, "found"), *[row[:2] for row in strangers]]
+    assert max(Counter(row[2] for row in placed).values()) < len(placed) / 4
