@@ -61,3 +61,8 @@ def dim_contact(keys: DataFrame, contacts: DataFrame) -> DataFrame:
     """The cleaned contacts under their keys. Cleaning left them partitioned by email."""
     keyed = attach(contacts, "email", keys.select("email", "contact_key"))
     return keyed.select("contact_key", *contacts.columns)
+
+
+def jobs(contacts: DataFrame) -> DataFrame:
+    """Where each contact works and at what level: all that accounts need of the dimension."""
+    return contacts.select("contact_key", "email", "company_name", "seniority")

@@ -87,7 +87,7 @@ def contact_lifecycle(
     cancelling = membership_lifecycle(mail_profiles, as_of).selectExpr(
         "internal_customer_id AS mail_person_id", "status = 'active_cancelling' AS is_cancelling"
     )
-    contacts = lookup(subscriptions, cancelling, "mail_person_id")
+    contacts = lookup(subscriptions, cancelling, "mail_person_id", spread_by="contact_key")
     known = attach(contacts, "contact_key", memberships, order_rollup, sales_status).withColumns(
         {
             "is_plus_member": F.expr("last.expired IS FALSE"),

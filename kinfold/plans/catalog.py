@@ -174,7 +174,7 @@ _IDENTITY = {
     "unified_contacts": Model(resolution.unify_contacts, ("identity_resolution",), SILVER),
     "contact_addresses": Model(resolution.person_addresses, ("identity_resolution",), GOLD),
     "company_resolution": Model(
-        employers.resolve_companies, ("dim_contact", "company_master"), SILVER
+        employers.resolve_companies, ("contact_jobs", "company_master"), SILVER
     ),
 }
 
@@ -183,6 +183,7 @@ _DIMENSIONS = {
     "contact_keys": Model(contacts.contact_keys, ("real_people",), is_cheap=True),
     "contacts": Model(contacts.clean_contacts, ("real_people", "site_users"), SILVER),
     "dim_contact": Model(contacts.dim_contact, ("contact_keys", "contacts"), GOLD),
+    "contact_jobs": Model(contacts.jobs, ("dim_contact",)),
     "companies": Model(companies.company_profiles, ("company_master",), SILVER),
     "dim_company": Model(
         companies.dim_company, ("companies",), GOLD, rereads=("companies",), is_cheap=True
@@ -344,7 +345,7 @@ _RESEARCH = {
     "company_account_status": Model(
         company_standing.account_status,
         (
-            "dim_company", "company_resolution", "dim_contact", "contact_engagement",
+            "dim_company", "company_resolution", "contact_jobs", "contact_engagement",
             "contact_lifecycle", "fact_crm_deals", "target_accounts",
         ),
         GOLD,

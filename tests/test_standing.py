@@ -1,5 +1,6 @@
 """Lifecycles, careers, accounts, guests and reports, worked out by hand on made-up rows."""
 
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
@@ -9,6 +10,7 @@ from kinfold.concurrency import JobPool
 from kinfold.models import company_standing, guests, lifecycle
 from kinfold.models.companies import company_profiles
 from kinfold.operators.frames import literal_rows
+from kinfold.plans.catalog import MODELS
 from kinfold.queries.registry import QUERIES
 from tests.support import at, export_file, meta, payload, raw, rows_of, write_input
 
@@ -162,3 +164,21 @@ def test_a_company_counts_in_full_for_each_of_its_sectors(report):
     assert report("company_rankings") == [
         ("sector_funding", 1, "Fintech", None, 12), ("sector_funding", 2, "AI", None, 5),
     ]
+
+
+def test_accounts_clean_only_the_contact_fields_that_they_read(spark, tmp_path, monkeypatch):
+    dimension = MODELS["dim_contact"]
+
+    def with_trap(*inputs):
+        return dimension.build(*inputs).selectExpr("*", "string(raise_error('read')) AS unread")
+
+    monkeypatch.setitem(MODELS, "dim_contact", replace(dimension, build=with_trap))
+    job = meta(billing_company="Ace Labs", billing_seniority="Founder")
+    folder = write_input(
+        tmp_path,
+        site_users=[{"user_id": 1, "user_email": "asha@ace.invalid", "meta": job}],
+        company_master=[{"company_uuid": "ace", "name": "Ace Labs"}],
+    )
+    accounts = QUERIES["company_account_status"](spark, folder)
+    shown = ("company_uuid", "contacts_count", "decision_maker_captured")
+    assert rows_of(accounts, *shown) == [("ace", 1, True)]
