@@ -17,6 +17,7 @@ from kinfold.ingest.landing import Offer, Period
 from kinfold.plans.catalog import AS_OF, BRONZE, MODELS, OFFER, SPARK, Model
 from kinfold.plans.warehouse import Warehouse
 from kinfold.storage.scratch import stage
+from kinfold.storage.table import WRITE_OPTIONS
 
 logger = logging.getLogger(__name__)
 
@@ -73,7 +74,9 @@ class Run:
                 logger.info("stored %s/%s", model.layer, name)
                 return self.warehouse.read(name)
             # With one reader a model stays part of that reader's plan, where it can be pruned.
-            return rows if model.is_cheap or readers[name] == 1 else stage(rows, name)
+            if model.is_cheap or readers[name] == 1:
+                return rows
+            return stage(rows, name, **WRITE_OPTIONS)
 
         order = TopologicalSorter(upstream)
         order.prepare()

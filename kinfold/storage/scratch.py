@@ -47,7 +47,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             files.remove_temporary_folder(spark, folder)
 
 
-def stage(rows: DataFrame, purpose: str = "stage") -> DataFrame:
+def stage(rows: DataFrame, purpose: str = "stage", **write_options: str) -> DataFrame:
     """Compute the rows once into scratch space and read them from there.
 
     Unlike a cache, the files outlive any executor. They also end the lineage, and tell the
@@ -55,5 +55,5 @@ def stage(rows: DataFrame, purpose: str = "stage") -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
-    rows.write.mode("append").parquet(folder)
+    rows.write.mode("append").options(**write_options).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

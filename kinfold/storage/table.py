@@ -20,6 +20,10 @@ from kinfold.operators.increments import touched_by, untouched_by
 from kinfold.storage import files
 from kinfold.storage.scratch import stage
 
+# Parquet looks every value up in a dictionary until that outgrows its limit, by default 1 MB per
+# column. Ids, emails and times fill it for nothing; statuses, names and places fit in far less.
+WRITE_OPTIONS = {"parquet.dictionary.page.size": str(64 * 1024)}
+
 _WRITE = "write_id"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -189,7 +193,7 @@ class Table:
         number = self.next_number()
         folder = f"{_WRITE}={number:08d}-{uuid.uuid4().hex[:8]}"
         writer = layout.arrange(rows).write.partitionBy(*layout.partition_by)
-        writer.parquet(f"{self.path}/{folder}")
+        writer.options(**WRITE_OPTIONS).parquet(f"{self.path}/{folder}")
         return Version(number, label, rows.schema.jsonValue(), dataclasses.asdict(layout), [folder])
 
     def _scan(self, folders: Sequence[str], schema: dict) -> DataFrame:

@@ -1,6 +1,7 @@
 """Run after run into one warehouse: what lands, what is kept, and what reaches gold."""
 
 from datetime import timedelta
+from urllib.parse import urlparse
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ from kinfold.ingest import databases, history_orders, mail
 from kinfold.ingest.audit import Load
 from kinfold.ingest.landing import LOGS, Offer, Period
 from kinfold.plans import daily
+from kinfold.plans.catalog import SILVER, Model
 from kinfold.plans.run import Run
 from kinfold.plans.warehouse import Warehouse
 from kinfold.queries.building import AS_OF
@@ -130,3 +132,16 @@ def test_a_table_that_the_input_lacks_comes_from_what_its_loader_stored(spark, t
     assert offer.read("event_guests").isEmpty()
     with pytest.raises(FileNotFoundError, match="shop_posts is neither in"):
         offer.read("shop_posts")
+
+
+@pytest.mark.parametrize("kept", ["stored", "staged"])
+def test_a_run_builds_no_large_dictionaries_for_the_ids_it_writes(spark, tmp_path, kept):
+    rows = spark.range(0, 60_000, 1, 1).selectExpr("md5(string(id DIV 3)) AS id", "'new' AS status")
+    models = {"contacts": Model(lambda: rows, (), SILVER)}
+    run = Run(Warehouse(spark, str(tmp_path)), None, AS_OF, models=models)
+    written, *_ = run.store("contacts") if kept == "stored" else run.compute("contacts", "contacts")
+    assert rows_of(written) == rows_of(rows)
+
+    (file,) = written.inputFiles()
+    ids, statuses = map(pq.read_metadata(urlparse(file).path).row_group(0).column, (0, 1))
+    assert statuses.has_dictionary_page and not ids.has_dictionary_page
