@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 
 from kinfold.functions import ColumnOrName
 from kinfold.functions.rules import any_phrase
-from kinfold.functions.text import extract, is_answer, matches, squeeze, title_case, trim
+from kinfold.functions.text import (
+    extract,
+    is_answer,
+    matches,
+    squeeze,
+    title_case,
+    trim,
+    unless_tidy,
+)
 
 STAFF_DOMAIN = "@ourdesk.invalid"
 PROFILE_PATH = "linkedin.invalid/in/"
@@ -25,7 +33,7 @@ _SHORTEST_USABLE_SLUG = 3
 
 def person_name(text: ColumnOrName) -> Column:
     """A first or last name in title case with single spaces; null for placeholders."""
-    return F.when(is_answer(text), title_case(squeeze(trim(text))))
+    return F.when(is_answer(text), unless_tidy(text, title_case(squeeze(trim(text)))))
 
 
 def is_valid_email(email: ColumnOrName) -> Column:

@@ -1,5 +1,7 @@
 """Key-value lists nested in a row, and lists shown as text."""
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,13 +21,13 @@ def meta_value(key: str) -> Column:
 
     The list sits in its parent's row, so this pivot needs neither an explode nor a shuffle.
     """
-    return F.array_max(meta_values(key))
+    return _greatest_under(key, "meta", "meta_key", "meta_value")
 
 
 def attribute_value(*names: str) -> Column:
     """The greatest value that the row's `attributes` list holds under any of the names."""
-    wanted = f"filter(attributes, entry -> entry.attribute_name IN ({sql_strings(names)}))"
-    return F.expr(f"array_max({wanted}.attribute_value)")
+    found = [_greatest_under(n, "attributes", "attribute_name", "attribute_value") for n in names]
+    return reduce(F.greatest, found)
 
 
 def sorted_set(values: ColumnOrName) -> Column:
@@ -46,3 +48,15 @@ def listing(value: ColumnOrName) -> Column:
 def pieces(text: ColumnOrName) -> Column:
     """Split a list that was shown as text back into its elements."""
     return F.split(text, SEPARATOR)
+
+
+def _greatest_under(key: str, entries: str, key_field: str, value_field: str) -> Column:
+    """Spark interprets a lambda entry by entry, so only a key that repeats goes through one."""
+    keys, wanted = f"{entries}.{key_field}", sql_strings([key])
+    place, from_end = (f"array_position({each}, {wanted})" for each in (keys, f"reverse({keys})"))
+    only = f"element_at({entries}, int({place})).{value_field}"
+    repeated = f"filter({entries}, entry -> entry.{key_field} = {wanted}).{value_field}"
+    return F.expr(
+        f"CASE WHEN {place} = 0 THEN NULL WHEN {place} + {from_end} > size({entries}) THEN {only}"
+        f" ELSE array_max({repeated}) END"
+    )

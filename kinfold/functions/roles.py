@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from kinfold.functions import ColumnOrName
-from kinfold.functions.rules import Rules, any_phrase, first_match
+from kinfold.functions.rules import Rules, any_phrase, first_match, literal_map
 from kinfold.functions.text import is_answer, matches, squeeze, title_case, trim
 
 # Seniority buckets. Order decides: a vice president is C-Suite, a senior manager is Senior.
@@ -116,9 +116,11 @@ def employer_type(text: ColumnOrName) -> Column:
 
 
 def _with_acronyms(titled: Column, original: Column) -> Column:
-    """Restore the acronyms in a title. Most titles have none and skip the replacements."""
-    respelled = titled
-    for acronym in ACRONYMS:
-        respelled = F.regexp_replace(respelled, rf"(?i)(?<!\w){acronym}(?!\w)", acronym)
+    """Restore the acronyms in a title, in one pass over its words. Most have none and skip it."""
+    spellings = literal_map({acronym.lower(): acronym for acronym in ACRONYMS})
+    pieces = F.transform(
+        F.regexp_extract_all(titled, F.lit(r"\w++|\W++"), 0),
+        lambda piece: F.coalesce(F.try_element_at(spellings, F.lower(piece)), piece),
+    )
     has_acronym = matches(original, rf"(?i)(?<!\w)(?:{any_phrase(*ACRONYMS)})(?!\w)")
-    return F.when(has_acronym, respelled).otherwise(titled)
+    return F.when(has_acronym, F.array_join(pieces, "")).otherwise(titled)

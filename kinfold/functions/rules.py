@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from kinfold.functions import ColumnOrName
-from kinfold.functions.text import fold, is_answer, matches, title_case, trim
+from kinfold.functions.text import fold, is_answer, matches, title_case, trim, unless_tidy
 
 Rules = Sequence[tuple[str, str]]
 """Pairs of label and pattern, in order of precedence."""
@@ -58,8 +58,8 @@ def band(value: ColumnOrName, upper_bounds: Mapping[str, float], top: str) -> Co
 def canonical_name(text: ColumnOrName, aliases: Mapping[str, Sequence[str]]) -> Column:
     """The name that the text is an alias of, else the text in title case; null for placeholders."""
     names = {alias.lower(): name for name, spellings in aliases.items() for alias in spellings}
-    known = F.try_element_at(_literal_map(names), fold(text))
-    return F.when(is_answer(text), F.coalesce(known, title_case(trim(text))))
+    known = F.try_element_at(literal_map(names), fold(text))
+    return F.when(is_answer(text), F.coalesce(known, unless_tidy(text, title_case(trim(text)))))
 
 
 def sql_strings(values: Iterable[str]) -> str:
@@ -68,10 +68,11 @@ def sql_strings(values: Iterable[str]) -> str:
     return ", ".join(f"'{value}'" for value in escaped)
 
 
+def literal_map(entries: Mapping[str, str]) -> Column:
+    """The entries as a constant map."""
+    return F.expr(f"map({sql_strings(part for entry in entries.items() for part in entry)})")
+
+
 def _conditions(text: ColumnOrName, rules: Rules) -> list[tuple[str, Column]]:
     lowered = F.lower(text)
     return [(label, matches(lowered, ascii_boundaries(pattern))) for label, pattern in rules]
-
-
-def _literal_map(entries: Mapping[str, str]) -> Column:
-    return F.expr(f"map({sql_strings(part for entry in entries.items() for part in entry)})")

@@ -21,6 +21,7 @@ PLACEHOLDERS = (
 EXPORTED_NULLS = ("", "None", "nan")
 
 _WORD_BREAK = r"([\p{IsWhite_Space}[\p{Punct}&&[^']]])"
+_TIDY = r"\A[A-Z][a-z]*+(?: [A-Z][a-z]*+)*+\z"
 
 
 def trim(text: ColumnOrName) -> Column:
@@ -71,3 +72,12 @@ def title_case(text: ColumnOrName) -> Column:
     """
     spaced = F.regexp_replace(text, _WORD_BREAK, "$1 ")
     return F.regexp_replace(F.initcap(spaced), _WORD_BREAK + " ", "$1")
+
+
+def unless_tidy(text: ColumnOrName, tidied: Column) -> Column:
+    """The text if it is only capitalized words with single spaces, else its `tidied` form.
+
+    Trimming, squeezing and title case leave such a text as it is, and one test is cheaper.
+    """
+    column = F.col(text) if isinstance(text, str) else text
+    return F.when(matches(text, _TIDY), column).otherwise(tidied)

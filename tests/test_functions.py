@@ -3,6 +3,7 @@
 from datetime import date
 from decimal import Decimal
 from functools import partial
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from kinfold.functions import (
     dates,
     events,
     forms,
+    lists,
     numbers,
     places,
     products,
@@ -20,7 +22,7 @@ from kinfold.functions import (
     rules,
     text,
 )
-from tests.support import applied, at
+from tests.support import applied, at, final_plan, raw, rows_of
 
 CASES = {
     text.trim: {"\xa0\t a b \u3000\n": "a b", "\u200ba": "\u200ba", " ": ""},
@@ -199,3 +201,39 @@ def test_very_long_text_is_read_to_its_end(spark, function):
 def test_any_text_survives_as_a_sql_literal(spark):
     awkward = ["it's", 'say "hi"', "back\\slash", "line\nbreak", "ünï", ""]
     assert spark.sql(f"SELECT array({rules.sql_strings(awkward)})").first()[0] == awkward
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_a_list_gives_a_keys_greatest_value_however_often_it_has_the_key(spark, settings, ansi):
+    settings({"spark.sql.ansi.enabled": ansi})
+    entries = [None, (None, "9"), ("a", None), ("a", "1"), ("a", "3"), ("b", "2")]
+    listed = [None, *[list(some) for size in range(4) for some in product(entries, repeat=size)]]
+
+    def greatest(*keys):
+        values = ([e[1] for e in some or [] if e and e[0] in keys and e[1]] for some in listed)
+        return [(number, max(found, default=None)) for number, found in enumerate(values)]
+
+    users = raw(spark, "site_users", [{"user_id": n, "meta": e} for n, e in enumerate(listed)])
+    assert rows_of(users.select("user_id", lists.meta_value("a"))) == greatest("a")
+    renamed = F.col("meta").cast("array<struct<attribute_name: string, attribute_value: string>>")
+    people = users.withColumn("attributes", renamed)
+    assert rows_of(people.select("user_id", lists.attribute_value("a", "b"))) == greatest("a", "b")
+
+
+def test_all_acronyms_are_restored_in_one_pass(spark):
+    wanted = {
+        " / ".join(roles.ACRONYMS).lower(): " / ".join(roles.ACRONYMS),
+        "it_lead, ui/ux (hr's)": "It_Lead, UI/UX (HR's)",
+        "vp2 itself, vp": "Vp2 Itself, VP",
+    }
+    assert applied(spark, roles.designation, wanted) == wanted
+    titles = spark.range(1).select(roles.designation(F.col("id").cast("string")).alias("title"))
+    assert final_plan(titles).count("regexp_replace") < len(roles.ACRONYMS)
+
+
+def test_only_a_text_that_tidying_would_not_change_skips_it(spark):
+    tidy = ["Asha", "A Rao", "Asha " * 20_000 + "Rao"]
+    untidy = ["asha", "ASHA", "Asha  Rao", " Asha", "Asha\n", "Asha-rao", "McRae", "Émile", ""]
+    marked = partial(text.unless_tidy, tidied=F.lit("tidied"))
+    wanted = {name: name for name in tidy} | dict.fromkeys(untidy, "tidied")
+    assert applied(spark, marked, wanted) == wanted
