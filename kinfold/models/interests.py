@@ -1,13 +1,15 @@
 """The topics that each contact has shown interest in."""
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.functions.rules import all_matches
-from kinfold.operators.frames import union_all
+from kinfold.operators.frames import union_all, with_costly_column
 from kinfold.operators.joins import lookup
+from kinfold.storage.scratch import stage
 
 # What a form's name or an employer's sector contains when it is about each topic.
 TOPIC_PATTERNS = {
@@ -37,6 +39,14 @@ TOPIC_FRANCHISES = {
 }
 TOPIC_NEWSLETTERS = {"retail": ("outlook",), "startup_ecosystem": ("deals", "markets")}
 
+# A set of topics travels as one number, which Spark combines per contact without sorting rows.
+_BITS = {
+    topic: 1 << place
+    for place, topic in enumerate(
+        sorted({*FORM_PATTERNS, *SECTOR_PATTERNS, *TOPIC_FRANCHISES, *TOPIC_NEWSLETTERS})
+    )
+}
+
 
 def interest_tags(
     fact_form_submissions: DataFrame,
@@ -61,25 +71,31 @@ def interest_tags(
     signals = union_all(
         [
             _classified_once(form_names, all_matches("text", tuple(FORM_PATTERNS.items()))),
-            sectors.withColumn("topics", all_matches("text", tuple(SECTOR_PATTERNS.items()))),
+            _classified_once(sectors, all_matches("text", tuple(SECTOR_PATTERNS.items()))),
             event_participation.select("contact_key", by_franchise),
             subscriptions.select("contact_key", by_newsletter),
         ]
     )
+    named = [F.when(F.col("topics").bitwiseAND(bit) != 0, topic) for topic, bit in _BITS.items()]
     return (
         signals.where("contact_key IS NOT NULL")
-        .select("contact_key", F.explode_outer("topics").alias("topic"))
         .groupBy("contact_key")
-        .agg(F.sort_array(F.collect_set("topic")).alias("interests"))
+        .agg(F.bit_or("topics").alias("topics"))
+        .select("contact_key", F.array_compact(F.array(*named)).alias("interests"))
     )
 
 
 def _classified_once(rows: DataFrame, topics: Column) -> DataFrame:
-    """Run the patterns on each distinct text, of which there are far fewer than rows."""
-    classified = rows.select("text").distinct().withColumn("topics", topics)
+    """The rows whose text has topics. The patterns run on the far fewer distinct texts.
+
+    Those are staged, so that Spark knows in advance when it need not shuffle the rows by text.
+    """
+    texts = with_costly_column(rows.select("text").distinct(), "found", topics)
+    bits = _topics((topic, F.array_contains("found", topic)) for topic in _BITS)
+    classified = stage(texts.where("size(found) > 0").select("text", bits), "topics")
     return lookup(rows, classified, "text", how="inner")
 
 
 def _topics(cases: Iterable[tuple[str, Column]]) -> Column:
-    found = [F.when(condition, topic) for topic, condition in cases]
-    return F.array_compact(F.array(*found)).alias("topics")
+    found = [F.when(condition, _BITS[topic]).otherwise(0) for topic, condition in cases]
+    return reduce(lambda bits, bit: bits.bitwiseOR(bit), found).alias("topics")

@@ -20,14 +20,18 @@ def contact_360(dim_contact: DataFrame, *sections: DataFrame) -> DataFrame:
     A section's column best_<name> takes the place of the contact's own <name>.
     """
     full_name = F.expr("coalesce(first_name, '') || ' ' || coalesce(last_name, '')")
-    wide = attach(dim_contact.withColumn("full_name", full_name), "contact_key", *sections)
-    columns = wide.columns
-    improved = [name for name in columns if name.startswith(_IMPROVED)]
-    return (
-        wide.withColumns({name.removeprefix(_IMPROVED): F.col(name) for name in improved})
-        .drop(*improved)
-        .fillna(0, [name for name in PROPERTY_COUNTS if name in columns])
-    )
+    contacts = dim_contact.withColumn("full_name", full_name)
+    improved = {
+        name: name.removeprefix(_IMPROVED)
+        for section in sections
+        for name in section.columns
+        if name.startswith(_IMPROVED)
+    }
+    # One unread column would make Spark carry all of the contact's through the joins one by one.
+    wide = attach(contacts.drop(*improved.values()), "contact_key", *sections)
+    wide = wide.withColumnsRenamed(improved)
+    columns = list(dict.fromkeys([*contacts.columns, *wide.columns]))
+    return wide.select(columns).fillna(0, [name for name in PROPERTY_COUNTS if name in columns])
 
 
 def company_360(

@@ -37,7 +37,8 @@ def attach(rows: DataFrame, key: str, *parts: DataFrame) -> DataFrame:
     compressed files look. All the joins then share one partitioning and one sort order.
 
     Each join copies the row so far, column by column. In a chain of joins every part therefore
-    travels as one struct, which is copied in one piece. Spark still prunes the unread fields.
+    travels as one struct, which is copied in one piece, and the widest part is joined last. Spark
+    still prunes the unread fields.
     """
     if len(parts) < 2:
         return _merge_all(key, rows, *parts)
@@ -48,7 +49,8 @@ def attach(rows: DataFrame, key: str, *parts: DataFrame) -> DataFrame:
         packed.append(side.select(key, values.alias(bundle)))
         unpacked += [f"{bundle}.{name}" for name in names if name != key]
     unpacked.insert(rows.columns.index(key), key)
-    return _merge_all(key, *packed).select(unpacked)
+    by_width = sorted(zip(parts, packed[1:], strict=True), key=lambda pair: len(pair[0].columns))
+    return _merge_all(key, packed[0], *[part for _, part in by_width]).select(unpacked)
 
 
 def _merge_all(key: str, rows: DataFrame, *parts: DataFrame) -> DataFrame:

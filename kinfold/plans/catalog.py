@@ -308,7 +308,7 @@ _PER_CONTACT = {
             "fact_form_submissions", "event_participation", "contact_subscriptions",
             "contact_company_enrichment",
         ),
-        rereads=("fact_form_submissions",),
+        rereads=("fact_form_submissions", "contact_company_enrichment"),
     ),
 }
 

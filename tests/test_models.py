@@ -17,11 +17,13 @@ from kinfold.models import (
     enrichment,
     events,
     funding,
+    interests,
     memberships,
     orders,
     rollups,
     touchpoints,
     web_forms,
+    wide,
 )
 from kinfold.operators.frames import literal_rows
 from kinfold.sources.tables import read_table
@@ -253,3 +255,43 @@ def test_contacts_without_employer_or_profile_do_not_meet_in_one_task(spark, set
     placed = rows_of(enriched.selectExpr("contact_key", f"{section}_uuid", "spark_partition_id()"))
     assert [row[:2] for row in placed] == [(0, "found"), *[row[:2] for row in strangers]]
     assert max(Counter(row[2] for row in placed).values()) < len(placed) / 4
+
+
+def test_a_contact_with_an_improved_column_still_passes_the_joins_in_one_piece(spark):
+    contacts = spark.range(2).selectExpr(
+        "id AS contact_key", "string(id) AS first_name", "string(id + 2) AS designation",
+        "string(id + 4) AS last_name",
+    )
+    jobs = spark.range(1).selectExpr("id AS contact_key", "id AS jobs", "'CEO' AS best_designation")
+    used = spark.range(1).selectExpr("id AS contact_key", "id + 3 AS properties")
+    widened = wide.contact_360(contacts, jobs, used)
+    assert widened.columns == [*contacts.columns, "full_name", "jobs", "properties"]
+    assert rows_of(widened) == [
+        (0, "0", "CEO", "4", "0 4", 0, 3), (1, "1", None, "5", "1 5", None, 0),
+    ]
+    assert final_plan(widened).count("AS _attached_") == 3
+
+
+def test_interests_from_all_sources_are_combined_without_a_set_per_contact(spark):
+    forms = literal_rows(
+        spark,
+        [(1, "Web3 and AI"), (1, "AI"), (2, "Contact us"), (2, None), (None, "AI")],
+        "contact_key int, form_name string",
+    )
+    attended = literal_rows(spark, [(1, "Launchpad")], "contact_key int, franchise string")
+    subscriptions = literal_rows(
+        spark,
+        [(1, None, "subscribed", "subscribed"), (2, None, None, None), (3, None, None, None)],
+        "contact_key int, outlook_newsletter string, deals_newsletter string,"
+        " markets_newsletter string",
+    )
+    employers = literal_rows(
+        spark,
+        [(1, None, None), (2, "Paper", "Fintech"), (3, None, "EV")],
+        "contact_key int, company_sub_sectors string, company_sectors string",
+    )
+    tags = interests.interest_tags(forms, attended, subscriptions, employers)
+    assert rows_of(tags) == [
+        (1, ["ai", "retail", "startup_ecosystem", "web3"]), (2, []), (3, ["clean_tech"]),
+    ]
+    assert "ObjectHashAggregate" not in final_plan(tags)
